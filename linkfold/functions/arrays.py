@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -27,6 +29,20 @@ class Slice:
         self.ids = values.take(position)
         self.graphs = rows[by].take(position % rows.num_rows) if by else None
 
+    def neighbors(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Both ends of every row that touches ``nodes``: first that node, then the other end."""
+        start, degree, others = self._adjacency
+        counts = degree[nodes]
+        shift = np.repeat(start[nodes] - np.cumsum(counts) + counts, counts)
+        return np.repeat(nodes, counts), others[shift + np.arange(len(shift))]
+
+    @cached_property
+    def _adjacency(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        ends = np.concatenate([self.left, self.right])
+        degree = np.bincount(ends)
+        others = np.concatenate([self.right, self.left])[np.argsort(ends)]
+        return np.cumsum(degree) - degree, degree, others
+
 
 def _number(values: pa.Array) -> tuple[np.ndarray, int]:
     encoded = pc.dictionary_encode(values, null_encoding="encode")

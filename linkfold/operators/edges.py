@@ -76,6 +76,12 @@ def distinct_links(edges: DataFrame) -> DataFrame:
     return link_rows(edges).distinct()
 
 
+def distinct_pairs(edges: DataFrame) -> DataFrame:
+    """The distinct links, and a loop for each node that has one or stands beside a null."""
+    ordered = edges.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
+    return ordered.where("src IS NOT NULL").distinct()
+
+
 def link_strengths(edges: DataFrame) -> DataFrame:
     """Each link with the largest valid weight among its rows, 0 if there is none."""
     return link_rows(edges, "weight").groupBy(*ENDS).agg(F.expr(f"max({STRENGTH}) AS strength"))
@@ -89,6 +95,12 @@ def arcs(links: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def degrees(links: DataFrame) -> DataFrame:
+    """(node, degree) for each end of the given distinct links."""
+    ends = links.selectExpr("explode(array(src, dst)) AS node")
+    return ends.groupBy("node").agg(F.expr("count(*) AS degree"))
+
+
 def mirror(pairs: DataFrame, *keep: str) -> DataFrame:
     """Like ``arcs``, for pairs that may be loops: a loop comes out once."""
     return pairs.selectExpr(
@@ -110,9 +122,7 @@ def normalize_edges(edges: DataFrame) -> DataFrame:
 
     Repeats are removed before the rows are mirrored, which halves the shuffle.
     """
-    pairs = fill_ends(as_edges(edges))
-    halves = pairs.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
-    return mirror(halves).toDF(*ENDS)
+    return mirror(distinct_pairs(as_edges(edges))).toDF(*ENDS)
 
 
 def _directions(edges: DataFrame, *by: str) -> DataFrame:

@@ -1,0 +1,44 @@
+"""Handing the thin tail of an iterative job to bounded tasks.
+
+Long chains and rings keep a job iterating, a few rows at a time, after the bulk is done. What is
+left then falls into connected pieces, and a piece that is counted to be small can be finished
+inside one task instead of by one shuffle per step.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from linkfold.operators.components import label_nodes
+from linkfold.plans.buckets import TaskLimits, apply_in_buckets
+from linkfold.plans.joins import lookup
+from linkfold.plans.scratch import counted, materialize, materialize_parts, row_count
+
+
+def finish_small_pieces(
+    links: DataFrame, finish: Callable[[pa.Table], pa.Table], schema: str
+) -> tuple[DataFrame, DataFrame | None]:
+    """Run ``finish`` on buckets of whole small pieces of (src, dst, ...) rows.
+
+    Returns its output and the stored rows of the pieces that are too large, or None if none is.
+    """
+    limits = TaskLimits.of(links.sparkSession)
+    links = materialize(links)
+
+    def run(pieces: DataFrame, key: str, buckets: int) -> DataFrame:
+        return apply_in_buckets(pieces, [key], buckets, lambda _, rows: finish(rows), schema)
+
+    if row_count(links) <= limits.remainder_rows:
+        return run(links, "src", 1), None
+
+    placed = materialize(lookup(links, label_nodes(links), "node AS src", "component_id AS piece"))
+    oversized = placed.groupBy("piece").count().where(f"count > {limits.remainder_rows}")
+    small, large = materialize_parts(
+        lookup(placed, oversized, "piece", "count"), "count IS NULL", "count IS NOT NULL"
+    )
+    finished = run(small, "piece", limits.buckets(row_count(small)))
+    rest = counted(large.select(links.columns), row_count(large))
+    return finished, rest if row_count(rest) else None

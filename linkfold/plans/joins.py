@@ -9,13 +9,14 @@ decides where rows go, never which rows match.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkfold.plans.scratch import known_rows, materialize, row_count
+from linkfold.plans.scratch import is_counted, materialize, row_count
 
 BROADCAST_SETTING = "spark.linkfold.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -26,6 +27,7 @@ _SAMPLED_ROWS_PER_SALT = 50
 # Lighter keys than these join unsalted; adaptive execution splits what skew they still cause.
 _MOST_SALTED_KEYS = 2_000
 _MOST_SALTS = 4_096
+_UNHASHED_TYPE = re.compile(r"\b(array<|map<|variant\b)")
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
@@ -102,8 +104,7 @@ def _hash_of(columns: Sequence[str]) -> str:
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[list[int], int]:
     """Hashes of the heaviest keys, and how many salts the heaviest of them needs."""
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    total = known_rows(rows)
-    if total is not None and total <= hot_rows:
+    if is_counted(rows) and row_count(rows) <= hot_rows:
         return [], 1
     fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / hot_rows)
     heavy = (
@@ -127,7 +128,7 @@ def _salted_join(
         return rows.join(table, keys, how)
     spread = f"IF({_hash_of(keys)} IN ({', '.join(f'{key}L' for key in hot)}), {salts}L, 1L)"
     # The salt depends on the row's content alone, so a recomputed task sends it to the same place.
-    content = [field.name for field in rows.schema if isinstance(field.dataType, T.AtomicType)]
+    content = [name for name, kind in rows.dtypes if not _UNHASHED_TYPE.search(kind)]
     salted = rows.selectExpr("*", f"pmod({_hash_of(content)}, {spread}) AS _salt")
     repeated = table.selectExpr("*", f"explode(sequence(0L, {spread} - 1)) AS _salt")
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")

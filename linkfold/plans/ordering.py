@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,41 +10,42 @@ from pyspark.sql import functions as F
 from linkfold.plans.scratch import materialize
 
 
-def with_offset(
+def with_offsets(
     frame: DataFrame,
-    name: str,
+    weights: Mapping[str, str],
     order: Sequence[str | Column],
-    weight: str = "1L",
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """Add the total ``weight`` of the rows that come earlier in ``order`` within each ``by`` group.
+    """Add, for each named SQL weight, its total over the earlier rows of the same ``by`` group.
 
-    With the default weight this numbers rows from 0. ``order`` must tell the rows of a group
-    apart, and the ``by`` columns must not be null.
+    A weight of ``1L`` numbers rows from 0. ``order`` must tell the rows of a group apart, and the
+    ``by`` columns must not be null.
 
     Rows are cut into ranges of even size. Each range is summed on its own and then shifted by the
     totals of the ranges before it.
     """
     ranges = materialize(
-        frame.repartitionByRange(*by, *order).selectExpr(
-            "*", "spark_partition_id() AS _range", f"{weight} AS _weight"
-        )
-    )
+        frame.repartitionByRange(*by, *order).selectExpr("*", "spark_partition_id() AS _range")
+    ).withColumns({name: F.expr(weight) for name, weight in weights.items()})
+
     # Only a group that straddles a range boundary is shifted: at most one row for each range.
     shifts = (
         ranges.groupBy("_range", *by)
-        .agg(F.sum("_weight").alias("_weight"))
-        .select("_range", *by, _total_before(by, ["_range"]).alias("_shift"))
-        .where("_shift <> 0")
+        .agg(F.expr("count(*) AS _rows"), *(F.sum(name).alias(name) for name in weights))
+        .withColumns(_totals_before(["_rows", *weights], by, ["_range"]))
+        .where("_rows > 0")
+        .select("_range", *by, F.struct(*weights).alias("_shift"))
     )
     return (
-        ranges.withColumn(name, _total_before(["_range", *by], order))
+        ranges.withColumns(_totals_before(list(weights), ["_range", *by], order))
         .join(F.broadcast(shifts), ["_range", *by], "left")
-        .selectExpr(*frame.columns, f"{name} + coalesce(_shift, 0) AS {name}")
+        .selectExpr(*frame.columns, *(f"{n} + coalesce(_shift.{n}, 0) AS {n}" for n in weights))
     )
 
 
-def _total_before(groups: Sequence[str], order: Sequence[str | Column]) -> Column:
+def _totals_before(
+    names: Sequence[str], groups: Sequence[str], order: Sequence[str | Column]
+) -> dict[str, Column]:
     window = Window.partitionBy(*groups).orderBy(*order)
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.sum("_weight").over(so_far) - F.col("_weight")
+    return {name: F.sum(name).over(so_far) - F.col(name) for name in names}

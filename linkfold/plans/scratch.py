@@ -1,8 +1,8 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 Iterative jobs cut their lineage by writing Parquet under ``spark.checkpoint.dir``. Such a table
-survives the loss of any executor, and its rows are counted while it is written, so later steps can
-size their tasks and decide on broadcasts from facts instead of estimates.
+survives the loss of any executor, and its row count is remembered, so later steps can size
+their tasks and decide on broadcasts from facts instead of estimates.
 """
 
 from __future__ import annotations
@@ -11,17 +11,17 @@ import tempfile
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache, partial
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from linkfold.plans.files import OwnedFolder, unique_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[tuple[str, str], str] = {}
-_row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+_row_counts: WeakKeyDictionary[DataFrame, Callable[[], int]] = WeakKeyDictionary()
 _table_folders: WeakKeyDictionary[DataFrame, OwnedFolder] = WeakKeyDictionary()
 _scope: ContextVar[list[OwnedFolder] | None] = ContextVar("temporary_tables", default=None)
 
@@ -60,47 +60,57 @@ def table_folder(spark: SparkSession) -> OwnedFolder:
     return folder
 
 
+def _write(frame: DataFrame, path: str) -> DataFrame:
+    # Numeric ids rarely repeat enough for a dictionary to pay for itself.
+    options = {f"parquet.enable.dictionary#{name}": kind == "string" for name, kind in frame.dtypes}
+    frame.write.options(**options).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def _count(table: DataFrame, conditions: Sequence[str]) -> list[int]:
+    # An Observation on the write would save this job, but it waits for a listener event that a
+    # busy cluster may drop, and in Spark 4.1 it stops MLlib models of the session from serializing.
+    return list(table.selectExpr(*(f"count_if({test})" for test in conditions)).collect()[0])
+
+
 def write_counted(frame: DataFrame, path: str, conditions: Sequence[str]) -> list[int]:
-    """Write a table and, in the same job, count the rows that meet each SQL condition."""
-    observation = Observation()
-    counts = [F.expr(f"count_if({condition}) AS n{i}") for i, condition in enumerate(conditions)]
-    writer = frame.observe(observation, *counts).write
-    # Node ids rarely repeat enough for a dictionary to pay for itself.
-    writer.option("parquet.enable.dictionary", "false").parquet(path)
-    observed = observation.get
-    return [observed[f"n{i}"] for i in range(len(conditions))]
+    """Write a table and count the stored rows that meet each SQL condition."""
+    return _count(_write(frame, path), conditions)
 
 
 def materialize_parts(frame: DataFrame, *conditions: str) -> list[DataFrame]:
-    """Compute ``frame`` once and return a counted view of it for each SQL condition."""
-    spark = frame.sparkSession
-    folder = table_folder(spark)
-    counts = write_counted(frame, folder.path, conditions)
-    table = spark.read.schema(frame.schema).parquet(folder.path)
-    parts = [counted(table.where(condition), rows) for condition, rows in zip(conditions, counts)]
-    _table_folders.update((part, folder) for part in parts)
+    """Store ``frame`` and return a view of it for each SQL condition.
+
+    The views are counted together, the first time that the size of one is asked for.
+    """
+    folder = table_folder(frame.sparkSession)
+    table = _write(frame, folder.path)
+    counts = cache(partial(_count, table, conditions))
+    parts = [table.where(condition) for condition in conditions]
+    for index, part in enumerate(parts):
+        _row_counts[part] = lambda index=index: counts()[index]
+        _table_folders[part] = folder
     return parts
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and count it. A frame that is already counted is returned as it is."""
-    return frame if frame in _row_counts else materialize_parts(frame, "true")[0]
+    """Store ``frame``, unless it is already stored or ``counted``."""
+    return frame if is_counted(frame) else materialize_parts(frame, "true")[0]
 
 
 def counted(frame: DataFrame, rows: int) -> DataFrame:
     """Record that a view over stored tables has at most ``rows`` rows."""
-    _row_counts[frame] = rows
+    _row_counts[frame] = lambda: rows
     return frame
 
 
-def known_rows(frame: DataFrame) -> int | None:
-    return _row_counts.get(frame)
+def is_counted(frame: DataFrame) -> bool:
+    return frame in _row_counts
 
 
 def row_count(frame: DataFrame) -> int:
-    """The recorded row count of a stored table; any other frame is counted now."""
-    rows = known_rows(frame)
-    return frame.count() if rows is None else rows
+    """The recorded row count of a stored table or view; any other frame is counted now."""
+    return _row_counts.get(frame, frame.count)()
 
 
 def release(*tables: DataFrame) -> None:

@@ -47,5 +47,8 @@ def six_decimals(column: str) -> Column:
         f"""CASE WHEN abs({column}) < 1e18D
                  THEN format_string('%s%d.%06d', IF({column} < 0, '-', ''),
                                     floor(abs({column})) + {micros} DIV 1000000, {micros} % 1000000)
-                 WHEN {column} IS NOT NULL THEN format_string('%.6f', {column}) END"""
+                 WHEN abs({column}) < double('inf') THEN format_string('%.6f', {column})
+                 WHEN isnan({column}) THEN 'nan'
+                 WHEN {column} > 0 THEN 'inf'
+                 WHEN {column} < 0 THEN '-inf' END"""
     )

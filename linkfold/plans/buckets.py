@@ -44,6 +44,12 @@ class TaskLimits:
         return 1 if rows <= self.remainder_rows else self.buckets(rows)
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks for a shuffle whose cost its size in bytes would understate."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def apply_in_buckets(
     frame: DataFrame,
     keys: Sequence[str],
@@ -55,12 +61,9 @@ def apply_in_buckets(
 
     A task works through its buckets one by one, so memory does not depend on the shuffle width.
     """
-    spark = frame.sparkSession
-    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(buckets, max(width, spark.sparkContext.defaultParallelism))
     return (
         frame.selectExpr("*", f"int(pmod(xxhash64({', '.join(keys)}), {buckets})) AS bucket")
-        .repartitionById(tasks, "bucket")
+        .repartitionById(min(buckets, shuffle_width(frame.sparkSession)), "bucket")
         .groupBy("bucket")
         .applyInArrow(lambda key, rows: function(key[0].as_py(), rows), schema)
     )

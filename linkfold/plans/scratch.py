@@ -63,6 +63,7 @@ def table_folder(spark: SparkSession) -> OwnedFolder:
 def _write(frame: DataFrame, path: str) -> DataFrame:
     # Numeric ids rarely repeat enough for a dictionary to pay for itself.
     options = {f"parquet.enable.dictionary#{name}": kind == "string" for name, kind in frame.dtypes}
+    options["mapreduce.fileoutputcommitter.marksuccessfuljobs"] = False
     frame.write.options(**options).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 

@@ -1,20 +1,21 @@
 """Text files as rows of lines, numbered without reading any file in a single task.
 
-A folder named ``file_name=<name>`` counts as one file of that name, stored in ordered parts. That
-is how ``write_lines`` lays out files too large for one writer.
+Folders named ``file_part=<name>.<number>`` count as the consecutive parts of one file of that
+name. That is how ``write_lines`` lays files out, so that a huge one has many writers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from linkfold.plans.buckets import shuffle_width
 from linkfold.plans.joins import lookup
 from linkfold.plans.scratch import materialize
 
-_PARTS_FOLDER = r"/file_name=([^/]+)/[^/]+\z"
-_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+_PART_FOLDER = r"/file_part=([^/]*)\.[0-9]+/[^/]+\z"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -33,9 +34,8 @@ def with_position(lines: DataFrame) -> DataFrame:
 def with_file_name(frame: DataFrame) -> DataFrame:
     """Add the name of the file that each ``path`` is, or is a part of."""
     path = _unescape(F.col("path"))
-    folder = F.regexp_extract(path, _PARTS_FOLDER, 1)
-    name = F.when(folder == "", path).when(folder == _EMPTY_NAME, "").otherwise(_unescape(folder))
-    return frame.withColumn("file_name", name)
+    whole = _unescape(F.regexp_extract(path, _PART_FOLDER, 1))
+    return frame.withColumn("file_name", F.when(path.rlike(_PART_FOLDER), whole).otherwise(path))
 
 
 def _unescape(text: Column) -> Column:
@@ -69,13 +69,20 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return number_lines(lines, index_blocks(lines))
 
 
-def write_lines(lines: DataFrame, folder: str) -> None:
+def write_lines(lines: DataFrame, folder: str, part_lines: int = 2_000_000) -> None:
     """Add the files held in a (file_name, line_no, line_text) table to ``folder``."""
+    part = F.expr(f"format_string('%s.%012d', file_name, line_no DIV {part_lines})")
+    text = F.col("line_text")
+    opens_part = F.row_number().over(Window.partitionBy("file_part").orderBy("line_no")) == 1
+    # Readers drop one byte-order mark from the start of a file, so a line's own needs a second.
+    guard = F.when(opens_part & text.startswith(_BYTE_ORDER_MARK), F.lit(_BYTE_ORDER_MARK))
     (
-        lines.repartitionByRange("file_name", "line_no")
-        .sortWithinPartitions("file_name", "line_no")
-        .select("file_name", "line_text")
-        .write.partitionBy("file_name")
+        lines.withColumn("file_part", part)
+        .repartition(shuffle_width(lines.sparkSession), "file_part")
+        .withColumn("line_text", F.concat_ws("", guard, text))
+        .sortWithinPartitions("file_part", "line_no")
+        .select("file_part", "line_text")
+        .write.partitionBy("file_part")
         .mode("append")
         .text(folder, lineSep="\n")
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import sys
 from collections.abc import Callable
 from dataclasses import astuple, dataclass, fields
@@ -18,6 +19,8 @@ from linkfold.sources.tables import small_table
 
 METHODS = {"contraction": Contraction, "regrouping": Regrouping}
 
+_log = logging.getLogger("linkfold")
+
 
 @dataclass(frozen=True)
 class Labeling:
@@ -72,7 +75,10 @@ def connected_components(
     with temporary_tables() as keep:
         steps = loop.run(edges.sparkSession, labeler.stats_type, labeler.advance)
         labels = labeler.labels(steps) if steps else min_neighbors(edges).toDF("node", "component_id")
-        return Labeling(keep(labels), tuple(step.stats for step in steps))
+        labeling = Labeling(keep(labels), tuple(step.stats for step in steps))
+    if not labeling.converged:
+        _log.warning("Stopped at the cap of %d iterations; the labels may be partial.", max_iterations)
+    return labeling
 
 
 def label_nodes(edges: DataFrame, by: str | None = None) -> DataFrame:

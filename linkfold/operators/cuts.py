@@ -35,8 +35,8 @@ class WeakSpots:
         """The tree, with each subtree's size and the least depth (``top``) that its cycles reach."""
         forest = Forest(self._tree)
         cycles = forest.with_meeting_depth(self._closing_links, max_gap=1)
-        values = self._tree.selectExpr("node", "hops AS top", "1L AS subtree_size").union(
-            cycles.selectExpr("explode(array(src, dst))", "meet_hops", "0L")
+        values = self._tree.selectExpr("node", "hops", "hops AS top", "1L AS subtree_size").union(
+            cycles.selectExpr("stack(2, src, src_hops, dst, dst_hops)", "meet_hops", "0L")
         )
         totals = forest.subtree_totals(values, {"top": "min", "subtree_size": "sum"})
         return materialize(totals.join(self._tree, "node"))

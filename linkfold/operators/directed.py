@@ -1,15 +1,18 @@
 """Strongly connected components.
 
-The job finds the edges that lie on a cycle and labels those as an undirected graph. Nodes are put
-in a random order, and each learns the first node that reaches it and the first that it reaches.
-An edge whose ends disagree on either is on no cycle. One whose ends give the same node for both
-is on a cycle through that node. The other edges go through the same test in a new order.
+The job finds the edges that lie on a cycle and labels those as an undirected graph. Some nodes
+serve as landmarks, and each node learns the first landmark that reaches it and the first that it
+reaches. An edge whose ends disagree on either is on no cycle. One whose ends give the same
+landmark for both is on a cycle through it. The other edges are tested again.
+
+The first test has a single landmark, the busiest node, which usually settles the giant component
+at the cost of two searches. Later ones make every node a landmark, in a fresh random order.
 """
 
 from __future__ import annotations
 
 import itertools
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,19 +21,21 @@ from pyspark.sql import functions as F
 
 from linkfold.functions.arrays import Slice
 from linkfold.operators.components import label_nodes
-from linkfold.operators.edges import as_edges, distinct_nodes, loops
+from linkfold.operators.edges import as_edges, fill_ends
 from linkfold.operators.remainder import finish_small_pieces
 from linkfold.plans.joins import lookup, lookup_ends
 from linkfold.plans.scratch import counted, materialize, materialize_parts, release, row_count
 
+# A single landmark advances one link per step, so it is given up on in a graph deeper than this.
+_SEARCH_STEPS = 24
+
 
 def label_strong_components(edges: DataFrame) -> DataFrame:
     """(node, component_id, component_size), reading each row as leading from src to dst."""
-    edges = as_edges(edges)
-    undecided = materialize(edges.where("src <> dst").select("src", "dst").distinct())
-    cyclic = [loops(distinct_nodes(edges))]
-    for seed in itertools.count():
-        found, undecided = _classify(undecided, seed)
+    pairs, undecided = materialize_parts(fill_ends(as_edges(edges)).distinct(), "true", "src <> dst")
+    cyclic = [pairs.selectExpr("stack(2, src, src, dst, dst) AS (src, dst)")]
+    for attempt in itertools.count():
+        found, undecided = _classify(undecided, attempt)
         rest, undecided = finish_small_pieces(undecided, _cyclic_edges, "src bigint, dst bigint")
         cyclic += [found, rest]
         if undecided is None:
@@ -38,57 +43,84 @@ def label_strong_components(edges: DataFrame) -> DataFrame:
     return label_nodes(reduce(DataFrame.union, cyclic))
 
 
-def _classify(edges: DataFrame, seed: int) -> list[DataFrame]:
+def _classify(edges: DataFrame, attempt: int) -> list[DataFrame]:
     """The edges proven to be on a cycle, and those not yet decided."""
     # On a single 64-bit value this hash is a permutation, so ranks can stand in for the nodes.
-    ranked = edges.selectExpr(
-        "struct(src, dst) AS edge", f"xxhash64({seed}, src) AS src", f"xxhash64({seed}, dst) AS dst"
-    )
-    alike = lookup_ends(ranked, _first_in_reach(ranked), "upstream", "downstream").where(
-        "src_upstream = dst_upstream AND src_downstream = dst_downstream"
+    ranks = (f"xxhash64({attempt}, {end}) AS {end}" for end in ("src", "dst"))
+    ranked = edges.selectExpr("struct(src, dst) AS edge", *ranks)
+    ranked = counted(ranked, row_count(edges))
+    landmarks = _from_busiest_node(ranked) if attempt == 0 else None
+    if landmarks is None:
+        landmarks = _from_every_node(ranked)
+    verdicts = (
+        lookup_ends(ranked, landmarks, "upstream", "downstream")
+        .where("src_upstream <=> dst_upstream AND src_downstream <=> dst_downstream")
+        .selectExpr("edge.*", "(src_upstream = src_downstream) IS TRUE AS on_cycle")
     )
-    verdicts = alike.selectExpr("edge.*", "src_upstream = src_downstream AS on_cycle")
     parts = materialize_parts(verdicts, "on_cycle", "NOT on_cycle")
+    release(landmarks)
     return [counted(part.drop("on_cycle"), row_count(part)) for part in parts]
 
 
-def _first_in_reach(edges: DataFrame) -> DataFrame:
-    """For each node, the smallest node ``upstream`` and ``downstream`` of it, itself included.
-
-    Only nodes that changed pass their values on. A node also adopts the values of the nodes that
-    it currently names, which carries a value along a long path in logarithmically many steps.
-    """
-    direct = edges.selectExpr("stack(2, src, src, dst, dst, src, dst) AS (node, upstream, downstream)")
-    state = changed = materialize(
-        direct.groupBy("node").agg(
-            F.expr("least(node, min(upstream)) AS upstream"),
-            F.expr("least(node, min(downstream)) AS downstream"),
-        )
+def _from_busiest_node(edges: DataFrame) -> DataFrame | None:
+    busiest = (
+        edges.selectExpr("stack(2, src, 1, 0, dst, 0, 1) AS (node, leaving, arriving)")
+        .groupBy("node")
+        .agg(F.expr("least(sum(leaving), sum(arriving)) AS traffic"))
+        .orderBy(F.desc("traffic"), "node")
+        .limit(1)
     )
+    state = changed = materialize(busiest.selectExpr("node", "node AS upstream", "node AS downstream"))
+    for _ in range(_SEARCH_STEPS):
+        state, changed = _take_best(state, _offers_along(edges, changed))
+        if not row_count(changed):
+            return state
+    return None
+
+
+def _from_every_node(edges: DataFrame) -> DataFrame:
+    """Each node also adopts its landmarks' landmarks, which crosses a long path in few steps."""
+    nodes = edges.selectExpr("explode(array(src, dst)) AS node").distinct()
+    state = changed = materialize(nodes.selectExpr("node", "node AS upstream", "node AS downstream"))
     while row_count(changed):
-        offers = [state.selectExpr("node", "upstream", "downstream", "true AS own")]
-        for side, sender, receiver in (("upstream", "src", "dst"), ("downstream", "dst", "src")):
-            along = edges.selectExpr(f"{receiver} AS node", f"{sender} AS sender")
+        offers = _offers_along(edges, changed)
+        for side in ("upstream", "downstream"):
             named = state.where(f"{side} < node").selectExpr("node", f"{side} AS sender")
-            offers.append(lookup(along, changed, "node AS sender", side, how="inner"))
             offers.append(lookup(named, state, "node AS sender", side, how="inner"))
-        best = (
-            reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), offers)
-            .groupBy("node")
-            .agg(
-                F.expr("min(upstream) AS upstream"),
-                F.expr("min(downstream) AS downstream"),
-                F.expr(
-                    """min(upstream) < min(upstream) FILTER (WHERE own)
-                       OR min(downstream) < min(downstream) FILTER (WHERE own) AS changed"""
-                ),
-            )
-        )
-        previous, (state, changed) = state, materialize_parts(best, "true", "changed")
-        release(previous)
+        state, changed = _take_best(state, offers)
     return state
 
 
+def _offers_along(edges: DataFrame, changed: DataFrame) -> list[DataFrame]:
+    """The landmarks that the nodes which just changed pass forwards and backwards."""
+    forwards = edges.selectExpr("dst AS node", "src AS sender")
+    backwards = edges.selectExpr("src AS node", "dst AS sender")
+    return [
+        lookup(forwards, changed, "node AS sender", "upstream", how="inner"),
+        lookup(backwards, changed, "node AS sender", "downstream", how="inner"),
+    ]
+
+
+def _take_best(state: DataFrame, offers: list[DataFrame]) -> list[DataFrame]:
+    """Replace the stored (node, upstream, downstream) table; also return its changed rows."""
+    combine = partial(DataFrame.unionByName, allowMissingColumns=True)
+    best = (
+        reduce(combine, offers, state.selectExpr("node", "upstream", "downstream", "true AS own"))
+        .groupBy("node")
+        .agg(
+            F.expr("min(upstream) AS upstream"),
+            F.expr("min(downstream) AS downstream"),
+            F.expr(
+                """NOT (min(upstream) <=> min(upstream) FILTER (WHERE own)
+                        AND min(downstream) <=> min(downstream) FILTER (WHERE own)) AS changed"""
+            ),
+        )
+    )
+    parts = materialize_parts(best, "true", "changed")
+    release(state)
+    return parts
+
+
 def _cyclic_edges(edges: pa.Table) -> pa.Table:
     local = Slice(edges, "src", "dst")
     random = np.random.default_rng(0)

@@ -7,11 +7,13 @@ its ends, as (node, neighbor).
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType
 
+from linkfold.functions.columns import computed_once
 from linkfold.functions.ids import strict_id, try_id
 
 ENDS = ("src", "dst")
@@ -30,9 +32,14 @@ def require_columns(frame: DataFrame, required: Iterable[str] = ENDS) -> None:
 def as_edges(frame: DataFrame) -> DataFrame:
     """Convert src and dst to 64-bit ids, failing on a bad one. Other columns are kept."""
     require_columns(frame)
-    return frame.withColumns(
-        {end: strict_id(F.col(end), frame.schema[end].dataType) for end in ENDS}
-    )
+    if all(isinstance(frame.schema[end].dataType, IntegralType) for end in ENDS):
+        return frame.withColumns({end: F.expr(f"bigint({end})") for end in ENDS})
+    return _convert_ends(frame, strict_id).select([f"`{name}`" for name in frame.columns])
+
+
+def _convert_ends(frame: DataFrame, convert: Callable[[Column, DataType], Column]) -> DataFrame:
+    ids = {end: convert(F.col(f"raw_{end}"), frame.schema[end].dataType) for end in ENDS}
+    return computed_once(frame.withColumnsRenamed({end: f"raw_{end}" for end in ENDS}), **ids)
 
 
 def check_ids(frame: DataFrame, strict: bool = False) -> DataFrame:
@@ -42,19 +49,13 @@ def check_ids(frame: DataFrame, strict: bool = False) -> DataFrame:
     job if ``strict``.
     """
     require_columns(frame)
-    convert = strict_id if strict else try_id
-    ids = {end: convert(F.col(f"raw_{end}"), frame.schema[end].dataType) for end in ENDS}
-    return (
-        frame.withColumnsRenamed({end: f"raw_{end}" for end in ENDS})
-        .withColumns(ids)
-        .selectExpr(
-            "*",
-            """CASE WHEN (src IS NULL AND raw_src IS NOT NULL)
-                      OR (dst IS NULL AND raw_dst IS NOT NULL) THEN 'bad_id'
-                    WHEN src IS NULL AND dst IS NULL THEN 'empty'
-                    WHEN src IS NULL OR dst IS NULL THEN 'one_end'
-                    ELSE 'ok' END AS status""",
-        )
+    return _convert_ends(frame, strict_id if strict else try_id).selectExpr(
+        "*",
+        """CASE WHEN src IS NULL AND raw_src IS NOT NULL THEN 'bad_id'
+                WHEN dst IS NULL AND raw_dst IS NOT NULL THEN 'bad_id'
+                WHEN src IS NULL AND dst IS NULL THEN 'empty'
+                WHEN src IS NULL OR dst IS NULL THEN 'one_end'
+                ELSE 'ok' END AS status""",
     )
 
 

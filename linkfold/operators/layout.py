@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from linkfold.operators.edges import link_rows
 from linkfold.operators.graph import Graph
+from linkfold.plans.buckets import shuffle_width
 from linkfold.plans.joins import lookup
 from linkfold.plans.ordering import with_offsets
 from linkfold.plans.scratch import counted
 
+_SALTS_PER_TASK = 16
+
 
 def member_pages(graph: Graph, page_size: int = 1000) -> DataFrame:
     """Each component's nodes in ascending order, in lists of at most ``page_size``."""
@@ -61,9 +64,21 @@ def labeled_edges(graph: Graph) -> DataFrame:
 
 
 def write_shards(graph: Graph, assignment: DataFrame, path: str) -> None:
-    """Write the labeled rows to one folder per shard, with a large shard split among tasks."""
-    rows = lookup(labeled_edges(graph), assignment, "component_id", "shard", costly=True)
-    rows.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
+    """Write the labeled rows to one folder per shard.
+
+    Rows are gathered by shard to keep the files few. A large component is salted in proportion to
+    its nodes, and rebalancing splits whatever is still too much for one task.
+    """
+    labeled = labeled_edges(graph)
+    rows = lookup(labeled, assignment, "component_id", "shard", "num_nodes", costly=True)
+    salts_per_node = _SALTS_PER_TASK * shuffle_width(rows.sparkSession) / max(1, graph.num_nodes)
+    (
+        rows.selectExpr("*", f"pmod(xxhash64(src, dst), ceil(num_nodes * {salts_per_node}D)) AS salt")
+        .hint("rebalance", "shard", "salt")
+        .select(*labeled.columns, "shard")
+        .write.partitionBy("shard")
+        .parquet(path)
+    )
 
 
 def is_sampled(fraction: float, seed: int) -> Column:

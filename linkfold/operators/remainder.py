@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from linkfold.operators.components import label_nodes
 from linkfold.plans.buckets import TaskLimits, apply_in_buckets
 from linkfold.plans.joins import lookup
-from linkfold.plans.scratch import counted, materialize, materialize_parts, row_count
+from linkfold.plans.scratch import materialize, row_count
 
 
 def finish_small_pieces(
@@ -35,10 +35,9 @@ def finish_small_pieces(
         return run(links, "src", 1), None
 
     placed = materialize(lookup(links, label_nodes(links), "node AS src", "component_id AS piece"))
-    oversized = placed.groupBy("piece").count().where(f"count > {limits.remainder_rows}")
-    small, large = materialize_parts(
-        lookup(placed, oversized, "piece", "count"), "count IS NULL", "count IS NOT NULL"
-    )
-    finished = run(small, "piece", limits.buckets(row_count(small)))
-    rest = counted(large.select(links.columns), row_count(large))
-    return finished, rest if row_count(rest) else None
+    oversized = materialize(placed.groupBy("piece").count().where(f"count > {limits.remainder_rows}"))
+    if not row_count(oversized):
+        return run(placed, "piece", limits.buckets(row_count(links))), None
+    small = lookup(placed, oversized, "piece", how="left_anti")
+    large = materialize(lookup(placed, oversized, "piece", how="left_semi").select(links.columns))
+    return run(small, "piece", limits.buckets(row_count(links) - row_count(large))), large

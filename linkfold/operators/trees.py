@@ -59,22 +59,30 @@ class Forest:
         return climb.selectExpr("pair.*", "IF(src = dst, hops, hops - 1) AS meet_hops")
 
     def subtree_totals(self, values: DataFrame, totals: Mapping[str, str]) -> DataFrame:
-        """Combine columns of (node, ...) rows over each node's subtree, by "sum", "min" or "max".
+        """Combine columns of (node, hops, ...) rows over each subtree, by "sum", "min" or "max".
 
         Each stride passes every running total up once. A distance is a sum of distinct strides in
-        exactly one way, so each row reaches each of its ancestors exactly once.
+        exactly one way, so each row reaches each of its ancestors exactly once. A row joins in
+        only at the longest stride that it can take, so the long strides shuffle very little.
         """
         aggregates = [F.expr(f"{function}({name}) AS {name}") for name, function in totals.items()]
-        values = values.groupBy("node").agg(*aggregates)
-        for table in self._strides.values():
-            values = (
-                values.join(table, "node", "left")
-                .selectExpr("explode(array(node, ancestor)) AS node", *totals)
-                .where("node IS NOT NULL")
+        own = materialize(values.groupBy("node", "hops").agg(*aggregates))
+
+        def at_depths(first: int, last: int) -> DataFrame:
+            return own.where(f"hops BETWEEN {first} AND {last}").drop("hops")
+
+        running = None
+        for stride, table in self._longest_first():
+            joining = at_depths(stride, 2 * stride - 1)
+            running = (
+                (joining if running is None else running.union(joining))
                 .groupBy("node")
                 .agg(*aggregates)
+                .join(table, "node", "left")
+                .selectExpr("explode(array(node, ancestor)) AS node", *totals)
+                .where("node IS NOT NULL")
             )
-        return values
+        return running.union(at_depths(0, 0)).groupBy("node").agg(*aggregates)
 
     def paths(self, pairs: DataFrame, key: str) -> DataFrame:
         """(key, path): the nodes from src to dst, for pairs as ``with_meeting_depth`` takes them."""

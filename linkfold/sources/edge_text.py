@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkfold.functions.columns import computed_once
 from linkfold.functions.ids import parse_id, strip_padding
 from linkfold.plans.joins import lookup
 from linkfold.plans.scratch import materialize_parts, row_count
@@ -25,10 +26,10 @@ def parse_edge_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     Fields after the second are ignored. If ``strict``, a malformed line fails the job instead, and
     the error quotes it.
     """
-    fields = F.col("_fields")
-    parsed = (
-        lines.withColumn("_fields", F.split(strip_padding(F.col("line_text")), FIELD_SEPARATOR, 3))
-        .withColumns({"src": parse_id(F.get(fields, 0)), "dst": parse_id(F.get(fields, 1))})
+    fields = F.split(strip_padding(F.col("line_text")), FIELD_SEPARATOR, 3)
+    split = computed_once(lines, _fields=fields)
+    parsed = computed_once(
+        split, src=parse_id(F.get("_fields", 0)), dst=parse_id(F.get("_fields", 1))
     )
     fault = "IF(coalesce(get(_fields, 1), '') = '', 'too_few_fields', 'bad_id')"
     if strict:

@@ -7,11 +7,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkfold.functions.columns import computed_once
 from linkfold.functions.csv import join_record, six_decimals, split_record
 from linkfold.plans.joins import lookup
+from linkfold.plans.scratch import materialize_parts
 
 # The columns of the standard metrics layout, in file order.
 METRIC_COLUMNS = (
@@ -27,25 +29,49 @@ METRIC_COLUMNS = (
 ENGINES = ("dataframe", "rdd")
 
 _LINE_MARKS = "\\A\ufeff|\r\\z"
-_NUMBER_PATTERNS = {"int": "[0-9]+", "bigint": "[0-9]+", "double": "[0-9]+([.][0-9]+)?"}
+_SIZES = METRIC_COLUMNS[:2]
+_NUMBER_TYPES = {
+    "num_nodes": "bigint",
+    "num_edges": "bigint",
+    "iterations": "int",
+    "elapsed_seconds": "double",
+    "components": "bigint",
+}
+_DIGITS = r"\A[0-9]+\z"
+_DECIMAL = r"\A[0-9]+(\.[0-9]+)?\z"
+
+
+def _records(lines: DataFrame, *header_facts: str) -> DataFrame:
+    """Each non-blank line after the first, with its ``fields`` and facts about its file's header.
+
+    The facts are SQL over ``header``; ``whole`` says that the line has as many fields as that.
+    """
+    text = F.regexp_replace("line_text", _LINE_MARKS, "")
+    headers = lines.where("line_no = 1").select("file_name", split_record(text).alias("header"))
+    facts = headers.selectExpr("file_name", "size(header) AS width", *header_facts)
+    later = computed_once(lines.where("line_no > 1"), text=text).where("text <> ''")
+    records = lookup(later, facts, "file_name", *facts.columns[1:])
+    split = computed_once(records, fields=split_record(F.col("text")))
+    return split.selectExpr("*", "size(fields) <=> width AS whole")
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    """Each non-blank line after the first, with its ``fields`` and its file's ``header``."""
-    text = F.regexp_replace("line_text", _LINE_MARKS, "")
-    split = lines.where(text != "").withColumn("fields", split_record(text))
-    headers = split.where("line_no = 1").select("file_name", "fields")
-    return lookup(split.where("line_no > 1"), headers, "file_name", "fields AS header")
+def _positions(prefix: str = "") -> str:
+    """Where the header has each metric, or -1. The two sizes never carry an engine's prefix."""
+    names = {name: name if name in _SIZES else prefix + name for name in METRIC_COLUMNS}
+    places = (f"int(array_position(header, '{text}')) - 1 AS {name}" for name, text in names.items())
+    return f"struct({', '.join(places)}) AS position"
 
 
-def _text(name: str, prefix: str = "''") -> str:
-    position = f"int(array_position(header, {prefix} || '{name}')) - 1"
-    return f"nullif(get(fields, {position}), '')"
+def _text(name: str) -> Column:
+    return F.expr(f"nullif(get(fields, position.{name}), '')")
 
 
-def _number(name: str, kind: str, prefix: str = "''") -> str:
-    digits = rf"regexp_substr({_text(name, prefix)}, r'\A{_NUMBER_PATTERNS[kind]}\z')"
-    return f"try_cast({digits} AS {kind}) AS {name}"
+def _with_numbers(records: DataFrame, *names: str) -> DataFrame:
+    def number(name: str) -> Column:
+        text, kind = F.expr(f"get(fields, position.{name})"), _NUMBER_TYPES[name]
+        return F.when(text.rlike(_DECIMAL if kind == "double" else _DIGITS), text.try_cast(kind))
+
+    return computed_once(records, **{name: number(name) for name in names})
 
 
 def parse_metric_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -54,30 +80,21 @@ def parse_metric_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     A line counts if it has as many fields as its header and a readable node count. Other numbers
     that cannot be read, absent columns and empty fields become null.
     """
-    records = (
-        _records(lines)
-        .selectExpr("*", _number("num_nodes", "bigint"))
-        .selectExpr("*", "num_nodes IS NOT NULL AND size(fields) = size(header) AS counts")
-    )
-    side_by_side = f"array_contains(header, '{ENGINES[0]}_status')"
-    runs = (
-        records.where("counts")
-        .selectExpr("*", f"explode(IF({side_by_side}, array{ENGINES}, array('unstated'))) AS engine")
-        .selectExpr("*", "IF(engine = 'unstated', '', engine || '_') AS prefix")
-        .selectExpr(
-            "file_name",
-            "line_no",
-            "engine",
-            "num_nodes",
-            _number("num_edges", "bigint"),
-            _number("iterations", "int", "prefix"),
-            _number("elapsed_seconds", "double", "prefix"),
-            _number("components", "bigint", "prefix"),
-            f"{_text('status', 'prefix')} AS status",
-            f"{_text('error', 'prefix')} AS error",
-        )
+    paired = ", ".join(f"struct('{name}' AS engine, {_positions(f'{name}_')})" for name in ENGINES)
+    layouts = f"""IF(array_contains(header, '{ENGINES[0]}_status'), array({paired}),
+                     array(struct('unstated' AS engine, {_positions()}))) AS layouts"""
+    records = _records(lines, layouts).selectExpr("*", "inline_outer(layouts)")
+    typed = _with_numbers(records, *_NUMBER_TYPES).select(
+        "file_name",
+        "line_no",
+        "engine",
+        *_NUMBER_TYPES,
+        _text("status").alias("status"),
+        _text("error").alias("error"),
+        F.expr("IF(whole AND num_nodes IS NOT NULL, NULL, line_text) AS line_text"),
     )
-    return runs, records.where("NOT counts").select("file_name", "line_no", "line_text")
+    runs, rejects = materialize_parts(typed, "line_text IS NULL", "line_text IS NOT NULL")
+    return runs.drop("line_text"), rejects.select("file_name", "line_no", "line_text").distinct()
 
 
 def successful_runs(lines: DataFrame) -> DataFrame:
@@ -86,21 +103,17 @@ def successful_runs(lines: DataFrame) -> DataFrame:
     ``readable`` is false where one of the numbers is not. A file without an iterations column
     gives null iterations; one without a status, size or time column gives no rows.
     """
-    return (
-        _records(lines)
-        .where("array_contains(header, 'num_nodes') AND array_contains(header, 'elapsed_seconds')")
-        .where(f"size(fields) = size(header) AND {_text('status')} = 'ok'")
-        .selectExpr(
-            "*",
-            _number("num_nodes", "bigint"),
-            _number("elapsed_seconds", "double"),
-            _number("iterations", "int"),
-        )
-        .selectExpr(
-            "* EXCEPT (fields, header)",
-            """num_nodes IS NOT NULL AND elapsed_seconds IS NOT NULL
-               AND (iterations IS NOT NULL OR NOT array_contains(header, 'iterations')) AS readable""",
-        )
+    claimed = (
+        _records(lines, _positions())
+        .where("whole AND position.num_nodes >= 0 AND position.elapsed_seconds >= 0")
+        .where(_text("status") == "ok")
+    )
+    numbers = ("num_nodes", "elapsed_seconds", "iterations")
+    return _with_numbers(claimed, *numbers).selectExpr(
+        *lines.columns,
+        *numbers,
+        """num_nodes IS NOT NULL AND elapsed_seconds IS NOT NULL
+           AND (iterations IS NOT NULL OR position.iterations < 0) AS readable""",
     )
 
 

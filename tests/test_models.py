@@ -120,4 +120,4 @@ def test_communities_are_connected_and_modular(spark, data_root):
     [(giant, _)] = Counter(row[0] for row in found.values()).most_common(1)
     volume = Counter(found[end][1] for link in links for end in link if found[end][0] == giant)
     kept = 2 * sum(found[a][0] == giant for a, _ in inside) / volume.total()
-    assert kept - sum((part / volume.total()) ** 2 for part in volume.values()) > 0.3
+    assert kept - sum((part / volume.total()) ** 2 for part in volume.values()) > 0.8

@@ -59,7 +59,7 @@ def _label(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 def _validate(spark: SparkSession, arguments: argparse.Namespace) -> int:
     def read(path: str) -> DataFrame:
-        return spark.read.parquet(path) if arguments.format == "parquet" else read_edges(spark, path)
+        return read_edges(spark, path) if arguments.format == "text" else spark.read.parquet(path)
 
     external = read(arguments.external) if arguments.external else arguments.external_labeler
     validation = cross_validate(
@@ -76,7 +76,11 @@ def _validate(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 def _sweep(spark: SparkSession, arguments: argparse.Namespace) -> int:
     sweep = Sweep(
-        arguments.sizes, arguments.edge_factor, arguments.max_iterations, arguments.seed, arguments.method
+        arguments.sizes,
+        arguments.edge_factor,
+        arguments.max_iterations,
+        arguments.seed,
+        arguments.method,
     )
     arguments.measure(spark, sweep, arguments.output).show(len(sweep.sizes), truncate=False)
     return 0
@@ -125,7 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     label.add_argument("--state-folder", help="save progress here, and resume from it")
     label.add_argument("--save-every", type=int, default=1, help="iterations between saves")
 
-    validate = add_job("validate", "cross-check labelings; exit with 1 if any differ", run=_validate)
+    validate = add_job("validate", "cross-check labelings; fail if any differ", run=_validate)
     validate.add_argument("edges")
     validate.add_argument("expected", help="the expected (node, label) pairs")
     validate.add_argument("--format", choices=("text", "parquet"), default="text")
@@ -141,10 +145,10 @@ def _parser() -> argparse.ArgumentParser:
 
     for name, purpose, measure, sizes in (
         ("sweep", "time the labeling on growing random graphs", time_scaling, SCALING_SIZES),
-        ("compare", "time the table and pairs entry points", compare_entry_points, COMPARISON_SIZES),
+        ("compare", "time table input against pair input", compare_entry_points, COMPARISON_SIZES),
     ):
         sweep = add_job(name, purpose, run=_sweep, measure=measure)
-        sweep.add_argument("--sizes", type=_sizes, default=sizes, help="comma-separated node counts")
+        sweep.add_argument("--sizes", type=_sizes, default=sizes, help="node counts, as in 10,500")
         sweep.add_argument("--edge-factor", type=float, default=Sweep.edge_factor)
         sweep.add_argument("--max-iterations", type=int, default=Sweep.max_iterations)
         sweep.add_argument("--seed", type=int, default=Sweep.seed)

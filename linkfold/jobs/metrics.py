@@ -26,7 +26,8 @@ def load_metrics(lines: DataFrame, metrics: Table, quarantine: Table) -> None:
         loaded_files = lines.select("file_name").distinct()
         for table, rows in zip((metrics, quarantine), parse_metric_lines(lines)):
             if table.exists():
-                rows = rows.unionByName(lookup(table.read(), loaded_files, "file_name", how="left_anti"))
+                others = lookup(table.read(), loaded_files, "file_name", how="left_anti")
+                rows = rows.unionByName(others)
             table.replace(rows)
 
 
@@ -37,8 +38,8 @@ def scaling_curve(lines: DataFrame, unreadable: Table) -> DataFrame:
     """
     points, rejects = materialize_parts(successful_runs(lines), "readable", "NOT readable")
     unreadable.replace(rejects.select("file_name", "line_no", "line_text"))
-    if row_count(rejects):
-        _log.warning("%d successful runs have unreadable numbers; see %s", row_count(rejects), unreadable.folder)
+    if count := row_count(rejects):
+        _log.warning("%d successful runs have unreadable numbers; see %s", count, unreadable.folder)
     if not row_count(points):
         _log.warning("No successful run was found.")
     return points.select("file_name", "line_no", "num_nodes", "elapsed_seconds", "iterations")

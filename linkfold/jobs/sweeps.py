@@ -48,6 +48,9 @@ class Sweep:
         if not self.sizes:
             raise ValueError("A sweep needs at least one graph size.")
 
+    def graph(self, spark: SparkSession, step: int) -> DataFrame:
+        return random_graph(spark, self.sizes[step], self.edge_factor, self.seed + step)
+
     def label_table(self, edges: DataFrame) -> Labeling:
         return connected_components(edges, self.max_iterations, method=self.method)
 
@@ -76,14 +79,17 @@ def _run(
     exported: Sequence[str] | None = None,
 ) -> DataFrame:
     """Time every size, saving all rows so far after each, so that a stop loses only one size."""
-    measures = (f"{prefix}{name} {kind}" for prefix in entry_points for name, kind in _MEASURES.items())
+    measures = (
+        f"{prefix}{name} {kind}" for prefix in entry_points for name, kind in _MEASURES.items()
+    )
     schema = f"step int, num_nodes bigint, num_edges bigint, {', '.join(measures)}"
     rows = []
     for step, size in enumerate(sweep.sizes):
         with temporary_tables():
             rows.append((step, size, *_time_size(spark, sweep, step, list(entry_points.values()))))
         table = small_table(spark, rows, schema)
-        path = export.replace(partial(write_metrics, table.coalesce(1), columns=exported or table.columns))
+        write = partial(write_metrics, table.coalesce(1), columns=exported or table.columns)
+        path = export.replace(write)
         _log.info("Timed %d nodes; the rows so far are in %s", size, path)
     return table
 
@@ -92,7 +98,7 @@ def _time_size(
     spark: SparkSession, sweep: Sweep, step: int, labelers: list[Callable[[DataFrame], Labeling]]
 ) -> tuple:
     try:
-        edges = materialize(random_graph(spark, sweep.sizes[step], sweep.edge_factor, sweep.seed + step))
+        edges = materialize(sweep.graph(spark, step))
     except Exception as error:
         return (0, *_failure(error) * len(labelers))
     return (row_count(edges), *(value for label in labelers for value in _measure(label, edges)))

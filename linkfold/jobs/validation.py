@@ -74,7 +74,8 @@ def cross_validate(
             "expected": materialize(as_labeling(spark, expected)),
         }
         if external is not None:
-            given = materialize(as_labeling(spark, external(edges) if callable(external) else external))
+            pairs = external(edges) if callable(external) else external
+            given = materialize(as_labeling(spark, pairs))
             if row_count(given):
                 labelings["external"] = given
         checks = tuple(_check(labelings, left, right, output) for left, right in _COMPARISONS)

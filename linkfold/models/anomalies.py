@@ -40,7 +40,7 @@ def describe_components(graph: Graph, registry: DataFrame, time: str) -> DataFra
     and ``recency`` where in that period they appeared on average.
     """
     edges = graph.edges.withColumn("day", F.unix_date(F.to_date(time)))
-    start, length = edges.selectExpr("coalesce(min(day), 0)", "coalesce(max(day) - min(day), 0)").first()
+    start, length = edges.selectExpr("min(day)", "max(day) - min(day)").fillna(0).first()
     links = (
         link_rows(edges, "weight", "day")
         .groupBy("src", "dst")
@@ -115,5 +115,6 @@ def _surprise(tallies: DataFrame) -> DataFrame:
         return f"(sum(count) OVER (PARTITION BY {', '.join(cells)}) - 1)"
 
     overall = f"({others('trait', 'bin')} + 1) / ({others('trait')} + {_BINS})"
-    chance = f"(count - 1 + {_PRIOR_PEERS} * {overall}) / ({others('trait', 'peers')} + {_PRIOR_PEERS})"
+    alike = f"count - 1 + {_PRIOR_PEERS} * {overall}"
+    chance = f"({alike}) / ({others('trait', 'peers')} + {_PRIOR_PEERS})"
     return tallies.selectExpr("*", f"bigint(-1e6 * log2({chance})) AS microbits")

@@ -74,10 +74,13 @@ def connected_components(
     loop = Loop(max_iterations, progress, state_folder, save_every)
     with temporary_tables() as keep:
         steps = loop.run(edges.sparkSession, labeler.stats_type, labeler.advance)
-        labels = labeler.labels(steps) if steps else min_neighbors(edges).toDF("node", "component_id")
+        if steps:
+            labels = labeler.labels(steps)
+        else:
+            labels = min_neighbors(edges).toDF("node", "component_id")
         labeling = Labeling(keep(labels), tuple(step.stats for step in steps))
     if not labeling.converged:
-        _log.warning("Stopped at the cap of %d iterations; the labels may be partial.", max_iterations)
+        _log.warning("Stopped at the cap of %d iterations; labels may be partial.", max_iterations)
     return labeling
 
 

@@ -40,7 +40,7 @@ from linkfold.plans.scratch import materialize, release, row_count, write_counte
 # Memberships (node, group) feed the next iteration. The one with node = group heads a piece and
 # also gives its number of memberships (fanout), its id (piece), smallest node (low) and size.
 # Retired rows say what became of an input node or an earlier piece: the piece that took it in
-# (parent), or the low and size of its finished component.
+# (parent) and, if that is a finished component, its low and size.
 _MEMBERSHIP = "group IS NOT NULL"
 _HEAD = "node = group"
 _RETIRED = "group IS NULL"
@@ -109,16 +109,21 @@ class Contraction:
         return pieces.selectExpr(*by, "node", "low AS component_id", "size AS component_size")
 
     def _hand_down(self, retired: DataFrame, parents: DataFrame, parent_rows: int) -> DataFrame:
-        parents = parents.selectExpr("piece AS parent", "low", "size")
+        parents = parents.selectExpr("piece AS parent", "low AS their_low", "size AS their_size")
         if fits_broadcast(parents, parent_rows):
             parents = F.broadcast(parents)
-        columns = [*self._graph, "node", "piece", "low", "size"]
-        continued = retired.drop("low", "size").join(parents, "parent")
-        return retired.where("parent IS NULL").select(columns).union(continued.select(columns))
+        return retired.join(parents, "parent", "left").selectExpr(
+            *self._graph,
+            "node",
+            "piece",
+            "coalesce(low, their_low) AS low",
+            "coalesce(size, their_size) AS size",
+        )
 
     def _collapse_input(self) -> DataFrame:
         schema = T.StructType([self._schema[n] for n in (*self._graph, "node", "group", "fanout")])
-        return materialize(apply_in_slices(self._edges, self._limits.bucket_rows, _collapse, schema))
+        collapsed = apply_in_slices(self._edges, self._limits.bucket_rows, _collapse, schema)
+        return materialize(collapsed)
 
     def _read(self, step: Step) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(step.path)
@@ -192,10 +197,6 @@ def _merge_bucket(bucket: int, rows: pa.Table, iteration: int, schema: pa.Schema
 
     finished = shared_in_piece[arrived] == 0
     retired = _graph_column(local, arrived) | totals_of(arrived, finished)
-    retired |= {
-        "node": arrivals["low"],
-        "piece": arrivals["piece"],
-        "parent": pa.array(piece_id[arrived], mask=finished),
-    }
+    retired |= {"node": arrivals["low"], "piece": arrivals["piece"], "parent": piece_id[arrived]}
     parts = [schema.empty_table(), pa.table(onward), pa.table(retired)]
     return pa.concat_tables(parts, promote_options="default")

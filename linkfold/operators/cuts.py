@@ -32,7 +32,7 @@ class WeakSpots:
 
     @cached_property
     def _subtrees(self) -> DataFrame:
-        """The tree, with each subtree's size and the least depth (``top``) that its cycles reach."""
+        """The tree, with each subtree's size and the least depth (``top``) its cycles reach."""
         forest = Forest(self._tree)
         cycles = forest.with_meeting_depth(self._closing_links, max_gap=1)
         values = self._tree.selectExpr("node", "hops", "hops AS top", "1L AS subtree_size").union(

@@ -32,7 +32,8 @@ _SEARCH_STEPS = 24
 
 def label_strong_components(edges: DataFrame) -> DataFrame:
     """(node, component_id, component_size), reading each row as leading from src to dst."""
-    pairs, undecided = materialize_parts(fill_ends(as_edges(edges)).distinct(), "true", "src <> dst")
+    distinct = fill_ends(as_edges(edges)).distinct()
+    pairs, undecided = materialize_parts(distinct, "true", "src <> dst")
     cyclic = [pairs.selectExpr("stack(2, src, src, dst, dst) AS (src, dst)")]
     for attempt in itertools.count():
         found, undecided = _classify(undecided, attempt)
@@ -62,6 +63,10 @@ def _classify(edges: DataFrame, attempt: int) -> list[DataFrame]:
     return [counted(part.drop("on_cycle"), row_count(part)) for part in parts]
 
 
+def _as_landmarks(nodes: DataFrame) -> DataFrame:
+    return materialize(nodes.selectExpr("node", "node AS upstream", "node AS downstream"))
+
+
 def _from_busiest_node(edges: DataFrame) -> DataFrame | None:
     busiest = (
         edges.selectExpr("stack(2, src, 1, 0, dst, 0, 1) AS (node, leaving, arriving)")
@@ -70,7 +75,7 @@ def _from_busiest_node(edges: DataFrame) -> DataFrame | None:
         .orderBy(F.desc("traffic"), "node")
         .limit(1)
     )
-    state = changed = materialize(busiest.selectExpr("node", "node AS upstream", "node AS downstream"))
+    state = changed = _as_landmarks(busiest)
     for _ in range(_SEARCH_STEPS):
         state, changed = _take_best(state, _offers_along(edges, changed))
         if not row_count(changed):
@@ -81,7 +86,7 @@ def _from_busiest_node(edges: DataFrame) -> DataFrame | None:
 def _from_every_node(edges: DataFrame) -> DataFrame:
     """Each node also adopts its landmarks' landmarks, which crosses a long path in few steps."""
     nodes = edges.selectExpr("explode(array(src, dst)) AS node").distinct()
-    state = changed = materialize(nodes.selectExpr("node", "node AS upstream", "node AS downstream"))
+    state = changed = _as_landmarks(nodes)
     while row_count(changed):
         offers = _offers_along(edges, changed)
         for side in ("upstream", "downstream"):

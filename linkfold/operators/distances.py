@@ -45,14 +45,12 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
 def _next_level(links: DataFrame, levels: list[DataFrame]) -> DataFrame:
     """The frontier's new neighbors. Any that are not new lie in one of the last two levels."""
     offers = lookup(arcs(links), levels[-1], "node AS neighbor", "source", "hops", how="inner")
-    rows = offers.selectExpr("node", "source", "hops + 1 AS hops", "neighbor AS parent", "false AS old")
-    for level in levels[-2:]:
-        rows = rows.union(level.selectExpr("*", "true"))
+    offers = offers.selectExpr("node", "source", "hops + 1 AS hops", "neighbor AS parent")
     return (
-        rows.groupBy("node")
-        .agg(*(F.min(name).alias(name) for name in ("source", "hops", "parent")), F.max("old").alias("old"))
-        .where("NOT old")
-        .drop("old")
+        reduce(DataFrame.union, levels[-2:], offers)
+        .groupBy("node")
+        .agg(*(F.min(name).alias(name) for name in ("source", "hops", "parent")))
+        .where(f"hops = {len(levels)}")
     )
 
 
@@ -61,7 +59,8 @@ def _search_small_pieces(
 ) -> tuple[DataFrame, DataFrame | None]:
     *passed, frontier = levels
     behind = counted(reduce(DataFrame.union, passed), sum(map(row_count, passed)))
-    ahead = lookup_ends(lookup_ends(links, behind, how="left_anti"), frontier, "source", costly=True)
+    unexplored = lookup_ends(links, behind, how="left_anti")
+    ahead = lookup_ends(unexplored, frontier, "source", costly=True)
     return finish_small_pieces(ahead, partial(_search, frontier_hops=len(passed)), _SCHEMA)
 
 
@@ -110,13 +109,12 @@ def diameter_bounds(graph: Graph) -> DataFrame:
         .agg(
             F.expr("sum(count) AS num_nodes"),
             F.expr("max(hops) AS depth"),
-            F.expr("max_by(count, hops) AS deepest_nodes"),
+            F.expr("max(IF(count > 1 OR hops = 0, hops, hops - 1)) AS second_depth"),
         )
         .selectExpr(
             "component_id",
             "num_nodes",
             "depth AS diameter_low",
-            """int(least(num_nodes - 1, IF(deepest_nodes > 1, 2 * depth, greatest(2 * depth - 1, 0))))
-               AS diameter_high""",
+            "int(least(depth + second_depth, num_nodes - 1)) AS diameter_high",
         )
     )

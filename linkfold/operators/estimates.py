@@ -68,7 +68,8 @@ def estimate_reach(edges: DataFrame, max_hops: int = 3, precision: int = 9) -> D
     adjacency = materialize(initial_adjacency(edges))
     balls = materialize(
         adjacency.groupBy("node").agg(
-            F.expr("count(*) AS reach_1"), F.expr(f"hll_sketch_agg(neighbor, {precision}) AS sketch")
+            F.expr("count(*) AS reach_1"),
+            F.expr(f"hll_sketch_agg(neighbor, {precision}) AS sketch"),
         )
     )
     reach = balls.drop("sketch")

@@ -38,7 +38,9 @@ class Graph:
         roots = self.labels.where("node = component_id")
         return roots.selectExpr("component_id", "component_size AS num_nodes")
 
-    def with_component(self, rows: DataFrame, node: str = "node", costly: bool = False) -> DataFrame:
+    def with_component(
+        self, rows: DataFrame, node: str = "node", costly: bool = False
+    ) -> DataFrame:
         """Add the ``component_id`` and ``component_size`` of each row's ``node`` column."""
         key = f"node AS {node}"
         return lookup(rows, self.labels, key, "component_id", "component_size", costly=costly)

@@ -40,7 +40,7 @@ def incomplete_claims(claims: DataFrame) -> DataFrame:
 
 
 def settle_claims(claims: DataFrame) -> DataFrame:
-    """One label per labeler and node: the last delivered. ``conflicting`` marks a change of mind."""
+    """One label per labeler and node: the last delivered. ``conflicting`` if there were others."""
     require_columns(claims, ["row_id", "labeler", *_LABEL_COLUMNS])
     return (
         _with_ids(claims)
@@ -86,8 +86,9 @@ def audit_groups(graph: Graph, labeling: DataFrame) -> DataFrame:
         .groupBy("component_id")
         .agg(F.expr("count(*) AS leaving_links"))
     )
+    known = distinct_nodes(graph.edges).selectExpr("node", "true AS known")
     groups = (
-        labeling.join(distinct_nodes(graph.edges).selectExpr("node", "true AS known"), "node", "left")
+        labeling.join(known, "node", "left")
         .join(label_nodes(inside).selectExpr("node", "component_id AS piece"), "node", "left")
         .groupBy("component_id")
         .agg(
@@ -124,25 +125,22 @@ def pair_agreement(graph: Graph, settled: DataFrame) -> DataFrame:
     Pairs are counted as decimals, so the ratios hold even where a count passes 64 bits and is
     shown as null.
     """
+    cell = ("labeler", "label", "component_id")
     sizes = (
         _overlaps(graph, settled, "labeler")
-        .groupingSets(
-            [("labeler", "label", "component_id"), ("labeler", "label"), ("labeler", "component_id")],
-            "labeler",
-            "label",
-            "component_id",
-        )
+        .groupingSets([cell, ("labeler", "label"), ("labeler", "component_id")], *cell)
         .agg(F.expr("sum(shared_nodes) AS size"))
-        .selectExpr("*", "cast(size AS decimal(19, 0)) * (size - 1) AS ordered_pairs")
+        .selectExpr("*", "cast(size AS decimal(19, 0)) * (size - 1) / 2 AS pairs")
     )
-    both = "label IS NOT NULL AND component_id IS NOT NULL"
-    kinds = {"true_pairs": "label IS NULL", "claimed_pairs": "component_id IS NULL", "agreed_pairs": both}
+    kinds = {
+        "true_pairs": "label IS NULL",
+        "claimed_pairs": "component_id IS NULL",
+        "agreed_pairs": "label IS NOT NULL AND component_id IS NOT NULL",
+    }
+    totals = (f"sum(pairs) FILTER (WHERE {rows}) AS {name}" for name, rows in kinds.items())
     return (
         sizes.groupBy("labeler")
-        .agg(
-            F.expr(f"sum(size) FILTER (WHERE {both}) AS shared_nodes"),
-            *(F.expr(f"sum(ordered_pairs) FILTER (WHERE {rows}) / 2 AS {name}") for name, rows in kinds.items()),
-        )
+        .agg(F.expr("sum(size) FILTER (WHERE label IS NULL) AS shared_nodes"), *map(F.expr, totals))
         .selectExpr(
             "labeler",
             "shared_nodes",

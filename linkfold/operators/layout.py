@@ -47,14 +47,14 @@ def assign_shards(graph: Graph, shards: int = 64) -> DataFrame:
     even share by more than its last component.
     """
     oversized = f"num_nodes * {shards} > {graph.num_nodes}"
-    alone, their_nodes = (
-        graph.components.where(oversized).selectExpr("count(*)", "coalesce(sum(num_nodes), 0)").first()
-    )
+    giants = graph.components.where(oversized)
+    alone, their_nodes = giants.selectExpr("count(*)", "coalesce(sum(num_nodes), 0)").first()
     weights = {"place": "1L", "start": "num_nodes"}
     line = with_offsets(graph.components, weights, [F.desc("num_nodes"), "component_id"])
     others = max(1, graph.num_nodes - their_nodes)
     shared = f"{alone} + (start - {their_nodes}) * {shards - alone} DIV {others}"
-    return line.selectExpr("component_id", "num_nodes", f"int(IF({oversized}, place, {shared})) AS shard")
+    shard = f"int(IF({oversized}, place, {shared})) AS shard"
+    return line.selectExpr("component_id", "num_nodes", shard)
 
 
 def labeled_edges(graph: Graph) -> DataFrame:
@@ -72,8 +72,9 @@ def write_shards(graph: Graph, assignment: DataFrame, path: str) -> None:
     labeled = labeled_edges(graph)
     rows = lookup(labeled, assignment, "component_id", "shard", "num_nodes", costly=True)
     salts_per_node = _SALTS_PER_TASK * shuffle_width(rows.sparkSession) / max(1, graph.num_nodes)
+    salt = F.expr(f"pmod(xxhash64(src, dst), ceil(num_nodes * {salts_per_node}D))")
     (
-        rows.selectExpr("*", f"pmod(xxhash64(src, dst), ceil(num_nodes * {salts_per_node}D)) AS salt")
+        rows.withColumn("salt", salt)
         .hint("rebalance", "shard", "salt")
         .select(*labeled.columns, "shard")
         .write.partitionBy("shard")
@@ -83,7 +84,8 @@ def write_shards(graph: Graph, assignment: DataFrame, path: str) -> None:
 
 def is_sampled(fraction: float, seed: int) -> Column:
     """A fair draw that depends on ``component_id`` and the seed alone."""
-    return F.expr(f"shiftrightunsigned(xxhash64({seed}L, component_id), 11) < {int(fraction * 2**53)}")
+    draw = F.expr(f"shiftrightunsigned(xxhash64({seed}L, component_id), 11)")
+    return draw < int(fraction * 2**53)
 
 
 def largest_component_links(graph: Graph) -> DataFrame:

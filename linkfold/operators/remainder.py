@@ -35,7 +35,8 @@ def finish_small_pieces(
         return run(links, "src", 1), None
 
     placed = materialize(lookup(links, label_nodes(links), "node AS src", "component_id AS piece"))
-    oversized = materialize(placed.groupBy("piece").count().where(f"count > {limits.remainder_rows}"))
+    sizes = placed.groupBy("piece").count()
+    oversized = materialize(sizes.where(f"count > {limits.remainder_rows}"))
     if not row_count(oversized):
         return run(placed, "piece", limits.buckets(row_count(links))), None
     small = lookup(placed, oversized, "piece", how="left_anti")

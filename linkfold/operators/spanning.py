@@ -23,7 +23,8 @@ from linkfold.plans.scratch import counted, materialize, release, row_count
 
 # Links are ranked by these columns, so no two are tied.
 _RANK = ("cost", "link_src", "link_dst")
-_LEVEL_SCHEMA = "level int, node bigint, group bigint, cost double, link_src bigint, link_dst bigint"
+_LEVEL_SCHEMA = """level int, node bigint, group bigint,
+                   cost double, link_src bigint, link_dst bigint"""
 
 
 class MergeHierarchy:
@@ -31,9 +32,8 @@ class MergeHierarchy:
 
     def __init__(self, links: DataFrame):
         limit = TaskLimits.of(links.sparkSession).remainder_rows
-        between = materialize(
-            links.selectExpr("src", "dst", "double(cost) AS cost", "src AS link_src", "dst AS link_dst")
-        )
+        rank = ("double(cost) AS cost", "src AS link_src", "dst AS link_dst")
+        between = materialize(links.selectExpr("src", "dst", *rank))
         self._tables: list[DataFrame] = []
         # The first level always runs across the cluster; later ones until few links are left.
         while row_count(between) > limit or not self._tables:

@@ -19,7 +19,6 @@ from linkfold.operators.edges import (
     distinct_links,
     distinct_nodes,
     link_strengths,
-    loops,
 )
 from linkfold.operators.graph import Graph
 from linkfold.plans.buckets import TaskLimits, apply_in_slices
@@ -33,9 +32,10 @@ def _levels(edges: DataFrame, thresholds: Sequence[float]) -> DataFrame:
     A link is strong enough as soon as one of its rows is, so the rows need no grouping first.
     """
     listed = ", ".join(f"{float(threshold)}D" for threshold in thresholds)
-    return edges.selectExpr(
-        "src", "dst", f"{STRENGTH} AS strength", f"posexplode(array({listed})) AS (level, threshold)"
-    ).where("strength >= threshold")
+    copies = edges.select("src", "dst", "weight").selectExpr(
+        "*", f"posexplode(array({listed})) AS (level, threshold)"
+    )
+    return copies.where(f"{STRENGTH} >= threshold")
 
 
 def label_by_strength(edges: DataFrame, thresholds: Mapping[str, float]) -> DataFrame:
@@ -86,7 +86,8 @@ def contract_strong_groups(edges: DataFrame, threshold: float) -> DataFrame:
         link_strengths(as_edges(edges)), f"strength >= {threshold}D", f"strength < {threshold}D"
     )
     groups = (
-        f"struct(coalesce({end}_component_id, {end}) AS id, coalesce({end}_component_size, 1) AS size)"
+        f"""struct(coalesce({end}_component_id, {end}) AS id,
+                   coalesce({end}_component_size, 1) AS size)"""
         for end in ("src", "dst")
     )
     return (

@@ -40,8 +40,8 @@ def growth_by_month(edges: DataFrame, time: str, months_per_run: int = 6) -> Dat
         if labels is not None:
             carried = labels.where(F.col("month_start") == months[start - 1])
             rows = rows.union(carried.select("node", "component_id", "month_start"))
-        copies = rows.withColumn("month_start", F.explode(F.lit(block))).where("month <= month_start")
-        previous, labels = labels, label_nodes(copies, by="month_start")
+        copies = rows.withColumn("month_start", F.explode(F.lit(block)))
+        previous, labels = labels, label_nodes(copies.where("month <= month_start"), "month_start")
         shapes |= {month: shape for month, *shape in _shapes(labels).collect()}
         if previous is not None:
             release(previous)

@@ -32,8 +32,9 @@ def exact_medians(frame: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
 
 
 def compare_engines(runs: DataFrame, engine: str, other: str) -> DataFrame:
-    """Per graph size: runs, failures, both median times, and ``engine``'s speedup over ``other``."""
-    runs = _distinct_runs(runs.where(F.col("engine").isin(engine, other)), "num_nodes", "iterations")
+    """Per graph size: runs, failures, median times and ``engine``'s speedup over ``other``."""
+    runs = runs.where(F.col("engine").isin(engine, other))
+    runs = _distinct_runs(runs, "num_nodes", "iterations")
     counts = runs.groupBy("num_nodes").agg(
         F.expr("count(*) AS runs"),
         F.expr("count_if(NOT status <=> 'ok') AS failed_runs"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -28,11 +29,11 @@ class Forest:
             doubled = lookup(halfway, table, "node AS halfway", "ancestor", how="inner")
             self._strides[2 * stride] = materialize(doubled.select("node", "ancestor"))
 
-    def _longest_first(self, at_most: int | None = None) -> list[tuple[int, DataFrame]]:
+    def _longest_first(self, at_most: float = math.inf) -> list[tuple[int, DataFrame]]:
         strides = reversed(self._strides.items())
-        return [(stride, table) for stride, table in strides if at_most is None or stride <= at_most]
+        return [(stride, table) for stride, table in strides if stride <= at_most]
 
-    def with_meeting_depth(self, pairs: DataFrame, max_gap: int | None = None) -> DataFrame:
+    def with_meeting_depth(self, pairs: DataFrame, max_gap: float = math.inf) -> DataFrame:
         """Add ``meet_hops``, the depth of the lowest common ancestor of two nodes of one tree.
 
         ``pairs`` has src, dst, src_hops and dst_hops. ``max_gap`` is a known bound on the
@@ -85,7 +86,7 @@ class Forest:
         return running.union(at_depths(0, 0)).groupBy("node").agg(*aggregates)
 
     def paths(self, pairs: DataFrame, key: str) -> DataFrame:
-        """(key, path): the nodes from src to dst, for pairs as ``with_meeting_depth`` takes them."""
+        """(key, path): the nodes from src to dst. Pairs are as for ``with_meeting_depth``."""
         walks = self.with_meeting_depth(pairs).selectExpr(
             key,
             """stack(2, src, 0, 1, src_hops - meet_hops,
@@ -99,7 +100,8 @@ class Forest:
                 .selectExpr(
                     key,
                     f"""stack(2, node, place, direction, least(remaining, {stride - 1}),
-                                 ancestor, place + direction * {stride}, direction, remaining - {stride})
+                                 ancestor, place + direction * {stride}, direction,
+                                 remaining - {stride})
                         AS (node, place, direction, remaining)""",
                 )
                 .where("remaining >= 0")

@@ -59,7 +59,7 @@ def lookup_ends(
     how: str = "left",
     costly: bool = False,
 ) -> DataFrame:
-    """Look up both ends of (src, dst) rows by ``node``, adding ``src_<name>`` and ``dst_<name>``."""
+    """Look up ``src`` and ``dst`` by ``node``, adding ``src_<name>`` and ``dst_<name>``."""
     sides = [
         ([*by, f"node AS {end}"], [f"{name} AS {end}_{name}" for name in take])
         for end in ("src", "dst")

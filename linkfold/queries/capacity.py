@@ -120,7 +120,8 @@ METRIC_LINES_SQL = r"""
 SELECT DISTINCT run_id, engine, array_to_string(list_transform(
     [num_nodes::TEXT, num_edges::TEXT, iterations::TEXT, printf('%.6f', elapsed_seconds),
      components::TEXT, status, replace(error, chr(10), ' ')],
-    lambda f: IF(regexp_matches(f, '[,"\r\n]'), '"' || replace(f, '"', '""') || '"', coalesce(f, ''))
+    lambda f: IF(regexp_matches(f, '[,"\r\n]'),
+                 '"' || replace(f, '"', '""') || '"', coalesce(f, ''))
 ), ',') AS line
 FROM sweep_runs"""
 

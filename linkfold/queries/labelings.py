@@ -58,7 +58,8 @@ sides AS (
     SELECT a.node AS src, a.neighbor AS dst, near.label, far.label AS far_label
     FROM arcs a JOIN legacy near USING (node) LEFT JOIN legacy far ON far.node = a.neighbor),
 {sql.components("pieces", "sides WHERE label = far_label")},
-leaving AS (SELECT label, count(*) AS n FROM sides WHERE far_label IS DISTINCT FROM label GROUP BY 1)
+leaving AS (
+    SELECT label, count(*) AS n FROM sides WHERE far_label IS DISTINCT FROM label GROUP BY 1)
 SELECT label AS component_id, count(*) AS members, count(*) - count(degree) AS unknown_members,
        count(DISTINCT coalesce(p.component_id, node)) AS pieces,
        coalesce(max(n), 0) AS leaving_links,

@@ -27,7 +27,7 @@ def _beside_previous(current: DataFrame, previous: DataFrame) -> DataFrame:
 def components_incremental_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store the labels, upsert what the feed's additions change, and say what each node underwent."""
+    """Store the labels, upsert what the feed's additions change, and give each node's outcome."""
     labels = _store_labels(spark, data_dir, output)
     before = labels.read()
     incremental.add_edges(labels, read_table(spark, data_dir, "edge_feed").where("op = 'add'"))
@@ -64,7 +64,8 @@ def components_after_removals(
 LABELS_AFTER_FEED_SQL = f"""
 WITH RECURSIVE {sql.LABELED_GRAPH}, {sql.DECIDING_EVENTS},
 present AS (
-    SELECT src, dst FROM links FULL JOIN deciding USING (src, dst) WHERE op IS DISTINCT FROM 'remove'
+    SELECT src, dst FROM links FULL JOIN deciding USING (src, dst)
+    WHERE op IS DISTINCT FROM 'remove'
     UNION ALL SELECT node, node FROM nodes),
 {sql.components("changed", "present")}
 SELECT node, c.component_id, l.component_id AS previous_component_id

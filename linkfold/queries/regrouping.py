@@ -96,7 +96,8 @@ WITH RECURSIVE {_STATES},
 final AS (SELECT coalesce(max(iteration), 0) + 1 AS last FROM states),
 moves AS (
     SELECT step, node, neighbor, sum(change) AS change
-    FROM (SELECT *, unnest([iteration, iteration + 1]) AS step, unnest([1, -1]) AS change FROM states)
+    FROM (SELECT *, unnest([iteration, iteration + 1]) AS step, unnest([1, -1]) AS change
+          FROM states)
     GROUP BY ALL)
 SELECT step AS iteration, count(*) FILTER (change > 0) AS added_edges,
        count(*) FILTER (change < 0) AS removed_edges, false AS converged

@@ -57,8 +57,10 @@ def _records(lines: DataFrame, *header_facts: str) -> DataFrame:
 
 def _positions(prefix: str = "") -> str:
     """Where the header has each metric, or -1. The two sizes never carry an engine's prefix."""
-    names = {name: name if name in _SIZES else prefix + name for name in METRIC_COLUMNS}
-    places = (f"int(array_position(header, '{text}')) - 1 AS {name}" for name, text in names.items())
+    places = (
+        f"int(array_position(header, '{name if name in _SIZES else prefix + name}')) - 1 AS {name}"
+        for name in METRIC_COLUMNS
+    )
     return f"struct({', '.join(places)}) AS position"
 
 
@@ -125,7 +127,7 @@ def _as_texts(runs: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def with_metric_line(runs: DataFrame) -> DataFrame:
-    """Swap the metric columns for ``line``, the record that ``write_metrics`` writes for the run."""
+    """Swap the metric columns for ``line``, the record that ``write_metrics`` would write."""
     line = join_record(*map(F.col, METRIC_COLUMNS))
     return _as_texts(runs, METRIC_COLUMNS).withColumn("line", line).drop(*METRIC_COLUMNS)
 

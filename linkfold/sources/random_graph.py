@@ -66,7 +66,8 @@ def _distinct_draws(spark: SparkSession, nodes: int, draws: int, seed: int) -> D
     return (
         spark.range(draws)
         .selectExpr("id", f"pmod(xxhash64({seed}L, 0, id), {nodes}) AS one")
-        .selectExpr("*", f"(one + 1 + pmod(xxhash64({seed}L, 1, id), {nodes - 1})) % {nodes} AS other")
+        .selectExpr("*", f"1 + pmod(xxhash64({seed}L, 1, id), {nodes - 1}) AS distance")
+        .selectExpr("*", f"(one + distance) % {nodes} AS other")
         .groupBy(F.expr("least(one, other) AS src"), F.expr("greatest(one, other) AS dst"))
         .agg(F.min("id").alias("draw"))
     )

@@ -9,7 +9,6 @@ ids therefore have state that grows with the feed; run them with the RocksDB sta
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,10 +27,14 @@ _ADDITION = "op = 'add'"
 class StreamJob(ABC):
     """Feeds the batches of a stream into ``table``. A new job on the same folder resumes."""
 
+    table_name: str
+    table_schema: str
+    table_keys: tuple[str, ...] = ()
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str, name: str, keys: Sequence[str] = ()):
-        self.table = Table(spark, f"{folder}/{name}", keys)
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = Table(spark, f"{folder}/{self.table_name}", self.table_keys)
+        self._spark = spark
         self._progress_folder = f"{folder}/progress"
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
@@ -49,7 +52,10 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        """The table as it stands; empty until the first batch."""
+        if self.table.exists():
+            return self.table.read()
+        return small_table(self._spark, [], self.table_schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs as streaming operators."""
@@ -71,8 +77,9 @@ class StreamJob(ABC):
 class LabelStream(StreamJob):
     """Keeps (node, component_id) current as links are added."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, "labels", ["node"])
+    table_name = "labels"
+    table_schema = "node bigint, component_id bigint"
+    table_keys = ("node",)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(_ADDITION).select(*ENDS)
@@ -84,8 +91,9 @@ class LabelStream(StreamJob):
 class DailyLabelStream(StreamJob):
     """Labels each day's additions as a graph of its own; a late event corrects its own day."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, "labels", ["event_day", "node"])
+    table_name = "labels"
+    table_schema = "event_day date, node bigint, component_id bigint"
+    table_keys = ("event_day", "node")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         dated = stream.where(f"{_ADDITION} AND event_time IS NOT NULL")
@@ -96,19 +104,21 @@ class DailyLabelStream(StreamJob):
 
     def result(self) -> DataFrame:
         """The labels with ``component_size``. Storing it would rewrite a component as it grows."""
-        labels, component = materialize(self.table.read()), ["event_day", "component_id"]
-        sized = lookup(labels, labels.groupBy(*component).count(), component, "count AS component_size")
+        labels, component = materialize(super().result()), ["event_day", "component_id"]
+        sizes = labels.groupBy(*component).count()
+        sized = lookup(labels, sizes, component, "count AS component_size")
         return sized.select("event_day", "node", "component_id", "component_size")
 
 
 class LinkStream(StreamJob):
     """Keeps the distinct added links, with their number of events and first and last time."""
 
+    table_name = "links"
+    table_schema = """src bigint, dst bigint, num_events bigint,
+                      first_seen timestamp_ntz, last_seen timestamp_ntz"""
+    table_keys = ENDS
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, "links", ENDS)
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
             link_rows(stream.where(_ADDITION), "event_id", "event_time")
@@ -128,8 +138,12 @@ class LinkStream(StreamJob):
 class MergeAlertStream(StreamJob):
     """Appends an alert for each addition that would join two components of fixed ``labels``."""
 
+    table_name = "alerts"
+    table_schema = """event_id bigint, component_a bigint, component_b bigint,
+                      size_a bigint, size_b bigint"""
+
     def __init__(self, spark: SparkSession, folder: str, labels: DataFrame):
-        super().__init__(spark, folder, "alerts")
+        super().__init__(spark, folder)
         self._labels = materialize(labels)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -153,8 +167,12 @@ class MergeAlertStream(StreamJob):
 class EdgeFileStream(StreamJob):
     """Loads clean text edge files into ``edges``, sets bad lines aside, and audits every file."""
 
+    table_name = "audit"
+    table_schema = """file_name string, good_lines bigint, blank_lines bigint, bad_lines bigint,
+                      first_bad_line bigint, accepted boolean"""
+
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, "audit")
+        super().__init__(spark, folder)
         self.edges = Table(spark, f"{folder}/edges")
         self.quarantine = Table(spark, f"{folder}/quarantine")
 

@@ -35,9 +35,10 @@ def watch_text(spark: SparkSession, folder: str, files_per_batch: int | None = N
 
 
 def replay_feed(feed: DataFrame, folder: str, batches: int) -> DataFrame:
-    """A stored feed as a stream, by way of files in ``folder`` that each cover a span of the log."""
+    """A stored feed as a stream, through files in ``folder`` that each hold a span of it."""
     files_per_batch = max(1, math.ceil(feed.count() / batches / _REPLAY_FILE_ROWS))
-    feed.repartitionByRange(batches * files_per_batch, "logged_at", "event_id").write.parquet(folder)
+    spans = feed.repartitionByRange(batches * files_per_batch, "logged_at", "event_id")
+    spans.write.parquet(folder)
     return watch_feed(feed.sparkSession, folder, files_per_batch)
 
 

@@ -48,7 +48,10 @@ ODD_ROWS = {
         (16, "token", "  "),
         (17, "token", ""),
     ],
-    "candidate_links": [(-1, 13, 13, NAN, None, None, JULY, None), (-2, 15, 15, None, None, 0, JULY, True)],
+    "candidate_links": [
+        (-1, 13, 13, NAN, None, None, JULY, None),
+        (-2, 15, 15, None, None, 0, JULY, True),
+    ],
     "edge_lines": [
         ("with gaps/é.txt", 2, "1 2"),
         ("with gaps/é.txt", 9, "3"),
@@ -97,7 +100,11 @@ def assert_same_rows(frame, relation):
         return repr([value for value in row if not isinstance(value, float)])
 
     assert frame.columns == relation.columns
-    found, expected = (sorted(map(tuple, rows), key=order) for rows in (frame.collect(), relation.fetchall()))
+    found, expected = (
+        sorted(map(tuple, rows), key=order) for rows in (frame.collect(), relation.fetchall())
+    )
     assert len(found) == len(expected)
     for row, wanted in zip(found, expected):
-        assert row == tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in wanted)
+        assert row == tuple(
+            pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in wanted
+        )

@@ -109,8 +109,12 @@ def test_seconds_get_the_nearest_six_decimals(spark):
 
 
 def test_the_export_holds_exactly_the_lines_it_reports(spark, tmp_path):
-    errors = [None, "", " padded ", "a,b", 'say "no"', "two\nlines", "back\\slash", "cr\rhere", "#é"]
-    rows = [(n, "ab"[n % 2], 10, None, 3, 1.5, 2, "failed", error) for n, error in enumerate(errors)]
+    errors = [
+        None, "", " padded ", "a,b", 'say "no"', "two\nlines", "back\\slash", "cr\rhere", "#é"
+    ]
+    rows = [
+        (n, "ab"[n % 2], 10, None, 3, 1.5, 2, "failed", error) for n, error in enumerate(errors)
+    ]
     schema = """run_id bigint, engine string, num_nodes bigint, num_edges bigint, iterations int,
                 elapsed_seconds double, components bigint, status string, error string"""
     export = Export(spark, str(tmp_path))
@@ -129,7 +133,9 @@ def test_the_export_holds_exactly_the_lines_it_reports(spark, tmp_path):
 def test_loading_a_file_again_replaces_its_rows(spark, tmp_path):
     table, quarantine = Table(spark, str(tmp_path / "runs")), Table(spark, str(tmp_path / "bad"))
     run = "{},20,3,1.5,4,ok,".format
-    first = file_lines(spark, a=[HEADER, run(1), "", "7,cut"], b=[HEADER, run(2)], c=[HEADER, run(3)])
+    first = file_lines(
+        spark, a=[HEADER, run(1), "", "7,cut"], b=[HEADER, run(2)], c=[HEADER, run(3)]
+    )
     metrics.load_metrics(first, table, quarantine)
     assert bag(quarantine.read()) == {("a", 4, "7,cut"): 1}
 
@@ -139,7 +145,9 @@ def test_loading_a_file_again_replaces_its_rows(spark, tmp_path):
 
 
 def test_the_curve_reports_unreadable_runs_and_an_empty_result(spark, tmp_path, caplog):
-    (tmp_path / "old.csv").write_text(f'\ufeff{HEADER}\r\n10,20,3,"1,5",4,ok,\r\n10,20,0,0,0,failed,\r\n')
+    (tmp_path / "old.csv").write_text(
+        f'\ufeff{HEADER}\r\n10,20,3,"1,5",4,ok,\r\n10,20,0,0,0,failed,\r\n'
+    )
     unreadable = Table(spark, str(tmp_path / "unreadable"))
     assert metrics.scaling_curve(read_lines(spark, str(tmp_path / "old.csv")), unreadable).isEmpty()
     assert [row.line_no for row in unreadable.read().collect()] == [2]
@@ -150,6 +158,12 @@ def test_the_curve_reports_unreadable_runs_and_an_empty_result(spark, tmp_path,
 def test_medians_are_exact_for_groups_that_span_ranges(spark, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
     draw = random.Random(3)
-    groups = {size: [float(draw.randrange(60)) for _ in range(size)] for size in (1, 2, 3, 10, 400, 401)}
-    rows = small_table(spark, [(g, v) for g, values in groups.items() for v in values], "g int, v double")
-    assert keyed(exact_medians(rows, "v", ["g"])) == {g: statistics.median(v) for g, v in groups.items()}
+    groups = {
+        size: [float(draw.randrange(60)) for _ in range(size)] for size in (1, 2, 3, 10, 400, 401)
+    }
+    rows = small_table(
+        spark, [(g, v) for g, values in groups.items() for v in values], "g int, v double"
+    )
+    assert keyed(exact_medians(rows, "v", ["g"])) == {
+        g: statistics.median(v) for g, v in groups.items()
+    }

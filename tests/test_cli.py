@@ -36,8 +36,9 @@ def test_labels_written_by_one_job_pass_validation(spark, edge_file, tmp_path, c
     labels = Export(spark, str(tmp_path / "out" / "labels")).path
     assert main(["validate", edge_file, labels, *output]) == 0
 
-    (tmp_path / "wrong.txt").write_text("1,1\n2,1\n3,3\n7,7\n")
-    assert main(["validate", edge_file, labels, "--external", str(tmp_path / "wrong.txt"), *output]) == 1
+    wrong = tmp_path / "wrong.txt"
+    wrong.write_text("1,1\n2,1\n3,3\n7,7\n")
+    assert main(["validate", edge_file, labels, "--external", str(wrong), *output]) == 1
 
 
 def test_a_sweep_can_be_read_back_as_a_curve(spark, tmp_path):
@@ -56,4 +57,5 @@ def test_an_empty_size_list_is_refused():
 
 def test_watching_loads_what_has_arrived(spark, edge_file, tmp_path):
     assert main(["watch", str(Path(edge_file).parent), "--output", str(tmp_path / "out")]) == 0
-    assert set(bag(Table(spark, str(tmp_path / "out" / "edges")).read())) == {(2, 1), (2, 3), (7, 7)}
+    loaded = Table(spark, str(tmp_path / "out" / "edges")).read()
+    assert set(bag(loaded)) == {(2, 1), (2, 3), (7, 7)}

@@ -63,7 +63,9 @@ def test_a_sorted_chain_shrinks_geometrically(spark, configure):
 
 def test_a_hub_leaves_one_membership_per_slice_and_bucket(spark, configure):
     configure({BUCKET_SETTING: 5_000})
-    run = connected_components(spark.range(20_000, numPartitions=1).selectExpr("7 AS src", "id AS dst"))
+    run = connected_components(
+        spark.range(20_000, numPartitions=1).selectExpr("7 AS src", "id AS dst")
+    )
     slices, buckets = 4, 5
     assert run.history[0].open_memberships <= slices * buckets
     assert run.table.drop("node").distinct().collect() == [(0, 20_000)]
@@ -96,7 +98,9 @@ def test_regrouping_doubles_its_reach_along_a_path(edge_table, cap, labels, hist
 
 def test_regrouping_reports_each_iteration(edge_table):
     lines = []
-    run = connected_components(edge_table(TRIANGLE_AND_PAIRS), method="regrouping", progress=lines.append)
+    run = connected_components(
+        edge_table(TRIANGLE_AND_PAIRS), method="regrouping", progress=lines.append
+    )
     assert [label for _, label in run.pairs.collect()] == [1, 1, 1, 4, 4, 6, 6, 6, 9, 10]
     assert lines == [
         "iteration=1 added_edges=2 removed_edges=2 converged=False",
@@ -164,7 +168,9 @@ def test_missing_columns_are_named(spark):
         connected_components(spark.range(1).toDF("src"))
 
 
-@pytest.mark.parametrize("options", [{"max_iterations": -1}, {"save_every": 0}, {"method": "guess"}])
+@pytest.mark.parametrize(
+    "options", [{"max_iterations": -1}, {"save_every": 0}, {"method": "guess"}]
+)
 def test_bad_options_are_refused(edge_table, options):
     with pytest.raises(ValueError):
         connected_components(edge_table([(1, 2)]), **options)

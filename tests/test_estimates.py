@@ -16,7 +16,9 @@ def edges(spark, data_root):
 
 
 def test_sizes_per_kind_are_within_five_percent(edges, edge_table):
-    table = edges.select("src", "dst", "kind").union(edge_table([(None, None, "void")], "kind string"))
+    table = edges.select("src", "dst", "kind").union(
+        edge_table([(None, None, "void")], "kind string")
+    )
     kinds = defaultdict(list)
     for src, dst, kind in table.collect():
         kinds[kind].append((src, dst))

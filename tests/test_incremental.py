@@ -96,5 +96,7 @@ def test_growth_carries_over_from_one_run_of_months_to_the_next(edge_table):
         sizes = Counter(graphs.labels(so_far).values())
         shape = (sizes.total(), len(graphs.links(so_far)), len(sizes), max(sizes.values()))
         expected[end.date().replace(day=1)] = shape
-    found = timeline.growth_by_month(edge_table(rows, "seen timestamp_ntz"), "seen", months_per_run=2)
+    found = timeline.growth_by_month(
+        edge_table(rows, "seen timestamp_ntz"), "seen", months_per_run=2
+    )
     assert keyed(found) == expected

@@ -26,14 +26,29 @@ LINES = {
     **dict.fromkeys(["", "  \r", "\x00"], ("blank", None, None)),
     **dict.fromkeys(["5", "5,", ",", "1;2", "1\xa02", "1\x012"], ("too_few_fields", None, None)),
     **dict.fromkeys(
-        [",1 2", ",1", "a b", "1.0 2", f"{LARGEST + 1} 1", '"1","2"', "1\x01 2", "1 2\x85", "١ 2", "+ 1"],
+        [
+            ",1 2",
+            ",1",
+            "a b",
+            "1.0 2",
+            f"{LARGEST + 1} 1",
+            '"1","2"',
+            "1\x01 2",
+            "1 2\x85",
+            "١ 2",
+            "+ 1",
+        ],
         ("bad_id", None, None),
     ),
 }
 
 
 def text_lines(folder):
-    return [line for part in sorted(Path(folder).glob("part-*")) for line in part.read_text().splitlines()]
+    return [
+        line
+        for part in sorted(Path(folder).glob("part-*"))
+        for line in part.read_text().splitlines()
+    ]
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -53,7 +68,11 @@ def test_strict_reading_quotes_the_malformed_line(spark, tmp_path, line):
 @pytest.mark.parametrize(
     "kind, good, bad",
     [
-        ("string", {" +007\t": 7, str(2**53 + 1): 2**53 + 1}, ["", "7.0", "1E3", "0x1F", str(2**63)]),
+        (
+            "string",
+            {" +007\t": 7, str(2**53 + 1): 2**53 + 1},
+            ["", "7.0", "1E3", "0x1F", str(2**63)],
+        ),
         ("double", {3.0: 3}, [1.9, float("nan"), float("inf"), 2.0**53]),
         ("decimal(30,2)", {Decimal(LARGEST): LARGEST}, [Decimal("0.5"), Decimal(2**63)]),
     ],
@@ -72,7 +91,9 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, configure, tmp_pa
     long_file.write_text("".join(f"line {n}\n" for n in range(1, 501)))
     packed_file.write_bytes(gzip.compress(b"first\n\nlast"))
     expected = {(f"file:{long_file}", n): f"line {n}" for n in range(1, 501)}
-    expected |= {(f"file:{packed_file}", n): text for n, text in enumerate(["first", "", "last"], 1)}
+    expected |= {
+        (f"file:{packed_file}", n): text for n, text in enumerate(["first", "", "last"], 1)
+    }
     assert keyed(read_lines(spark, str(tmp_path)), 2) == expected
 
 
@@ -99,11 +120,15 @@ def test_one_bad_line_rejects_its_whole_file(spark, inbox):
     files = read_edge_files(spark, str(inbox))
     broken = f"file:{inbox}/broken.txt"
     assert set(bag(files.edges)) == {(10, 9), (-3, 10), (4, 4), (9, 20)}
-    assert set(bag(files.bad_lines)) == {(broken, 3, "too_few_fields", "oops"), (broken, 4, "bad_id", "1 x")}
+    assert set(bag(files.bad_lines)) == {
+        (broken, 3, "too_few_fields", "oops"), (broken, 4, "bad_id", "1 x")
+    }
     assert keyed(files.audit)[broken] == (1, 1, 2, 3, False)
 
 
-def test_the_text_job_writes_ordered_labels_and_reports_rejects(spark, configure, inbox, tmp_path, caplog):
+def test_the_text_job_writes_ordered_labels_and_reports_rejects(
+    spark, configure, inbox, tmp_path, caplog
+):
     configure({"spark.sql.adaptive.enabled": "false"})
     label_text_files(spark, str(inbox), str(tmp_path / "out"))
     labels = Export(spark, str(tmp_path / "out" / "labels")).path

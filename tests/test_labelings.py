@@ -21,7 +21,9 @@ def test_chains_of_any_length_end_dangle_or_cycle(spark, any_limits):
 
 def test_claims_need_nodes_and_labels(spark):
     with pytest.raises(ValueError, match=r"missing: \['component_id'\]"):
-        labelings.settle_claims(spark.range(1).selectExpr("id AS row_id", "'x' AS labeler", "id AS node"))
+        labelings.settle_claims(
+            spark.range(1).selectExpr("id AS row_id", "'x' AS labeler", "id AS node")
+        )
 
 
 def test_agreeing_labelings_pass_and_an_empty_one_is_not_checked(edge_table, tmp_path):
@@ -34,7 +36,9 @@ def test_a_failed_check_exports_the_nodes_that_differ(spark, edge_table, tmp_pat
     def sloppy_labeler(_):
         return [("10", "10"), ("1", "1"), ("2", "1"), ("3", "2"), ("4", "4"), ("5", "4")]
 
-    validation = cross_validate(edge_table(EDGES), graphs.labels(EDGES), str(tmp_path), sloppy_labeler)
+    validation = cross_validate(
+        edge_table(EDGES), graphs.labels(EDGES), str(tmp_path), sloppy_labeler
+    )
     assert [check for check in validation.checks if not check.ok] == [
         Check("external_vs_main", True, False, 3)
     ]

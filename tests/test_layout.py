@@ -31,7 +31,8 @@ def label_of(row, labels):
 def test_shards_are_balanced_whatever_the_row_order(edge_table, shards):
     edges = graphs.mixed_graph() + [(n, n + n % 2) for n in range(1000, 1100)]
     assignment = keyed(layout.assign_shards(Graph(edge_table(edges)), shards))
-    assert {c: size for c, (size, _) in assignment.items()} == Counter(graphs.labels(edges).values())
+    sizes = Counter(graphs.labels(edges).values())
+    assert {label: size for label, (size, _) in assignment.items()} == sizes
     assert_balanced(assignment, shards)
     if shards == 8:
         assert keyed(layout.assign_shards(Graph(edge_table(edges[::-1])), shards)) == assignment
@@ -83,5 +84,7 @@ def test_pages_and_dense_ids_continue_across_ranges(edge_table, configure):
         for start in range(0, len(nodes), 7)
     }
     ranked = sorted(members, key=lambda label: (-len(members[label]), label))
-    in_order = [(node, label, index) for index, label in enumerate(ranked) for node in members[label]]
+    in_order = [
+        (node, label, index) for index, label in enumerate(ranked) for node in members[label]
+    ]
     assert bag(layout.dense_ids(graph)) == Counter((*row, n) for n, row in enumerate(in_order))

@@ -36,7 +36,9 @@ def test_the_matcher_ranks_held_out_links_and_labels_the_accepted(spark, data_ro
     data = str(data_root / "sf0.01")
     candidates = read_table(spark, data, "candidate_links").collect()
     found = keyed(learned_link_components(spark, data))
-    held_out = [c for c in candidates if c.is_match is not None and c.proposed_at.date() >= HOLDOUT_START]
+    held_out = [
+        c for c in candidates if c.is_match is not None and c.proposed_at.date() >= HOLDOUT_START
+    ]
     assert ranking_accuracy([(found[c.candidate_id][0], c.is_match) for c in held_out]) >= 0.89
 
     labels = graphs.labels((c.src, c.dst) for c in candidates if found[c.candidate_id][1])
@@ -58,14 +60,20 @@ def test_flag_scores_rank_held_out_nodes_without_seeing_them(spark, data_root):
     registry = read_table(spark, data_root / "sf0.01", "graph_nodes")
     found, nodes = keyed(score_nodes(graph, registry, HOLDOUT_START)), registry.collect()
     labels = graphs.labels(graph.edges.select("src", "dst").collect())
-    assert {node: row[0] for node, row in found.items()} == {n.node: labels.get(n.node, n.node) for n in nodes}
+    assert {node: row[0] for node, row in found.items()} == {
+        n.node: labels.get(n.node, n.node) for n in nodes
+    }
 
     judged = [n for n in nodes if n.flagged is not None]
     held_out = [n for n in judged if n.reviewed_at is None or n.reviewed_at.date() >= HOLDOUT_START]
     assert ranking_accuracy([(found[n.node][1], n.flagged) for n in held_out]) >= 0.78
 
-    again = keyed(score_nodes(graph, flip_held_out(registry, "flagged", "reviewed_at"), HOLDOUT_START))
-    assert [again[node][1] for node in found] == pytest.approx([score for _, score in found.values()])
+    again = keyed(
+        score_nodes(graph, flip_held_out(registry, "flagged", "reviewed_at"), HOLDOUT_START)
+    )
+    assert [again[node][1] for node in found] == pytest.approx(
+        [score for _, score in found.values()]
+    )
 
 
 @pytest.mark.parametrize("verdicts", [[], [True, True], [True, False, False, True]])
@@ -90,7 +98,8 @@ def test_planted_oddities_top_the_anomaly_ranking(spark, edge_table):
     registry = spark.range(8000).selectExpr("id AS node", "false AS flagged")
     graph = Graph(edge_table(rows, "weight double, seen timestamp_ntz"))
 
-    ranking = rank_anomalies(describe_components(graph, registry, "seen")).orderBy("anomaly_rank").collect()
+    described = describe_components(graph, registry, "seen")
+    ranking = rank_anomalies(described).orderBy("anomaly_rank").collect()
     assert [row.anomaly_rank for row in ranking] == list(range(1, 204))
     top = {row.component_id: row.main_reason for row in ranking[:3]}
     assert top.keys() == {5000, 6000, 7000}
@@ -115,7 +124,8 @@ def test_communities_are_connected_and_modular(spark, data_root):
     found = keyed(find_communities(graph))
     links = list(graphs.bag(graph.links))
     inside = [(a, b) for a, b in links if found[a][1] == found[b][1]]
-    assert {n: row[1:] for n, row in found.items()} == graphs.sized_labels([*inside, *zip(found, found)])
+    pieces = graphs.sized_labels([*inside, *zip(found, found)])
+    assert {node: row[1:] for node, row in found.items()} == pieces
 
     [(giant, _)] = Counter(row[0] for row in found.values()).most_common(1)
     volume = Counter(found[end][1] for link in links for end in link if found[end][0] == giant)

@@ -46,7 +46,9 @@ def test_lookup_equals_a_plain_join(skewed_rows, keyed_table, any_limits, how):
     assert bag(lookup(skewed_rows, keyed_table, "node AS key", "value", how=how)) == bag(expected)
 
 
-def test_heavy_and_null_keys_are_spread_over_the_tasks(skewed_rows, keyed_table, cramped, configure):
+def test_heavy_and_null_keys_are_spread_over_the_tasks(
+    skewed_rows, keyed_table, cramped, configure
+):
     configure({HOT_KEY_SETTING: 200, "spark.sql.adaptive.enabled": "false"})
     joined = lookup(skewed_rows, keyed_table, "node AS key", "value")
     loads = keyed(joined.groupBy(F.spark_partition_id()).count())
@@ -56,7 +58,8 @@ def test_heavy_and_null_keys_are_spread_over_the_tasks(skewed_rows, keyed_table,
 def test_only_a_table_within_the_budget_is_broadcast(skewed_rows, keyed_table, configure, capsys):
     def broadcasts(budget, column):
         configure({BROADCAST_SETTING: budget, "spark.sql.autoBroadcastJoinThreshold": -1})
-        return "Broadcast" in plan_of(lookup(skewed_rows, keyed_table, "node AS key", column), capsys)
+        joined = lookup(skewed_rows, keyed_table, "node AS key", column)
+        return "Broadcast" in plan_of(joined, capsys)
 
     assert broadcasts(4_000 * 24, "value")
     assert not broadcasts(4_000 * 24 - 1, "value")
@@ -67,10 +70,12 @@ def test_offsets_run_across_ranges_within_each_group(spark, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
     rows = spark.range(500).selectExpr("id", "IF(id % 4 = 0, id % 3, 9) AS team", "id % 7 AS load")
     found = with_offsets(rows, {"place": "1L", "before": "load"}, [F.desc("id")], by=["team"])
-    for _, team in itertools.groupby(sorted(found.collect(), key=lambda r: (r.team, -r.id)), lambda r: r.team):
-        team = list(team)
+    in_order = sorted(found.collect(), key=lambda row: -row.id)
+    for name in (0, 1, 2, 9):
+        team = [row for row in in_order if row.team == name]
+        totals = list(itertools.accumulate(row.load for row in team))
         assert [row.place for row in team] == list(range(len(team)))
-        assert [row.before + row.load for row in team] == list(itertools.accumulate(r.load for r in team))
+        assert [row.before + row.load for row in team] == totals
 
 
 def test_slices_are_bounded_and_lose_nothing(spark):

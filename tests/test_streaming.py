@@ -37,12 +37,14 @@ def run_with_a_crash(spark, tmp_path):
                 super().store(rows, batch)
                 raise InterruptedError
 
+        at_first = job_type(spark, folder, *arguments).result()
         deliver(EARLY)
         with pytest.raises(StreamingQueryException):
             Crashing(spark, folder, *arguments).drain(watch_feed(spark, inbox))
         deliver(LATE)
         job = job_type(spark, folder, *arguments)
         job.drain(watch_feed(spark, inbox))
+        assert at_first.isEmpty() and at_first.dtypes == job.result().dtypes
         return job.result()
 
     return run

@@ -24,23 +24,27 @@ def asked(edge_table):
     draw, nodes = random.Random(5), sorted(AROUND)
     pairs = [(draw.choice(nodes), draw.choice(nodes)) for _ in range(300)]
     pairs += [(nodes[3], nodes[3]), (nodes[3], None), (nodes[3], 9999), (9999, 9999), (None, None)]
-    return dict(enumerate(pairs)), edge_table([(*pair, n) for n, pair in enumerate(pairs)], "id int")
+    table = edge_table([(*pair, n) for n, pair in enumerate(pairs)], "id int")
+    return dict(enumerate(pairs)), table
 
 
 def test_each_node_finds_its_nearest_marked_node(spark, edge_table, any_limits):
     marked = [*sorted(AROUND)[::17], 9999]
     table = spark.createDataFrame([(node,) for node in marked], "node bigint")
     searches = {source: graphs.hops_from(AROUND, source) for source in marked}
-    expected = {
-        node: min(((hops[node], s) for s, hops in searches.items() if node in hops), default=(None, None))[::-1]
-        for node in AROUND
-    }
+    expected = {}
+    for node in AROUND:
+        options = [(hops[node], source) for source, hops in searches.items() if node in hops]
+        hops, source = min(options, default=(None, None))
+        expected[node] = (source, hops)
     assert keyed(distances.nearest_marked(Graph(edge_table(EDGES)), table)) == expected
 
 
 def test_a_long_chain_is_searched_to_its_end(spark):
     chain = Graph(spark.range(3000).selectExpr("id AS src", "id + 1 AS dst"))
-    assert keyed(distances.root_tree(chain)) == {n: (0, n, n - 1 if n else None) for n in range(3001)}
+    assert keyed(distances.root_tree(chain)) == {
+        n: (0, n, n - 1 if n else None) for n in range(3001)
+    }
 
 
 def test_diameters_are_bracketed(edge_table):
@@ -80,13 +84,18 @@ def test_weak_spots_match_removing_each_link_and_node(edge_table, any_limits):
     spots = WeakSpots(Graph(edge_table(EDGES)))
     assert keyed(spots.bridges(), 2) == bridges
     assert keyed(spots.cut_nodes()) == cuts
-    assert keyed(spots.label_without_bridges()) == graphs.sized_labels([*LINKS - set(bridges), *LOOPS])
+    assert keyed(spots.label_without_bridges()) == graphs.sized_labels(
+        [*LINKS - set(bridges), *LOOPS]
+    )
 
 
 @pytest.fixture
 def weighted():
     draw = random.Random(6)
-    rows = [(*edge, draw.choice([0.0, 0.3, 0.3, 0.8, 1.0, None, float("nan"), -1.0, 99.0])) for edge in EDGES]
+    rows = [
+        (*edge, draw.choice([0.0, 0.3, 0.3, 0.8, 1.0, None, float("nan"), -1.0, 99.0]))
+        for edge in EDGES
+    ]
     strength = dict.fromkeys(LINKS, 0.0)
     for a, b, weight in rows:
         for link in {(a, b), (b, a)} & LINKS:
@@ -110,7 +119,9 @@ def first_joining(pairs, stages):
     found = {n: None for n, (a, b) in pairs.items() if None not in (a, b) and a != b}
     for value, edges in reversed(stages):
         labels = graphs.labels(edges)
-        found |= {n: value for n in found if labels.get(pairs[n][0], "?") == labels.get(pairs[n][1])}
+        found |= {
+            n: value for n in found if labels.get(pairs[n][0], "?") == labels.get(pairs[n][1])
+        }
     return found
 
 

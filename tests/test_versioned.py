@@ -41,7 +41,9 @@ def test_a_failed_write_changes_nothing(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.replace(values(spark, range(2), "kept"))
     with pytest.raises(PySparkException):
-        table.replace(spark.range(9).selectExpr("id", "IF(id = 8, raise_error('full'), 'x') AS value"))
+        table.replace(
+            spark.range(9).selectExpr("id", "IF(id = 8, raise_error('full'), 'x') AS value")
+        )
     assert keyed(table.read()) == {0: "kept", 1: "kept"}
 
 

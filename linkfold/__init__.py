@@ -5,8 +5,10 @@ import sys
 from pyspark import cloudpickle
 
 from linkfold.operators.components import Labeling, connected_components, label_nodes
+from linkfold.operators.graph import Graph
+from linkfold.plans.scratch import temporary_tables
 
-__all__ = ["Labeling", "connected_components", "label_nodes"]
+__all__ = ["Graph", "Labeling", "connected_components", "label_nodes", "temporary_tables"]
 
 # Task functions travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import argparse
+import importlib
+import inspect
 import logging
 import pkgutil
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkfold.jobs.labeling import label_text_files
+from linkfold import queries
+from linkfold.jobs.labeling import label_table, label_text_files
 from linkfold.jobs.metrics import scaling_curve
 from linkfold.jobs.sweeps import (
     COMPARISON_SIZES,
@@ -28,6 +31,9 @@ from linkfold.sources.versioned import Export, Table
 from linkfold.streaming.jobs import EdgeFileStream
 from linkfold.streaming.sources import watch_text
 
+_FORMATS = ("text", "parquet")
+_QUERY_HELPERS = ("inputs", "sql")
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and return its exit status."""
@@ -44,7 +50,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _label(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    labeling = label_text_files(
+    job = label_text_files if arguments.format == "text" else label_table
+    labeling = job(
         spark,
         arguments.path,
         arguments.output,
@@ -57,6 +64,25 @@ def _label(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _query(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    query, folder = _ready_made_queries()[arguments.name], f"{arguments.output}/{arguments.name}"
+    options = {"output": folder} if "output" in inspect.signature(query).parameters else {}
+    result = query(spark, arguments.data_dir, **options)
+    print(Export(spark, f"{folder}/result").replace(result.write.parquet))
+    return 0
+
+
+def _ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
+    found = {}
+    for listed in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
+        if listed.name.rpartition(".")[2] in _QUERY_HELPERS:
+            continue
+        for name, value in vars(importlib.import_module(listed.name)).items():
+            if inspect.isfunction(value) and value.__module__ == listed.name and name[0] != "_":
+                found[name] = value
+    return found
+
+
 def _validate(spark: SparkSession, arguments: argparse.Namespace) -> int:
     def read(path: str) -> DataFrame:
         return read_edges(spark, path) if arguments.format == "text" else spark.read.parquet(path)
@@ -122,9 +148,10 @@ def _parser() -> argparse.ArgumentParser:
         job.set_defaults(**defaults)
         return job
 
-    label = add_job("label", "label the graph in text edge files", run=_label)
-    label.add_argument("path", help="a text edge file, or a folder of them")
+    label = add_job("label", "label the graph in text edge files or a table", run=_label)
+    label.add_argument("path", help="a file of edges, or a folder of such files")
     label.add_argument("max_iterations", nargs="?", type=int, default=DEFAULT_MAX_ITERATIONS)
+    label.add_argument("--format", choices=_FORMATS, default="text")
     label.add_argument("--method", choices=METHODS, default="contraction")
     label.add_argument("--state-folder", help="save progress here, and resume from it")
     label.add_argument("--save-every", type=int, default=1, help="iterations between saves")
@@ -132,7 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     validate = add_job("validate", "cross-check labelings; fail if any differ", run=_validate)
     validate.add_argument("edges")
     validate.add_argument("expected", help="the expected (node, label) pairs")
-    validate.add_argument("--format", choices=("text", "parquet"), default="text")
+    validate.add_argument("--format", choices=_FORMATS, default="text")
     validate.add_argument("--max-iterations", type=int, default=DEFAULT_MAX_ITERATIONS)
     external = validate.add_mutually_exclusive_group()
     external.add_argument("--external", help="(node, label) pairs from another system")
@@ -160,4 +187,14 @@ def _parser() -> argparse.ArgumentParser:
     watch = add_job("watch", "load the text edge files that arrive in a folder", run=_watch)
     watch.add_argument("path")
     watch.add_argument("--every", help='keep watching at this interval, such as "1 minute"')
+
+    ready_made = _ready_made_queries()
+    query = add_job("query", "run a ready-made query and export its result", run=_query)
+    query.add_argument("name", choices=ready_made, metavar="name")
+    query.add_argument("data_dir", help="the folder that holds the Parquet tables")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "queries:\n" + "\n".join(
+        f"  {name}\n      {inspect.getdoc(function).splitlines()[0]}"
+        for name, function in ready_made.items()
+    )
     return parser

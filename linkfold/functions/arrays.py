@@ -45,6 +45,9 @@ class Slice:
 
 
 def _number(values: pa.Array) -> tuple[np.ndarray, int]:
+    if pa.types.is_integer(values.type) and not values.null_count:
+        codes, distinct = pd.factorize(values.to_numpy())
+        return codes, len(distinct)
     encoded = pc.dictionary_encode(values, null_encoding="encode")
     return encoded.indices.to_numpy().astype(np.int64), len(encoded.dictionary)
 

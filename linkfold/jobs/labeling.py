@@ -1,4 +1,4 @@
-"""Labeling jobs for input that has to be screened first: text files and loosely typed pairs."""
+"""The labeling job for each kind of input: a table, text files and loosely typed pairs."""
 
 from __future__ import annotations
 
@@ -19,6 +19,20 @@ _LOGGED_FILES = 20
 _log = logging.getLogger("linkfold")
 
 
+def label_table(
+    spark: SparkSession,
+    path: str,
+    output: str,
+    max_iterations: int = DEFAULT_MAX_ITERATIONS,
+    **options,
+) -> Labeling:
+    """Label a Parquet edge table and export the labels as Parquet to ``<output>/labels``."""
+    labeling = connected_components(spark.read.parquet(path), max_iterations, **options)
+    written = Export(spark, f"{output}/labels").replace(labeling.labels.write.parquet)
+    _log.info("Wrote the labels to %s", written)
+    return labeling
+
+
 def label_text_files(
     spark: SparkSession,
     path: str,

@@ -90,6 +90,8 @@ def _check(labelings: dict[str, DataFrame], left: str, right: str, output: str)
     # A check that passes exports no rows, which replaces what an earlier failure left.
     writer = differing.orderBy("node").write.option("header", True)
     path = Export(differing.sparkSession, f"{output}/{name}").replace(writer.csv)
-    if row_count(differing):
-        _log.warning("%s: %d nodes differ; see %s", name, row_count(differing), path)
-    return Check(name, True, row_count(differing) == 0, row_count(differing))
+    # Labels from elsewhere may list a node more than once.
+    nodes = differing.select("node").distinct().count()
+    if nodes:
+        _log.warning("%s: %d nodes differ; see %s", name, nodes, path)
+    return Check(name, True, nodes == 0, nodes)

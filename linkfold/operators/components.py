@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linkfold.operators.contraction import Contraction
 from linkfold.operators.edges import as_edges
 from linkfold.operators.regrouping import Regrouping, min_neighbors
-from linkfold.plans.iteration import DEFAULT_MAX_ITERATIONS, Loop
+from linkfold.plans.iteration import DEFAULT_MAX_ITERATIONS, Labeler, Loop
 from linkfold.plans.scratch import temporary_tables
 from linkfold.sources.tables import small_table
 
@@ -73,7 +73,7 @@ def connected_components(
     labeler = _labeler(method, edges)
     loop = Loop(max_iterations, progress, state_folder, save_every)
     with temporary_tables() as keep:
-        steps = loop.run(edges.sparkSession, labeler.stats_type, labeler.advance)
+        steps = loop.run(edges.sparkSession, labeler)
         if steps:
             labels = labeler.labels(steps)
         else:
@@ -92,7 +92,7 @@ def label_nodes(edges: DataFrame, by: str | None = None) -> DataFrame:
     """
     labeler = Contraction(edges, by)
     with temporary_tables() as keep:
-        steps = Loop(sys.maxsize).run(edges.sparkSession, labeler.stats_type, labeler.advance)
+        steps = Loop(sys.maxsize).run(edges.sparkSession, labeler)
         return keep(labeler.labels(steps))
 
 
@@ -107,11 +107,11 @@ def iteration_history(
     spark = edges.sparkSession
     labeler = _labeler(method, as_edges(edges))
     with temporary_tables():
-        steps = Loop(max_iterations, progress).run(spark, labeler.stats_type, labeler.advance)
+        steps = Loop(max_iterations, progress).run(spark, labeler)
     return _stats_table(spark, labeler.stats_type, [step.stats for step in steps])
 
 
-def _labeler(method: str, edges: DataFrame) -> Contraction | Regrouping:
+def _labeler(method: str, edges: DataFrame) -> Labeler:
     if method not in METHODS:
         raise ValueError(f"method must be one of {sorted(METHODS)}, got {method!r}")
     return METHODS[method](edges)

@@ -66,6 +66,7 @@ class Contraction:
     """
 
     stats_type = ContractionStats
+    needs_earlier_tables = True
 
     def __init__(self, edges: DataFrame, by: str | None = None, limits: TaskLimits | None = None):
         self._spark = edges.sparkSession
@@ -81,7 +82,6 @@ class Contraction:
         self._schema = T.StructType([T.StructField(*field) for field in types.items()])
 
     def advance(self, steps: list[Step[ContractionStats]], path: str) -> ContractionStats:
-        """Run the iteration that follows ``steps`` and write its table to ``path``."""
         if steps:
             memberships = self._read(steps[-1]).where(_MEMBERSHIP).drop("parent")
             buckets = self._limits.remainder_buckets(steps[-1].stats.open_memberships)

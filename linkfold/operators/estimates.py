@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -11,9 +12,9 @@ from linkfold.operators.contraction import Contraction
 from linkfold.operators.edges import as_edges, distinct_pairs
 from linkfold.operators.regrouping import initial_adjacency
 from linkfold.plans.buckets import TaskLimits
-from linkfold.plans.iteration import Step
+from linkfold.plans.iteration import Loop, Step
 from linkfold.plans.joins import lookup
-from linkfold.plans.scratch import materialize, row_count, table_folder, temporary_tables
+from linkfold.plans.scratch import materialize, row_count, temporary_tables
 from linkfold.sources.tables import small_table
 
 _SKETCH_HEADER_BYTES = 64
@@ -44,16 +45,17 @@ def estimate_component_count(edges: DataFrame, tolerance: float = 0.01) -> DataF
     component and at most one each. No labels are handed back. The edges are laid out by their
     content first, so the answer depends neither on row order nor on the cluster's size.
     """
+
+    def close_enough(steps: list[Step]) -> bool:
+        return steps[-1].stats.open_pieces // 2 <= tolerance * steps[0].stats.retired
+
     spark = edges.sparkSession
     limits = replace(TaskLimits.of(spark), parallelism=TaskLimits.parallelism)
     with temporary_tables():
         pairs = materialize(distinct_pairs(as_edges(edges)))
         slices = pairs.repartition(limits.buckets(row_count(pairs)), "src", "dst")
         labeler = Contraction(slices.sortWithinPartitions("src", "dst"), limits=limits)
-        steps = []
-        while not steps or steps[-1].stats.open_pieces // 2 > tolerance * steps[0].stats.retired:
-            path = table_folder(spark).path
-            steps.append(Step(labeler.advance(steps, path), path))
+        steps = Loop(sys.maxsize).run(spark, labeler, until=close_enough)
     finished = sum(step.stats.finished_components for step in steps)
     row = (steps[0].stats.retired, finished + (steps[-1].stats.open_pieces + 1) // 2)
     return small_table(spark, [row], "num_nodes bigint, approx_components bigint")

@@ -10,6 +10,7 @@ far beyond the input on long chains of sorted ids, so it is not the default.
 
 Loops never change and a pair always changes together with its reverse, so only the links
 (src < dst) are stored and shuffled. The full relation is spelled out only where it is asked for.
+The functions here take either edges or a state, so a run can also be stepped through by hand.
 """
 
 from __future__ import annotations
@@ -44,12 +45,12 @@ class Regrouping:
     """Labels (src, dst) rows of 64-bit ids."""
 
     stats_type = RegroupingStats
+    needs_earlier_tables = False
 
     def __init__(self, edges: DataFrame):
         self._edges = edges
 
     def advance(self, steps: list[Step[RegroupingStats]], path: str) -> RegroupingStats:
-        """Run the iteration that follows ``steps`` and write its table to ``path``."""
         if steps:
             links = self._links(steps[-1])
             minimums = counted(_smaller_neighbors(links), row_count(self._first_minimums))
@@ -104,10 +105,16 @@ def _transition(links: DataFrame, minimums: DataFrame, costly: bool) -> DataFram
     )
 
 
+def _edges_of(frame: DataFrame) -> DataFrame:
+    """Accept a state in place of edges: read as edges, a state is its own start state."""
+    is_state = {"node", "neighbor"} <= set(frame.columns) and "src" not in frame.columns
+    return as_edges(frame.selectExpr("node AS src", "neighbor AS dst") if is_state else frame)
+
+
 def min_neighbors(edges: DataFrame) -> DataFrame:
     """Each node with the smallest of itself and its direct neighbors."""
     return (
-        fill_ends(as_edges(edges))
+        fill_ends(_edges_of(edges))
         .selectExpr("explode(array(src, dst)) AS node", "least(src, dst) AS neighbor")
         .groupBy("node")
         .agg(F.min("neighbor").alias("min_neighbor"))
@@ -117,7 +124,7 @@ def min_neighbors(edges: DataFrame) -> DataFrame:
 def initial_adjacency(edges: DataFrame) -> DataFrame:
     """The start state (node, neighbor): each link in both directions and a loop for each node."""
     halves = (
-        fill_ends(as_edges(edges))
+        fill_ends(_edges_of(edges))
         .selectExpr(
             """inline(array(struct(least(src, dst) AS src, greatest(src, dst) AS dst),
                             struct(src, src AS dst), struct(dst AS src, dst)))"""
@@ -155,7 +162,7 @@ def emitted_pairs(edges: DataFrame) -> DataFrame:
 
 def pair_changes(edges: DataFrame) -> DataFrame:
     """The ordered pairs that the first iteration adds to or removes from the start state."""
-    edges = as_edges(edges)
+    edges = _edges_of(edges)
     changed = _transition(distinct_links(edges), min_neighbors(edges), costly=True).where(
         "was_present <> is_present"
     )

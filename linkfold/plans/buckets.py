@@ -14,6 +14,7 @@ BUCKET_SETTING = "spark.linkfold.bucketRows"
 REMAINDER_SETTING = "spark.linkfold.remainderRows"
 
 _ROWS_WORTH_A_TASK = 25_000
+_OUTPUT_BATCH_ROWS = 65_536
 
 
 @dataclass(frozen=True)
@@ -37,8 +38,9 @@ class TaskLimits:
         )
 
     def buckets(self, rows: int) -> int:
-        busy_cores = min(self.parallelism, math.ceil(rows / _ROWS_WORTH_A_TASK))
-        return max(2, busy_cores, math.ceil(rows / self.bucket_rows))
+        """Enough buckets for ``rows`` rows, and an equal number for each core that is used."""
+        cores = max(2, min(self.parallelism, math.ceil(rows / _ROWS_WORTH_A_TASK)))
+        return cores * max(1, math.ceil(rows / self.bucket_rows / cores))
 
     def remainder_buckets(self, rows: int) -> int:
         return 1 if rows <= self.remainder_rows else self.buckets(rows)
@@ -61,11 +63,16 @@ def apply_in_buckets(
 
     A task works through its buckets one by one, so memory does not depend on the shuffle width.
     """
+
+    def each_bucket(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+        result = function(key[0].as_py(), rows)
+        return pa.Table.from_batches(result.to_batches(_OUTPUT_BATCH_ROWS), result.schema)
+
     return (
         frame.selectExpr("*", f"int(pmod(xxhash64({', '.join(keys)}), {buckets})) AS bucket")
         .repartitionById(min(buckets, shuffle_width(frame.sparkSession)), "bucket")
         .groupBy("bucket")
-        .applyInArrow(lambda key, rows: function(key[0].as_py(), rows), schema)
+        .applyInArrow(each_bucket, schema)
     )
 
 
@@ -83,7 +90,7 @@ def apply_in_slices(
 
     def each_slice(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _slices(batches, slice_rows):
-            yield from function(rows).to_batches()
+            yield from function(rows).to_batches(_OUTPUT_BATCH_ROWS)
 
     return frame.mapInArrow(each_slice, schema)
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
-from typing import Generic, TypeVar
+from typing import Generic, Protocol, TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from linkfold.plans.files import unique_path
+from linkfold.plans.files import OwnedFolder
 from linkfold.plans.journal import Journal
 from linkfold.plans.scratch import table_folder
 
@@ -28,6 +28,19 @@ class Step(Generic[Stats]):
     path: str
 
 
+class Labeler(Protocol[Stats]):
+    """A labeling method. It keeps no state of its own between iterations, so it can resume."""
+
+    stats_type: type[Stats]
+    needs_earlier_tables: bool
+
+    def advance(self, steps: list[Step[Stats]], path: str) -> Stats:
+        """Run the iteration that follows ``steps`` and write its table to ``path``."""
+
+    def labels(self, steps: list[Step[Stats]]) -> DataFrame:
+        """The labels as they stand after ``steps``."""
+
+
 def progress_line(stats) -> str:
     """An iteration's statistics as ``name=value`` text."""
     return " ".join(f"{name}={value}" for name, value in asdict(stats).items())
@@ -56,33 +69,43 @@ class Loop:
     def run(
         self,
         spark: SparkSession,
-        stats_type: type[Stats],
-        advance: Callable[[list[Step[Stats]], str], Stats],
+        labeler: Labeler[Stats],
+        until: Callable[[list[Step[Stats]]], bool] = lambda steps: steps[-1].stats.converged,
     ) -> list[Step[Stats]]:
-        """Call ``advance(steps so far, folder to write)`` repeatedly and return all steps."""
+        """All steps, restored ones included. ``until`` can settle for less than convergence."""
         journal = Journal(spark, self.state_folder) if self.state_folder else None
-        steps = _restore(journal, stats_type) if journal else []
-        while not self._is_over(steps):
-            path = self._next_folder(spark, len(steps) + 1)
-            steps.append(Step(advance(steps, path), path))
-            if journal and (len(steps) % self.save_every == 0 or self._is_over(steps)):
-                journal.append({"stats": stats_type.__name__, "steps": [asdict(s) for s in steps]})
+        steps = _restore(journal, labeler) if journal else []
+        written: list[OwnedFolder] = []
+
+        def is_over() -> bool:
+            return len(steps) >= self.max_iterations or (bool(steps) and until(steps))
+
+        while not is_over():
+            folder = self._next_folder(spark, len(steps) + 1)
+            written.append(folder)
+            steps.append(Step(labeler.advance(steps, folder.path), folder.path))
+            if len(steps) % self.save_every == 0 or is_over():
+                if journal:
+                    _save(journal, labeler, steps)
+                while len(written) > 1 and not labeler.needs_earlier_tables:
+                    written.pop(0).delete()
             (self.progress or _log.info)(progress_line(steps[-1].stats))
         return steps
 
-    def _is_over(self, steps: list[Step]) -> bool:
-        return len(steps) >= self.max_iterations or (bool(steps) and steps[-1].stats.converged)
-
-    def _next_folder(self, spark: SparkSession, iteration: int) -> str:
+    def _next_folder(self, spark: SparkSession, iteration: int) -> OwnedFolder:
         if self.state_folder:
-            return unique_path(self.state_folder, f"iteration-{iteration:04d}")
-        return table_folder(spark).path
+            return OwnedFolder(spark, self.state_folder, f"iteration-{iteration:04d}")
+        return table_folder(spark)
+
+
+def _save(journal: Journal, labeler: Labeler, steps: list[Step]) -> None:
+    journal.append({"method": type(labeler).__name__, "steps": [asdict(step) for step in steps]})
 
 
-def _restore(journal: Journal, stats_type: type[Stats]) -> list[Step[Stats]]:
+def _restore(journal: Journal, labeler: Labeler[Stats]) -> list[Step[Stats]]:
     saved = journal.latest()
     if saved is None:
         return []
-    if saved["stats"] != stats_type.__name__:
+    if saved["method"] != type(labeler).__name__:
         raise ValueError("The state folder was written by another labeling method.")
-    return [Step(stats_type(**step["stats"]), step["path"]) for step in saved["steps"]]
+    return [Step(labeler.stats_type(**step["stats"]), step["path"]) for step in saved["steps"]]

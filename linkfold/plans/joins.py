@@ -84,6 +84,11 @@ def _join_sides(
             rows = rows.join(F.broadcast(view), keys, how)
         return rows
 
+    # Unique keys spread evenly. If one task's share fits in memory, neither side needs sorting.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if fits_broadcast(views[0], math.ceil(row_count(table) / tasks), value_bytes):
+        views = [view.hint("shuffle_hash") for view in views]
+
     joined = rows = materialize(rows) if costly else rows
     for view, keys in zip(views, key_sets):
         joined = _salted_join(joined, view, keys, how, *_hot_keys(rows, keys))

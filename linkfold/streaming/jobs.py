@@ -2,23 +2,25 @@
 
 Spark hands a batch over again after a stop, and the tables skip a batch that they already hold, so
 every batch takes effect exactly once. There are no watermarks: an event counts however late it
-is, and a replayed one is recognised however long ago it first came. The jobs that remember event
-ids therefore have state that grows with the feed; run them with the RocksDB state store.
+is, and a replayed one is recognised however long ago it first came.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkfold.operators.edges import ENDS, link_rows
 from linkfold.operators.incremental import add_edges
+from linkfold.plans.buckets import TaskLimits, apply_in_slices
 from linkfold.plans.joins import lookup, lookup_ends
 from linkfold.plans.scratch import materialize, temporary_tables
 from linkfold.sources.edge_text import screen_edge_files
+from linkfold.sources.tables import small_table
 from linkfold.sources.versioned import Table
 
 _ADDITION = "op = 'add'"
@@ -111,7 +113,10 @@ class DailyLabelStream(StreamJob):
 
 
 class LinkStream(StreamJob):
-    """Keeps the distinct added links, with their number of events and first and last time."""
+    """Keeps the distinct added links, with their number of events and first and last time.
+
+    Its state holds every event id and link seen so far, so give it the RocksDB state store.
+    """
 
     table_name = "links"
     table_schema = """src bigint, dst bigint, num_events bigint,
@@ -120,8 +125,11 @@ class LinkStream(StreamJob):
     output_mode = "update"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        events = link_rows(stream.where(_ADDITION), "event_id", "event_time")
+        slice_rows = TaskLimits.of(self._spark).bucket_rows
+        # Streaming deduplication shuffles every copy, so a flood of them is thinned out first.
         return (
-            link_rows(stream.where(_ADDITION), "event_id", "event_time")
+            apply_in_slices(events, slice_rows, _distinct_rows, events.schema)
             .dropDuplicates(["event_id"])
             .groupBy(*ENDS)
             .agg(
@@ -135,8 +143,15 @@ class LinkStream(StreamJob):
         self.table.upsert(rows, batch)
 
 
+def _distinct_rows(rows: pa.Table) -> pa.Table:
+    return rows.group_by(rows.column_names, use_threads=False).aggregate([])
+
+
 class MergeAlertStream(StreamJob):
-    """Appends an alert for each addition that would join two components of fixed ``labels``."""
+    """Appends an alert for each addition that would join two components of fixed ``labels``.
+
+    The alert table itself tells which events have already alerted, so the stream keeps no state.
+    """
 
     table_name = "alerts"
     table_schema = """event_id bigint, component_a bigint, component_b bigint,
@@ -147,12 +162,11 @@ class MergeAlertStream(StreamJob):
         self._labels = materialize(labels)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return link_rows(stream.where(_ADDITION), "event_id").dropDuplicates(["event_id"])
+        return link_rows(stream.where(_ADDITION), "event_id")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        ends = lookup_ends(
-            materialize(rows), self._labels, "component_id", "component_size", how="inner"
-        )
+        events = materialize(rows.distinct())
+        ends = lookup_ends(events, self._labels, "component_id", "component_size", how="inner")
         in_order = "src_component_id < dst_component_id"
         alerts = ends.where("src_component_id <> dst_component_id").selectExpr(
             "event_id",
@@ -161,6 +175,9 @@ class MergeAlertStream(StreamJob):
             f"IF({in_order}, src_component_size, dst_component_size) AS size_a",
             f"IF({in_order}, dst_component_size, src_component_size) AS size_b",
         )
+        if self.table.exists():
+            replayed = lookup(self.table.read(), events, "event_id", how="left_semi")
+            alerts = alerts.join(replayed, "event_id", "left_anti")
         self.table.append(alerts, batch)
 
 

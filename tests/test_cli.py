@@ -41,6 +41,21 @@ def test_labels_written_by_one_job_pass_validation(spark, edge_file, tmp_path, c
     assert main(["validate", edge_file, labels, "--external", str(wrong), *output]) == 1
 
 
+def test_an_extracted_component_can_be_labeled_as_a_table(spark, data_root, tmp_path, capsys):
+    output = ["--output", str(tmp_path)]
+    assert main(["query", "giant_component_links", str(data_root / "sf0.001"), *output]) == 0
+    links = capsys.readouterr().out.strip()
+    assert main(["label", links, "--format", "parquet", *output]) == 0
+    labels = spark.read.parquet(Export(spark, str(tmp_path / "labels")).path)
+    assert set(bag(labels.drop("node"))) == {(spark.read.parquet(links).first().component_id,)}
+
+
+def test_help_says_what_each_query_is_for(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert "  cut_nodes\n      The nodes whose loss" in capsys.readouterr().out
+
+
 def test_a_sweep_can_be_read_back_as_a_curve(spark, tmp_path):
     output = ["--output", str(tmp_path)]
     assert main(["sweep", "--sizes", "60, 30", "--edge-factor", "0.2", *output]) == 0

@@ -5,7 +5,8 @@ from dataclasses import astuple
 import pytest
 
 from linkfold import connected_components, label_nodes
-from linkfold.plans.buckets import BUCKET_SETTING, REMAINDER_SETTING
+from linkfold.operators import regrouping
+from linkfold.plans.buckets import BUCKET_SETTING, REMAINDER_SETTING, TaskLimits
 from tests import graphs
 from tests.graphs import keyed
 
@@ -66,7 +67,7 @@ def test_a_hub_leaves_one_membership_per_slice_and_bucket(spark, configure):
     run = connected_components(
         spark.range(20_000, numPartitions=1).selectExpr("7 AS src", "id AS dst")
     )
-    slices, buckets = 4, 5
+    slices, buckets = 4, TaskLimits.of(spark).buckets(20_004)
     assert run.history[0].open_memberships <= slices * buckets
     assert run.table.drop("node").distinct().collect() == [(0, 20_000)]
 
@@ -96,6 +97,14 @@ def test_regrouping_doubles_its_reach_along_a_path(edge_table, cap, labels, hist
     assert not run.converged
 
 
+def test_regrouping_can_be_stepped_through_by_hand(edge_table):
+    first = regrouping.emitted_pairs(edge_table(graphs.path(range(1, 9))))
+    changes = regrouping.pair_changes(first).groupBy("change").count()
+    assert keyed(changes) == {"added": 18, "removed": 2}
+    labels = regrouping.min_neighbors(regrouping.emitted_pairs(first))
+    assert keyed(labels) == dict(enumerate([1, 1, 1, 1, 1, 2, 3, 4], 1))
+
+
 def test_regrouping_reports_each_iteration(edge_table):
     lines = []
     run = connected_components(
@@ -144,7 +153,7 @@ def test_a_stopped_run_resumes_from_its_last_whole_save(edge_table, configure, t
     with pytest.raises(InterruptedError):
         connected_components(edge_table(edges), progress=stop_in_third, **options)
     # A save that was cut off, made up for the test.
-    (tmp_path / "_journal" / "0000000001.json").write_text('{"stats": "Cut')
+    (tmp_path / "_journal" / "0000000001.json").write_text('{"method": "Cut')
 
     lines = []
     resumed = connected_components(edge_table(edges), progress=lines.append, **options)

@@ -66,6 +66,14 @@ def test_only_a_table_within_the_budget_is_broadcast(skewed_rows, keyed_table, c
     assert not broadcasts(10**9, "string(value) AS text")
 
 
+def test_a_table_whose_share_fits_a_task_is_hashed_not_sorted(
+    skewed_rows, keyed_table, cramped, configure, capsys
+):
+    configure({BROADCAST_SETTING: 4_000 * 24 // 8})
+    plan = plan_of(lookup(skewed_rows, keyed_table, "node AS key", "value"), capsys)
+    assert "ShuffledHashJoin" in plan and "_salt" in plan
+
+
 def test_offsets_run_across_ranges_within_each_group(spark, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
     rows = spark.range(500).selectExpr("id", "IF(id % 4 = 0, id % 3, 9) AS team", "id % 7 AS load")

@@ -1,32 +1,35 @@
-import os
-from pathlib import Path
+"""Fixtures, and side-by-side runs for the modules marked ``concurrent``.
+
+A test on a small graph mostly waits for one tiny Spark job after another, so several can share
+the cores. Tests of a concurrent module may use only their parameters and the sandbox's fixtures.
+Pass ``--threads 1`` to run every test in the ordinary way.
+"""
+
+import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
-from linkfold.plans.buckets import BUCKET_SETTING, REMAINDER_SETTING
-from linkfold.plans.joins import BROADCAST_SETTING, HOT_KEY_SETTING
-from linkfold.sources.tables import small_table
+from tests.sandbox import Sandbox
 
 pytest.register_assert_rewrite("tests.graphs", "tests.tables")
 
+BACKGROUND_RUN = pytest.StashKey()
+
 
 @pytest.fixture(scope="session")
-def spark():
+def shared_session():
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # These keep the overhead of thousands of tiny jobs in many sessions down.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
-        # Thousands of tiny jobs: quick compilation and no checksum files keep their overhead down.
-        .config(
-            "spark.driver.extraJavaOptions",
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        )
-        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
         # A zone far from UTC exposes any day or month that gets shifted.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()
@@ -35,53 +38,61 @@ def spark():
     return session
 
 
-@pytest.fixture(scope="session")
-def data_root():
-    return Path(os.environ["TEST_DATA_DIR"])
+@pytest.fixture
+def limits():
+    return "roomy"
 
 
 @pytest.fixture
-def configure(spark):
-    """Change session settings for one test."""
-    before = {}
+def sandbox(shared_session, tmp_path, limits):
+    return Sandbox(shared_session, tmp_path, limits)
 
-    def apply(settings):
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, str(value))
 
-    yield apply
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+@pytest.fixture
+def spark(sandbox):
+    return sandbox.spark
 
 
 @pytest.fixture
-def cramped(configure):
-    """Limits so low that a small graph takes the paths of a huge one: salts, many buckets."""
-    configure(
-        {
-            BUCKET_SETTING: 60,
-            REMAINDER_SETTING: 12,
-            BROADCAST_SETTING: 0,
-            HOT_KEY_SETTING: 10,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-        }
-    )
+def configure(sandbox):
+    return sandbox.configure
 
 
-@pytest.fixture(params=["roomy", "cramped"])
-def any_limits(request):
-    if request.param == "cramped":
-        request.getfixturevalue("cramped")
+@pytest.fixture
+def edge_table(sandbox):
+    return sandbox.edge_table
 
 
 @pytest.fixture
-def edge_table(spark):
-    def build(rows, extra=""):
-        schema = "src bigint, dst bigint" + (f", {extra}" if extra else "")
-        return small_table(spark, rows, schema).coalesce(2)
-
-    return build
+def data_root(sandbox):
+    return sandbox.data_root
+
+
+def pytest_addoption(parser):
+    parser.addoption("--threads", type=int, default=6, help="concurrent tests to run at a time")
+
+
+@pytest.fixture(scope="module", autouse=True)
+def background_runs(request, shared_session, tmp_path_factory):
+    def run(test, folder):
+        given = test.callspec.params if hasattr(test, "callspec") else {}
+        box = Sandbox(shared_session, folder, given.get("limits", "roomy"))
+        names = inspect.signature(test.function).parameters
+        test.function(*(given[name] if name in given else getattr(box, name) for name in names))
+
+    threads = request.config.getoption("threads")
+    pool = ThreadPoolExecutor(threads)
+    if threads > 1 and request.node.get_closest_marker("concurrent"):
+        for test in request.session.items:
+            if test.module is request.module:
+                test.stash[BACKGROUND_RUN] = pool.submit(run, test, tmp_path_factory.mktemp("run"))
+    yield
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    if BACKGROUND_RUN not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[BACKGROUND_RUN].result()
+    return True

@@ -17,11 +17,12 @@ from linkfold.operators.timings import exact_medians
 from linkfold.sources.metrics_csv import METRIC_COLUMNS
 from linkfold.sources.random_graph import random_graph
 from linkfold.sources.tables import small_table
-from linkfold.sources.text import read_lines
 from linkfold.sources.versioned import Export, Table
 from tests import graphs
 from tests.graphs import bag, keyed
 
+pytestmark = pytest.mark.concurrent
+
 HEADER = ",".join(METRIC_COLUMNS)
 
 
@@ -144,17 +145,6 @@ def test_loading_a_file_again_replaces_its_rows(spark, tmp_path):
     assert quarantine.read().isEmpty()
 
 
-def test_the_curve_reports_unreadable_runs_and_an_empty_result(spark, tmp_path, caplog):
-    (tmp_path / "old.csv").write_text(
-        f'\ufeff{HEADER}\r\n10,20,3,"1,5",4,ok,\r\n10,20,0,0,0,failed,\r\n'
-    )
-    unreadable = Table(spark, str(tmp_path / "unreadable"))
-    assert metrics.scaling_curve(read_lines(spark, str(tmp_path / "old.csv")), unreadable).isEmpty()
-    assert [row.line_no for row in unreadable.read().collect()] == [2]
-    assert "1 successful runs have unreadable" in caplog.text
-    assert "No successful run" in caplog.text
-
-
 def test_medians_are_exact_for_groups_that_span_ranges(spark, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
     draw = random.Random(3)

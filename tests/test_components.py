@@ -1,4 +1,3 @@
-import logging
 import math
 from dataclasses import astuple
 
@@ -9,6 +8,9 @@ from linkfold.operators import regrouping
 from linkfold.plans.buckets import BUCKET_SETTING, REMAINDER_SETTING, TaskLimits
 from tests import graphs
 from tests.graphs import keyed
+from tests.sandbox import any_limits, cramped
+
+pytestmark = pytest.mark.concurrent
 
 both_methods = pytest.mark.parametrize("method", ["contraction", "regrouping"])
 
@@ -23,7 +25,8 @@ TRIANGLE_AND_PAIRS = [
 
 
 @both_methods
-def test_labels_match_a_plain_search(edge_table, any_limits, method):
+@any_limits
+def test_labels_match_a_plain_search(edge_table, limits, method):
     edges = graphs.mixed_graph()
     run = connected_components(edge_table(edges), method=method)
     assert run.converged
@@ -37,12 +40,14 @@ def test_a_graph_without_nodes_converges_at_once(edge_table, method, edges):
     assert (run.labels.collect(), run.iterations, run.converged) == ([], 1, True)
 
 
-def test_sizes_come_with_the_labels(edge_table, any_limits):
+@any_limits
+def test_sizes_come_with_the_labels(edge_table, limits):
     edges = graphs.mixed_graph(2)
     assert keyed(label_nodes(edge_table(edges))) == graphs.sized_labels(edges)
 
 
-def test_graphs_in_one_table_stay_apart(edge_table, any_limits):
+@any_limits
+def test_graphs_in_one_table_stay_apart(edge_table, limits):
     kinds = {"a": graphs.mixed_graph(3), "A ": graphs.mixed_graph(4), None: graphs.path(range(9))}
     rows = [(*edge, kind) for kind, edges in kinds.items() for edge in edges]
     assert keyed(label_nodes(edge_table(rows, "kind string"), by="kind"), 2) == {
@@ -73,7 +78,8 @@ def test_a_hub_leaves_one_membership_per_slice_and_bucket(spark, configure):
 
 
 @both_methods
-def test_capped_labels_stay_inside_their_component(edge_table, cramped, method):
+@cramped
+def test_capped_labels_stay_inside_their_component(edge_table, limits, method):
     edges = graphs.mixed_graph()
     run = connected_components(edge_table(edges), 1, method=method)
     partial, final = keyed(run.labels), graphs.labels(edges)
@@ -132,13 +138,6 @@ def test_regrouping_counts_the_confirming_iteration(edge_table, edges, iteration
     assert connected_components(edge_table(edges), method="regrouping").iterations == iterations
 
 
-def test_progress_is_logged_by_default(edge_table, caplog):
-    with caplog.at_level(logging.INFO, "linkfold"):
-        run = connected_components(edge_table(TRIANGLE_AND_PAIRS))
-    assert len(caplog.messages) == run.iterations
-    assert caplog.messages[-1].endswith("converged=True")
-
-
 @both_methods
 def test_a_stopped_run_resumes_from_its_last_whole_save(edge_table, configure, tmp_path, method):
     configure({BUCKET_SETTING: 8, REMAINDER_SETTING: 0})

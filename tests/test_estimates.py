@@ -8,17 +8,14 @@ from linkfold.plans.buckets import BUCKET_SETTING, REMAINDER_SETTING
 from linkfold.queries.inputs import main_edges
 from tests import graphs
 from tests.graphs import keyed
+from tests.sandbox import any_limits
 
+pytestmark = pytest.mark.concurrent
 
-@pytest.fixture
-def edges(spark, data_root):
-    return main_edges(spark, data_root / "sf0.01")
 
-
-def test_sizes_per_kind_are_within_five_percent(edges, edge_table):
-    table = edges.select("src", "dst", "kind").union(
-        edge_table([(None, None, "void")], "kind string")
-    )
+def test_sizes_per_kind_are_within_five_percent(spark, data_root, edge_table):
+    edges = main_edges(spark, data_root / "sf0.01").select("src", "dst", "kind")
+    table = edges.union(edge_table([(None, None, "void")], "kind string"))
     kinds = defaultdict(list)
     for src, dst, kind in table.collect():
         kinds[kind].append((src, dst))
@@ -30,7 +27,8 @@ def test_sizes_per_kind_are_within_five_percent(edges, edge_table):
         assert found[kind][1:] == pytest.approx(true, rel=0.05, abs=3)
 
 
-def test_the_component_estimate_keeps_its_bound_whatever_the_row_order(edges, configure):
+def test_the_component_estimate_keeps_its_bound_whatever_the_row_order(spark, data_root, configure):
+    edges = main_edges(spark, data_root / "sf0.01")
     configure({BUCKET_SETTING: 300, REMAINDER_SETTING: 0})
     labels = graphs.labels(edges.select("src", "dst").collect())
     estimate = estimates.estimate_component_count(edges, 0.01).first()
@@ -45,7 +43,8 @@ def test_an_empty_graph_has_no_components(edge_table):
     assert estimates.estimate_component_count(edge_table([])).collect() == [(0, 0)]
 
 
-def test_reach_is_within_a_fifth_for_nearly_all_nodes(spark, data_root, any_limits):
+@any_limits
+def test_reach_is_within_a_fifth_for_nearly_all_nodes(spark, data_root, limits):
     edges = main_edges(spark, data_root / "sf0.001")
     around = graphs.neighbors(edges.select("src", "dst").collect())
     found = keyed(estimates.estimate_reach(edges))

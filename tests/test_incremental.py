@@ -9,6 +9,9 @@ from linkfold.sources.tables import small_table
 from linkfold.sources.versioned import Table
 from tests import graphs
 from tests.graphs import bag, keyed
+from tests.sandbox import any_limits
+
+pytestmark = pytest.mark.concurrent
 
 FEED = "event_id bigint, op string, src bigint, dst bigint, event_time timestamp_ntz"
 
@@ -17,7 +20,8 @@ def july(day):
     return datetime(2025, 7, day)
 
 
-def test_batches_end_in_the_labels_of_a_full_run(spark, edge_table, any_limits, tmp_path):
+@any_limits
+def test_batches_end_in_the_labels_of_a_full_run(spark, edge_table, limits, tmp_path):
     edges, labels = graphs.mixed_graph(), Table(spark, str(tmp_path), ["node"])
     for start, end in ((0, 120), (120, 170), (170, len(edges))):
         incremental.add_edges(labels, edge_table(edges[start:end]))
@@ -36,7 +40,8 @@ def test_only_changed_rows_are_written(spark, edge_table, tmp_path):
     assert set(tmp_path.rglob("*")) == files
 
 
-def test_removals_split_and_additions_merge(spark, edge_table, any_limits, tmp_path):
+@any_limits
+def test_removals_split_and_additions_merge(spark, edge_table, limits, tmp_path):
     draw, edges = random.Random(3), graphs.mixed_graph()
     nodes, links = sorted(graphs.neighbors(edges)), sorted(graphs.links(edges))
     removed = draw.sample(links, 40)

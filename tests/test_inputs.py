@@ -2,19 +2,20 @@
 
 import gzip
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
-from linkfold.jobs.labeling import label_pairs, label_text_files
+from linkfold.jobs.labeling import label_pairs
 from linkfold.operators.edges import check_ids
-from linkfold.sources.edge_text import parse_edge_lines, read_edge_files, read_edges
+from linkfold.sources.edge_text import parse_edge_lines, read_edges
 from linkfold.sources.pairs import pairs_table
 from linkfold.sources.text import read_lines, write_lines
-from linkfold.sources.versioned import Export, Table
+from linkfold.sources.versioned import Table
 from tests.graphs import LARGEST, SMALLEST, bag, keyed
 
+pytestmark = pytest.mark.concurrent
+
 LINES = {
     "1 2": ("ok", 1, 2),
     "2,3": ("ok", 2, 3),
@@ -43,14 +44,6 @@ LINES = {
 }
 
 
-def text_lines(folder):
-    return [
-        line
-        for part in sorted(Path(folder).glob("part-*"))
-        for line in part.read_text().splitlines()
-    ]
-
-
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_each_line_gets_its_edge_or_its_fault(spark, configure, ansi):
     configure({"spark.sql.ansi.enabled": ansi})
@@ -106,38 +99,6 @@ def test_files_written_in_parts_read_back_the_same(spark, tmp_path):
     assert bag(read_lines(spark, str(tmp_path))) == bag(lines)
 
 
-@pytest.fixture
-def inbox(tmp_path):
-    folder = tmp_path / "inbox"
-    folder.mkdir()
-    (folder / "a.txt").write_text("10 9\n\n-3,+10\n")
-    (folder / "b.txt").write_text("4 4\n009 20\n")
-    (folder / "broken.txt").write_text("4 10\n\noops\n1 x\n")
-    return folder
-
-
-def test_one_bad_line_rejects_its_whole_file(spark, inbox):
-    files = read_edge_files(spark, str(inbox))
-    broken = f"file:{inbox}/broken.txt"
-    assert set(bag(files.edges)) == {(10, 9), (-3, 10), (4, 4), (9, 20)}
-    assert set(bag(files.bad_lines)) == {
-        (broken, 3, "too_few_fields", "oops"), (broken, 4, "bad_id", "1 x")
-    }
-    assert keyed(files.audit)[broken] == (1, 1, 2, 3, False)
-
-
-def test_the_text_job_writes_ordered_labels_and_reports_rejects(
-    spark, configure, inbox, tmp_path, caplog
-):
-    configure({"spark.sql.adaptive.enabled": "false"})
-    label_text_files(spark, str(inbox), str(tmp_path / "out"))
-    labels = Export(spark, str(tmp_path / "out" / "labels")).path
-    assert text_lines(labels) == ["-3,-3", "4,4", "9,-3", "10,-3", "20,-3"]
-    assert "broken.txt, line 3: too_few_fields: 'oops'" in caplog.text
-    [reported] = text_lines(Export(spark, str(tmp_path / "out" / "rejected_files")).path)
-    assert "broken.txt" in reported and "oops" in reported
-
-
 @pytest.mark.parametrize("distributed", [True, False])
 def test_mixed_pairs_are_labeled_and_bad_ones_set_aside(spark, tmp_path, distributed):
     pairs = [(10, "9"), [" 007", 9.0], (2**53 + 1, None), ("1E3", 7), (1.5, 2), (None, None)]

@@ -5,11 +5,15 @@ from linkfold.operators import labelings
 from linkfold.sources.versioned import Export
 from tests import graphs
 from tests.graphs import keyed
+from tests.sandbox import any_limits
+
+pytestmark = pytest.mark.concurrent
 
 EDGES = [(1, 2), (2, 3), (5, 4), (6, 6)]
 
 
-def test_chains_of_any_length_end_dangle_or_cycle(spark, any_limits):
+@any_limits
+def test_chains_of_any_length_end_dangle_or_cycle(spark, limits):
     pointers = dict(graphs.path(range(70)) + [(69, 69)])
     pointers |= graphs.path(range(100, 133))
     pointers |= graphs.ring(range(200, 208)) + graphs.ring([210, 211, 212]) + [(220, 200)]

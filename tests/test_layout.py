@@ -11,6 +11,8 @@ from linkfold.sources.versioned import Export, Table
 from tests import graphs
 from tests.graphs import bag, keyed
 
+pytestmark = pytest.mark.concurrent
+
 
 def assert_balanced(assignment, shards):
     fair = sum(size for size, _ in assignment.values()) / shards

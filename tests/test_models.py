@@ -18,6 +18,8 @@ from linkfold.sources.tables import read_table, small_table
 from tests import graphs
 from tests.graphs import keyed
 
+pytestmark = pytest.mark.concurrent
+
 
 def ranking_accuracy(scored):
     """The share of (true, false) pairs in which the true one scores higher, ties counting half."""

@@ -18,6 +18,7 @@ from linkfold.plans.joins import BROADCAST_SETTING, HOT_KEY_SETTING, lookup
 from linkfold.plans.ordering import with_offsets
 from tests import graphs
 from tests.graphs import bag, keyed
+from tests.sandbox import any_limits, cramped
 
 
 def plan_of(frame, capsys):
@@ -41,13 +42,15 @@ def keyed_table(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_lookup_equals_a_plain_join(skewed_rows, keyed_table, any_limits, how):
+@any_limits
+def test_lookup_equals_a_plain_join(skewed_rows, keyed_table, limits, how):
     expected = skewed_rows.join(keyed_table.toDF("key", "value"), "key", how)
     assert bag(lookup(skewed_rows, keyed_table, "node AS key", "value", how=how)) == bag(expected)
 
 
+@cramped
 def test_heavy_and_null_keys_are_spread_over_the_tasks(
-    skewed_rows, keyed_table, cramped, configure
+    skewed_rows, keyed_table, limits, configure
 ):
     configure({HOT_KEY_SETTING: 200, "spark.sql.adaptive.enabled": "false"})
     joined = lookup(skewed_rows, keyed_table, "node AS key", "value")
@@ -66,8 +69,9 @@ def test_only_a_table_within_the_budget_is_broadcast(skewed_rows, keyed_table, c
     assert not broadcasts(10**9, "string(value) AS text")
 
 
+@cramped
 def test_a_table_whose_share_fits_a_task_is_hashed_not_sorted(
-    skewed_rows, keyed_table, cramped, configure, capsys
+    skewed_rows, keyed_table, limits, configure, capsys
 ):
     configure({BROADCAST_SETTING: 4_000 * 24 // 8})
     plan = plan_of(lookup(skewed_rows, keyed_table, "node AS key", "value"), capsys)

@@ -9,6 +9,8 @@ from linkfold.streaming import jobs
 from linkfold.streaming.sources import FEED_SCHEMA, replay_feed, watch_feed, watch_text
 from tests.graphs import bag, keyed
 
+pytestmark = pytest.mark.concurrent
+
 MONDAY, TUESDAY = datetime(2025, 7, 7, 23, 30), datetime(2025, 7, 8, 0, 30)
 
 EARLY = [(1, "add", 5, 6, MONDAY), (2, "add", 8, 7, MONDAY), (3, "add", 6, 5, TUESDAY)]
@@ -21,49 +23,45 @@ LATE = [
 ]
 
 
-@pytest.fixture
-def run_with_a_crash(spark, tmp_path):
+def run_with_a_crash(spark, tmp_path, job_type, *arguments):
     """Feed a job two deliveries. It dies once, after storing a batch but before noting that."""
+    inbox, folder = str(tmp_path / "inbox"), str(tmp_path / "job")
 
-    def run(job_type, *arguments):
-        inbox, folder = str(tmp_path / "inbox"), str(tmp_path / "job")
-
-        def deliver(events):
-            rows = small_table(spark, [(*event, TUESDAY) for event in events], FEED_SCHEMA)
-            rows.coalesce(1).write.mode("append").parquet(inbox)
+    def deliver(events):
+        rows = small_table(spark, [(*event, TUESDAY) for event in events], FEED_SCHEMA)
+        rows.coalesce(1).write.mode("append").parquet(inbox)
 
-        class Crashing(job_type):
-            def store(self, rows, batch):
-                super().store(rows, batch)
-                raise InterruptedError
+    class Crashing(job_type):
+        def store(self, rows, batch):
+            super().store(rows, batch)
+            raise InterruptedError
 
-        at_first = job_type(spark, folder, *arguments).result()
-        deliver(EARLY)
-        with pytest.raises(StreamingQueryException):
-            Crashing(spark, folder, *arguments).drain(watch_feed(spark, inbox))
-        deliver(LATE)
-        job = job_type(spark, folder, *arguments)
-        job.drain(watch_feed(spark, inbox))
-        assert at_first.isEmpty() and at_first.dtypes == job.result().dtypes
-        return job.result()
-
-    return run
+    at_first = job_type(spark, folder, *arguments).result()
+    deliver(EARLY)
+    with pytest.raises(StreamingQueryException):
+        Crashing(spark, folder, *arguments).drain(watch_feed(spark, inbox))
+    deliver(LATE)
+    job = job_type(spark, folder, *arguments)
+    job.drain(watch_feed(spark, inbox))
+    assert at_first.isEmpty() and at_first.dtypes == job.result().dtypes
+    return job.result()
 
 
-def test_a_later_link_relabels_stored_nodes(run_with_a_crash):
-    assert keyed(run_with_a_crash(jobs.LabelStream)) == {2: 2, 5: 2, 6: 2, 7: 2, 8: 2, 9: 9}
+def test_a_later_link_relabels_stored_nodes(spark, tmp_path):
+    labels = run_with_a_crash(spark, tmp_path, jobs.LabelStream)
+    assert keyed(labels) == {2: 2, 5: 2, 6: 2, 7: 2, 8: 2, 9: 9}
 
 
-def test_a_late_event_corrects_its_own_day(run_with_a_crash):
+def test_a_late_event_corrects_its_own_day(spark, tmp_path):
     monday, tuesday = date(2025, 7, 7), date(2025, 7, 8)
-    assert keyed(run_with_a_crash(jobs.DailyLabelStream), 2) == {
+    assert keyed(run_with_a_crash(spark, tmp_path, jobs.DailyLabelStream), 2) == {
         **{(monday, node): (5, 4) for node in (5, 6, 7, 8)},
         **{(tuesday, 5): (5, 2), (tuesday, 6): (5, 2), (tuesday, 9): (9, 1)},
     }
 
 
-def test_a_replayed_event_counts_once(run_with_a_crash):
-    assert keyed(run_with_a_crash(jobs.LinkStream), 2) == {
+def test_a_replayed_event_counts_once(spark, tmp_path):
+    assert keyed(run_with_a_crash(spark, tmp_path, jobs.LinkStream), 2) == {
         (5, 6): (2, MONDAY, TUESDAY),
         (7, 8): (1, MONDAY, MONDAY),
         (6, 7): (1, MONDAY, MONDAY),
@@ -71,9 +69,9 @@ def test_a_replayed_event_counts_once(run_with_a_crash):
     }
 
 
-def test_each_merging_event_alerts_once(run_with_a_crash, edge_table):
+def test_each_merging_event_alerts_once(spark, tmp_path, edge_table):
     labels = label_nodes(edge_table([(5, 5), (6, 1), (7, 8), (8, 3)]))
-    assert keyed(run_with_a_crash(jobs.MergeAlertStream, labels)) == {
+    assert keyed(run_with_a_crash(spark, tmp_path, jobs.MergeAlertStream, labels)) == {
         1: (1, 5, 2, 1),
         3: (1, 5, 2, 1),
         4: (1, 3, 2, 3),

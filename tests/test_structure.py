@@ -11,6 +11,9 @@ from linkfold.operators.graph import Graph
 from linkfold.operators.spanning import strongest_forest
 from tests import graphs
 from tests.graphs import keyed
+from tests.sandbox import any_limits
+
+pytestmark = pytest.mark.concurrent
 
 EDGES = graphs.mixed_graph()
 AROUND = graphs.neighbors(EDGES)
@@ -19,7 +22,6 @@ LABELS = graphs.labels(EDGES)
 LOOPS = [(node, node) for node in AROUND]
 
 
-@pytest.fixture
 def asked(edge_table):
     draw, nodes = random.Random(5), sorted(AROUND)
     pairs = [(draw.choice(nodes), draw.choice(nodes)) for _ in range(300)]
@@ -28,7 +30,8 @@ def asked(edge_table):
     return dict(enumerate(pairs)), table
 
 
-def test_each_node_finds_its_nearest_marked_node(spark, edge_table, any_limits):
+@any_limits
+def test_each_node_finds_its_nearest_marked_node(spark, edge_table, limits):
     marked = [*sorted(AROUND)[::17], 9999]
     table = spark.createDataFrame([(node,) for node in marked], "node bigint")
     searches = {source: graphs.hops_from(AROUND, source) for source in marked}
@@ -57,8 +60,9 @@ def test_diameters_are_bracketed(edge_table):
         assert low <= true[label] <= high <= min(2 * low, size - 1)
 
 
-def test_paths_are_simple_chains_of_links(edge_table, asked, any_limits):
-    pairs, table = asked
+@any_limits
+def test_paths_are_simple_chains_of_links(edge_table, limits):
+    pairs, table = asked(edge_table)
     found = keyed(questions.connecting_paths(Graph(edge_table(EDGES)), table, "id"))
     assert found.keys() == {n for n, (a, b) in pairs.items() if LABELS.get(a, "?") == LABELS.get(b)}
     for number, (src, dst, path, hops) in found.items():
@@ -68,7 +72,8 @@ def test_paths_are_simple_chains_of_links(edge_table, asked, any_limits):
         assert all(b in AROUND[a] for a, b in graphs.path(path))
 
 
-def test_weak_spots_match_removing_each_link_and_node(edge_table, any_limits):
+@any_limits
+def test_weak_spots_match_removing_each_link_and_node(edge_table, limits):
     bridges = {}
     for link in LINKS:
         after = graphs.sized_labels([*LINKS - {link}, *LOOPS])
@@ -89,7 +94,6 @@ def test_weak_spots_match_removing_each_link_and_node(edge_table, any_limits):
     )
 
 
-@pytest.fixture
 def weighted():
     draw = random.Random(6)
     rows = [
@@ -104,8 +108,9 @@ def weighted():
     return rows, strength
 
 
-def test_the_forest_takes_links_strongest_first(edge_table, weighted, any_limits):
-    rows, strength = weighted
+@any_limits
+def test_the_forest_takes_links_strongest_first(edge_table, limits):
+    rows, strength = weighted()
     taken = []
     for link in sorted(LINKS, key=lambda link: (-strength[link], link)):
         if link[1] not in graphs.hops_from(graphs.neighbors(taken), link[0]):
@@ -125,15 +130,16 @@ def first_joining(pairs, stages):
     return found
 
 
-def test_connection_strength_is_the_highest_threshold_that_joins(edge_table, weighted, asked):
-    (rows, strength), (pairs, table) = weighted, asked
+def test_connection_strength_is_the_highest_threshold_that_joins(edge_table):
+    (rows, strength), (pairs, table) = weighted(), asked(edge_table)
     stages = [(t, [link for link in LINKS if strength[link] >= t]) for t in (1.0, 0.8, 0.3, 0.0)]
     found = questions.connection_strength(edge_table(rows, "weight double"), table, "id")
     assert keyed(found) == first_joining(pairs, stages)
 
 
-def test_first_connection_is_the_earliest_day_that_joins(edge_table, asked, any_limits):
-    draw, (pairs, table) = random.Random(7), asked
+@any_limits
+def test_first_connection_is_the_earliest_day_that_joins(edge_table, limits):
+    draw, (pairs, table) = random.Random(7), asked(edge_table)
     times = [None, *(datetime(2025, 3, day, hour) for day in range(1, 16) for hour in (0, 23))]
     rows = [(*edge, draw.choice(times)) for edge in EDGES]
     days = [date(2025, 3, day) for day in range(1, 16)]
@@ -142,7 +148,8 @@ def test_first_connection_is_the_earliest_day_that_joins(edge_table, asked, any_
     assert keyed(found) == first_joining(pairs, stages)
 
 
-def test_strong_components_are_mutual_reach(edge_table, any_limits):
+@any_limits
+def test_strong_components_are_mutual_reach(edge_table, limits):
     edges = EDGES + graphs.path(range(1000, 1040)) + [(n + 2, n) for n in range(1000, 1036, 4)]
     onward = defaultdict(set)
     for a, b in edges:
@@ -159,7 +166,8 @@ def test_a_long_directed_ring_is_one_strong_component(spark):
     assert label_strong_components(ring).drop("node").distinct().collect() == [(0, 600)]
 
 
-def test_the_core_is_what_peeling_leaves(edge_table, any_limits):
+@any_limits
+def test_the_core_is_what_peeling_leaves(edge_table, limits):
     strip = [(n, n + gap) for n in range(1000, 1012) for gap in (1, 2)]
     core = graphs.links(EDGES + strip)
     while weak := {node for node, others in graphs.neighbors(core).items() if len(others) < 3}:
@@ -169,6 +177,7 @@ def test_the_core_is_what_peeling_leaves(edge_table, any_limits):
     assert core and keyed(found) == {node: (labels[node], len(around[node])) for node in around}
 
 
-def test_backed_links_have_a_common_neighbor(edge_table, any_limits):
+@any_limits
+def test_backed_links_have_a_common_neighbor(edge_table, limits):
     found = subgraphs.triangle_links(Graph(edge_table(EDGES)).links)
     assert graphs.bag(found) == Counter((a, b) for a, b in LINKS if AROUND[a] & AROUND[b])

@@ -6,6 +6,8 @@ from pyspark.errors import PySparkException
 from linkfold.sources.versioned import Export, Table
 from tests.graphs import bag, keyed
 
+pytestmark = pytest.mark.concurrent
+
 
 def values(spark, ids, value):
     return spark.range(ids.start, ids.stop, numPartitions=1).selectExpr("id", f"'{value}' AS value")

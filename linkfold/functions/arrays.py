@@ -1,4 +1,4 @@
-"""Vectorised helpers for the bounded slice of a graph that one task holds."""
+"""Vectorized helpers for the bounded slice of a graph that one task holds."""
 
 from __future__ import annotations
 

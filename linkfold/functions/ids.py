@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 # Padding is every character up to and including the space.
 _PADDING = "".join(map(chr, range(0x21)))
 _INTEGER = r"\A[+-]?[0-9]+\z"
-# Beyond these magnitudes a floating-point type no longer tells neighbouring integers apart.
+# Beyond these magnitudes a floating-point type no longer tells neighboring integers apart.
 _EXACT_FLOAT_LIMITS = {T.FloatType(): 2**24, T.DoubleType(): 2**53}
 
 

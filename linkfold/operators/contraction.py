@@ -10,7 +10,7 @@ share a node, are connected.
   also have rows in other buckets go on, as the nodes of the next iteration. The table never grows,
   and no node has more than one row per bucket that wrote it.
 * A piece is named after the one of its groups that comes first in a pseudo-random order on which
-  all buckets agree. Neighbouring pieces often pick the same name, which shortens even a chain of
+  all buckets agree. Neighboring pieces often pick the same name, which shortens even a chain of
   sorted ids by a constant factor, so the number of iterations is logarithmic.
 * Pieces carry their smallest node and their node count. A piece with no group elsewhere is a
   finished component. Labels are handed back down from piece to piece; no piece is larger than a
@@ -27,7 +27,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from linkfold.functions.arrays import Slice, shuffled_order, smallest_by_group, union_roots
 from linkfold.operators.edges import fill_ends
@@ -90,7 +89,7 @@ class Contraction:
             buckets = self._limits.buckets(row_count(memberships))
 
         iteration = len(steps) + 1
-        merge = partial(_merge_bucket, iteration=iteration, schema=to_arrow_schema(self._schema))
+        merge = partial(_merge_bucket, iteration=iteration)
         merged = apply_in_buckets(memberships, [*self._graph, "node"], buckets, merge, self._schema)
         counts = write_counted(merged, path, [_RETIRED, _FINISHED_ROOT, _HEAD, _MEMBERSHIP])
         release(memberships)
@@ -167,36 +166,46 @@ def _arrivals(local: Slice, rows: pa.Table) -> tuple[np.ndarray, pa.Table]:
     return nodes, pa.table(columns)
 
 
-def _merge_bucket(bucket: int, rows: pa.Table, iteration: int, schema: pa.Schema) -> pa.Table:
+class _PieceTotals:
+    """The smallest node and the node count of each piece that has taken in any nodes."""
+
+    def __init__(self, root: np.ndarray, arrived: np.ndarray, arrivals: pa.Table):
+        self._totals = (
+            arrivals.append_column("root", [root[arrived]])
+            .group_by("root", use_threads=False)
+            .aggregate([("low", "min"), ("size", "sum")])
+        )
+        row_of_root = np.full(len(root), -1)
+        row_of_root[self._totals["root"].to_numpy()] = np.arange(self._totals.num_rows)
+        self._row = row_of_root[root]
+        self.has_nodes = self._row >= 0
+
+    def columns(self, codes: np.ndarray, wanted: np.ndarray) -> dict:
+        """``low`` and ``size`` for the piece of each of ``codes``; null where not wanted."""
+        rows = pa.array(self._row[codes], mask=~(wanted & self.has_nodes[codes]))
+        picked = self._totals.take(rows)
+        return {"low": picked["low_min"], "size": picked["size_sum"]}
+
+
+def _merge_bucket(bucket: int, rows: pa.Table, iteration: int) -> pa.Table:
     local, root = _connect(rows, "node", "group")
     piece_id = (bucket << 32) + root
-
     arrived, arrivals = _arrivals(local, rows)
-    totals = (
-        arrivals.append_column("root", [root[arrived]])
-        .group_by("root", use_threads=False)
-        .aggregate([("low", "min"), ("size", "sum")])
-    )
-    slot = np.full(local.size, -1)
-    slot[totals["root"].to_numpy()] = np.arange(totals.num_rows)
-    slot = slot[root]
-
-    def totals_of(codes: np.ndarray, wanted: np.ndarray) -> dict:
-        picked = totals.take(pa.array(slot[codes], mask=~wanted | (slot[codes] < 0)))
-        return {"low": picked["low_min"], "size": picked["size_sum"]}
+    totals = _PieceTotals(root, arrived, arrivals)
 
-    here = np.bincount(local.right)
-    shared = np.flatnonzero(here != np.bincount(local.right, rows["fanout"].to_numpy()))
+    # A group is shared with other buckets unless its heads are here and all the rows they announce.
+    announced = np.bincount(local.right, weights=rows["fanout"].to_numpy())
+    shared = np.flatnonzero(np.bincount(local.right) != announced)
     shared_in_piece = np.bincount(root[shared], minlength=local.size)[root]
     # A piece that holds no nodes and joins no two groups has nothing to pass on.
-    shared = shared[(shared_in_piece[shared] > 1) | (slot[shared] >= 0)]
+    shared = shared[(shared_in_piece[shared] > 1) | totals.has_nodes[shared]]
 
     onward = _memberships(local, root, shared, seed=iteration)
     heads = onward["fanout"] > 0
-    onward |= {"piece": pa.array(piece_id[shared], mask=~heads), **totals_of(shared, heads)}
+    onward |= {"piece": pa.array(piece_id[shared], mask=~heads), **totals.columns(shared, heads)}
+
+    retired = {"node": arrivals["low"], "piece": arrivals["piece"], "parent": piece_id[arrived]}
+    retired |= _graph_column(local, arrived)
+    retired |= totals.columns(arrived, wanted=shared_in_piece[arrived] == 0)
 
-    finished = shared_in_piece[arrived] == 0
-    retired = _graph_column(local, arrived) | totals_of(arrived, finished)
-    retired |= {"node": arrivals["low"], "piece": arrivals["piece"], "parent": piece_id[arrived]}
-    parts = [schema.empty_table(), pa.table(onward), pa.table(retired)]
-    return pa.concat_tables(parts, promote_options="default")
+    return pa.concat_tables([pa.table(onward), pa.table(retired)], promote_options="default")

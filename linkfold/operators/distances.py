@@ -59,7 +59,7 @@ def _search_small_pieces(
 ) -> tuple[DataFrame, DataFrame | None]:
     *passed, frontier = levels
     behind = counted(reduce(DataFrame.union, passed), sum(map(row_count, passed)))
-    unexplored = lookup_ends(links, behind, how="left_anti")
+    unexplored = lookup_ends(links.select("src", "dst"), behind, how="left_anti")
     ahead = lookup_ends(unexplored, frontier, "source", costly=True)
     return finish_small_pieces(ahead, partial(_search, frontier_hops=len(passed)), _SCHEMA)
 

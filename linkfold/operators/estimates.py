@@ -18,6 +18,7 @@ from linkfold.plans.scratch import materialize, row_count, temporary_tables
 from linkfold.sources.tables import small_table
 
 _SKETCH_HEADER_BYTES = 64
+_MOST_TASKS = 100_000
 
 
 def estimate_size(edges: DataFrame, by: str, precision: int = 14) -> DataFrame:
@@ -53,8 +54,9 @@ def estimate_component_count(edges: DataFrame, tolerance: float = 0.01) -> DataF
     limits = replace(TaskLimits.of(spark), parallelism=TaskLimits.parallelism)
     with temporary_tables():
         pairs = materialize(distinct_pairs(as_edges(edges)))
-        slices = pairs.repartition(limits.buckets(row_count(pairs)), "src", "dst")
-        labeler = Contraction(slices.sortWithinPartitions("src", "dst"), limits=limits)
+        tasks = min(limits.buckets(row_count(pairs)), _MOST_TASKS)
+        laid_out = pairs.repartition(tasks, "src", "dst").sortWithinPartitions("src", "dst")
+        labeler = Contraction(laid_out, limits=limits)
         steps = Loop(sys.maxsize).run(spark, labeler, until=close_enough)
     finished = sum(step.stats.finished_components for step in steps)
     row = (steps[0].stats.retired, finished + (steps[-1].stats.open_pieces + 1) // 2)

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BUCKET_SETTING = "spark.linkfold.bucketRows"
@@ -63,10 +64,11 @@ def apply_in_buckets(
 
     A task works through its buckets one by one, so memory does not depend on the shuffle width.
     """
+    declared = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def each_bucket(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
-        result = function(key[0].as_py(), rows)
-        return pa.Table.from_batches(result.to_batches(_OUTPUT_BATCH_ROWS), result.schema)
+        result = function(key[0].as_py(), rows).select(declared.names).cast(declared)
+        return pa.Table.from_batches(result.to_batches(_OUTPUT_BATCH_ROWS), declared)
 
     return (
         frame.selectExpr("*", f"int(pmod(xxhash64({', '.join(keys)}), {buckets})) AS bucket")

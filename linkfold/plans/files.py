@@ -8,16 +8,13 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names of the entries of a folder; none if it does not exist."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -45,6 +42,7 @@ class OwnedFolder:
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self._spark = spark
         self.path = unique_path(parent, prefix)
+        self.name = self.path.rpartition("/")[2]
 
     def delete(self) -> None:
         system, location = _locate(self._spark, self.path)

@@ -131,7 +131,9 @@ def _salted_join(
 ) -> DataFrame:
     if not hot:
         return rows.join(table, keys, how)
-    spread = f"IF({_hash_of(keys)} IN ({', '.join(f'{key}L' for key in hot)}), {salts}L, 1L)"
+    # Equal numbers of different types hash differently, so both sides use the types of the rows.
+    typed = ", ".join(f"try_cast(`{key}` AS {dict(rows.dtypes)[key]})" for key in keys)
+    spread = f"IF(xxhash64({typed}) IN ({', '.join(f'{key}L' for key in hot)}), {salts}L, 1L)"
     # The salt depends on the row's content alone, so a recomputed task sends it to the same place.
     content = [name for name, kind in rows.dtypes if not _UNHASHED_TYPE.search(kind)]
     salted = rows.selectExpr("*", f"pmod({_hash_of(content)}, {spread}) AS _salt")

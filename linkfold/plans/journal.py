@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 import json
-import re
 
 from pyspark.sql import SparkSession
 
 from linkfold.plans import files
 
-_ENTRY = re.compile(r"\d{10}\.json")
-
 
 class Journal:
     """An append-only log under ``<folder>/_journal``, for one writer at a time.
@@ -22,20 +19,30 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = f"{folder.rstrip('/')}/_journal"
+        self._known_length = 0
 
     def latest(self) -> dict | None:
         """The newest record that was written in full."""
-        for name in reversed(self._entries()):
+        for number in reversed(range(self._length())):
             try:
-                return json.loads(files.read_text(self._spark, f"{self._folder}/{name}"))
+                return json.loads(files.read_text(self._spark, self._path(number)))
             except json.JSONDecodeError:
                 continue
         return None
 
     def append(self, record: dict) -> None:
-        entries = self._entries()
-        number = int(entries[-1].removesuffix(".json")) + 1 if entries else 0
-        files.create_text(self._spark, f"{self._folder}/{number:010d}.json", json.dumps(record))
-
-    def _entries(self) -> list[str]:
-        return list(filter(_ENTRY.fullmatch, files.list_names(self._spark, self._folder)))
+        files.create_text(self._spark, self._path(self._length()), json.dumps(record))
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number:010d}.json"
+
+    def _length(self) -> int:
+        """Records are numbered without gaps, so a few probes find the end of a long journal."""
+        leap = 1
+        while leap:
+            if files.exists(self._spark, self._path(self._known_length + leap - 1)):
+                self._known_length += leap
+                leap *= 2
+            else:
+                leap //= 2
+        return self._known_length

@@ -7,8 +7,8 @@ folders that it wrote itself; those of earlier runs stay until their owner remov
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,9 @@ from linkfold.plans.joins import fits_broadcast
 from linkfold.plans.journal import Journal
 from linkfold.plans.scratch import counted, write_counted
 
+# A part joins a fold only if it is at most this many times as large as all newer parts together.
+_FOLD_RATIO = 4
+
 
 class Export:
     """A set of files, in any format, that each run replaces as a whole."""
@@ -42,19 +45,30 @@ class Export:
         """Have ``write`` fill a fresh folder, make that the current one and return it."""
         folder = OwnedFolder(self._spark, self.folder, "version")
         write(folder.path)
-        self._journal.append({"name": posixpath.basename(folder.path)})
+        self._journal.append({"name": folder.name})
         if self._written:
             self._written.delete()
         self._written = folder
         return folder.path
 
 
+@dataclass
+class _Version:
+    """A table's journal record. ``parts`` maps folder names to row counts, oldest first."""
+
+    keys: list[str]
+    schema: dict | None = None
+    parts: dict[str, int] = field(default_factory=dict)
+    batch: int = -1
+
+
 class Table:
     """A Parquet table that can be replaced, appended to or, given non-null ``keys``, upserted.
 
-    An upsert writes only its own rows. Readers lay them over the older parts, and the parts are
-    folded into one when there are more than ``most_parts``. A stream passes its ``batch`` number
-    with each write; a batch that the table has already taken is skipped.
+    Each write adds a part with only its own rows, and readers lay newer parts over older ones.
+    Beyond ``most_parts`` the newest parts are folded into one; a much larger, older part is left
+    alone. A stream passes its ``batch`` number with each write, and a batch that the table has
+    already taken is skipped. An existing table remembers its keys.
     """
 
     def __init__(
@@ -65,78 +79,99 @@ class Table:
         self._keys = list(keys)
         self._most_parts = most_parts
         self._journal = Journal(spark, folder)
-        self._live: list[OwnedFolder] = []
-        self._superseded: list[OwnedFolder] = []
+        self._own_parts: dict[str, OwnedFolder] = {}
+        self._superseded: set[str] = set()
 
     def exists(self) -> bool:
-        return self._journal.latest() is not None
+        return bool(self._version().parts)
 
     def has_batch(self, batch: int | None) -> bool:
-        last = (self._journal.latest() or {}).get("batch")
-        return batch is not None and last is not None and batch <= last
+        return batch is not None and batch <= self._version().batch
 
     def read(self) -> DataFrame:
-        """The current rows. The result keeps showing this version after later upserts."""
-        record = self._journal.latest()
-        if record is None:
+        """The current rows. The result stays on this version when the table moves on."""
+        version = self._version()
+        if not version.parts:
             raise FileNotFoundError(f"There is no table at {self.folder}")
-        schema = StructType.fromJson(record["schema"])
-        paths = [f"{self.folder}/{part['name']}" for part in record["parts"]]
-        rows = [part["rows"] for part in record["parts"]]
-        if self._keys and len(paths) > 1:
-            base, *upserts = (self._spark.read.schema(schema).parquet(path) for path in paths)
-            return self._overlay(base, upserts, sum(rows[1:]))
-        return counted(self._spark.read.schema(schema).parquet(*paths), sum(rows))
+        return self._read(version, list(version.parts))
 
     def replace(self, frame: DataFrame) -> None:
-        folder, part = self._write(frame)
-        batch = (self._journal.latest() or {}).get("batch")
-        self._journal.append({"schema": frame.schema.jsonValue(), "parts": [part], "batch": batch})
-        # The version just replaced stays for the readers that are still on it.
-        for old in self._superseded:
-            old.delete()
-        self._superseded, self._live = self._live, [folder]
+        version = self._version()
+        version.schema, version.keys = frame.schema.jsonValue(), self._keys or version.keys
+        self._swap_parts(version, list(version.parts), frame)
 
     def append(self, frame: DataFrame, batch: int | None = None) -> None:
+        if self._version().keys:
+            raise ValueError("A table with keys takes upserts, not appends.")
         self._add_part(frame, batch)
 
     def upsert(self, frame: DataFrame, batch: int | None = None) -> None:
         """Insert rows, or replace those with the same keys. ``frame`` has one row per key."""
-        if not self._keys:
+        if not self._version().keys:
             raise ValueError("Only a table with keys can be upserted.")
-        if self._add_part(frame, batch) > self._most_parts:
-            self.replace(self.read())
-
-    def _add_part(self, frame: DataFrame, batch: int | None) -> int:
-        first = {"schema": frame.schema.jsonValue(), "parts": [], "batch": None}
-        record = self._journal.latest() or first
-        parts = record["parts"]
-        if self.has_batch(batch):
-            return len(parts)
-        columns = StructType.fromJson(record["schema"])
-        folder, part = self._write(frame.select([frame[c.name].cast(c.dataType) for c in columns]))
-        if part["rows"] or not parts:
-            parts = [*parts, part]
-            self._live.append(folder)
-        else:
-            folder.delete()
-        updated = record | {"parts": parts} | ({} if batch is None else {"batch": batch})
-        if updated != record:
-            self._journal.append(updated)
-        return len(parts)
+        self._add_part(frame, batch)
 
-    def _write(self, frame: DataFrame) -> tuple[OwnedFolder, dict]:
+    def _version(self) -> _Version:
+        record = self._journal.latest()
+        return _Version(**record) if record else _Version(self._keys)
+
+    def _read(self, version: _Version, names: list[str]) -> DataFrame:
+        reader = self._spark.read.schema(StructType.fromJson(version.schema))
+        paths = [f"{self.folder}/{name}" for name in names]
+        rows = [version.parts[name] for name in names]
+        if version.keys and len(names) > 1:
+            base, *upserts = map(reader.parquet, paths)
+            return _overlay(base, upserts, version.keys, sum(rows[1:]))
+        return counted(reader.parquet(*paths), sum(rows))
+
+    def _write(self, frame: DataFrame) -> tuple[str, int]:
         folder = OwnedFolder(self._spark, self.folder, "part")
         [rows] = write_counted(frame, folder.path, ["true"])
-        return folder, {"name": posixpath.basename(folder.path), "rows": rows}
-
-    def _overlay(self, base: DataFrame, upserts: list[DataFrame], upserted_rows: int) -> DataFrame:
-        numbered = (part.selectExpr("*", f"{i} AS _version") for i, part in enumerate(upserts))
-        changes = reduce(DataFrame.union, numbered)
-        newest = changes.groupBy(*self._keys).agg(
-            F.max_by(F.struct(*base.columns), "_version").alias("_row")
-        )
-        keys = changes.select(*self._keys)
-        if fits_broadcast(keys, upserted_rows):
-            keys = F.broadcast(keys)
-        return newest.select("_row.*").unionByName(base.join(keys, self._keys, "left_anti"))
+        self._own_parts[folder.name] = folder
+        return folder.name, rows
+
+    def _add_part(self, frame: DataFrame, batch: int | None) -> None:
+        if self.has_batch(batch):
+            return
+        version = self._version()
+        version.schema = version.schema or frame.schema.jsonValue()
+        columns = StructType.fromJson(version.schema)
+        name, rows = self._write(frame.select([frame[c.name].cast(c.dataType) for c in columns]))
+        if rows or not version.parts:
+            version.parts[name] = rows
+        else:
+            self._own_parts.pop(name).delete()
+        if batch is not None:
+            version.batch = batch
+        if batch is not None or name in version.parts:
+            self._journal.append(asdict(version))
+        if len(version.parts) > self._most_parts:
+            self._fold(version)
+
+    def _fold(self, version: _Version) -> None:
+        names, rows = list(version.parts), list(version.parts.values())
+        first = len(names) - 2
+        while first > 0 and rows[first - 1] <= _FOLD_RATIO * sum(rows[first:]):
+            first -= 1
+        folded = self._read(version, names[first:]).hint("rebalance")
+        self._swap_parts(version, names[first:], folded)
+
+    def _swap_parts(self, version: _Version, newest: list[str], frame: DataFrame) -> None:
+        name, rows = self._write(frame)
+        kept = {part: size for part, size in version.parts.items() if part not in newest}
+        version.parts = kept | {name: rows}
+        self._journal.append(asdict(version))
+        # The parts just swapped out stay until the next swap, for readers that are still on them.
+        for old in self._superseded & self._own_parts.keys():
+            self._own_parts.pop(old).delete()
+        self._superseded = set(newest)
+
+
+def _overlay(base: DataFrame, upserts: list[DataFrame], keys: list[str], rows: int) -> DataFrame:
+    numbered = (part.selectExpr("*", f"{i} AS _version") for i, part in enumerate(upserts))
+    changes = reduce(DataFrame.union, numbered)
+    newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*base.columns), "_version").alias("_row"))
+    changed_keys = changes.select(*keys)
+    if fits_broadcast(changed_keys, rows):
+        changed_keys = F.broadcast(changed_keys)
+    return newest.select("_row.*").unionByName(base.join(changed_keys, keys, "left_anti"))

@@ -2,7 +2,7 @@
 
 Spark hands a batch over again after a stop, and the tables skip a batch that they already hold, so
 every batch takes effect exactly once. There are no watermarks: an event counts however late it
-is, and a replayed one is recognised however long ago it first came.
+is, and a replayed one is recognized however long ago it first came.
 """
 
 from __future__ import annotations

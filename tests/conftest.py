@@ -21,7 +21,7 @@ BACKGROUND_RUN = pytest.StashKey()
 @pytest.fixture(scope="session")
 def shared_session():
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")

@@ -1,7 +1,9 @@
 import math
 from dataclasses import astuple
 
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from linkfold import connected_components, label_nodes
 from linkfold.operators import regrouping
@@ -57,6 +59,30 @@ def test_graphs_in_one_table_stay_apart(edge_table, limits):
     }
 
 
+@cramped
+def test_labels_survive_tasks_that_die_and_rerun_in_another_order(edge_table, limits):
+    def unreliable(batches):
+        rows = pa.Table.from_batches(list(batches))
+        if TaskContext.get().attemptNumber() == 0:
+            yield from rows.slice(0, 100).to_batches()
+            raise ConnectionError("lost")
+        yield from rows.sort_by("dst").to_batches()
+
+    edges = graphs.mixed_graph()
+    table = edge_table(edges)
+    found = label_nodes(table.mapInArrow(unreliable, table.schema))
+    assert keyed(found) == graphs.sized_labels(edges)
+
+
+@cramped
+@pytest.mark.parametrize("large_text", ["false", "true"])
+def test_text_ids_are_labeled_like_numbers(spark, configure, limits, large_text):
+    configure({"spark.sql.execution.arrow.useLargeVarTypes": large_text})
+    edges = [(f"é{a}", f"é{b}") for a, b in graphs.mixed_graph()]
+    table = spark.createDataFrame(edges, "src string, dst string")
+    assert keyed(label_nodes(table)) == graphs.sized_labels(edges)
+
+
 def test_a_sorted_chain_shrinks_geometrically(spark, configure):
     configure({BUCKET_SETTING: 30, REMAINDER_SETTING: 0})
     chain = spark.range(1000).selectExpr("id AS src", "id + 1 AS dst", "xxhash64(id) AS place")

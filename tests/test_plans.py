@@ -38,7 +38,7 @@ def skewed_rows(spark):
 
 @pytest.fixture
 def keyed_table(spark):
-    return spark.range(4_000).selectExpr("id AS node", "-id AS value")
+    return spark.range(4_000).selectExpr("int(id) AS node", "-id AS value")
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])

@@ -9,6 +9,7 @@ from linkfold.operators.cuts import WeakSpots
 from linkfold.operators.directed import label_strong_components
 from linkfold.operators.graph import Graph
 from linkfold.operators.spanning import strongest_forest
+from linkfold.plans.buckets import REMAINDER_SETTING
 from tests import graphs
 from tests.graphs import keyed
 from tests.sandbox import any_limits
@@ -50,6 +51,12 @@ def test_a_long_chain_is_searched_to_its_end(spark):
     }
 
 
+def test_a_piece_too_large_at_first_is_handed_over_later(edge_table, configure):
+    configure({REMAINDER_SETTING: 12})
+    tree = distances.root_tree(Graph(edge_table(graphs.path(range(30)))))
+    assert keyed(tree.select("node", "hops")) == {node: node for node in range(30)}
+
+
 def test_diameters_are_bracketed(edge_table):
     true = defaultdict(int)
     for node in AROUND:

@@ -3,6 +3,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from linkfold.plans.journal import Journal
 from linkfold.sources.versioned import Export, Table
 from tests.graphs import bag, keyed
 
@@ -19,11 +20,30 @@ def test_later_upserts_win_and_survive_folding(spark, tmp_path):
         ids = range(turn, turn + 4)
         table.upsert(values(spark, ids, turn), batch=turn)
         expected |= dict.fromkeys(ids, str(turn))
-        assert keyed(table.read()) == expected
+        assert keyed(Table(spark, str(tmp_path)).read()) == expected
     assert table.has_batch(7) and not table.has_batch(8)
     assert len(list(tmp_path.glob("part-*"))) < 8
 
 
+@pytest.mark.parametrize("keys", [(), ("id",)])
+def test_small_writes_never_rewrite_a_large_part(spark, tmp_path, keys):
+    table = Table(spark, str(tmp_path), keys, most_parts=3)
+    table.replace(values(spark, range(1000), "old"))
+    large = set(table.read().inputFiles())
+    for turn in range(7):
+        (table.upsert if keys else table.append)(values(spark, range(turn, turn + 1), "new"))
+    files = set(table.read().inputFiles())
+    assert large < files and len(files) <= 3
+    assert bag(table.read().drop("id")) == {("new",): 7, ("old",): 993 if keys else 1000}
+
+
+def test_the_end_of_a_journal_is_found_at_any_length(spark, tmp_path):
+    assert Journal(spark, str(tmp_path)).latest() is None
+    for number in range(20):
+        Journal(spark, str(tmp_path)).append({"number": number})
+        assert Journal(spark, str(tmp_path)).latest() == {"number": number}
+
+
 def test_a_repeated_batch_is_skipped(spark, tmp_path):
     for batch in (0, 1, 1, 0):
         Table(spark, str(tmp_path)).append(values(spark, range(1), batch), batch)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -25,6 +26,8 @@ from linkfold.plans.buckets import TaskLimits, apply_in_slices
 from linkfold.plans.joins import lookup, lookup_ends
 from linkfold.plans.scratch import materialize, materialize_parts, release, row_count
 
+_PLAIN_PASSES = 3
+
 
 def _levels(edges: DataFrame, thresholds: Sequence[float]) -> DataFrame:
     """Each row once for every threshold that it meets, ``level`` being that threshold's position.
@@ -135,15 +138,18 @@ def label_core(graph: Graph, k: int) -> DataFrame:
     """Label the k-core: the largest set of nodes that each have ``k`` neighbors within it.
 
     Each pass counts degrees across the cluster, and every slice of links then peels as far as it
-    can by itself. That is safe because degrees only ever fall.
+    can by itself. That is safe because degrees only ever fall. If peeling drags on, the links
+    along which it can spread are first brought together, so that a long cascade takes few passes.
     """
     slice_rows = TaskLimits.of(graph.edges.sparkSession).bucket_rows
     links, spent = graph.links, []
-    while True:
+    for passes in itertools.count():
         nodes, weak = materialize_parts(degrees(links), "true", f"degree < {k}")
         if not row_count(weak):
             break
         rated = lookup_ends(links, nodes, "degree")
+        if passes >= _PLAIN_PASSES:
+            rated = _gather_fragile(rated, max_degree=2 * k)
         links = materialize(apply_in_slices(rated, slice_rows, partial(_peel, k=k), links.schema))
         release(nodes, *spent)
         spent = [links]
@@ -151,6 +157,15 @@ def label_core(graph: Graph, k: int) -> DataFrame:
     return core.selectExpr("node", "component_id", "degree AS core_degree")
 
 
+def _gather_fragile(links: DataFrame, max_degree: int) -> DataFrame:
+    """Order links so that those around one connected stretch of low-degree nodes lie together."""
+    stretches = label_nodes(links.where(f"greatest(src_degree, dst_degree) <= {max_degree}"))
+    anchored = links.selectExpr("*", "IF(src_degree <= dst_degree, src, dst) AS anchor")
+    placed = lookup(anchored, stretches, "node AS anchor", "component_id", costly=True)
+    order = [F.coalesce("component_id", "anchor"), "anchor"]
+    return placed.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def _peel(links: pa.Table, k: int) -> pa.Table:
     local = Slice(links, "src", "dst")
     degree = np.empty(local.size, dtype=np.int64)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -18,10 +19,15 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """A file's text; empty if it does not match its checksum, as after an interrupted write."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8", errors="replace")
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() in ("ChecksumException", "EOFException"):
+            return ""
+        raise
     finally:
         stream.close()
 

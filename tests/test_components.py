@@ -7,6 +7,7 @@ from pyspark import TaskContext
 
 from linkfold import connected_components, label_nodes
 from linkfold.operators import regrouping
+from linkfold.operators.components import iteration_history
 from linkfold.plans.buckets import BUCKET_SETTING, REMAINDER_SETTING, TaskLimits
 from tests import graphs
 from tests.graphs import keyed
@@ -93,6 +94,16 @@ def test_a_sorted_chain_shrinks_geometrically(spark, configure):
     assert run.table.drop("node").distinct().collect() == [(0, 1001)]
 
 
+@cramped
+def test_the_contraction_history_accounts_for_every_node_and_component(edge_table, limits):
+    edges = graphs.mixed_graph()
+    labels = graphs.labels(edges)
+    history = iteration_history(edge_table(edges), method="contraction").collect()
+    assert history[0].retired == len(labels)
+    assert sum(row.finished_components for row in history) == len(set(labels.values()))
+    assert [row.converged for row in history] == [False] * (len(history) - 1) + [True]
+
+
 def test_a_hub_leaves_one_membership_per_slice_and_bucket(spark, configure):
     configure({BUCKET_SETTING: 5_000})
     run = connected_components(

@@ -9,7 +9,7 @@ from linkfold.operators.cuts import WeakSpots
 from linkfold.operators.directed import label_strong_components
 from linkfold.operators.graph import Graph
 from linkfold.operators.spanning import strongest_forest
-from linkfold.plans.buckets import REMAINDER_SETTING
+from linkfold.plans.buckets import BUCKET_SETTING, REMAINDER_SETTING
 from tests import graphs
 from tests.graphs import keyed
 from tests.sandbox import any_limits
@@ -184,6 +184,14 @@ def test_the_core_is_what_peeling_leaves(edge_table, limits):
     assert core and keyed(found) == {node: (labels[node], len(around[node])) for node in around}
 
 
+def test_a_long_cascade_is_peeled_in_few_passes(edge_table, configure):
+    configure({BUCKET_SETTING: 2_000})
+    strip = [(n, n + gap) for n in range(3_000) for gap in (1, 2)]
+    clique = [(a, b) for a in range(-3, 1) for b in range(-3, a)]
+    found = subgraphs.label_core(Graph(edge_table(strip + clique)), 3)
+    assert keyed(found) == dict.fromkeys(range(-3, 1), (-3, 3))
+
+
 @any_limits
 def test_backed_links_have_a_common_neighbor(edge_table, limits):
     found = subgraphs.triangle_links(Graph(edge_table(EDGES)).links)

@@ -1,3 +1,4 @@
+import os
 from pathlib import Path
 
 import pytest
@@ -44,6 +45,17 @@ def test_the_end_of_a_journal_is_found_at_any_length(spark, tmp_path):
         assert Journal(spark, str(tmp_path)).latest() == {"number": number}
 
 
+@pytest.mark.parametrize("kept_bytes", [0, 5])
+def test_a_record_that_was_cut_off_is_passed_over(spark, tmp_path, kept_bytes):
+    journal = Journal(spark, str(tmp_path))
+    journal.append({"number": 0})
+    journal.append({"number": 1})
+    os.truncate(tmp_path / "_journal" / "0000000001.json", kept_bytes)
+    assert journal.latest() == {"number": 0}
+    journal.append({"number": 2})
+    assert journal.latest() == {"number": 2}
+
+
 def test_a_repeated_batch_is_skipped(spark, tmp_path):
     for batch in (0, 1, 1, 0):
         Table(spark, str(tmp_path)).append(values(spark, range(1), batch), batch)

@@ -82,7 +82,7 @@ def rank_anomalies(described: DataFrame) -> DataFrame:
     bins = _binned(described)
     cell = ["trait", "peers", "bin"]
     scores = (
-        lookup(bins, _surprise(bins.groupBy(*cell).count()), cell, "microbits", value_bytes=32)
+        lookup(bins, _surprise(bins.groupBy(*cell).count()), cell, "microbits")
         .groupBy("component_id")
         .agg(
             F.expr("sum(microbits) / 1e6 AS anomaly_score"),

@@ -11,7 +11,7 @@ from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 from linkfold.operators.contraction import Contraction
-from linkfold.operators.edges import as_edges
+from linkfold.operators.edges import as_edges, require_columns
 from linkfold.operators.regrouping import Regrouping, min_neighbors
 from linkfold.plans.iteration import DEFAULT_MAX_ITERATIONS, Labeler, Loop
 from linkfold.plans.scratch import temporary_tables
@@ -24,7 +24,10 @@ _log = logging.getLogger("linkfold")
 
 @dataclass(frozen=True)
 class Labeling:
-    """The outcome of a run: a stored, unordered label table and each iteration's statistics."""
+    """The outcome of a run: a stored, unordered label table and each iteration's statistics.
+
+    After contraction the table also has each node's ``component_size``.
+    """
 
     table: DataFrame
     history: tuple
@@ -90,6 +93,7 @@ def label_nodes(edges: DataFrame, by: str | None = None) -> DataFrame:
     Ids keep their type, which may be text. Each value of the optional ``by`` column, null
     included, is a graph of its own; all of them are labeled in the same run.
     """
+    require_columns(edges)
     labeler = Contraction(edges, by)
     with temporary_tables() as keep:
         steps = Loop(sys.maxsize).run(edges.sparkSession, labeler)

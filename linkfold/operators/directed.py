@@ -24,8 +24,16 @@ from linkfold.operators.components import label_nodes
 from linkfold.operators.edges import as_edges, fill_ends
 from linkfold.operators.remainder import finish_small_pieces
 from linkfold.plans.joins import lookup, lookup_ends
-from linkfold.plans.scratch import counted, materialize, materialize_parts, release, row_count
-
+from linkfold.plans.scratch import (
+    counted,
+    materialize,
+    materialize_parts,
+    release,
+    row_count,
+    temporary_tables,
+)
+
+_EDGE_SCHEMA = "src bigint, dst bigint"
 # A single landmark advances one link per step, so it is given up on in a graph deeper than this.
 _SEARCH_STEPS = 24
 
@@ -33,15 +41,15 @@ _SEARCH_STEPS = 24
 def label_strong_components(edges: DataFrame) -> DataFrame:
     """(node, component_id, component_size), reading each row as leading from src to dst."""
     distinct = fill_ends(as_edges(edges)).distinct()
-    pairs, undecided = materialize_parts(distinct, "true", "src <> dst")
-    cyclic = [pairs.selectExpr("stack(2, src, src, dst, dst) AS (src, dst)")]
-    for attempt in itertools.count():
-        found, undecided = _classify(undecided, attempt)
-        rest, undecided = finish_small_pieces(undecided, _cyclic_edges, "src bigint, dst bigint")
-        cyclic += [found, rest]
-        if undecided is None:
-            break
-    return label_nodes(reduce(DataFrame.union, cyclic))
+    with temporary_tables() as keep:
+        pairs, undecided = materialize_parts(distinct, "true", "src <> dst")
+        cyclic = [pairs.selectExpr("stack(2, src, src, dst, dst) AS (src, dst)")]
+        for attempt in itertools.count():
+            found, undecided = _classify(undecided, attempt)
+            rest, undecided = finish_small_pieces(undecided, _cyclic_edges, _EDGE_SCHEMA)
+            cyclic += [found, rest]
+            if undecided is None:
+                return keep(label_nodes(reduce(DataFrame.union, cyclic)))
 
 
 def _classify(edges: DataFrame, attempt: int) -> list[DataFrame]:

@@ -14,7 +14,7 @@ from linkfold.operators.components import label_nodes
 from linkfold.operators.edges import require_columns
 from linkfold.operators.graph import Graph
 from linkfold.plans.joins import lookup
-from linkfold.plans.scratch import materialize
+from linkfold.plans.scratch import materialize, temporary_tables
 
 _SIGN_BIT = -(2**63)
 
@@ -42,10 +42,11 @@ def label_by_shared_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     Each node is linked to the smallest holder of its key rather than to every other holder, so a
     key costs one edge per row however many share it. A key with a null part links nothing.
     """
-    holders = materialize(rows.where("node IS NOT NULL").select("node", *key).distinct())
-    smallest = holders.groupBy(*key).agg(F.expr("min(node) AS dst"))
-    edges = lookup(holders, smallest, key, "dst")
-    return label_nodes(edges.selectExpr("node AS src", "dst"))
+    with temporary_tables() as keep:
+        holders = materialize(rows.where("node IS NOT NULL").select("node", *key).distinct())
+        smallest = holders.groupBy(*key).agg(F.expr("min(node) AS dst"))
+        edges = lookup(holders, smallest, key, "dst")
+        return keep(label_nodes(edges.selectExpr("node AS src", "dst")))
 
 
 def label_by_identifier(identifiers: DataFrame) -> DataFrame:

@@ -17,7 +17,6 @@ from linkfold.plans.joins import lookup
 from linkfold.plans.scratch import materialize, row_count, temporary_tables
 from linkfold.sources.tables import small_table
 
-_SKETCH_HEADER_BYTES = 64
 _MOST_TASKS = 100_000
 
 
@@ -77,9 +76,8 @@ def estimate_reach(edges: DataFrame, max_hops: int = 3, precision: int = 9) -> D
         )
     )
     reach = balls.drop("sketch")
-    sketch_bytes = 2**precision + _SKETCH_HEADER_BYTES
     for hops in range(2, max_hops + 1):
-        heard = lookup(adjacency, balls, "node AS neighbor", "sketch", value_bytes=sketch_bytes)
+        heard = lookup(adjacency, balls, "node AS neighbor", "sketch")
         balls = heard.groupBy("node").agg(F.expr("hll_union_agg(sketch) AS sketch"))
         if hops < max_hops:
             balls = materialize(balls)

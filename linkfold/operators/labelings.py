@@ -179,39 +179,29 @@ def resolve_chains(labeling: DataFrame) -> DataFrame:
     otherwise cycle. Each pass doubles the distance covered. A chain with an end always has a node
     that arrives in the next pass, so once a pass settles nothing only cycles are left.
     """
-    chains, moving = materialize_parts(
-        labeling.selectExpr(
-            "node",
-            "IF(node = component_id, 'resolved', NULL) AS status",
-            "component_id AS final_id",
-            "bigint(node <> component_id) AS hops",
-        ),
-        "true",
-        "status IS NULL",
+    start = labeling.selectExpr(
+        "node",
+        "IF(node = component_id, true, NULL) AS resolved",
+        "component_id AS final_id",
+        "bigint(node <> component_id) AS hops",
     )
+    chains, moving = materialize_parts(start, "true", "resolved IS NULL")
     before = None
     while row_count(moving) not in (0, before):
         before, previous = row_count(moving), chains
-        onward = lookup(
-            moving,
-            chains,
-            "node AS final_id",
-            "status AS next_status",
-            "final_id AS next_id",
-            "hops AS next_hops",
-            value_bytes=16,
-        ).selectExpr(
+        ahead = (f"{name} AS next_{name}" for name in ("resolved", "final_id", "hops"))
+        onward = lookup(moving, chains, "node AS final_id", *ahead).selectExpr(
             "node",
-            "IF(next_id IS NULL, 'dangling', next_status) AS status",
-            "coalesce(next_id, final_id) AS final_id",
+            "IF(next_final_id IS NULL, false, next_resolved) AS resolved",
+            "coalesce(next_final_id, final_id) AS final_id",
             "hops + coalesce(next_hops, 0) AS hops",
         )
-        settled = chains.where("status IS NOT NULL")
-        chains, moving = materialize_parts(settled.union(onward), "true", "status IS NULL")
+        settled = chains.where("resolved IS NOT NULL")
+        chains, moving = materialize_parts(settled.union(onward), "true", "resolved IS NULL")
         release(previous)
     return chains.selectExpr(
         "node",
-        "coalesce(status, 'cycle') AS status",
-        "IF(status IS NULL, NULL, final_id) AS final_id",
-        "IF(status IS NULL, NULL, hops) AS hops",
+        "IF(resolved IS NULL, 'cycle', IF(resolved, 'resolved', 'dangling')) AS status",
+        "IF(resolved IS NULL, NULL, final_id) AS final_id",
+        "IF(resolved IS NULL, NULL, hops) AS hops",
     )

@@ -1,7 +1,7 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows.
 
 A hub node or a giant component puts most rows of a join under one key. The keyed table is
-broadcast when its counted size allows. Otherwise the heavy keys are found on a sample, their rows
+broadcast when its measured size allows. Otherwise the heavy keys are found on a sample, their rows
 are spread over several salts, and their one table row is repeated for each salt. The sample only
 decides where rows go, never which rows match.
 """
@@ -38,17 +38,15 @@ def lookup(
     *take: str,
     how: str = "left",
     costly: bool = False,
-    value_bytes: int | None = None,
 ) -> DataFrame:
     """Add columns of ``table``, which has one row per key, to ``rows``.
 
     ``on`` and ``take`` are SQL expressions over ``table``; each key is named as in ``rows``, as in
     ``lookup(links, labels, "node AS src", "component_id")``. ``costly`` stores ``rows`` if they
-    have to be sampled, instead of computing them twice. ``value_bytes`` bounds the width of text,
-    binary and array columns; without it such columns are never broadcast on their row count.
+    have to be sampled, instead of computing them twice.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    return _join_sides(rows, table, [(keys, take)], how, costly, value_bytes)
+    return _join_sides(rows, table, [(keys, take)], how, costly)
 
 
 def lookup_ends(
@@ -64,7 +62,7 @@ def lookup_ends(
         ([*by, f"node AS {end}"], [f"{name} AS {end}_{name}" for name in take])
         for end in ("src", "dst")
     ]
-    return _join_sides(pairs, table, sides, how, costly, None)
+    return _join_sides(pairs, table, sides, how, costly)
 
 
 def _join_sides(
@@ -73,20 +71,19 @@ def _join_sides(
     sides: Sequence[tuple[Sequence[str], Sequence[str]]],
     how: str,
     costly: bool,
-    value_bytes: int | None,
 ) -> DataFrame:
     table = materialize(table)
     views = [table.selectExpr(*on, *take) for on, take in sides]
     key_sets = [view.columns[: len(on)] for view, (on, _) in zip(views, sides)]
+    size, budget = _measured_bytes(views[0], row_count(table)), _budget(rows)
 
-    if fits_broadcast(views[0], row_count(table), value_bytes):
+    if size <= budget:
         for view, keys in zip(views, key_sets):
             rows = rows.join(F.broadcast(view), keys, how)
         return rows
 
     # Unique keys spread evenly. If one task's share fits in memory, neither side needs sorting.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if fits_broadcast(views[0], math.ceil(row_count(table) / tasks), value_bytes):
+    if size <= budget * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
         views = [view.hint("shuffle_hash") for view in views]
 
     joined = rows = materialize(rows) if costly else rows
@@ -95,11 +92,29 @@ def _join_sides(
     return joined
 
 
-def fits_broadcast(frame: DataFrame, rows: int, value_bytes: int | None = None) -> bool:
-    """Whether ``rows`` rows shaped like ``frame`` provably stay within the broadcast budget."""
-    widths = [8 if isinstance(f.dataType, _FIXED_WIDTH) else value_bytes for f in frame.schema]
-    budget = int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return None not in widths and rows * (8 + sum(widths)) <= budget
+def fits_broadcast(frame: DataFrame, rows: int) -> bool:
+    """Whether the row count alone proves that ``frame`` is within the broadcast budget."""
+    fixed = all(isinstance(field.dataType, _FIXED_WIDTH) for field in frame.schema)
+    return fixed and _measured_bytes(frame, rows) <= _budget(frame)
+
+
+def _budget(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def _measured_bytes(frame: DataFrame, rows: int) -> float:
+    """The size in memory. Text and flat lists are added up; deeper nesting counts as unbounded."""
+    lengths = []
+    for field in frame.schema:
+        kind = field.dataType
+        if isinstance(kind, (T.StringType, T.BinaryType)):
+            lengths.append(f"sum(8L + octet_length(`{field.name}`))")
+        elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, _FIXED_WIDTH):
+            lengths.append(f"sum(16 + 9L * array_size(`{field.name}`))")
+        elif not isinstance(kind, _FIXED_WIDTH):
+            return math.inf
+    varying = sum(filter(None, frame.selectExpr(*lengths).first())) if lengths else 0
+    return rows * 8 * (1 + len(frame.columns)) + varying
 
 
 def _hash_of(columns: Sequence[str]) -> str:

@@ -125,16 +125,17 @@ def release(*tables: DataFrame) -> None:
 def temporary_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Delete the intermediate tables made inside the block when it ends.
 
-    Yields ``keep``, which stores a result so that it outlives the block.
+    Yields ``keep``, which stores a result, if need be, and lets it outlive the block.
     """
     outer, folders = _scope.get(), []
 
     def keep(result: DataFrame) -> DataFrame:
-        inner = _scope.set(outer)
-        try:
-            return materialize_parts(result, "true")[0]
-        finally:
-            _scope.reset(inner)
+        if _table_folders.get(result) not in folders:
+            [result] = materialize_parts(result, "true")
+        folders.remove(_table_folders[result])
+        if outer is not None:
+            outer.append(_table_folders[result])
+        return result
 
     token = _scope.set(folders)
     try:

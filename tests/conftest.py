@@ -68,6 +68,10 @@ def data_root(sandbox):
     return sandbox.data_root
 
 
+def pytest_configure(config):
+    config.addinivalue_line("markers", "concurrent: the tests of this module run side by side")
+
+
 def pytest_addoption(parser):
     parser.addoption("--threads", type=int, default=6, help="concurrent tests to run at a time")
 

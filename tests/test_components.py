@@ -1,4 +1,5 @@
 import math
+import random
 from dataclasses import astuple
 
 import pyarrow as pa
@@ -52,7 +53,12 @@ def test_sizes_come_with_the_labels(edge_table, limits):
 @any_limits
 def test_graphs_in_one_table_stay_apart(edge_table, limits):
     kinds = {"a": graphs.mixed_graph(3), "A ": graphs.mixed_graph(4), None: graphs.path(range(9))}
+    draw = random.Random(0)
+    for number in range(300):
+        nodes = range(draw.randint(1, 25))
+        kinds[f"random {number}"] = [draw.choices(nodes, k=2) for _ in range(draw.randint(1, 25))]
     rows = [(*edge, kind) for kind, edges in kinds.items() for edge in edges]
+    draw.shuffle(rows)
     assert keyed(label_nodes(edge_table(rows, "kind string"), by="kind"), 2) == {
         (kind, node): label
         for kind, edges in kinds.items()

@@ -66,7 +66,10 @@ def test_only_a_table_within_the_budget_is_broadcast(skewed_rows, keyed_table, c
 
     assert broadcasts(4_000 * 24, "value")
     assert not broadcasts(4_000 * 24 - 1, "value")
-    assert not broadcasts(10**9, "string(value) AS text")
+    assert broadcasts(4_000 * 132, "repeat('x', 100) AS text")
+    assert not broadcasts(4_000 * 132, "repeat('é', 100) AS text")
+    assert not broadcasts(4_000 * 132, "array_repeat(value, 20) AS list")
+    assert not broadcasts(10**9, "map(1, value) AS nested")
 
 
 @cramped
@@ -116,13 +119,14 @@ def test_union_roots_are_the_smallest_connected_numbers(pairs):
     assert union_roots(left, right, 31).tolist() == [expected.get(n, n) for n in range(31)]
 
 
-def test_a_block_deletes_its_tables_except_the_kept_one(spark):
+def test_a_block_deletes_its_tables_except_the_kept_ones(spark):
     with scratch.temporary_tables():
         with scratch.temporary_tables() as keep:
-            passing = scratch.materialize(spark.range(3))
-            passing_folder, kept_folder = folder_of(passing), folder_of(keep(passing))
-        assert kept_folder.exists() and not passing_folder.exists()
-    assert not kept_folder.exists()
+            passing, stored = (scratch.materialize(spark.range(3)) for _ in range(2))
+            assert keep(stored) is stored
+            folders = [folder_of(table) for table in (passing, stored, keep(passing.toDF("node")))]
+        assert [folder.exists() for folder in folders] == [False, True, True]
+    assert not any(folder.exists() for folder in folders)
 
 
 def test_labeling_leaves_only_its_result_in_the_checkpoint_folder(spark, edge_table):

@@ -14,7 +14,7 @@ from linkfold.operators.contraction import Contraction
 from linkfold.operators.edges import as_edges, require_columns
 from linkfold.operators.regrouping import Regrouping, min_neighbors
 from linkfold.plans.iteration import DEFAULT_MAX_ITERATIONS, Labeler, Loop
-from linkfold.plans.scratch import temporary_tables
+from linkfold.plans.scratch import counted, temporary_tables
 from linkfold.sources.tables import small_table
 
 METHODS = {"contraction": Contraction, "regrouping": Regrouping}
@@ -96,8 +96,8 @@ def label_nodes(edges: DataFrame, by: str | None = None) -> DataFrame:
     require_columns(edges)
     labeler = Contraction(edges, by)
     with temporary_tables() as keep:
-        steps = Loop(sys.maxsize).run(edges.sparkSession, labeler)
-        return keep(labeler.labels(steps))
+        steps = Loop(sys.maxsize).run(edges.sparkSession, labeler, until=labeler.is_nearly_done)
+        return counted(keep(labeler.final_labels(steps)), steps[0].stats.retired)
 
 
 def iteration_history(

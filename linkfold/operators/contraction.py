@@ -33,7 +33,7 @@ from linkfold.operators.edges import fill_ends
 from linkfold.plans.buckets import TaskLimits, apply_in_buckets, apply_in_slices
 from linkfold.plans.iteration import Step
 from linkfold.plans.joins import fits_broadcast
-from linkfold.plans.scratch import materialize, release, row_count, write_counted
+from linkfold.plans.scratch import materialize, row_count, temporary_tables, write_counted
 
 # An iteration's table holds two kinds of rows.
 # Memberships (node, group) feed the next iteration. The one with node = group heads a piece and
@@ -81,28 +81,45 @@ class Contraction:
         self._schema = T.StructType([T.StructField(*field) for field in types.items()])
 
     def advance(self, steps: list[Step[ContractionStats]], path: str) -> ContractionStats:
-        if steps:
-            memberships = self._read(steps[-1]).where(_MEMBERSHIP).drop("parent")
-            buckets = self._limits.remainder_buckets(steps[-1].stats.open_memberships)
-        else:
-            memberships = self._collapse_input()
-            buckets = self._limits.buckets(row_count(memberships))
-
         iteration = len(steps) + 1
-        merge = partial(_merge_bucket, iteration=iteration)
-        merged = apply_in_buckets(memberships, [*self._graph, "node"], buckets, merge, self._schema)
-        counts = write_counted(merged, path, [_RETIRED, _FINISHED_ROOT, _HEAD, _MEMBERSHIP])
-        release(memberships)
+        with temporary_tables():
+            merged = self._merge_open(steps) if steps else self._merge_input()
+            counts = write_counted(merged, path, [_RETIRED, _FINISHED_ROOT, _HEAD, _MEMBERSHIP])
         return ContractionStats(iteration, *counts, converged=counts[-1] == 0)
 
     def labels(self, steps: list[Step[ContractionStats]]) -> DataFrame:
         """(node, component_id, component_size); if not converged, those of the node's piece."""
-        pieces, rows = None, steps[-1].stats.open_pieces
-        if rows:
-            pieces = self._read(steps[-1]).where(_HEAD)
+        return self._label_from(steps, self._read(steps[-1]).where(_HEAD))
+
+    def is_nearly_done(self, steps: list[Step[ContractionStats]]) -> bool:
+        """Whether the next iteration, if one is needed, has a single bucket and so is the last."""
+        return self._limits.remainder_buckets(steps[-1].stats.open_memberships) == 1
+
+    def final_labels(self, steps: list[Step[ContractionStats]]) -> DataFrame:
+        """The labels of a run that is nearly done, without storing its last iteration."""
+        return self._label_from(steps, self._merge_open(steps))
+
+    def _merge_input(self) -> DataFrame:
+        schema = T.StructType([self._schema[n] for n in (*self._graph, "node", "group", "fanout")])
+        collapsed = apply_in_slices(self._edges, self._limits.bucket_rows, _collapse, schema)
+        memberships = materialize(collapsed)
+        return self._merge(memberships, self._limits.buckets(row_count(memberships)), iteration=1)
+
+    def _merge_open(self, steps: list[Step[ContractionStats]]) -> DataFrame:
+        memberships = self._read(steps[-1]).where(_MEMBERSHIP).drop("parent")
+        buckets = self._limits.remainder_buckets(steps[-1].stats.open_memberships)
+        return self._merge(memberships, buckets, iteration=len(steps) + 1)
+
+    def _merge(self, memberships: DataFrame, buckets: int, iteration: int) -> DataFrame:
+        merge = partial(_merge_bucket, iteration=iteration)
+        return apply_in_buckets(memberships, [*self._graph, "node"], buckets, merge, self._schema)
+
+    def _label_from(self, steps: list[Step[ContractionStats]], pieces: DataFrame) -> DataFrame:
+        """Label the nodes, given a low and a size for the pieces that the last step left open."""
+        rows = steps[-1].stats.open_pieces
         for step in reversed(steps):
             retired = self._read(step).where(_RETIRED)
-            pieces = retired if pieces is None else self._hand_down(retired, pieces, rows)
+            pieces = self._hand_down(retired, pieces, rows) if rows else retired
             rows = step.stats.retired
         by = [f"graph AS `{self._by}`"] if self._by else []
         return pieces.selectExpr(*by, "node", "low AS component_id", "size AS component_size")
@@ -119,11 +136,6 @@ class Contraction:
             "coalesce(size, their_size) AS size",
         )
 
-    def _collapse_input(self) -> DataFrame:
-        schema = T.StructType([self._schema[n] for n in (*self._graph, "node", "group", "fanout")])
-        collapsed = apply_in_slices(self._edges, self._limits.bucket_rows, _collapse, schema)
-        return materialize(collapsed)
-
     def _read(self, step: Step) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(step.path)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkfold.functions.arrays import Slice
-from linkfold.operators.edges import arcs, distinct_nodes
+from linkfold.operators.edges import arcs
 from linkfold.operators.graph import Graph
 from linkfold.operators.remainder import finish_small_pieces
 from linkfold.plans.joins import lookup, lookup_ends
@@ -94,7 +94,7 @@ def root_tree(graph: Graph) -> DataFrame:
 def nearest_marked(graph: Graph, marked: DataFrame) -> DataFrame:
     """(node, source, hops) for every node of the graph; nulls where no marked node is in reach."""
     reached = nearest_sources(graph.links, marked.select("node").distinct())
-    return distinct_nodes(graph.edges).join(reached.drop("parent"), "node", "left")
+    return graph.nodes.join(reached.drop("parent"), "node", "left")
 
 
 def diameter_bounds(graph: Graph) -> DataFrame:

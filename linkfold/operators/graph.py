@@ -7,9 +7,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from linkfold.operators.components import label_nodes
-from linkfold.operators.edges import as_edges, distinct_links
+from linkfold.operators.edges import as_edges, distinct_nodes, distinct_pairs
 from linkfold.plans.joins import lookup
-from linkfold.plans.scratch import materialize, row_count
+from linkfold.plans.scratch import materialize_parts, row_count
 
 
 class Graph:
@@ -17,16 +17,26 @@ class Graph:
 
     def __init__(self, edges: DataFrame):
         self.edges = as_edges(edges)
+        self._leanest_edges = self.edges
 
     @cached_property
     def links(self) -> DataFrame:
-        """The distinct links, with src < dst."""
-        return materialize(distinct_links(self.edges))
+        """The distinct links, with src < dst.
+
+        They are stored together with the loops, so that later steps need not read the input again.
+        """
+        pairs = distinct_pairs(self.edges)
+        self._leanest_edges, links = materialize_parts(pairs, "true", "src < dst")
+        return links
 
     @cached_property
     def labels(self) -> DataFrame:
         """(node, component_id, component_size) for every node."""
-        return label_nodes(self.edges)
+        return label_nodes(self._leanest_edges)
+
+    @property
+    def nodes(self) -> DataFrame:
+        return distinct_nodes(self._leanest_edges)
 
     @property
     def num_nodes(self) -> int:
@@ -41,6 +51,5 @@ class Graph:
     def with_component(
         self, rows: DataFrame, node: str = "node", costly: bool = False
     ) -> DataFrame:
-        """Add the ``component_id`` and ``component_size`` of each row's ``node`` column."""
-        key = f"node AS {node}"
-        return lookup(rows, self.labels, key, "component_id", "component_size", costly=costly)
+        """Add the ``component_id`` of each row's ``node`` column."""
+        return lookup(rows, self.labels, f"node AS {node}", "component_id", costly=costly)

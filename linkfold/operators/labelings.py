@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linkfold.functions.ids import strict_id
 from linkfold.operators.components import label_nodes
-from linkfold.operators.edges import distinct_nodes, require_columns
+from linkfold.operators.edges import require_columns
 from linkfold.operators.graph import Graph
 from linkfold.plans.joins import lookup, lookup_ends
 from linkfold.plans.scratch import materialize, materialize_parts, release, row_count
@@ -41,11 +41,20 @@ def incomplete_claims(claims: DataFrame) -> DataFrame:
 
 def settle_claims(claims: DataFrame) -> DataFrame:
     """One label per labeler and node: the last delivered. ``conflicting`` if there were others."""
-    require_columns(claims, ["row_id", "labeler", *_LABEL_COLUMNS])
+    return _last_claims(claims, "labeler")
+
+
+def labeling_of(claims: DataFrame, labeler: str) -> DataFrame:
+    """One labeler's labeling, grouped by node alone so that a join on node needs no new shuffle."""
+    return _last_claims(claims.where(F.col("labeler") == labeler)).select(*_LABEL_COLUMNS)
+
+
+def _last_claims(claims: DataFrame, *by: str) -> DataFrame:
+    require_columns(claims, ["row_id", *by, *_LABEL_COLUMNS])
     return (
         _with_ids(claims)
         .where(_COMPLETE)
-        .groupBy("labeler", "node")
+        .groupBy(*by, "node")
         .agg(
             F.expr("max_by(component_id, row_id) AS component_id"),
             F.expr("min(component_id) < max(component_id) AS conflicting"),
@@ -53,10 +62,6 @@ def settle_claims(claims: DataFrame) -> DataFrame:
     )
 
 
-def labeling_of(claims: DataFrame, labeler: str) -> DataFrame:
-    return settle_claims(claims).where(F.col("labeler") == labeler).select(*_LABEL_COLUMNS)
-
-
 def with_canonical_ids(settled: DataFrame) -> DataFrame:
     """Add ``canonical_id``, the smallest node that has the same label from the same labeler."""
     settled = materialize(settled)
@@ -86,7 +91,7 @@ def audit_groups(graph: Graph, labeling: DataFrame) -> DataFrame:
         .groupBy("component_id")
         .agg(F.expr("count(*) AS leaving_links"))
     )
-    known = distinct_nodes(graph.edges).selectExpr("node", "true AS known")
+    known = graph.nodes.selectExpr("node", "true AS known")
     groups = (
         labeling.join(known, "node", "left")
         .join(label_nodes(inside).selectExpr("node", "component_id AS piece"), "node", "left")

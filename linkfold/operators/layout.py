@@ -58,9 +58,10 @@ def assign_shards(graph: Graph, shards: int = 64) -> DataFrame:
 
 
 def labeled_edges(graph: Graph) -> DataFrame:
-    """Every input row that has a node, unchanged, with its ``component_id``."""
-    rows = graph.edges.selectExpr("*", "coalesce(src, dst) AS _end").where("_end IS NOT NULL")
-    return graph.with_component(rows, "_end").drop("_end", "component_size")
+    """Every input row that has a node, with its ``component_id`` in place of any that it had."""
+    edges = graph.edges.drop("component_id")
+    rows = edges.selectExpr("*", "coalesce(src, dst) AS _end").where("_end IS NOT NULL")
+    return graph.with_component(rows, "_end").drop("_end")
 
 
 def write_shards(graph: Graph, assignment: DataFrame, path: str) -> None:

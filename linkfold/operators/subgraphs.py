@@ -114,8 +114,7 @@ def label_without_hubs(graph: Graph, max_degree: int) -> DataFrame:
     hubs = materialize(degrees(graph.links).where(f"degree > {max_degree}"))
     labels = label_nodes(lookup_ends(graph.links, hubs, how="left_anti"))
     return (
-        distinct_nodes(graph.edges)
-        .join(labels, "node", "left")
+        graph.nodes.join(labels, "node", "left")
         .join(hubs, "node", "left")
         .selectExpr(
             "node", "degree IS NOT NULL AS is_hub", "coalesce(component_id, node) AS component_id"
@@ -206,12 +205,8 @@ def label_triangle_backed(graph: Graph) -> DataFrame:
     """Every node's label over the links that lie in a triangle, and how many of those it has."""
     backed = materialize(triangle_links(graph.links))
     linked = label_nodes(backed).join(degrees(backed), "node")
-    return (
-        distinct_nodes(graph.edges)
-        .join(linked, "node", "left")
-        .selectExpr(
-            "node",
-            "coalesce(component_id, node) AS component_id",
-            "coalesce(degree, 0) AS backed_links",
-        )
+    return graph.nodes.join(linked, "node", "left").selectExpr(
+        "node",
+        "coalesce(component_id, node) AS component_id",
+        "coalesce(degree, 0) AS backed_links",
     )

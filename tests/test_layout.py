@@ -68,6 +68,11 @@ def test_a_sample_holds_all_rows_of_the_drawn_components(spark, data_root, tmp_p
     assert bag(Table(spark, str(tmp_path)).read()) == expected
 
 
+def test_an_old_label_column_is_replaced(edge_table):
+    graph = Graph(edge_table([(2, 1, 99), (None, 3, 99)], "component_id bigint"))
+    assert set(bag(layout.labeled_edges(graph))) == {(2, 1, 1), (None, 3, 3)}
+
+
 def test_the_draw_is_fair_to_patterned_ids(spark):
     ids = spark.range(100_000).selectExpr("id * 1024 AS component_id")
     assert ids.where(layout.is_sampled(0.1, 42)).count() == pytest.approx(10_000, abs=400)

@@ -7,13 +7,13 @@ their tasks and decide on broadcasts from facts instead of estimates.
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, partial
 from weakref import WeakKeyDictionary
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from linkfold.plans.files import OwnedFolder, unique_path
@@ -33,8 +33,8 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="linkfold-"))
-    return context.getCheckpointDir()
+    # A local session has a single process, and Spark removes this folder of its own when it ends.
+    return SparkFiles.getRootDirectory()
 
 
 def _run_folder(spark: SparkSession) -> str:

@@ -19,10 +19,11 @@ BACKGROUND_RUN = pytest.StashKey()
 
 
 @pytest.fixture(scope="session")
-def shared_session():
+def shared_session(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.checkpoint.dir", tmp_path_factory.mktemp("checkpoints").as_uri())
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

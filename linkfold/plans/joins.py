@@ -75,7 +75,7 @@ def _join_sides(
     table = materialize(table)
     views = [table.selectExpr(*on, *take) for on, take in sides]
     key_sets = [view.columns[: len(on)] for view, (on, _) in zip(views, sides)]
-    size, budget = _measured_bytes(views[0], row_count(table)), _budget(rows)
+    size, budget = _measured_bytes(views[0], row_count(table)), broadcast_budget(rows.sparkSession)
 
     if size <= budget:
         for view, keys in zip(views, key_sets):
@@ -95,11 +95,11 @@ def _join_sides(
 def fits_broadcast(frame: DataFrame, rows: int) -> bool:
     """Whether the row count alone proves that ``frame`` is within the broadcast budget."""
     fixed = all(isinstance(field.dataType, _FIXED_WIDTH) for field in frame.schema)
-    return fixed and _measured_bytes(frame, rows) <= _budget(frame)
+    return fixed and _measured_bytes(frame, rows) <= broadcast_budget(frame.sparkSession)
 
 
-def _budget(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+def broadcast_budget(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def _measured_bytes(frame: DataFrame, rows: int) -> float:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linkfold.plans.files import OwnedFolder, unique_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _run_folders: dict[tuple[str, str], str] = {}
 _row_counts: WeakKeyDictionary[DataFrame, Callable[[], int]] = WeakKeyDictionary()
@@ -144,3 +145,18 @@ def temporary_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
         _scope.reset(token)
         for folder in folders:
             folder.delete()
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffle files of each query in the block when it ends.
+
+    Spark otherwise keeps them until a garbage collection, so a chain of large steps would need
+    the disk for all its shuffles at once.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from linkfold.llm.chunks import binary_array, by_chunks, bytes_of, concatenated, offsets_of
+from linkfold.llm.chunks import binary_array, by_chunks, bytes_of, concatenated, offsets_of, share
 from linkfold.llm.corpus import text_of, with_fields
 from linkfold.llm.perfect_hash import PerfectHash
 from linkfold.llm.token_ids import ID_TYPE, PieceMemo, id_counts, id_lists, ids_column_type
@@ -121,7 +121,7 @@ def encode(docs: DataFrame, tokenizer: ByteBpe, packed: bool = False) -> DataFra
     Each row's whole text is encoded on its own, with no special tokens. A null or empty text has
     no ids. Bytes that are not valid UTF-8 are encoded as the replacement character.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = share(docs.sparkSession, tokenizer)
 
     def encode_chunk(texts: pa.Array) -> dict:
         ids = shared.value.encode_texts(texts)
@@ -133,7 +133,7 @@ def encode(docs: DataFrame, tokenizer: ByteBpe, packed: bool = False) -> DataFra
 
 def decode(encoded: DataFrame, tokenizer: ByteBpe) -> DataFrame:
     """Add ``decoded``, the bytes that ``ids`` in either form stand for; none for null ids."""
-    shared = encoded.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = share(encoded.sparkSession, tokenizer)
     packed = encoded.select("ids").schema[0].dataType == BinaryType()
 
     def decode_chunk(ids: pa.Array) -> dict:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -14,6 +16,21 @@ from pyspark.sql.types import StructType
 CHUNK_BYTES = 4 << 20
 
 
+class _ByValue:
+    """Unpickles as ``value`` together with its classes, as task functions do."""
+
+    def __init__(self, value):
+        self._value = value
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def share(spark: SparkSession, value) -> Broadcast:
+    """Broadcast a model of bounded size to executors that need not have this package installed."""
+    return spark.sparkContext.broadcast(_ByValue(value))
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive pieces of these lengths start, followed by where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

@@ -52,11 +52,18 @@ def quality_labels(labels: DataFrame) -> DataFrame:
     )
 
 
+def random_share(frame: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` rows, chosen by their content and not by where they lie."""
+    return frame.where(_draw(frame) < _SAMPLE_STEPS * rows / max(1, frame.count()))
+
+
 def bounded_sample(frame: DataFrame, rows: int) -> DataFrame:
-    """At most ``rows`` rows to fit a model on, chosen by content and not by layout."""
-    draw = F.pmod(F.xxhash64(*frame.columns), F.lit(_SAMPLE_STEPS))
-    share = min(1.0, 2 * rows / max(1, frame.count()))
-    return frame.where(draw < share * _SAMPLE_STEPS).orderBy(draw).limit(rows)
+    """At most ``rows`` rows to fit a model on; all of them if there are no more."""
+    return random_share(frame, 2 * rows).orderBy(_draw(frame)).limit(rows)
+
+
+def _draw(frame: DataFrame) -> Column:
+    return F.pmod(F.xxhash64(*frame.columns), F.lit(_SAMPLE_STEPS))
 
 
 def spare_name(frame: DataFrame) -> str:

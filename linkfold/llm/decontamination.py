@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkfold.llm.chunks import CHUNK_BYTES, by_chunks, offsets_of, owners, ranges
+from linkfold.llm.chunks import CHUNK_BYTES, by_chunks, offsets_of, owners, ranges, share
 from linkfold.llm.corpus import spare_name, text_of, with_fields
 from linkfold.llm.fm_index import FMIndex
 from linkfold.llm.words import NON_PUNCTUATION, SPANS, Words
@@ -105,7 +105,7 @@ def _searched(
     for number, items in enumerate(_blocks(benchmark, block_bytes)):
         if number:
             docs, earlier = materialize(docs), (F.col(name)["spans"], F.col(name)["item_ids"])
-        block = docs.sparkSession.sparkContext.broadcast(_Phrases(items, window_words))
+        block = share(docs.sparkSession, _Phrases(items, window_words))
         search = partial(_search_shard, block, min_percent)
         findings = by_chunks(search, _FINDINGS, text_of(), *earlier, chunk_bytes=shard_bytes)
         docs = docs.withColumn(name, findings)

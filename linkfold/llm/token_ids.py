@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +48,7 @@ class PieceMemo:
         self._known: dict[bytes, bytes] = {}
 
     def encode(
-        self, pieces: pa.Array, offsets: np.ndarray, encode_new: Callable[[list[bytes]], list[bytes]]
+        self, pieces: pa.Array, offsets: np.ndarray, encode_new: Callable[[list[bytes]], Iterable[bytes]]
     ) -> pa.Array:
         """The packed ids of texts that consist of the ``pieces`` between consecutive ``offsets``."""
         numbered = pc.dictionary_encode(pieces)

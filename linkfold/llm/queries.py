@@ -11,17 +11,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkfold.llm import byte_bpe
-from linkfold.llm.corpus import in_fold
+from linkfold.llm.class_language_model import fit_class_model
+from linkfold.llm.corpus import in_fold, words_of
 from linkfold.llm.decontamination import find_contamination
+from linkfold.llm.html_extraction import extract_main_text, fit_block_classifier
 from linkfold.llm.line_dedup import dedup_lines
 from linkfold.llm.quality_classifier import fit_quality_classifier, with_quality_features
 from linkfold.llm.quality_rules import judge_quality, learn_quality_rules
 from linkfold.llm.simhash import near_duplicate_groups
+from linkfold.llm.substring_dedup import dedup_substrings
 from linkfold.llm.token_ids import tokenizer_path
-from linkfold.plans.scratch import materialize
+from linkfold.llm.token_store import DocumentEncoder, read_token_store, write_token_store
+from linkfold.plans.scratch import materialize, work_folder
 from linkfold.sources.tables import read_table
 
 BYTE_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +45,22 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(docs, rules).select("doc_id", *counts, "base_failed", "kept", "rejected_by")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a class model that never saw a held-out fifth."""
+    docs = _documents(spark, data_dir)
+    model = fit_class_model(docs.where(~in_fold(1)))
+    return model.score(docs).select(
+        "doc_id",
+        in_fold(1).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in 13-word benchmark phrases, and of which items."""
     found = find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
@@ -53,6 +74,14 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document keeps when every run of 20 words that occurred earlier is removed."""
+    kept_words = F.array_join(words_of(F.col("kept_text")), " ")
+    return dedup_substrings(_documents(spark, data_dir)).select(
+        "doc_id", "n_words", "n_removed", _sha256(kept_words, "kept_sha256")
+    )
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document keeps when long lines of five or more documents stay only in the last."""
     return dedup_lines(_documents(spark, data_dir)).select(
@@ -75,6 +104,13 @@ def encoded_and_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, without menus, adverts, comments and the like."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, fit_block_classifier(pages))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good, learned without the labels of a held-out fifth."""
     featured = materialize(with_quality_features(_documents(spark, data_dir)).drop("text"))
@@ -83,6 +119,15 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", in_fold(0).alias("held_out"), "score", "predicted")
 
 
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents to a token store, and report each one's place and checksum as read back."""
+    folder = work_folder(spark, "tokens")
+    encoder = DocumentEncoder(tokenizer_path(WORD_TOKENIZER_FILE), end_id=1, drops_white_space=True)
+    write_token_store(_documents(spark, data_dir), folder, encoder)
+    stored = read_token_store(spark, folder, packed=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 _LETTERS = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
 _PLAIN_WORDS = rf"""
@@ -115,6 +160,31 @@ SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
 FROM texts LEFT JOIN hits USING (doc_id)
 """
 
+DEDUPLICATED_SUBSTRINGS_SQL = f"""
+WITH words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM (SELECT doc_id, {_WORDS} AS words FROM documents)
+),
+windows AS (
+    SELECT *, count(*) OVER ahead AS size, string_agg(word, ' ') OVER ahead AS phrase
+    FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
+),
+repeats AS (
+    SELECT doc_id, word, place,
+           size = 20 AND row_number() OVER (PARTITION BY phrase ORDER BY doc_id, place) > 1 AS again
+    FROM windows
+),
+judged AS (
+    SELECT *, bool_or(again) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed
+    FROM repeats
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
+FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
+"""
+
 DEDUPLICATED_LINES_SQL = rf"""
 WITH lines AS (
     SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place

@@ -82,7 +82,9 @@ class ByteBpe:
         parts = [split(piece.decode(errors="replace")) for piece in pieces]
         pre_tokens = list(map(str.encode, chain.from_iterable(parts)))
         whole = self._ranks[self._whole.find(pre_tokens)].tolist()
-        ids = [self._merge(token) if rank < 0 else (rank,) for token, rank in zip(pre_tokens, whole)]
+        ids = [
+            self._merge(token) if rank < 0 else (rank,) for token, rank in zip(pre_tokens, whole)
+        ]
         bounds = offsets_of(list(map(len, ids)))[offsets_of(list(map(len, parts)))]
         packed = np.fromiter(chain.from_iterable(ids), ID_TYPE)
         return binary_array(packed, bounds * ID_TYPE.itemsize).to_numpy(zero_copy_only=False)

@@ -149,7 +149,9 @@ def fit_class_model(
     ngrams = ngrams.reshape((classes,) * order)
     ends = int(ngrams[..., _BOUNDARY].sum())
     count_members = partial(_count_members, lexicon=shared, class_of_unit=class_of_unit)
-    members = _dense(_summed(word_counts.mapInArrow(count_members, "class long, count long")), classes)
+    members = _dense(
+        _summed(word_counts.mapInArrow(count_members, "class long, count long")), classes
+    )
     masses = ngrams.reshape(-1, classes).sum(0) + SMOOTHING * (members + 1)
     totals = ends, int(ngrams.sum()), int(members.sum()) + (ends > 0)
     return ClassModel(word_counts, shared, class_of_unit, _transitions(ngrams), masses, *totals)

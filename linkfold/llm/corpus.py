@@ -88,7 +88,7 @@ def with_decisions(
     key: Mapping[str, Column],
     carry_out: Callable[[Column], Column],
 ) -> DataFrame:
-    """Add the fields of ``carry_out(decision)``, given each document's row of ``decisions`` or null."""
+    """Add the fields of ``carry_out(decision)``, given a document's row of decisions or null."""
     name = spare_name(docs)
     decision = F.col(name)
     same_document = [column == decision[field] for field, column in key.items()]

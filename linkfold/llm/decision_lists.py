@@ -108,7 +108,9 @@ def _best_cuts(name: str, values: np.ndarray, target: np.ndarray):
         cut = np.argmax(gains)
         if gains[cut] > 0:
             low, high = levels[cut : cut + 2]
-            condition = Condition(name, above, float(min((low + high) / 2, np.nextafter(high, low))))
+            condition = Condition(
+                name, above, float(min((low + high) / 2, np.nextafter(high, low)))
+            )
             yield gains[cut], (high - low) / (levels[-1] - levels[0]), condition
 
 

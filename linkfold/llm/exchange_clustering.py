@@ -47,11 +47,13 @@ def cluster(bigrams: DataFrame, start: np.ndarray, classes: int, tolerance: floa
 
 
 def log_likelihood(matrix: np.ndarray) -> float:
-    """The part of the training likelihood that depends on the classes, given their bigram counts."""
+    """The part of the likelihood that depends on the classes, given their bigram counts."""
     return _xlogx(matrix).sum() - _xlogx(matrix.sum(0)).sum() - _xlogx(matrix.sum(1)).sum()
 
 
-def joining_gains(rest: np.ndarray, before: np.ndarray, after: np.ndarray, twice: float) -> np.ndarray:
+def joining_gains(
+    rest: np.ndarray, before: np.ndarray, after: np.ndarray, twice: float
+) -> np.ndarray:
     """The likelihood, up to a constant, after a unit that is in no class joins each class.
 
     ``rest`` counts the class bigrams without the unit, ``before`` and ``after`` the classes of its
@@ -97,7 +99,8 @@ def _class_bigrams(contexts: DataFrame, class_of: np.ndarray, classes: int) -> n
             total += np.bincount(cell, rows["count"] * rows["after"], classes**2)
         yield pa.record_batch({"cells": [total.tobytes()]})
 
-    parts = (np.frombuffer(row.cells) for row in contexts.mapInArrow(add_up, "cells binary").collect())
+    by_task = contexts.mapInArrow(add_up, "cells binary").collect()
+    parts = (np.frombuffer(row.cells) for row in by_task)
     return sum(parts, np.zeros(classes**2)).reshape(classes, classes)
 
 
@@ -119,7 +122,8 @@ def _propose(
         present = np.bincount(rows["unit"]) > 0
         neighbor = np.where(rows["other"] == rows["unit"], classes, class_of[rows["other"]])
         shape = (present.sum(), 2, classes + 1)
-        cell = np.ravel_multi_index((present.cumsum()[rows["unit"]] - 1, rows["after"], neighbor), shape)
+        place = present.cumsum()[rows["unit"]] - 1
+        cell = np.ravel_multi_index((place, rows["after"], neighbor), shape)
         counts = np.bincount(cell, rows["count"], np.prod(shape)).reshape(shape)
         moves = []
         for unit, (before, after) in zip(np.flatnonzero(present), counts):

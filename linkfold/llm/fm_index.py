@@ -44,7 +44,7 @@ class WaveletTree:
             symbols = np.concatenate([symbols.compress(~bits), symbols.compress(bits)])
 
     def sorted_rank(self, at: np.ndarray, symbols: np.ndarray | None = None) -> np.ndarray:
-        """How many symbols are smaller, or equal and before ``at``; by default, than the one there."""
+        """Count the smaller symbols and the equal ones before ``at``, by default for its own."""
         for level, bits in enumerate(self._levels):
             ones = bits.rank(at)
             right = bits[at] if symbols is None else symbols >> level & 1
@@ -91,7 +91,7 @@ class FMIndex:
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
-    """Prefix doubling that re-sorts only tied suffixes. The last symbol must be the sole smallest."""
+    """Prefix doubling that re-sorts only tied suffixes. The text ends in its only 0."""
     order, rank = np.arange(len(text)), text.astype(np.int64)
     tied, depth = np.arange(len(text)), 1
     while len(tied):

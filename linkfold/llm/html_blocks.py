@@ -17,7 +17,9 @@ _BLOCK_TAGS = frozenset(
     " figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav"
     " ol p pre search section summary table tbody td tfoot th thead tr ul".split()
 )
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 _UNREAD_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
 _RAW_TEXT_TAGS = "iframe|noembed|noframes|noscript|script|style|textarea|title"
 _ENDED_BY_SIBLING = {
@@ -62,7 +64,7 @@ _LONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """``mark`` is what the element's own markup says; ``plain`` counts unlinked characters in it."""
+    """``mark`` is what the element's own markup says; ``plain`` counts its unlinked text."""
 
     tag: str
     parent: Element | None
@@ -92,7 +94,8 @@ class Page:
 
         parts = _MARKUP.split(source.lstrip("﻿"))
         self._add_text(parts[0])
-        for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
+        tags_and_texts = zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5])
+        for closing, tag, attributes, text in tags_and_texts:
             if closing:
                 self._close(tag.lower())
             elif tag:
@@ -136,7 +139,7 @@ class Page:
         if attributes and tag not in ("html", "body"):
             values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
             linked = linked or tag == "a" and "href" in values
-            hidden = hidden or "hidden" in values or bool(_NOT_SHOWN.search(values.get("style", "")))
+            hidden |= "hidden" in values or bool(_NOT_SHOWN.search(values.get("style", "")))
             if tag in _BLOCK_TAGS and mark != BOILERPLATE:
                 mark = _named_mark(values) or mark
         hidden = hidden or parent.hidden

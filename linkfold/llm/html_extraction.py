@@ -62,7 +62,10 @@ def extract_main_text(pages: DataFrame, weights: Sequence[float] | None = None)
 
 
 def fit_block_classifier(
-    pages: DataFrame, sample_pages: int = 1_000, max_blocks: int = 20_000, prior_strength: float = 20.0
+    pages: DataFrame,
+    sample_pages: int = 1_000,
+    max_blocks: int = 20_000,
+    prior_strength: float = 20.0,
 ) -> np.ndarray:
     """Logistic weights from at most ``max_blocks`` marked blocks of about ``sample_pages`` pages.
 
@@ -70,7 +73,9 @@ def fit_block_classifier(
     """
     sample = random_share(pages.select(text_of("html").alias("text")), sample_pages)
     with temporary_tables():
-        marked = materialize(sample.mapInArrow(_marked_blocks, "features array<double>, label double"))
+        marked = materialize(
+            sample.mapInArrow(_marked_blocks, "features array<double>, label double")
+        )
         examples = bounded_sample(marked, max_blocks).collect()
     prior = np.array(list(PRIOR_WEIGHTS.values()))
     features = np.array([row.features for row in examples]).reshape(-1, len(prior))
@@ -135,7 +140,8 @@ def _evidence(page: Page) -> tuple[np.ndarray, np.ndarray]:
         if element.parent in dense:
             dense.add(element)
         if element.mark == CONTENT and around >= 0:
-            odds[element] = max(around, _ARTICLE_ODDS if element.tag == "article" else _CONTAINER_ODDS)
+            own = _ARTICLE_ODDS if element.tag == "article" else _CONTAINER_ODDS
+            odds[element] = max(around, own)
         elif element.mark == BOILERPLATE:
             # Neither a wrapper of the whole page nor the heading of an article is boilerplate.
             holds_title = element in titled and (around > 0 or 2 * element.plain > total)

@@ -99,7 +99,9 @@ def _ranked(occurrences: DataFrame, min_documents: int) -> DataFrame:
     return ordered.mapInArrow(rank, f"{_OCCURRENCES}, rank long, holders long")
 
 
-def _rank_holders(batches: Iterable[pa.RecordBatch], min_documents: int) -> Iterator[pa.RecordBatch]:
+def _rank_holders(batches: Iterable[pa.RecordBatch], min_documents: int) -> Iterator[
+    pa.RecordBatch
+]:
     """Add each document's place among those that hold a hash, and their number.
 
     Both are exact up to ``min_documents``, which is all that a decision needs.
@@ -123,7 +125,8 @@ def _rank_holders(batches: Iterable[pa.RecordBatch], min_documents: int) -> Iter
 def _bitmaps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         bitmaps = [_deflate(positions.values.to_numpy()) for positions in batch["dropped"]]
-        yield batch.drop_columns("dropped").append_column("keep_bitmap", pa.array(bitmaps, "binary"))
+        documents = batch.drop_columns("dropped")
+        yield documents.append_column("keep_bitmap", pa.array(bitmaps, "binary"))
 
 
 def _deflate(dropped: np.ndarray) -> bytes:

@@ -90,7 +90,7 @@ def hamming_links(fingerprints: DataFrame, distance: int, max_bucket: int = 1_00
 def _entries(
     rows: DataFrame, parents: list[int], chains: list[Chain], segments: int, distance: int
 ) -> DataFrame:
-    """(chain, key, fingerprint) under each chain that ``parents`` split into; extends ``chains``."""
+    """Split the ``parents``, extending ``chains``; (chain, key, fingerprint) under each child."""
     first, key_masks = len(chains), []
     for parent in parents:
         children = chains[parent].split(segments, distance)
@@ -119,7 +119,7 @@ def _link_buckets(_: int, rows: pa.Table, chains: list[Chain], distance: int) ->
 
 
 def _connect(key: np.ndarray, value: np.ndarray, tests: list[tuple[int, int]]) -> np.ndarray:
-    """Compare each row with the rows 1, 2, ... places before it in its bucket; return their roots."""
+    """The root of each row, after comparing it with the rows before it in its bucket."""
     later = root = np.arange(len(key))
     place = later - run_heads(run_starts(key))
     for gap in range(1, place.max() + 1):

@@ -35,7 +35,8 @@ class ClassDensity:
     @classmethod
     def of(cls, prior: float, mean: np.ndarray, covariance: np.ndarray) -> ClassDensity:
         factor = np.linalg.cholesky(covariance)
-        return cls(mean, np.linalg.inv(factor), float(np.log(prior) - np.log(factor.diagonal()).sum()))
+        log_scale = np.log(prior) - np.log(factor.diagonal()).sum()
+        return cls(mean, np.linalg.inv(factor), float(log_scale))
 
     def log_density(self, features: Column) -> Column:
         centered = [features[i] - value for i, value in enumerate(self.mean.tolist())]
@@ -55,11 +56,12 @@ class QualityClassifier:
     bad: ClassDensity | None = None
 
     def score(self, featured: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """Add ``score``, the chance of label 1, and ``predicted``: 1 from ``threshold`` on, else 0."""
+        """Add ``score``, the chance of label 1, and ``predicted``: 1 from ``threshold`` on."""
         score = F.lit(self.base_rate)
         if self.good and self.bad:
             features = F.col("features")
-            score = 1 / (1 + F.exp(self.bad.log_density(features) - self.good.log_density(features)))
+            log_odds = self.good.log_density(features) - self.bad.log_density(features)
+            score = 1 / (1 + F.exp(-log_odds))
         predicted = (F.col("score") >= threshold).cast("int")
         return featured.withColumn("score", score).withColumn("predicted", predicted)
 

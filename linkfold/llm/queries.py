@@ -42,7 +42,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir)
     rules = learn_quality_rules(docs, read_table(spark, data_dir, "labels"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judge_quality(docs, rules).select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+    return judge_quality(docs, rules).select(
+        "doc_id", *counts, "base_failed", "kept", "rejected_by"
+    )
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +65,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in 13-word benchmark phrases, and of which items."""
-    found = find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
-    return found.select(
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return find_contamination(_documents(spark, data_dir), benchmark).select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -120,7 +122,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all documents to a token store, and report each one's place and checksum as read back."""
+    """Write all documents to a token store; report each one's place and checksum as read back."""
     folder = work_folder(spark, "tokens")
     encoder = DocumentEncoder(tokenizer_path(WORD_TOKENIZER_FILE), end_id=1, drops_white_space=True)
     write_token_store(_documents(spark, data_dir), folder, encoder)

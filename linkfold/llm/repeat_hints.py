@@ -27,7 +27,8 @@ _NAMING, _PLACING = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 
 # A window is (fingerprint, id, version, start); a repeat is the last three of it and of its source.
 _WINDOW_FIELDS, _REPEAT_FIELDS = 4, 6
-_HINT = ["id", "version", "start", "end", "source_id", "source_version", "source_start", "source_end"]
+_RANGE = ["id", "version", "start", "end"]
+_HINT = [*_RANGE, *(f"source_{name}" for name in _RANGE)]
 
 
 def repeat_hints(texts: DataFrame, window: int, text_bytes: int, chunk_bytes: int) -> DataFrame:
@@ -106,7 +107,9 @@ def _stretches(window: int, packets: pa.Table) -> pa.Table:
     """Join consecutive repeats whose sources lie in one tile."""
     repeats = unpack(packets, _REPEAT_FIELDS)
     ids, versions, starts, *source, source_starts = repeats[:, np.lexsort(repeats[2::-1])]
-    opens = run_starts(ids, versions, starts // TILE_WINDOWS, *source, source_starts // TILE_WINDOWS)
+    opens = run_starts(
+        ids, versions, starts // TILE_WINDOWS, *source, source_starts // TILE_WINDOWS
+    )
     opens[1:] |= np.diff(starts) > 1
     at = np.flatnonzero(opens)
 

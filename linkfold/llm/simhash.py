@@ -83,7 +83,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
         .select("doc_id", "id", "version", "hashed.fingerprint")
     )
     distinct = materialize(
-        hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("low"), F.count("*").alias("copies"))
+        hashed.groupBy("fingerprint").agg(F.expr("min(doc_id) low"), F.expr("count(*) copies"))
     )
     linked = label_nodes(hamming_links(distinct, max_distance))
     # Most fingerprints belong to one document and have no link; they need no row here.

@@ -64,7 +64,7 @@ def dedup_substrings(
     if window_words < 1:
         raise ValueError(f"window_words must be at least 1, got {window_words}")
     key, text_bytes = _measure(docs)
-    texts = docs.select(*(column.alias(name) for name, column in key.items()), text_of().alias("text"))
+    texts = docs.withColumns(key).select(*key, text_of().alias("text"))
     with temporary_tables() as keep, short_lived_shuffles(docs.sparkSession):
         hints = materialize(repeat_hints(texts, window_words, text_bytes, chunk_bytes))
         passages = materialize(_passages(texts, hints))
@@ -138,7 +138,7 @@ def _measure(docs: DataFrame) -> tuple[dict[str, Column], int]:
 
 
 def _passages(texts: DataFrame, hints: DataFrame) -> DataFrame:
-    """(id, version, start, tile, reference, text): both sides of the hints, by their source tile."""
+    """(id, version, start, tile, reference, text): both sides of the hints, by source tile."""
     tile = f"xxhash64(source_id, source_version, source_start DIV {TILE_WINDOWS}) AS tile"
     source = (f"source_{name} AS {name}" for name in ("id", "version", "start", "end"))
     references = _merged(hints.selectExpr(*source, tile)).withColumn("reference", F.lit(True))
@@ -151,7 +151,9 @@ def _passages(texts: DataFrame, hints: DataFrame) -> DataFrame:
 
     def quote(words: Column) -> Column:
         def with_text(part: Column) -> Column:
-            quoted = F.slice(words, (part.start + 1).cast("int"), (part.end - part.start).cast("int"))
+            quoted = F.slice(
+                words, (part.start + 1).cast("int"), (part.end - part.start).cast("int")
+            )
             return part.withField("text", F.array_join(quoted, " ")).dropFields("end")
 
         return F.transform("ranges", with_text)
@@ -193,7 +195,9 @@ def _confirm(passages: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     )
     busiest = loads.orderBy(F.desc("demand"), "shard").take(_MOST_BROADCAST_SHARDS)
     totals = accumulate(load.weight for load in busiest)
-    chosen = [load.shard for load, total in zip(busiest, totals) if total <= broadcast_budget(spark)]
+    chosen = [
+        load.shard for load, total in zip(busiest, totals) if total <= broadcast_budget(spark)
+    ]
     shared = F.col("shard").isin(chosen)
 
     copies = f"ceil(demand / {_DEMAND_PER_COPY * shard_bytes}) AS copies"
@@ -206,7 +210,8 @@ def _match_in_place(passages: DataFrame, window: int) -> DataFrame:
     references, suspects = passages.where("reference"), passages.where("NOT reference")
 
     def build(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
-        return pa.table({"shard": [key[0].as_py()], "built": [cloudpickle.dumps(ReferenceShard(rows))]})
+        pickled = cloudpickle.dumps(ReferenceShard(rows))
+        return pa.table({"shard": [key[0].as_py()], "built": [pickled]})
 
     grouped = references.repartition(shuffle_width(spark), "shard").groupBy("shard")
     built = grouped.applyInArrow(build, "shard long, built binary").collect()

@@ -63,12 +63,14 @@ def text_shares(counts: Column) -> dict[str, tuple[Column, Column]]:
 def text_statistics(counts: Column) -> dict[str, Column]:
     """Length, mean word length and the proportions, as doubles. A proportion of nothing is 0."""
     ratios = {"word_length": (counts["word_chars"], counts["n_words"])} | text_shares(counts)
-    statistics = {name: part / F.greatest(whole, F.lit(1)) for name, (part, whole) in ratios.items()}
+    statistics = {
+        name: part / F.greatest(whole, F.lit(1)) for name, (part, whole) in ratios.items()
+    }
     return {"n_words": counts["n_words"].cast("double")} | statistics
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` evaluated once, even where ``body`` uses it inside a lambda."""
+    """``body(value)`` with ``value`` evaluated once, even if ``body`` uses it in a lambda."""
     return F.transform(F.array(value), body)[0]
 
 

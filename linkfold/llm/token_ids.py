@@ -48,9 +48,12 @@ class PieceMemo:
         self._known: dict[bytes, bytes] = {}
 
     def encode(
-        self, pieces: pa.Array, offsets: np.ndarray, encode_new: Callable[[list[bytes]], Iterable[bytes]]
+        self,
+        pieces: pa.Array,
+        offsets: np.ndarray,
+        encode_new: Callable[[list[bytes]], Iterable[bytes]],
     ) -> pa.Array:
-        """The packed ids of texts that consist of the ``pieces`` between consecutive ``offsets``."""
+        """The packed ids of texts made of the ``pieces`` between consecutive ``offsets``."""
         numbered = pc.dictionary_encode(pieces)
         distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
         ids = list(map(self._known.get, distinct))

@@ -68,7 +68,8 @@ class DocumentEncoder:
         self._tokenizer.no_padding()
         self._drops_white_space, self._memo = drops_white_space, PieceMemo()
         self.end_id = end_id
-        self.id_type = "<u2" if max(end_id, *self._tokenizer.get_vocab().values()) < 2**16 else "<u4"
+        largest_id = max(end_id, *self._tokenizer.get_vocab().values())
+        self.id_type = "<u2" if largest_id < 2**16 else "<u4"
 
     def serialize(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids and the end id, as they are stored."""
@@ -84,7 +85,9 @@ class DocumentEncoder:
 
     def _encode(self, pieces: list[bytes]) -> Iterator[bytes]:
         for start in range(0, len(pieces), _PIECES_PER_CALL):
-            texts = [piece.decode(errors="replace") for piece in pieces[start : start + _PIECES_PER_CALL]]
+            texts = [
+                piece.decode(errors="replace") for piece in pieces[start : start + _PIECES_PER_CALL]
+            ]
             for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
                 yield np.array(encoding.ids, ID_TYPE).tobytes()
 
@@ -123,9 +126,12 @@ def write_token_store(
             .mapInArrow(write, f"doc_id long, part long, start long, {_PLACES}")
         )
         totals = sorted(written.groupBy("part").sum("n_tokens").collect())
-        before = zip((part for part, _ in totals), offsets_of([size for _, size in totals]).tolist())
-        shifts = counted(small_table(spark, list(before), "part long, shift long"), len(totals))
-        index = lookup(written, shifts, "part", "shift").withColumn("start", F.expr("start + shift"))
+        starts = offsets_of([size for _, size in totals]).tolist()
+        before = [(part, start) for (part, _), start in zip(totals, starts)]
+        shifts = counted(small_table(spark, before, "part long, shift long"), len(totals))
+        index = lookup(written, shifts, "part", "shift").withColumn(
+            "start", F.expr("start + shift")
+        )
         index.drop("part", "shift").write.parquet(f"{folder}/index")
 
     with system.open_output_stream(f"{path}/dictionary.zstd", compression=None) as stream:
@@ -176,12 +182,17 @@ def _train(samples: list[bytes], size: int, level: int) -> bytes:
 
 
 def _write_frames(
-    folder: str, encoder: Broadcast, dictionary: bytes, level: int, batches: Iterable[pa.RecordBatch]
+    folder: str,
+    encoder: Broadcast,
+    dictionary: bytes,
+    level: int,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     chunks = text_chunks(batches)
     if (first := next(chunks, None)) is None:
         return
     part, tokens = TaskContext.get().partitionId(), 0
+    id_bytes = np.dtype(encoder.value.id_type).itemsize
     name = f"{part:06d}-{uuid.uuid4().hex[:12]}.bin"
     shared = zstandard.ZstdCompressionDict(dictionary)
     codec = zstandard.ZstdCompressor(level, shared, write_checksum=True, write_dict_id=False)
@@ -192,7 +203,7 @@ def _write_frames(
             serialized = encoder.value.serialize(chunk["text"])
             frames = list(map(codec.compress, serialized))
             lengths = np.array(list(map(len, frames)))
-            counts = np.array(list(map(len, serialized))) // np.dtype(encoder.value.id_type).itemsize
+            counts = np.array(list(map(len, serialized))) // id_bytes
             rows = {
                 "doc_id": chunk["doc_id"],
                 "part": pa.repeat(part, len(frames)),

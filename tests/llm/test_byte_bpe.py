@@ -22,7 +22,9 @@ pytestmark = pytest.mark.concurrent
 def library():
     lines = Path(tokenizer_path(queries.BYTE_RANKS_FILE)).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 def tokenizer():

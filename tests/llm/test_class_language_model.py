@@ -93,8 +93,8 @@ def test_scores_equal_a_plain_class_model(spark, order, common_words):
 
     result = model.score(with_clashes(documents(spark, rows))).fillna(-1).drop("perplexity")
     expected = [
-        (-1 if doc_id is None else doc_id, *plain_base(counts, counts.total(), text), plain_score(text))
-        for doc_id, text in rows
+        (-1 if i is None else i, *plain_base(counts, counts.total(), text), plain_score(text))
+        for i, text in rows
     ]
     assert np.array(sorted(result.collect())) == pytest.approx(np.array(sorted(expected)))
     assert model.transitions.sum(-1) == pytest.approx(1)

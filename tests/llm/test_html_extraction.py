@@ -39,7 +39,8 @@ LAYOUTS = {
     "table": f"<table><tr><td>{MENU}<td>{STORY}<tr><td>Ours <a href=x>Terms of use</a></table>",
     "wrapped in a form": f"<form><nav>{MENU}</nav><div id=content>{STORY}</div></form>",
     "own header": f"<ARTICLE><header><h1>A title</h1></header>{BODY}</ARTICLE><p>We use cookies.",
-    "hidden": f"<article>{STORY}<p hidden>a<p style='display: none'>b</p><svg><text>c</svg></article>",
+    "hidden": f"""<article>{STORY}<p hidden>a<p style='display: none'>b</p>
+        <svg><text>c</svg></article>""",
 }
 
 
@@ -56,7 +57,8 @@ def test_weights_learned_on_one_layout_serve_the_others(spark, data_root):
 
 def test_markup_goes_and_references_are_decoded():
     page = """<article><p title="a>b">1 &lt; 2 <i>&amp;amp;</i>&nbsp; x < y<br>caf&eacute;
-        &#x1F600;<!-- <p>no --><script>if (a<b) "</p>"</script><style>p{}</style>s<b>plit</article>"""
+        &#x1F600;<!-- <p>no --><script>if (a<b)
+        "</p>"</script><style>p{}</style>s<b>plit</article>"""
     assert main_text(page, PRIOR) == "1 < 2 &amp; x < y café 😀split"
 
 
@@ -65,7 +67,9 @@ def test_the_cut_is_the_cheapest_labeling(seed):
     draw = random.Random(seed)
     for _ in range(40):
         wishes = [draw.randint(-9, 9) for _ in range(7)]
-        ties = [(a, b, draw.randint(0, 5)) for a, b in draw.choices([*combinations(range(7), 2)], k=9)]
+        ties = [
+            (a, b, draw.randint(0, 5)) for a, b in draw.choices([*combinations(range(7), 2)], k=9)
+        ]
         costs = {
             sides: sum(abs(wish) for wish, side in zip(wishes, sides) if side != (wish > 0))
             + sum(cost for a, b, cost in ties if sides[a] != sides[b])

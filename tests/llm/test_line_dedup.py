@@ -46,7 +46,9 @@ def plain_dedup(rows, min_length, min_documents):
         yield doc_id, len(lines), len(lines) - len(kept), "\n".join(kept)
 
 
-@pytest.mark.parametrize("min_length, min_documents, batch", [(40, 5, 7), (0, 2, 3), (40, 1, 10_000)])
+@pytest.mark.parametrize(
+    "min_length, min_documents, batch", [(40, 5, 7), (0, 2, 3), (40, 1, 10_000)]
+)
 def test_lines_go_as_in_plain_python(spark, configure, min_length, min_documents, batch):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": batch})
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})

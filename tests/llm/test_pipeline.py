@@ -18,8 +18,8 @@ def write_tables(folder, rows):
 
     ids, texts = ([row[side] for row in rows] for side in (0, 1))
     extras = dict.fromkeys(["lang", "source", *CLASHING], pa.nulls(len(rows), "string"))
-    sizes = pa.nulls(len(rows), "int64")
-    write("documents", doc_id=pa.array(ids, "int64"), text=pa.array(texts, "string"), n_chars=sizes, **extras)
+    extras["n_chars"] = pa.nulls(len(rows), "int64")
+    write("documents", doc_id=pa.array(ids, "int64"), text=pa.array(texts, "string"), **extras)
     write("labels", doc_id=[0, 1, 2, 3, 10, 11, 12, None], quality=[1, 1, 1, 1, 0, 0, 0, None])
     write("benchmark", item_id=[1, None], text=[QUESTION, None])
 
@@ -29,7 +29,9 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     junk = numbered((prose(105 + 6 * n, 10 + n).replace(" ", "$$$ ") for n in range(4)), 10)
     copies = [(20, prose(100, 0)), clean[1], (21, clean[2][1].replace(" ", "  ", 3))]
     others = [(30, f"{prose(100, 30)} {QUESTION}"), (31, f"{prose(20_000, 31)} {QUESTION}")]
-    write_tables(tmp_path, [*clean, *junk, *copies, *others, (None, prose(90, 40)), *numbered(ODD_TEXTS, 50)])
+    write_tables(
+        tmp_path, [*clean, *junk, *copies, *others, (None, prose(90, 40)), *numbered(ODD_TEXTS, 50)]
+    )
 
     good = {0, 1, 2, 3, 4, 5, 31, None}
     survivors = [good | {20, 21, 30}, good | {20, 21, 30}, good | {30}, good]

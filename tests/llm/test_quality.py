@@ -33,7 +33,8 @@ def plain_counts(text):
     repeats = {i + k for i, window in enumerate(windows) if seen[window] > 1 for k in range(3)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 50 or 2 * len(repeats) > len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeats), failed
+    dup_lines = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), symbols, dup_lines, len(repeats), failed
 
 
 def labels(spark, rows):
@@ -81,7 +82,9 @@ def test_nothing_is_learned_without_a_difference(target):
 
 
 def test_rules_judge_unseen_documents(spark, data_root):
-    docs, known = (read_table(spark, data_root / "sf0.01", name) for name in ("documents", "labels"))
+    docs, known = (
+        read_table(spark, data_root / "sf0.01", name) for name in ("documents", "labels")
+    )
     rules = learn_quality_rules(docs, known.where("doc_id % 3 > 0"), max_examples=250)
     unseen = judge_quality(docs, rules).join(known.where("doc_id % 3 = 0"), "doc_id")
     assert unseen.selectExpr("avg(int(isnull(rejected_by) = (quality = 1)))").first()[0] >= 0.97
@@ -109,9 +112,13 @@ def test_the_score_job_predicts_held_out_labels(spark, data_root):
 
 def test_scores_are_gaussian_posteriors(spark):
     draw = np.random.default_rng(1)
-    points = [draw.normal(0.3 * k, 1, (size, 8)) @ (np.eye(8) + 0.2 * k) for k, size in numbered([40, 80])]
+    points = [
+        draw.normal(0.3 * k, 1, (size, 8)) @ (np.eye(8) + 0.2 * k) for k, size in numbered([40, 80])
+    ]
     everything = np.vstack(points)
-    featured = small_table(spark, numbered(everything.tolist()), "doc_id long, features array<double>")
+    featured = small_table(
+        spark, numbered(everything.tolist()), "doc_id long, features array<double>"
+    )
     model = fit_quality_classifier(featured, labels(spark, numbered([0] * 40 + [1] * 80)), 0.5, 0.2)
 
     own = [np.cov(rows.T, bias=True) for rows in points]
@@ -129,9 +136,13 @@ def test_scores_are_gaussian_posteriors(spark):
 def test_odd_rows_and_labels_give_defined_results(spark):
     rows = [*numbered([*ODD_TEXTS, prose(80, 1), prose(90, 2)]), (None, "no id"), (4, "one")]
     docs = with_clashes(documents(spark, rows))
-    known = labels(spark, [(0, 0), (7, 0), (9, 1), (10, 1), (10, 1), (4, 0), (4, 1), (5, None), (None, 1)])
+    known = labels(
+        spark, [(0, 0), (7, 0), (9, 1), (10, 1), (10, 1), (4, 0), (4, 1), (5, None), (None, 1)]
+    )
     featured = with_quality_features(docs)
-    scores = dict(fit_quality_classifier(featured, known).score(featured)["doc_id", "score"].collect())
+    scores = dict(
+        fit_quality_classifier(featured, known).score(featured)["doc_id", "score"].collect()
+    )
     assert all(0 <= score <= 1 for score in scores.values()) and scores[9] > 0.5 > scores[0]
     kept = filter_quality(docs, learn_quality_rules(docs, known))
     assert sorted(row.doc_id for row in kept.collect()) == [9, 10]

@@ -40,10 +40,14 @@ def plain_dedup(rows, window):
 @pytest.mark.parametrize("alphabet, window", [("a", 3), ("ab", 1), ("ab", 6), ("abcd", 4)])
 def test_matching_statistics_equal_a_plain_search(alphabet, window):
     draw = random.Random(window)
-    text, query = ("".join(draw.choices(letters, k=300)) for letters in (alphabet, alphabet * 9 + "z"))
+    text, query = (
+        "".join(draw.choices(letters, k=300)) for letters in (alphabet, alphabet * 9 + "z")
+    )
     lengths, ends = SuffixAutomaton(text.encode()).matching_statistics(query.encode(), window)
     for stop, (length, end) in enumerate(zip(lengths, ends), 1):
-        assert length == max(n for n in range(min(window, stop) + 1) if query[stop - n : stop] in text)
+        assert length == max(
+            n for n in range(min(window, stop) + 1) if query[stop - n : stop] in text
+        )
         assert end == text.index(query[stop - length : stop]) + length - 1
 
 
@@ -64,7 +68,9 @@ def test_packets_make_the_round_trip(fields):
 
 
 @pytest.mark.parametrize("window, budget", [(20, 1 << 25), (5, 60_000), (20, 0), (1, 0)])
-def test_removals_equal_plain_python_however_many_shards_are_broadcast(spark, configure, window, budget):
+def test_removals_equal_plain_python_however_many_shards_are_broadcast(
+    spark, configure, window, budget
+):
     configure({BROADCAST_SETTING: budget})
     draw = random.Random(window)
     pool = [prose(draw.randrange(3, 60), seed) for seed in range(25)]
@@ -75,7 +81,9 @@ def test_removals_equal_plain_python_however_many_shards_are_broadcast(spark, co
     rows += rows[20:25]
     draw.shuffle(rows)
     result = dedup_substrings(with_clashes(documents(spark, rows)), window, 1_000, 20_000).collect()
-    actual = [(row.doc_id, row.n_words, row.n_removed, split_words(row.kept_text)) for row in result]
+    actual = [
+        (row.doc_id, row.n_words, row.n_removed, split_words(row.kept_text)) for row in result
+    ]
     same_rows(actual, plain_dedup(rows, window))
 
 

@@ -47,7 +47,9 @@ def test_odd_rows_come_back_in_id_order(spark, configure, tmp_path, file_name, e
 
     stored = read_token_store(spark, folder).orderBy("start").collect()
     ids, texts = zip(*rows)
-    same_rows([(row.doc_id, row.ids) for row in stored], zip(ids, plain_ids(texts, file_name, end_id)))
+    same_rows(
+        [(row.doc_id, row.ids) for row in stored], zip(ids, plain_ids(texts, file_name, end_id))
+    )
     assert [row.doc_id for row in stored] == [*sorted(ids[1:]), None]
     assert [row.start for row in stored] == [0, *accumulate(row.n_tokens for row in stored[:-1])]
     chosen = read_token_store(spark, folder, "doc_id IN (4, 6)").collect()

@@ -22,12 +22,12 @@ from linkfold.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the base limits or the rules learned from the labels reject, null texts included."""
+    """Drop what the base limits or rules learned from the labels reject, null texts included."""
     return filter_quality(docs, learn_quality_rules(docs, read_table(spark, sf_dir, "labels")))
 
 
 def strip_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each long line of five or more documents in the last of them only; update ``n_chars``."""
+    """Leave each long line of five or more documents only in the last one; update ``n_chars``."""
     return remove_shared_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -117,19 +117,26 @@ class ByteBpe:
         return [token for token in ids if token is not None]
 
 
-def encode(docs: DataFrame, tokenizer: ByteBpe, packed: bool = False) -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer: ByteBpe, packed: bool = False, round_trip: bool = False
+) -> DataFrame:
     """Add ``n_tokens`` and ``ids``: a list, or little-endian 32-bit integers if ``packed``.
 
     Each row's whole text is encoded on its own, with no special tokens. A null or empty text has
     no ids. Bytes that are not valid UTF-8 are encoded as the replacement character.
+    ``round_trip`` also adds what ``decode`` would, without a second Python worker per task.
     """
     shared = share(docs.sparkSession, tokenizer)
 
     def encode_chunk(texts: pa.Array) -> dict:
         ids = shared.value.encode_texts(texts)
-        return {"n_tokens": id_counts(ids), "ids": ids if packed else id_lists(ids)}
+        return {
+            "n_tokens": id_counts(ids),
+            "ids": ids if packed else id_lists(ids),
+            "decoded": shared.value.decode_ids(id_lists(ids)) if round_trip else None,
+        }
 
-    fields = f"n_tokens long, ids {ids_column_type(packed)}"
+    fields = f"n_tokens long, ids {ids_column_type(packed)}" + ", decoded binary" * round_trip
     return with_fields(docs, by_chunks(encode_chunk, fields, text_of(), chunk_bytes=_CHUNK_BYTES))
 
 

@@ -66,7 +66,7 @@ def test_broken_utf8_and_unknown_ids(spark):
     own = tokenizer()
     # Deliberately corrupted text, made up for the test.
     broken = spark.sql("SELECT string(X'61FF62') AS text")
-    assert decode(encode(broken, own), own).select("decoded").first()[0] == "a�b".encode()
+    assert encode(broken, own, round_trip=True).select("decoded").first()[0] == "a�b".encode()
     with pytest.raises(IndexError):
         own.decode_ids(pa.array([[60_000]]))
 

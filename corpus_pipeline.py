@@ -44,7 +44,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``n_tokens``, the ``ids``, and ``lossless``: whether they decode to the text again."""
     tokenizer = byte_bpe.ByteBpe.from_file(tokenizer_path(BYTE_RANKS_FILE))
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, tokenizer), tokenizer)
+    decoded = byte_bpe.encode(docs, tokenizer, round_trip=True)
     lossless = F.col("decoded") == text_of().cast("binary")
     return decoded.withColumn("lossless", lossless).drop("decoded")
 

@@ -28,7 +28,8 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     clean = numbered(f"{prose(100 + 10 * seed, seed)}\n{FOOTER}" for seed in range(6))
     junk = numbered((prose(105 + 6 * n, 10 + n).replace(" ", "$$$ ") for n in range(4)), 10)
     copies = [(20, prose(100, 0)), clean[1], (21, clean[2][1].replace(" ", "  ", 3))]
-    others = [(30, f"{prose(100, 30)} {QUESTION}"), (31, f"{prose(20_000, 31)} {QUESTION}")]
+    others = [(30, f"{prose(100, 30)} {QUESTION}")]
+    others += [(31, f"{prose(20_000, 31)} {QUESTION}\n{FOOTER}")]
     write_tables(
         tmp_path, [*clean, *junk, *copies, *others, (None, prose(90, 40)), *numbered(ODD_TEXTS, 50)]
     )
@@ -44,7 +45,7 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
 
     rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert len(rows) == len(good) and {row.doc_id for row in rows} == good
-    assert [row.doc_id for row in rows if FOOTER in row.text] == [5]
+    assert [row.doc_id for row in rows if FOOTER in row.text] == [31]
     assert all(row.lossless and row.n_tokens == len(row.ids) > 0 for row in rows)
     assert all(row.n_chars == len(row.text) for row in rows)
 

@@ -32,8 +32,8 @@ from linkfold.functions.arrays import Slice, shuffled_order, smallest_by_group,
 from linkfold.operators.edges import fill_ends
 from linkfold.plans.buckets import TaskLimits, apply_in_buckets, apply_in_slices
 from linkfold.plans.iteration import Step
-from linkfold.plans.joins import fits_broadcast
-from linkfold.plans.scratch import materialize, row_count, temporary_tables, write_counted
+from linkfold.plans.joins import fits_broadcast, measured_bytes
+from linkfold.plans.scratch import counted, materialize, row_count, temporary_tables, write_counted
 
 # An iteration's table holds two kinds of rows.
 # Memberships (node, group) feed the next iteration. The one with node = group heads a piece and
@@ -67,9 +67,9 @@ class Contraction:
     stats_type = ContractionStats
     needs_earlier_tables = True
 
-    def __init__(self, edges: DataFrame, by: str | None = None, limits: TaskLimits | None = None):
+    def __init__(self, edges: DataFrame, by: str | None = None):
         self._spark = edges.sparkSession
-        self._limits = limits or TaskLimits.of(self._spark)
+        self._limits = TaskLimits.of(self._spark)
         self._by = by
         self._graph = ["graph"] if by else []
         self._edges = fill_ends(edges, *([f"`{by}` AS graph"] if by else []))
@@ -93,7 +93,7 @@ class Contraction:
 
     def is_nearly_done(self, steps: list[Step[ContractionStats]]) -> bool:
         """Whether the next iteration, if one is needed, has a single bucket and so is the last."""
-        return self._limits.remainder_buckets(steps[-1].stats.open_memberships) == 1
+        return self._buckets(self._open(steps[-1])) == 1
 
     def final_labels(self, steps: list[Step[ContractionStats]]) -> DataFrame:
         """The labels of a run that is nearly done, without storing its last iteration."""
@@ -101,17 +101,21 @@ class Contraction:
 
     def _merge_input(self) -> DataFrame:
         schema = T.StructType([self._schema[n] for n in (*self._graph, "node", "group", "fanout")])
-        collapsed = apply_in_slices(self._edges, self._limits.bucket_rows, _collapse, schema)
-        memberships = materialize(collapsed)
-        return self._merge(memberships, self._limits.buckets(row_count(memberships)), iteration=1)
+        return self._merge(materialize(apply_in_slices(self._edges, _collapse, schema)), 1)
 
     def _merge_open(self, steps: list[Step[ContractionStats]]) -> DataFrame:
-        memberships = self._read(steps[-1]).where(_MEMBERSHIP).drop("parent")
-        buckets = self._limits.remainder_buckets(steps[-1].stats.open_memberships)
-        return self._merge(memberships, buckets, iteration=len(steps) + 1)
+        return self._merge(self._open(steps[-1]), len(steps) + 1)
 
-    def _merge(self, memberships: DataFrame, buckets: int, iteration: int) -> DataFrame:
-        merge = partial(_merge_bucket, iteration=iteration)
+    def _open(self, step: Step[ContractionStats]) -> DataFrame:
+        memberships = self._read(step).where(_MEMBERSHIP).drop("parent")
+        return counted(memberships, step.stats.open_memberships)
+
+    def _buckets(self, memberships: DataFrame) -> int:
+        rows = row_count(memberships)
+        return self._limits.buckets(rows, measured_bytes(memberships, rows))
+
+    def _merge(self, memberships: DataFrame, iteration: int) -> DataFrame:
+        merge, buckets = partial(_merge_bucket, iteration=iteration), self._buckets(memberships)
         return apply_in_buckets(memberships, [*self._graph, "node"], buckets, merge, self._schema)
 
     def _label_from(self, steps: list[Step[ContractionStats]], pieces: DataFrame) -> DataFrame:

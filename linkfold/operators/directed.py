@@ -1,41 +1,28 @@
 """Strongly connected components.
 
-The job finds the edges that lie on a cycle and labels those as an undirected graph. Some nodes
-serve as landmarks, and each node learns the first landmark that reaches it and the first that it
-reaches. An edge whose ends disagree on either is on no cycle. One whose ends give the same
-landmark for both is on a cycle through it. The other edges are tested again.
+The job finds the edges that lie on a cycle and labels those as an undirected graph. Nodes are put
+in a random order, and each learns two landmarks: the first node that reaches it and the first that
+it reaches. An edge whose ends disagree on either is on no cycle. One whose ends give the same
+landmark for both is on a cycle through it. The other edges are tested again in other orders.
 
-The first test has a single landmark, the busiest node, which usually settles the giant component
-at the cost of two searches. Later ones make every node a landmark, in a fresh random order.
+The busiest node always comes first, which usually settles the giant component at once. As edges
+get fewer, several orders are tried side by side in the room that they leave.
 """
 
 from __future__ import annotations
 
-import itertools
-from functools import partial, reduce
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkfold.functions.arrays import Slice
 from linkfold.operators.components import label_nodes
-from linkfold.operators.edges import as_edges, fill_ends
-from linkfold.operators.remainder import finish_small_pieces
+from linkfold.operators.edges import ENDS, as_edges, fill_ends
 from linkfold.plans.joins import lookup, lookup_ends
-from linkfold.plans.scratch import (
-    counted,
-    materialize,
-    materialize_parts,
-    release,
-    row_count,
-    temporary_tables,
-)
+from linkfold.plans.scratch import counted, materialize_parts, release, row_count, temporary_tables
 
-_EDGE_SCHEMA = "src bigint, dst bigint"
-# A single landmark advances one link per step, so it is given up on in a graph deeper than this.
-_SEARCH_STEPS = 24
+# More orders than this at once decide hardly any more edges.
+_USEFUL_ORDERS = 16
 
 
 def label_strong_components(edges: DataFrame) -> DataFrame:
@@ -44,114 +31,81 @@ def label_strong_components(edges: DataFrame) -> DataFrame:
     with temporary_tables() as keep:
         pairs, undecided = materialize_parts(distinct, "true", "src <> dst")
         cyclic = [pairs.selectExpr("stack(2, src, src, dst, dst) AS (src, dst)")]
-        for attempt in itertools.count():
-            found, undecided = _classify(undecided, attempt)
-            rest, undecided = finish_small_pieces(undecided, _cyclic_edges, _EDGE_SCHEMA)
-            cyclic += [found, rest]
-            if undecided is None:
-                return keep(label_nodes(reduce(DataFrame.union, cyclic)))
+        busiest, orders = _busiest_node(undecided), range(0)
+        while row_count(undecided):
+            room = min(row_count(pairs) // row_count(undecided), _USEFUL_ORDERS)
+            orders = range(orders.stop, orders.stop + room)
+            found, undecided = _classify(undecided, orders, busiest)
+            cyclic.append(found.select(*ENDS))
+        return keep(label_nodes(reduce(DataFrame.union, cyclic)))
 
 
-def _classify(edges: DataFrame, attempt: int) -> list[DataFrame]:
+def _busiest_node(edges: DataFrame) -> int:
+    traffic = (
+        edges.selectExpr("stack(2, src, 1, 0, dst, 0, 1) AS (node, leaving, arriving)")
+        .groupBy("node")
+        .agg(F.expr("least(sum(leaving), sum(arriving)) AS traffic"))
+    )
+    return traffic.agg(F.max_by("node", "traffic")).first()[0] or 0
+
+
+def _classify(edges: DataFrame, orders: range, first: int) -> list[DataFrame]:
     """The edges proven to be on a cycle, and those not yet decided."""
     # On a single 64-bit value this hash is a permutation, so ranks can stand in for the nodes.
-    ranks = (f"xxhash64({attempt}, {end}) AS {end}" for end in ("src", "dst"))
-    ranked = edges.selectExpr("struct(src, dst) AS edge", *ranks)
-    ranked = counted(ranked, row_count(edges))
-    landmarks = _from_busiest_node(ranked) if attempt == 0 else None
-    if landmarks is None:
-        landmarks = _from_every_node(ranked)
+    ranks = (
+        f"xxhash64(seed, {end}) ^ xxhash64(seed, {first}L) ^ shiftleft(1L, 63) AS {end}"
+        for end in ENDS
+    )
+    seeded = edges.selectExpr(*ENDS, f"explode(sequence({orders[0]}, {orders[-1]})) AS seed")
+    ranked = seeded.selectExpr("struct(src, dst) AS edge", "seed", *ranks)
+    state = _landmarks(ranked)
+    landmarks = state.groupBy("seed", "node").agg(
+        F.expr("min(landmark) FILTER (WHERE forward) AS upstream"),
+        F.expr("min(landmark) FILTER (WHERE NOT forward) AS downstream"),
+    )
+    landmarks = counted(landmarks, row_count(state))
     verdicts = (
-        lookup_ends(ranked, landmarks, "upstream", "downstream")
-        .where("src_upstream <=> dst_upstream AND src_downstream <=> dst_downstream")
-        .selectExpr("edge.*", "(src_upstream = src_downstream) IS TRUE AS on_cycle")
+        lookup_ends(ranked, landmarks, "upstream", "downstream", by=["seed"])
+        .where("src_upstream = dst_upstream AND src_downstream = dst_downstream")
+        .groupBy("edge.src", "edge.dst")
+        .agg(F.expr("count(*) AS agreeing"), F.expr("any(src_upstream = src_downstream) AS cyclic"))
+        .where(f"agreeing = {len(orders)}")
     )
-    parts = materialize_parts(verdicts, "on_cycle", "NOT on_cycle")
-    release(landmarks)
-    return [counted(part.drop("on_cycle"), row_count(part)) for part in parts]
-
+    parts = materialize_parts(verdicts, "cyclic", "NOT cyclic")
+    release(state)
+    return parts
 
-def _as_landmarks(nodes: DataFrame) -> DataFrame:
-    return materialize(nodes.selectExpr("node", "node AS upstream", "node AS downstream"))
 
+def _landmarks(edges: DataFrame) -> DataFrame:
+    """A stored table (seed, forward, node, landmark), following edges forward and backward.
 
-def _from_busiest_node(edges: DataFrame) -> DataFrame | None:
-    busiest = (
-        edges.selectExpr("stack(2, src, 1, 0, dst, 0, 1) AS (node, leaving, arriving)")
-        .groupBy("node")
-        .agg(F.expr("least(sum(leaving), sum(arriving)) AS traffic"))
-        .orderBy(F.desc("traffic"), "node")
-        .limit(1)
+    Each node also adopts its landmark's landmark, which crosses a long path in few steps.
+    """
+    lane = ["seed", "forward"]
+    arcs = edges.selectExpr(
+        "seed", "stack(2, true, dst, src, false, src, dst) AS (forward, node, sender)"
     )
-    state = changed = _as_landmarks(busiest)
-    for _ in range(_SEARCH_STEPS):
-        state, changed = _take_best(state, _offers_along(edges, changed))
+    offers = arcs.selectExpr(*lane, "stack(2, node, least(node, sender), sender, sender)", "false")
+    state = None
+    while True:
+        best = (
+            offers.toDF(*lane, "node", "landmark", "held")
+            .groupBy(*lane, "node")
+            .agg(
+                F.expr("min(landmark) AS landmark"),
+                F.expr("NOT min(landmark) <=> min(landmark) FILTER (WHERE held) AS changed"),
+            )
+        )
+        earlier, (state, changed) = state, materialize_parts(best, "true", "changed")
+        if earlier is not None:
+            release(earlier)
         if not row_count(changed):
             return state
-    return None
-
-
-def _from_every_node(edges: DataFrame) -> DataFrame:
-    """Each node also adopts its landmarks' landmarks, which crosses a long path in few steps."""
-    nodes = edges.selectExpr("explode(array(src, dst)) AS node").distinct()
-    state = changed = _as_landmarks(nodes)
-    while row_count(changed):
-        offers = _offers_along(edges, changed)
-        for side in ("upstream", "downstream"):
-            named = state.where(f"{side} < node").selectExpr("node", f"{side} AS sender")
-            offers.append(lookup(named, state, "node AS sender", side, how="inner"))
-        state, changed = _take_best(state, offers)
-    return state
-
-
-def _offers_along(edges: DataFrame, changed: DataFrame) -> list[DataFrame]:
-    """The landmarks that the nodes which just changed pass forwards and backwards."""
-    forwards = edges.selectExpr("dst AS node", "src AS sender")
-    backwards = edges.selectExpr("src AS node", "dst AS sender")
-    return [
-        lookup(forwards, changed, "node AS sender", "upstream", how="inner"),
-        lookup(backwards, changed, "node AS sender", "downstream", how="inner"),
-    ]
-
-
-def _take_best(state: DataFrame, offers: list[DataFrame]) -> list[DataFrame]:
-    """Replace the stored (node, upstream, downstream) table; also return its changed rows."""
-    combine = partial(DataFrame.unionByName, allowMissingColumns=True)
-    best = (
-        reduce(combine, offers, state.selectExpr("node", "upstream", "downstream", "true AS own"))
-        .groupBy("node")
-        .agg(
-            F.expr("min(upstream) AS upstream"),
-            F.expr("min(downstream) AS downstream"),
-            F.expr(
-                """NOT (min(upstream) <=> min(upstream) FILTER (WHERE own)
-                        AND min(downstream) <=> min(downstream) FILTER (WHERE own)) AS changed"""
-            ),
+        sender = [*lane, "node AS sender"]
+        named = state.where("landmark < node").selectExpr(*lane, "node", "landmark AS sender")
+        heard = lookup(arcs, changed, sender, "landmark", how="inner").unionByName(
+            lookup(named, state, sender, "landmark", how="inner")
+        )
+        offers = heard.selectExpr(*lane, "node", "landmark", "false").union(
+            state.selectExpr(*lane, "node", "landmark", "true")
         )
-    )
-    parts = materialize_parts(best, "true", "changed")
-    release(state)
-    return parts
-
-
-def _cyclic_edges(edges: pa.Table) -> pa.Table:
-    local = Slice(edges, "src", "dst")
-    random = np.random.default_rng(0)
-    on_cycle = np.zeros(edges.num_rows, dtype=bool)
-    undecided = np.arange(edges.num_rows)
-    while len(undecided):
-        rank = random.permutation(local.size)
-        src, dst = rank[local.left[undecided]], rank[local.right[undecided]]
-        up, down = _first_upstream(src, dst, local.size), _first_upstream(dst, src, local.size)
-        alike = (up[src] == up[dst]) & (down[src] == down[dst])
-        on_cycle[undecided] = alike & (up[src] == down[src])
-        undecided = undecided[alike & ~on_cycle[undecided]]
-    return edges.select(["src", "dst"]).filter(on_cycle)
-
-
-def _first_upstream(src: np.ndarray, dst: np.ndarray, size: int) -> np.ndarray:
-    first = np.arange(size)
-    while (first[src] < first[dst]).any():
-        np.minimum.at(first, dst, first[src])
-        first = first[first]
-    return first

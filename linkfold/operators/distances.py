@@ -1,100 +1,155 @@
-"""Shortest distances, in links, from many sources at once."""
+"""Shortest distances, in links, from many sources at once.
 
-from __future__ import annotations
+A plain search needs one pass per level, which a long chain makes hopeless. Here each pass also
+takes out nodes with one or two links, no two of them adjacent, and joins their neighbors by a link
+as long as the detour. That shortens chains, rings and trees by a constant factor, so they are
+crossed in a logarithmic number of passes; only a mesh still takes a pass per level. Afterwards the
+nodes are put back in reverse order and read their distance off their former neighbors.
+"""
 
-from functools import partial, reduce
+from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkfold.functions.arrays import Slice
 from linkfold.operators.edges import arcs
 from linkfold.operators.graph import Graph
-from linkfold.operators.remainder import finish_small_pieces
 from linkfold.plans.joins import lookup, lookup_ends
-from linkfold.plans.scratch import counted, materialize, row_count, temporary_tables
+from linkfold.plans.scratch import (
+    counted,
+    materialize,
+    materialize_parts,
+    release,
+    row_count,
+    temporary_tables,
+)
+
+# The state has rows (src, dst, hops, source, fresh). One with src < dst is a link of that length.
+# One with src = dst is the best distance known for that node, and is fresh if it just improved.
+_PARTS = ("true", "src = dst", "fresh")
+_DISTANCE = ("src AS node", "hops", "source")
+
+
+class Search:
+    """A finished search over distinct links (src < dst) from distinct (node) ``sources``.
+
+    ``reached`` is a stored table (node, hops, source) of the nodes that some source reaches, with
+    the smallest of their nearest sources. ``passes`` is how many passes that took.
+    """
+
+    def __init__(self, links: DataFrame, sources: DataFrame):
+        start = links.selectExpr("src", "dst", "1 hops", "bigint(NULL) source", "false fresh")
+        start = start.union(sources.selectExpr("node", "node", "0", "node", "true"))
+        with temporary_tables() as keep:
+            state, known, fresh = materialize_parts(start, *_PARTS)
+            taken_out = []
+            while row_count(fresh):
+                leaving = materialize(_thin_nodes(state, seed=len(taken_out)))
+                following = _advance(state, known, leaving, passes=len(taken_out))
+                taken_out.append(leaving)
+                earlier, (state, known, fresh) = state, materialize_parts(following, *_PARTS)
+                release(earlier)
+            reached = counted(known.selectExpr(*_DISTANCE), row_count(known))
+            for nodes in reversed(taken_out):
+                earlier, reached = reached, materialize(_put_back(nodes, reached))
+                release(earlier, nodes)
+            self.reached, self.passes = keep(reached), len(taken_out)
+
+
+def _thin_nodes(state: DataFrame, seed: int) -> DataFrame:
+    """Nodes with one or two links, no two of them adjacent.
+
+    ``low`` and ``high`` are the neighbors, the same one twice for a leaf.
+    """
+    measures = {
+        "low": "min(neighbor)",
+        "high": "max(neighbor)",
+        "low_length": "min_by(hops, neighbor)",
+        "high_length": "max_by(hops, neighbor)",
+    }
+    thin = (
+        arcs(state.where("src < dst"), "hops")
+        .groupBy("node")
+        .agg(F.expr("count(*) AS degree"), *(F.expr(f"{v} {k}") for k, v in measures.items()))
+        .where("degree <= 2")
+    )
+    # Each one strikes out those of its neighbors that come after it in a random order.
+    return (
+        thin.selectExpr("*", "explode(array(node, low, high)) AS named")
+        .where(f"xxhash64({seed}, named) >= xxhash64({seed}, node)")
+        .groupBy(F.expr("named AS node"))
+        .agg(F.expr("every(named = node) AS unopposed"), *(F.min(k).alias(k) for k in measures))
+        .where("unopposed")
+    )
 
-_SCHEMA = "node bigint, source bigint, hops int, parent bigint"
-# A frontier is thin when it holds less than this share of the nodes reached so far.
-_THIN_FRONTIER = 0.1
 
+def _advance(state: DataFrame, known: DataFrame, leaving: DataFrame, passes: int) -> DataFrame:
+    """Offer every known distance to the neighbors, and replace the leaving nodes by detours."""
+    distances = counted(known.selectExpr(*_DISTANCE), row_count(known))
+    links = lookup_ends(state.where("src < dst"), distances, "hops", "source")
+    # A distance up to the number of passes is final, and its links are of no use after this offer.
+    links_and_offers = links.selectExpr(
+        f"""stack(3, src, dst, IF(least(src_hops, dst_hops) <= {passes}, NULL, hops), source,
+                     src, src, dst_hops + hops, dst_source,
+                     dst, dst, src_hops + hops, src_source) AS (src, dst, hops, source)"""
+    )
+    # A negative length wins against, and so erases, a leaving node's links.
+    rewiring = leaving.selectExpr(
+        """stack(3, node, low, -1, node, high, -1,
+                    low, high, IF(low < high, low_length + high_length, NULL))""",
+        "NULL",
+        "false",
+    )
+    return (
+        links_and_offers.withColumn("fresh", F.expr("src = dst"))
+        .union(known.withColumn("fresh", F.lit(False)))
+        .union(rewiring)
+        .where("hops IS NOT NULL")
+        .groupBy(F.expr("least(src, dst) AS src"), F.expr("greatest(src, dst) AS dst"))
+        .agg(F.expr("min(struct(hops, source, fresh)) AS best"))
+        .select("src", "dst", "best.*")
+        .where("hops >= 0")
+    )
 
-def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
-    """A stored table (node, source, hops, parent) of the nodes that some source reaches.
 
-    ``source`` is the smallest of the nearest sources and ``parent`` the smallest neighbor that is
-    one link nearer, null for a source. The search advances one level per job. Once its frontier is
-    thin, the small pieces of the unexplored graph are searched to the end inside tasks.
-    """
-    start = sources.selectExpr("node", "node AS source", "0 AS hops", "bigint(NULL) AS parent")
-    with temporary_tables() as keep:
-        levels, tails, next_handover = [materialize(start)], [], 0
-        while links is not None and row_count(levels[-1]):
-            thin = row_count(levels[-1]) < _THIN_FRONTIER * sum(map(row_count, levels))
-            if thin and len(levels) >= next_handover:
-                tail, links = _search_small_pieces(links, levels)
-                tails.append(tail)
-                next_handover = 2 * len(levels)
-            else:
-                levels.append(materialize(_next_level(links, levels)))
-        return keep(reduce(DataFrame.union, levels + tails))
-
-
-def _next_level(links: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """The frontier's new neighbors. Any that are not new lie in one of the last two levels."""
-    offers = lookup(arcs(links), levels[-1], "node AS neighbor", "source", "hops", how="inner")
-    offers = offers.selectExpr("node", "source", "hops + 1 AS hops", "neighbor AS parent")
+def _put_back(nodes: DataFrame, reached: DataFrame) -> DataFrame:
+    ways = nodes.selectExpr(
+        "node", "stack(2, low, low_length, high, high_length) (neighbor, length)"
+    )
     return (
-        reduce(DataFrame.union, levels[-2:], offers)
+        lookup(ways, reached, "node AS neighbor", "hops", "source", how="inner")
+        .selectExpr("node", "hops + length AS hops", "source")
+        .union(reached)
         .groupBy("node")
-        .agg(*(F.min(name).alias(name) for name in ("source", "hops", "parent")))
-        .where(f"hops = {len(levels)}")
+        .agg(F.expr("min(struct(hops, source)) AS best"))
+        .select("node", "best.*")
     )
 
 
-def _search_small_pieces(
-    links: DataFrame, levels: list[DataFrame]
-) -> tuple[DataFrame, DataFrame | None]:
-    *passed, frontier = levels
-    behind = counted(reduce(DataFrame.union, passed), sum(map(row_count, passed)))
-    unexplored = lookup_ends(links.select("src", "dst"), behind, how="left_anti")
-    ahead = lookup_ends(unexplored, frontier, "source", costly=True)
-    return finish_small_pieces(ahead, partial(_search, frontier_hops=len(passed)), _SCHEMA)
-
-
-def _search(links: pa.Table, frontier_hops: int) -> pa.Table:
-    local = Slice(links, "src", "dst")
-    ids = local.ids.to_numpy()
-    hops = np.full(local.size, -1, dtype=np.int32)
-    source, parent = np.full((2, local.size), np.iinfo(np.int64).max)
-    for codes, given in ((local.left, links["src_source"]), (local.right, links["dst_source"])):
-        on_frontier = codes[given.is_valid()]
-        hops[on_frontier], source[on_frontier] = frontier_hops, given.drop_null()
-
-    frontier = np.flatnonzero(hops >= 0)
-    while len(frontier):
-        near, far = local.neighbors(frontier)
-        near, far = near[hops[far] < 0], far[hops[far] < 0]
-        np.minimum.at(source, far, source[near])
-        np.minimum.at(parent, far, ids[near])
-        hops[far] = hops[near] + 1
-        frontier = np.unique(far)
-    found = pa.table({"node": ids, "source": source, "hops": hops, "parent": parent})
-    return found.filter(hops > frontier_hops)
+def _from_roots(graph: Graph) -> DataFrame:
+    return Search(graph.links, graph.components.selectExpr("component_id AS node")).reached
 
 
 def root_tree(graph: Graph) -> DataFrame:
-    """A stored shortest-path tree per component: (node, component_id, hops, parent)."""
-    tree = nearest_sources(graph.links, graph.components.selectExpr("component_id AS node"))
-    return counted(tree.withColumnRenamed("source", "component_id"), row_count(tree))
+    """A stored shortest-path tree per component: (node, component_id, hops, parent).
+
+    ``parent`` is the smallest neighbor that is one link nearer to the root, null for a root.
+    """
+    reached = _from_roots(graph)
+    parents = (
+        lookup_ends(graph.links, reached, "hops")
+        .where("src_hops <> dst_hops")
+        .groupBy(F.expr("IF(src_hops > dst_hops, src, dst) AS node"))
+        .agg(F.expr("min(IF(src_hops > dst_hops, dst, src)) AS parent"))
+    )
+    tree = reached.join(parents, "node", "left")
+    return materialize(tree.selectExpr("node", "source AS component_id", "hops", "parent"))
 
 
 def nearest_marked(graph: Graph, marked: DataFrame) -> DataFrame:
     """(node, source, hops) for every node of the graph; nulls where no marked node is in reach."""
-    reached = nearest_sources(graph.links, marked.select("node").distinct())
-    return graph.nodes.join(reached.drop("parent"), "node", "left")
+    reached = Search(graph.links, marked.select("node").distinct()).reached
+    return graph.nodes.join(reached.select("node", "source", "hops"), "node", "left")
 
 
 def diameter_bounds(graph: Graph) -> DataFrame:
@@ -103,7 +158,7 @@ def diameter_bounds(graph: Graph) -> DataFrame:
     The farthest node from the root gives the lower bound. Any two nodes can meet at the root, so
     the depths of the two deepest nodes give the upper bound.
     """
-    by_depth = root_tree(graph).groupBy("component_id", "hops").count()
+    by_depth = _from_roots(graph).groupBy(F.expr("source AS component_id"), "hops").count()
     return (
         by_depth.groupBy("component_id")
         .agg(

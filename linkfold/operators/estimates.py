@@ -3,22 +3,18 @@
 from __future__ import annotations
 
 import sys
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkfold.operators.contraction import Contraction
-from linkfold.operators.edges import as_edges, distinct_pairs
+from linkfold.operators.edges import as_edges
 from linkfold.operators.regrouping import initial_adjacency
-from linkfold.plans.buckets import TaskLimits
 from linkfold.plans.iteration import Loop, Step
 from linkfold.plans.joins import lookup
-from linkfold.plans.scratch import materialize, row_count, temporary_tables
+from linkfold.plans.scratch import materialize, temporary_tables
 from linkfold.sources.tables import small_table
 
-_MOST_TASKS = 100_000
-
 
 def estimate_size(edges: DataFrame, by: str, precision: int = 14) -> DataFrame:
     """Rows, nodes and links of each ``by`` group in one scan that shuffles only sketches.
@@ -41,24 +37,22 @@ def estimate_size(edges: DataFrame, by: str, precision: int = 14) -> DataFrame:
 def estimate_component_count(edges: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """The exact node count, and the component count to within ``tolerance`` of the node count.
 
-    Contraction stops as soon as the open pieces are too few to matter: they make up at least one
-    component and at most one each. No labels are handed back. The edges are laid out by their
-    content first, so the answer depends neither on row order nor on the cluster's size.
+    The open pieces of a contraction make up at least one component and at most one each. It stops
+    as soon as both bounds round to the same multiple of twice the tolerance, and hands no labels
+    back. The answer is the true count rounded, so it does not depend on how rows are laid out.
     """
 
-    def close_enough(steps: list[Step]) -> bool:
-        return steps[-1].stats.open_pieces // 2 <= tolerance * steps[0].stats.retired
+    def rounded_bounds(steps: list[Step]) -> set[int]:
+        nodes, pieces = steps[0].stats.retired, steps[-1].stats.open_pieces
+        finished = sum(step.stats.finished_components for step in steps)
+        grain = 2 * int(tolerance * nodes) + 1
+        bounds = (finished + min(pieces, 1), finished + pieces)
+        return {min(max(1, (bound + grain // 2) // grain * grain), nodes) for bound in bounds}
 
-    spark = edges.sparkSession
-    limits = replace(TaskLimits.of(spark), parallelism=TaskLimits.parallelism)
+    spark, labeler = edges.sparkSession, Contraction(as_edges(edges))
     with temporary_tables():
-        pairs = materialize(distinct_pairs(as_edges(edges)))
-        tasks = min(limits.buckets(row_count(pairs)), _MOST_TASKS)
-        laid_out = pairs.repartition(tasks, "src", "dst").sortWithinPartitions("src", "dst")
-        labeler = Contraction(laid_out, limits=limits)
-        steps = Loop(sys.maxsize).run(spark, labeler, until=close_enough)
-    finished = sum(step.stats.finished_components for step in steps)
-    row = (steps[0].stats.retired, finished + (steps[-1].stats.open_pieces + 1) // 2)
+        steps = Loop(sys.maxsize).run(spark, labeler, lambda done: len(rounded_bounds(done)) == 1)
+    row = (steps[0].stats.retired, *rounded_bounds(steps))
     return small_table(spark, [row], "num_nodes bigint, approx_components bigint")
 
 

@@ -6,44 +6,30 @@ another group and the groups so joined merge, which at least halves their number
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkfold.functions.arrays import Slice, smallest_by_group, union_roots
 from linkfold.operators.components import label_nodes
 from linkfold.operators.edges import arcs, link_strengths
 from linkfold.operators.graph import Graph
-from linkfold.plans.buckets import TaskLimits, apply_in_buckets
 from linkfold.plans.joins import lookup_ends
 from linkfold.plans.scratch import counted, materialize, release, row_count
 
 # Links are ranked by these columns, so no two are tied.
 _RANK = ("cost", "link_src", "link_dst")
-_LEVEL_SCHEMA = """level int, node bigint, group bigint,
-                   cost double, link_src bigint, link_dst bigint"""
 
 
 class MergeHierarchy:
     """The levels of merges for distinct links (src, dst, cost) with src < dst."""
 
     def __init__(self, links: DataFrame):
-        limit = TaskLimits.of(links.sparkSession).remainder_rows
         rank = ("double(cost) AS cost", "src AS link_src", "dst AS link_dst")
         between = materialize(links.selectExpr("src", "dst", *rank))
         self._tables: list[DataFrame] = []
-        # The first level always runs across the cluster; later ones until few links are left.
-        while row_count(between) > limit or not self._tables:
+        while row_count(between) or not self._tables:
             between = self._merge_once(between)
-        self._levels = len(self._tables)
-        if row_count(between):
-            finish = partial(_merge_to_the_end, first_level=self._levels)
-            rest = materialize(apply_in_buckets(between, ["src"], 1, finish, _LEVEL_SCHEMA))
-            self._tables.append(rest)
-            self._levels = rest.agg(F.max("level")).first()[0] + 1
         release(between)
 
     def _merge_once(self, between: DataFrame) -> DataFrame:
@@ -84,9 +70,7 @@ class MergeHierarchy:
         1997), so each pair only has to climb the levels.
         """
         climb = pairs.selectExpr(key, "src", "dst", "double(NULL) AS cost")
-        for level in range(self._levels):
-            table = self._tables[min(level, len(self._tables) - 1)]
-            merges = counted(table.where(f"level = {level}"), row_count(table))
+        for merges in self._tables:
             climb = lookup_ends(climb, merges, "group", "cost", costly=True).selectExpr(
                 key,
                 "IF(src = dst, src, src_group) AS src",
@@ -96,25 +80,6 @@ class MergeHierarchy:
         return climb.selectExpr(key, "IF(src = dst, cost, NULL) AS cost")
 
 
-def _merge_to_the_end(_: int, links: pa.Table, first_level: int) -> pa.Table:
-    links = links.sort_by([(name, "ascending") for name in _RANK])
-    local = Slice(links, "src", "dst")
-    left, right, levels = local.left, local.right, []
-    while len(between := np.flatnonzero(left != right)):
-        ends = np.concatenate([left[between], right[between]])
-        groups = np.flatnonzero(np.bincount(ends))
-        choice = smallest_by_group(ends, np.tile(between, 2), local.size)[groups]
-        merged = union_roots(left[choice], right[choice], local.size)
-        columns = {
-            "level": np.full(len(groups), first_level + len(levels), dtype=np.int32),
-            "node": local.ids.take(groups),
-            "group": local.ids.take(merged[groups]),
-        }
-        levels.append(pa.table(columns | {name: links[name].take(choice) for name in _RANK}))
-        left, right = merged[left], merged[right]
-    return pa.concat_tables(levels)
-
-
 def strongest_forest(graph: Graph) -> DataFrame:
     """The fewest, strongest links that keep the components at every strength threshold."""
     links = link_strengths(graph.edges).selectExpr("src", "dst", "-strength AS cost")

@@ -22,7 +22,7 @@ from linkfold.operators.edges import (
     link_strengths,
 )
 from linkfold.operators.graph import Graph
-from linkfold.plans.buckets import TaskLimits, apply_in_slices
+from linkfold.plans.buckets import apply_in_slices
 from linkfold.plans.joins import lookup, lookup_ends
 from linkfold.plans.scratch import materialize, materialize_parts, release, row_count
 
@@ -140,7 +140,6 @@ def label_core(graph: Graph, k: int) -> DataFrame:
     can by itself. That is safe because degrees only ever fall. If peeling drags on, the links
     along which it can spread are first brought together, so that a long cascade takes few passes.
     """
-    slice_rows = TaskLimits.of(graph.edges.sparkSession).bucket_rows
     links, spent = graph.links, []
     for passes in itertools.count():
         nodes, weak = materialize_parts(degrees(links), "true", f"degree < {k}")
@@ -149,7 +148,7 @@ def label_core(graph: Graph, k: int) -> DataFrame:
         rated = lookup_ends(links, nodes, "degree")
         if passes >= _PLAIN_PASSES:
             rated = _gather_fragile(rated, max_degree=2 * k)
-        links = materialize(apply_in_slices(rated, slice_rows, partial(_peel, k=k), links.schema))
+        links = materialize(apply_in_slices(rated, partial(_peel, k=k), links.schema))
         release(nodes, *spent)
         spent = [links]
     core = label_nodes(links).join(nodes, "node")

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BUCKET_SETTING = "spark.linkfold.bucketRows"
-REMAINDER_SETTING = "spark.linkfold.remainderRows"
+BUCKET_BYTES_SETTING = "spark.linkfold.bucketBytes"
 
 _ROWS_WORTH_A_TASK = 25_000
 _OUTPUT_BATCH_ROWS = 65_536
@@ -20,31 +20,25 @@ _OUTPUT_BATCH_ROWS = 65_536
 
 @dataclass(frozen=True)
 class TaskLimits:
-    """How many rows a Python worker may hold at once.
-
-    ``bucket_rows`` sizes every slice and hash bucket. ``remainder_rows`` is the size below which
-    what is left of an iterative job is finished in one bucket rather than by more shuffles.
-    """
+    """How many rows and bytes a Python worker may hold at once, in a slice or a hash bucket."""
 
     bucket_rows: int = 2_000_000
-    remainder_rows: int = 500_000
+    bucket_bytes: int = 256 * 1024 * 1024
     parallelism: int = 8
 
     @classmethod
     def of(cls, spark: SparkSession) -> TaskLimits:
         return cls(
             int(spark.conf.get(BUCKET_SETTING, str(cls.bucket_rows))),
-            int(spark.conf.get(REMAINDER_SETTING, str(cls.remainder_rows))),
+            int(spark.conf.get(BUCKET_BYTES_SETTING, str(cls.bucket_bytes))),
             spark.sparkContext.defaultParallelism,
         )
 
-    def buckets(self, rows: int) -> int:
-        """Enough buckets for ``rows`` rows, and an equal number for each core that is used."""
-        cores = max(2, min(self.parallelism, math.ceil(rows / _ROWS_WORTH_A_TASK)))
-        return cores * max(1, math.ceil(rows / self.bucket_rows / cores))
-
-    def remainder_buckets(self, rows: int) -> int:
-        return 1 if rows <= self.remainder_rows else self.buckets(rows)
+    def buckets(self, rows: int, size: float = 0) -> int:
+        """Enough buckets for so many rows and bytes, and an equal number for each core in use."""
+        cores = max(1, min(self.parallelism, math.ceil(rows / _ROWS_WORTH_A_TASK)))
+        needed = max(rows / self.bucket_rows, size / self.bucket_bytes)
+        return cores * max(1, math.ceil(needed / cores))
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -79,32 +73,34 @@ def apply_in_buckets(
 
 
 def apply_in_slices(
-    frame: DataFrame,
-    slice_rows: int,
-    function: Callable[[pa.Table], pa.Table],
-    schema: StructType | str,
+    frame: DataFrame, function: Callable[[pa.Table], pa.Table], schema: StructType | str
 ) -> DataFrame:
-    """Call ``function`` on runs of at most ``slice_rows`` rows where they lie, with no shuffle.
+    """Call ``function`` on runs of rows within the task limits where they lie, with no shuffle.
 
     Where a run ends depends on row order, which a recomputed task need not repeat. Store the
     result before shuffling it.
     """
+    limits = TaskLimits.of(frame.sparkSession)
 
     def each_slice(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _slices(batches, slice_rows):
+        for rows in _slices(batches, limits):
             yield from function(rows).to_batches(_OUTPUT_BATCH_ROWS)
 
     return frame.mapInArrow(each_slice, schema)
 
 
-def _slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    held, room = [], size
+def _slices(batches: Iterable[pa.RecordBatch], limits: TaskLimits) -> Iterator[pa.Table]:
+    held, rows, size = [], 0, 0
     for batch in batches:
-        while batch.num_rows >= room:
-            yield pa.Table.from_batches([*held, batch.slice(0, room)])
-            held, room, batch = [], size, batch.slice(room)
-        if batch.num_rows:
-            held.append(batch)
-            room -= batch.num_rows
+        while batch.num_rows:
+            fitting = math.ceil(
+                (limits.bucket_bytes - size) * batch.num_rows / max(1, batch.nbytes)
+            )
+            held.append(batch.slice(0, min(limits.bucket_rows - rows, fitting)))
+            batch = batch.slice(held[-1].num_rows)
+            rows, size = rows + held[-1].num_rows, size + held[-1].nbytes
+            if rows >= limits.bucket_rows or size >= limits.bucket_bytes:
+                yield pa.Table.from_batches(held)
+                held, rows, size = [], 0, 0
     if held:
         yield pa.Table.from_batches(held)

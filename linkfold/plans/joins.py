@@ -12,7 +12,7 @@ import math
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,7 +75,7 @@ def _join_sides(
     table = materialize(table)
     views = [table.selectExpr(*on, *take) for on, take in sides]
     key_sets = [view.columns[: len(on)] for view, (on, _) in zip(views, sides)]
-    size, budget = _measured_bytes(views[0], row_count(table)), broadcast_budget(rows.sparkSession)
+    size, budget = measured_bytes(views[0], row_count(table)), broadcast_budget(rows.sparkSession)
 
     if size <= budget:
         for view, keys in zip(views, key_sets):
@@ -87,22 +87,22 @@ def _join_sides(
         views = [view.hint("shuffle_hash") for view in views]
 
     joined = rows = materialize(rows) if costly else rows
-    for view, keys in zip(views, key_sets):
-        joined = _salted_join(joined, view, keys, how, *_hot_keys(rows, keys))
+    for view, keys, hot in zip(views, key_sets, _hot_keys(rows, key_sets)):
+        joined = _salted_join(joined, view, keys, how, *hot)
     return joined
 
 
 def fits_broadcast(frame: DataFrame, rows: int) -> bool:
     """Whether the row count alone proves that ``frame`` is within the broadcast budget."""
     fixed = all(isinstance(field.dataType, _FIXED_WIDTH) for field in frame.schema)
-    return fixed and _measured_bytes(frame, rows) <= broadcast_budget(frame.sparkSession)
+    return fixed and measured_bytes(frame, rows) <= broadcast_budget(frame.sparkSession)
 
 
 def broadcast_budget(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def _measured_bytes(frame: DataFrame, rows: int) -> float:
+def measured_bytes(frame: DataFrame, rows: int) -> float:
     """The size in memory. Text and flat lists are added up; deeper nesting counts as unbounded."""
     lengths = []
     for field in frame.schema:
@@ -121,24 +121,27 @@ def _hash_of(columns: Sequence[str]) -> str:
     return "xxhash64({})".format(", ".join(f"`{name}`" for name in columns))
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[list[int], int]:
-    """Hashes of the heaviest keys, and how many salts the heaviest of them needs."""
+def _hot_keys(rows: DataFrame, key_sets: list[list[str]]) -> list[tuple[list[int], int]]:
+    """For each set of key columns, the hashes of its heaviest keys and the salts that they need."""
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     if is_counted(rows) and row_count(rows) <= hot_rows:
-        return [], 1
+        return [([], 1)] * len(key_sets)
     fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / hot_rows)
     heavy = (
-        rows.selectExpr(f"{_hash_of(keys)} AS key_hash")
+        rows.selectExpr(f"array({', '.join(map(_hash_of, key_sets))}) AS hashes")
         .sample(fraction, seed=0)
-        .groupBy("key_hash")
+        .selectExpr("posexplode(hashes) AS (side, key_hash)")
+        .groupBy("side", "key_hash")
         .agg(F.expr(f"count(*) / {fraction * hot_rows} AS load"))
         .where("load > 1")
         .orderBy(F.desc("load"))
         .take(_MOST_SALTED_KEYS)
     )
-    if not heavy:
-        return [], 1
-    return [row.key_hash for row in heavy], min(_MOST_SALTS, 8 * math.ceil(heavy[0].load))
+    loads = [{r.key_hash: r.load for r in heavy if r.side == side} for side in range(len(key_sets))]
+    return [
+        (list(load), min(_MOST_SALTS, 8 * math.ceil(max(load.values(), default=0))))
+        for load in loads
+    ]
 
 
 def _salted_join(

@@ -11,13 +11,20 @@ from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 from linkfold.operators.contraction import Contraction
-from linkfold.operators.edges import as_edges, require_columns
+from linkfold.operators.edges import as_edges, distinct_pairs, require_columns
 from linkfold.operators.regrouping import Regrouping, min_neighbors
-from linkfold.plans.iteration import DEFAULT_MAX_ITERATIONS, Labeler, Loop
+from linkfold.operators.stars import Stars
+from linkfold.plans.iteration import (
+    DEFAULT_MAX_ITERATIONS,
+    Labeler,
+    Loop,
+    saved_method,
+    show_progress,
+)
 from linkfold.plans.scratch import counted, temporary_tables
 from linkfold.sources.tables import small_table
 
-METHODS = {"contraction": Contraction, "regrouping": Regrouping}
+METHODS = {"contraction": Contraction, "stars": Stars, "regrouping": Regrouping}
 
 _log = logging.getLogger("linkfold")
 
@@ -41,6 +48,12 @@ class Labeling:
         """Whether the labels are final. If not, each is still a member of its node's component."""
         return bool(self.history) and self.history[-1].converged
 
+    def require_converged(self) -> Labeling:
+        """This labeling, for uses that partial labels would falsify."""
+        if not self.converged:
+            raise RuntimeError(f"The labeling did not converge in {self.iterations} iterations.")
+        return self
+
     @property
     def labels(self) -> DataFrame:
         """(node, component_id) in ascending node order."""
@@ -56,8 +69,8 @@ def connected_components(
     edges: DataFrame,
     max_iterations: int = DEFAULT_MAX_ITERATIONS,
     *,
-    method: str = "contraction",
-    progress: Callable[[str], None] | None = None,
+    method: str | None = None,
+    progress: Callable[[str], None] | None = show_progress,
     state_folder: str | None = None,
     save_every: int = 1,
 ) -> Labeling:
@@ -67,14 +80,21 @@ def connected_components(
     harmless. Reaching ``max_iterations`` is not an error: see ``Labeling.converged``. With a cap
     of 0 each node gets its smallest direct neighbor.
 
-    ``method`` is "contraction", the fast one, or "regrouping". Both end in the same labels.
-    ``progress`` receives one line for each iteration, which is otherwise logged. With a
-    ``state_folder`` the run is saved every ``save_every`` iterations, and calling again with the
-    same edges and folder carries on from the last save.
+    ``method`` is "contraction", "stars" or "regrouping"; all end in the same labels. The default
+    is contraction, the fast one, whose partial labels depend on how rows are laid out. A lowered
+    cap therefore makes stars the default: its iterations and partial labels depend on the graph
+    alone, and no label rises with the cap.
+
+    ``progress`` receives one line for each iteration; with None the lines are only logged. With a
+    ``state_folder`` the run is saved every ``save_every`` iterations, and calling again carries on
+    from the last save, by its method. The edges may be reordered, but other edges are refused.
     """
     edges = as_edges(edges)
-    labeler = _labeler(method, edges)
-    loop = Loop(max_iterations, progress, state_folder, save_every)
+    saved = saved_method(edges.sparkSession, state_folder) if state_folder else None
+    default = "stars" if max_iterations < DEFAULT_MAX_ITERATIONS else "contraction"
+    labeler = _labeler(method or saved or default, edges)
+    fingerprint = _fingerprint(edges) if state_folder else None
+    loop = Loop(max_iterations, progress, state_folder, save_every, fingerprint)
     with temporary_tables() as keep:
         steps = loop.run(edges.sparkSession, labeler)
         if steps:
@@ -121,6 +141,12 @@ def _labeler(method: str, edges: DataFrame) -> Labeler:
     return METHODS[method](edges)
 
 
+def _fingerprint(edges: DataFrame) -> str:
+    """A digest that ignores the order, direction and repetition of rows."""
+    pairs, digest = distinct_pairs(edges).selectExpr("count(*)", "bit_xor(xxhash64(*))").first()
+    return f"{pairs}:{digest}"
+
+
 def _stats_table(spark: SparkSession, stats_type: type, history: list) -> DataFrame:
     types = {"iteration": "int", "converged": "boolean"}
     schema = ", ".join(f"{f.name} {types.get(f.name, 'bigint')}" for f in fields(stats_type))

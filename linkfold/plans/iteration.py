@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import sys
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from typing import Generic, Protocol, TypeVar
@@ -41,6 +42,10 @@ class Labeler(Protocol[Stats]):
         """The labels as they stand after ``steps``."""
 
 
+def show_progress(line: str) -> None:
+    print(line, file=sys.stderr, flush=True)
+
+
 def progress_line(stats) -> str:
     """An iteration's statistics as ``name=value`` text."""
     return " ".join(f"{name}={value}" for name, value in asdict(stats).items())
@@ -52,13 +57,15 @@ class Loop:
 
     ``progress`` receives one line for each iteration. With a ``state_folder`` the iteration tables
     are written there, the history is saved every ``save_every`` iterations and when the loop ends,
-    and a later run carries on after the last complete save.
+    and a later run carries on after the last complete save, provided that it gives the same
+    ``fingerprint`` of its input.
     """
 
     max_iterations: int = DEFAULT_MAX_ITERATIONS
     progress: Callable[[str], None] | None = None
     state_folder: str | None = None
     save_every: int = 1
+    fingerprint: str | None = None
 
     def __post_init__(self) -> None:
         if self.max_iterations < 0:
@@ -74,7 +81,7 @@ class Loop:
     ) -> list[Step[Stats]]:
         """All steps, restored ones included. ``until`` can settle for less than convergence."""
         journal = Journal(spark, self.state_folder) if self.state_folder else None
-        steps = _restore(journal, labeler) if journal else []
+        steps = self._restore(journal, labeler) if journal else []
         written: list[OwnedFolder] = []
 
         def is_over() -> bool:
@@ -86,7 +93,7 @@ class Loop:
             steps.append(Step(labeler.advance(steps, folder.path), folder.path))
             if len(steps) % self.save_every == 0 or is_over():
                 if journal:
-                    _save(journal, labeler, steps)
+                    self._save(journal, labeler, steps)
                 while len(written) > 1 and not labeler.needs_earlier_tables:
                     written.pop(0).delete()
             (self.progress or _log.info)(progress_line(steps[-1].stats))
@@ -97,15 +104,22 @@ class Loop:
             return OwnedFolder(spark, self.state_folder, f"iteration-{iteration:04d}")
         return table_folder(spark)
 
-
-def _save(journal: Journal, labeler: Labeler, steps: list[Step]) -> None:
-    journal.append({"method": type(labeler).__name__, "steps": [asdict(step) for step in steps]})
-
-
-def _restore(journal: Journal, labeler: Labeler[Stats]) -> list[Step[Stats]]:
-    saved = journal.latest()
-    if saved is None:
-        return []
-    if saved["method"] != type(labeler).__name__:
-        raise ValueError("The state folder was written by another labeling method.")
-    return [Step(labeler.stats_type(**step["stats"]), step["path"]) for step in saved["steps"]]
+    def _save(self, journal: Journal, labeler: Labeler, steps: list[Step]) -> None:
+        run = {"method": type(labeler).__name__, "input": self.fingerprint}
+        journal.append(run | {"steps": [asdict(step) for step in steps]})
+
+    def _restore(self, journal: Journal, labeler: Labeler[Stats]) -> list[Step[Stats]]:
+        saved = journal.latest()
+        if saved is None:
+            return []
+        if saved["method"] != type(labeler).__name__:
+            raise ValueError("The state folder was written by another labeling method.")
+        if saved.get("input") != self.fingerprint:
+            raise ValueError("The state folder was written for other edges.")
+        return [Step(labeler.stats_type(**step["stats"]), step["path"]) for step in saved["steps"]]
+
+
+def saved_method(spark: SparkSession, state_folder: str) -> str | None:
+    """The name of the method whose run is saved in a folder, if one is."""
+    saved = Journal(spark, state_folder).latest()
+    return saved["method"].lower() if saved else None

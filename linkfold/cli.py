@@ -25,9 +25,9 @@ from linkfold.jobs.validation import cross_validate
 from linkfold.operators.components import METHODS
 from linkfold.plans.iteration import DEFAULT_MAX_ITERATIONS
 from linkfold.sources.edge_text import read_edges
+from linkfold.sources.exports import Export
 from linkfold.sources.metrics_csv import write_metrics
 from linkfold.sources.text import read_lines
-from linkfold.sources.versioned import Export, Table
 from linkfold.streaming.jobs import EdgeFileStream
 from linkfold.streaming.sources import watch_text
 
@@ -57,6 +57,7 @@ def _label(spark: SparkSession, arguments: argparse.Namespace) -> int:
         arguments.output,
         arguments.max_iterations,
         method=arguments.method,
+        progress=None,
         state_folder=arguments.state_folder,
         save_every=arguments.save_every,
     )
@@ -66,7 +67,8 @@ def _label(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> int:
     query, folder = _ready_made_queries()[arguments.name], f"{arguments.output}/{arguments.name}"
-    options = {"output": folder} if "output" in inspect.signature(query).parameters else {}
+    writes_files = "output" in inspect.signature(query).parameters
+    options = {"output": f"{folder}/output"} if writes_files else {}
     result = query(spark, arguments.data_dir, **options)
     print(Export(spark, f"{folder}/result").replace(result.write.parquet))
     return 0
@@ -113,7 +115,7 @@ def _sweep(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def _curve(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    unreadable = Table(spark, f"{arguments.output}/unreadable")
+    unreadable = Export(spark, f"{arguments.output}/unreadable")
     points = scaling_curve(read_lines(spark, arguments.path), unreadable)
     ordered = points.orderBy("num_nodes", "file_name", "line_no")
     export = Export(spark, f"{arguments.output}/curve")
@@ -152,7 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     label.add_argument("path", help="a file of edges, or a folder of such files")
     label.add_argument("max_iterations", nargs="?", type=int, default=DEFAULT_MAX_ITERATIONS)
     label.add_argument("--format", choices=_FORMATS, default="text")
-    label.add_argument("--method", choices=METHODS, default="contraction")
+    label.add_argument("--method", choices=METHODS)
     label.add_argument("--state-folder", help="save progress here, and resume from it")
     label.add_argument("--save-every", type=int, default=1, help="iterations between saves")
 

@@ -11,8 +11,8 @@ from linkfold.operators.edges import ENDS, check_ids
 from linkfold.plans.iteration import DEFAULT_MAX_ITERATIONS
 from linkfold.plans.scratch import materialize, materialize_parts, row_count
 from linkfold.sources.edge_text import read_edge_files, write_labels
+from linkfold.sources.exports import Export
 from linkfold.sources.pairs import Pairs, pairs_table
-from linkfold.sources.versioned import Export, Table
 
 _LOGGED_FILES = 20
 
@@ -63,7 +63,7 @@ def label_pairs(
     spark: SparkSession,
     pairs: Pairs,
     max_iterations: int = DEFAULT_MAX_ITERATIONS,
-    quarantine: Table | None = None,
+    quarantine: Export | None = None,
     **options,
 ) -> Labeling:
     """Label edges given by position: an RDD or list of pairs, or any two-column DataFrame.
@@ -78,5 +78,5 @@ def label_pairs(
             *ENDS, "IF(status = 'bad_id', struct(raw_src AS src, raw_dst AS dst), NULL) AS bad"
         )
         edges, bad = materialize_parts(checked, "bad IS NULL", "bad IS NOT NULL")
-        quarantine.replace(bad.select("bad.*"))
+        quarantine.write(bad.select("bad.*"))
     return connected_components(edges, max_iterations, **options)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from linkfold.plans.joins import lookup
 from linkfold.plans.scratch import materialize_parts, row_count, temporary_tables
+from linkfold.sources.exports import Export
 from linkfold.sources.metrics_csv import (
     METRIC_COLUMNS,
     parse_metric_lines,
@@ -15,7 +16,7 @@ from linkfold.sources.metrics_csv import (
     with_metric_line,
     write_metrics,
 )
-from linkfold.sources.versioned import Export, Table
+from linkfold.sources.versioned import Table
 
 _log = logging.getLogger("linkfold")
 
@@ -31,15 +32,15 @@ def load_metrics(lines: DataFrame, metrics: Table, quarantine: Table) -> None:
             table.replace(rows)
 
 
-def scaling_curve(lines: DataFrame, unreadable: Table) -> DataFrame:
+def scaling_curve(lines: DataFrame, unreadable: Export) -> DataFrame:
     """The size, time and iterations of successful runs: the points of a scaling plot.
 
     Lines that claim success but whose numbers cannot be read are written to ``unreadable``.
     """
     points, rejects = materialize_parts(successful_runs(lines), "readable", "NOT readable")
-    unreadable.replace(rejects.select("file_name", "line_no", "line_text"))
+    unreadable.write(rejects.select("file_name", "line_no", "line_text"))
     if count := row_count(rejects):
-        _log.warning("%d successful runs have unreadable numbers; see %s", count, unreadable.folder)
+        _log.warning("%d successful runs have unreadable numbers; see %s", count, unreadable.path)
     if not row_count(points):
         _log.warning("No successful run was found.")
     return points.select("file_name", "line_no", "num_nodes", "elapsed_seconds", "iterations")

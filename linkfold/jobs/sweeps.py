@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from linkfold.jobs.labeling import label_pairs
 from linkfold.operators.components import Labeling, connected_components
 from linkfold.plans.scratch import materialize, row_count, temporary_tables
+from linkfold.sources.exports import Export
 from linkfold.sources.metrics_csv import METRIC_COLUMNS, write_metrics
 from linkfold.sources.random_graph import DEFAULT_EDGE_FACTOR, DEFAULT_SEED, random_graph
 from linkfold.sources.tables import small_table
-from linkfold.sources.versioned import Export
 
 # Default node counts: for timing the table entry point, and for comparing it with pairs.
 SCALING_SIZES = (1_000, 10_000, 100_000, 500_000)
@@ -42,7 +42,7 @@ class Sweep:
     edge_factor: float = DEFAULT_EDGE_FACTOR
     max_iterations: int = 30
     seed: int = DEFAULT_SEED
-    method: str = "contraction"
+    method: str | None = None
 
     def __post_init__(self) -> None:
         if not self.sizes:
@@ -55,7 +55,7 @@ class Sweep:
         return connected_components(edges, self.max_iterations, method=self.method)
 
     def label_pairs(self, edges: DataFrame) -> Labeling:
-        pairs = edges.rdd.map(tuple)
+        pairs = edges.toDF("_1", "_2")
         return label_pairs(edges.sparkSession, pairs, self.max_iterations, method=self.method)
 
 
@@ -107,7 +107,7 @@ def _time_size(
 def _measure(label: Callable[[DataFrame], Labeling], edges: DataFrame) -> tuple:
     try:
         started = time.perf_counter()
-        labeling = label(edges)
+        labeling = label(edges).require_converged()
         seconds = time.perf_counter() - started
         components = labeling.table.select("component_id").distinct().count()
     except Exception as error:

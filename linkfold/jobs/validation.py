@@ -1,4 +1,4 @@
-"""Cross-checking both labeling methods against each other and against labels from elsewhere."""
+"""Cross-checking two labeling methods against each other and against labels from elsewhere."""
 
 from __future__ import annotations
 
@@ -12,9 +12,9 @@ from linkfold.operators.components import connected_components
 from linkfold.operators.labelings import as_labeling, differences
 from linkfold.plans.iteration import DEFAULT_MAX_ITERATIONS
 from linkfold.plans.scratch import materialize, row_count, temporary_tables
+from linkfold.sources.exports import Export
 from linkfold.sources.pairs import Pairs
 from linkfold.sources.tables import small_table
-from linkfold.sources.versioned import Export
 
 _COMPARISONS = (
     ("main", "expected"),
@@ -57,20 +57,21 @@ def cross_validate(
     external: Pairs | Callable[[DataFrame], Pairs] | None = None,
     max_iterations: int = DEFAULT_MAX_ITERATIONS,
 ) -> Validation:
-    """Label ``edges`` by contraction (main) and by regrouping (second), and compare.
+    """Label ``edges`` by contraction (main) and by stars (second), and compare.
 
     ``external`` is an optional further labeling, or a function that makes one from the edges; an
     empty one is not checked. The nodes on which a check fails are exported, in node order, to
-    ``<output>/<check name>``. Failures are returned, not raised.
+    ``<output>/<check name>``. Failures are returned, not raised. A labeling that reaches the cap
+    is an error, since its partial labels would fail checks for no fault of the other side.
     """
     spark = edges.sparkSession
     with temporary_tables():
         main = connected_components(edges, max_iterations, method="contraction")
         _log.info("The main labeling took %d iterations", main.iterations)
-        second = connected_components(edges, max_iterations, method="regrouping")
+        second = connected_components(edges, max_iterations, method="stars")
         labelings = {
-            "main": main.table,
-            "second": second.table,
+            "main": main.require_converged().table,
+            "second": second.require_converged().table,
             "expected": materialize(as_labeling(spark, expected)),
         }
         if external is not None:

@@ -10,7 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkfold.operators.components import label_nodes
-from linkfold.operators.edges import ENDS, as_edges, distinct_links, fill_ends, link_rows, loops
+from linkfold.operators.edges import (
+    ENDS,
+    as_edges,
+    distinct_links,
+    distinct_nodes,
+    fill_ends,
+    link_rows,
+    loops,
+)
 from linkfold.plans.joins import lookup, lookup_ends
 from linkfold.plans.scratch import counted, materialize, row_count, temporary_tables
 from linkfold.sources.versioned import Table
@@ -18,45 +26,38 @@ from linkfold.sources.versioned import Table
 _VALID_EVENT = "op IN ('add', 'remove') AND event_time IS NOT NULL AND src <> dst"
 
 
-def label_changes(stored: DataFrame, edges: DataFrame, by: str | None = None) -> DataFrame:
+def label_changes(stored: DataFrame, edges: DataFrame) -> DataFrame:
     """The (node, component_id) rows that new edges insert into or change in stored labels.
 
     Each stored component stands in as a single node, its label, so the old edges are not needed.
     """
-    graph = [by] if by else []
-    batch = materialize(fill_ends(as_edges(edges), *graph).distinct())
-    touched = batch.selectExpr(*graph, "explode(array(src, dst)) AS node").distinct()
-    touched = counted(touched, 2 * row_count(batch))
-    known = materialize(lookup(stored, touched, [*graph, "node"], how="left_semi"))
-
-    stand_ins = lookup_ends(batch, known, "component_id", by=graph).selectExpr(
-        *graph, "coalesce(src_component_id, src) AS src", "coalesce(dst_component_id, dst) AS dst"
-    )
-    merged = label_nodes(stand_ins, by)
+    batch = materialize(fill_ends(as_edges(edges)).distinct())
+    touched = counted(distinct_nodes(batch), 2 * row_count(batch))
+    known = materialize(lookup(stored, touched, "node", how="left_semi"))
+    merged = label_stand_ins(batch, known)
 
-    old_labels = known.selectExpr(*graph, "component_id AS node").distinct()
-    inserted = merged.join(old_labels, [*graph, "node"], "left_anti")
+    old_labels = known.selectExpr("component_id AS node").distinct()
+    inserted = merged.join(old_labels, "node", "left_anti")
     lowered = counted(merged.where("component_id < node"), row_count(merged))
-    updated = lookup(
-        stored, lowered, [*graph, "node AS component_id"], "component_id AS new_id", how="inner"
-    )
-    return inserted.select(*graph, "node", "component_id").union(
-        updated.select(*graph, "node", "new_id")
-    )
+    updated = lookup(stored, lowered, "node AS component_id", "component_id AS new_id", how="inner")
+    return inserted.select("node", "component_id").union(updated.select("node", "new_id"))
+
+
+def label_stand_ins(edges: DataFrame, known: DataFrame, by: str | None = None) -> DataFrame:
+    """Label new edges in which every ``known`` node is replaced by its ``component_id``."""
+    graph = [by] if by else []
+    ends = (f"coalesce({end}_component_id, {end}) AS {end}" for end in ENDS)
+    stand_ins = lookup_ends(edges, known, "component_id", by=graph).selectExpr(*graph, *ends)
+    return label_nodes(stand_ins, by)
 
 
-def add_edges(
-    labels: Table, edges: DataFrame, by: str | None = None, batch: int | None = None
-) -> None:
+def add_edges(labels: Table, edges: DataFrame) -> None:
     """Upsert into a label table what new edges change. Adding them again changes nothing."""
-    if labels.has_batch(batch):
-        return
     with temporary_tables():
         if labels.exists():
-            changes = label_changes(labels.read(), edges, by)
+            labels.upsert(label_changes(labels.read(), edges))
         else:
-            changes = label_nodes(as_edges(edges), by).drop("component_size")
-        labels.upsert(changes, batch)
+            labels.upsert(label_nodes(as_edges(edges)).drop("component_size"))
 
 
 def remove_links(labels: Table, edges: DataFrame, removed: DataFrame) -> None:

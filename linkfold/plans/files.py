@@ -24,6 +24,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder."""
+    system, location = _locate(spark, folder)
+    return [entry.getPath().getName() for entry in system.listStatus(location)]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder; fails rather than replace one that exists."""
+    system, location = _locate(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """A file's text; empty if it does not match its checksum, as after an interrupted write."""
     system, location = _locate(spark, path)

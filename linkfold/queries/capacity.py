@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linkfold.jobs import metrics, sweeps
 from linkfold.operators import timings
 from linkfold.plans.scratch import work_folder
+from linkfold.sources.exports import Export
 from linkfold.sources.random_graph import random_graph
 from linkfold.sources.tables import read_table
-from linkfold.sources.versioned import Export, Table
+from linkfold.sources.versioned import Table
 
 _RECORDS = r"""
 split AS (
@@ -42,17 +45,25 @@ def random_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return random_graph(spark, _registry_size(spark, data_dir))
 
 
-def scaling_sweep(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def scaling_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    sizes: Sequence[int] = sweeps.SCALING_SIZES,
+) -> DataFrame:
     """Time the labeling at the standard sizes and at the size of the registry."""
-    sweep = sweeps.Sweep([*sweeps.SCALING_SIZES, _registry_size(spark, data_dir)])
+    sweep = sweeps.Sweep([*sizes, _registry_size(spark, data_dir)])
     return sweeps.time_scaling(spark, sweep, output or work_folder(spark, "sweep"))
 
 
 def scaling_sweep_two_entries(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    sizes: Sequence[int] = sweeps.COMPARISON_SIZES,
 ) -> DataFrame:
     """Time the table and the pairs entry points on the same graphs, up to the registry's size."""
-    sweep = sweeps.Sweep([*sweeps.COMPARISON_SIZES, _registry_size(spark, data_dir)])
+    sweep = sweeps.Sweep([*sizes, _registry_size(spark, data_dir)])
     rows = sweeps.compare_entry_points(spark, sweep, output or work_folder(spark, "comparison"))
     return rows.selectExpr(
         "step",
@@ -72,7 +83,7 @@ def scaling_curve_from_csv(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The successful runs in the CSV files of metric_lines: the data behind a scaling plot."""
-    unreadable = Table(spark, output or work_folder(spark, "unreadable-runs"))
+    unreadable = Export(spark, output or work_folder(spark, "unreadable-runs"))
     return metrics.scaling_curve(read_table(spark, data_dir, "metric_lines"), unreadable)
 
 

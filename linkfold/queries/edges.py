@@ -9,15 +9,15 @@ from linkfold.plans.scratch import work_folder
 from linkfold.queries import sql
 from linkfold.queries.inputs import main_edges
 from linkfold.sources.edge_text import MALFORMED, parse_edge_lines
+from linkfold.sources.exports import Export
 from linkfold.sources.tables import read_table
-from linkfold.sources.versioned import Table
 
 
 def edge_text_parse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The edge or the fault of each non-blank line; malformed lines are also set aside whole."""
     parsed = parse_edge_lines(read_table(spark, data_dir, "edge_lines"))
-    quarantine = Table(spark, output or work_folder(spark, "bad-lines"))
-    quarantine.replace(parsed.where(MALFORMED).drop("src", "dst"))
+    quarantine = Export(spark, output or work_folder(spark, "bad-lines"))
+    quarantine.write(parsed.where(MALFORMED).drop("src", "dst"))
     return parsed.where("status <> 'blank'").select("file_name", "line_no", "status", "src", "dst")
 
 

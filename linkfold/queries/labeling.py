@@ -10,9 +10,9 @@ from linkfold.operators.components import connected_components, iteration_histor
 from linkfold.plans.scratch import work_folder
 from linkfold.queries import sql
 from linkfold.queries.inputs import delivered_labeling, main_edges
+from linkfold.sources.exports import Export
 from linkfold.sources.tables import read_table
 from linkfold.sources.text import write_lines
-from linkfold.sources.versioned import Table
 
 
 def components_from_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def components_from_pairs(
 ) -> DataFrame:
     """Label edge_exports as unnamed pairs of texts, setting aside the pairs with a bad id."""
     pairs = read_table(spark, data_dir, "edge_exports").select("src", "dst").toDF("_1", "_2")
-    quarantine = Table(spark, output or work_folder(spark, "bad-pairs"))
+    quarantine = Export(spark, output or work_folder(spark, "bad-pairs"))
     return label_pairs(spark, pairs, quarantine=quarantine).labels
 
 
@@ -63,8 +63,8 @@ def components_resume_after_stop(
     state_folder = work_folder(spark, "state")
     connected_components(main_edges(spark, data_dir), 1, state_folder=state_folder)
     finished = connected_components(main_edges(spark, data_dir), state_folder=state_folder)
-    labels = Table(spark, output or work_folder(spark, "labels"))
-    labels.replace(finished.table.select("node", "component_id"))
+    labels = Export(spark, output or work_folder(spark, "labels"))
+    labels.write(finished.table.select("node", "component_id"))
     return labels.read()
 
 
@@ -76,7 +76,7 @@ def contraction_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validation_report(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Check both methods against each other, the legacy labels and the external ones."""
+    """Check two methods against each other, the legacy labels and the external ones."""
     validation = cross_validate(
         main_edges(spark, data_dir),
         expected=delivered_labeling(spark, data_dir, "legacy"),

@@ -9,8 +9,8 @@ from linkfold.operators.entities import label_by_shared_key
 from linkfold.plans.scratch import work_folder
 from linkfold.queries import sql
 from linkfold.queries.inputs import delivered_labeling, main_graph
+from linkfold.sources.exports import Export
 from linkfold.sources.tables import read_table
-from linkfold.sources.versioned import Table
 
 
 def _settled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,8 +21,8 @@ def labeling_import(spark: SparkSession, data_dir: str, output: str | None = Non
     """Settle every delivery and name its groups after their smallest members, for comparison."""
     claims = read_table(spark, data_dir, "claimed_labels")
     settled = labelings.settle_claims(claims)
-    quarantine = Table(spark, output or work_folder(spark, "incomplete-claims"))
-    quarantine.replace(labelings.incomplete_claims(claims))
+    quarantine = Export(spark, output or work_folder(spark, "incomplete-claims"))
+    quarantine.write(labelings.incomplete_claims(claims))
     return labelings.with_canonical_ids(settled)
 
 

@@ -10,6 +10,7 @@ from linkfold.operators import incremental, timeline
 from linkfold.plans.scratch import work_folder
 from linkfold.queries import sql
 from linkfold.queries.inputs import main_edges, main_graph
+from linkfold.sources.exports import Export
 from linkfold.sources.tables import read_table
 from linkfold.sources.versioned import Table
 
@@ -79,7 +80,7 @@ def link_table_merge(spark: SparkSession, data_dir: str, output: str | None = No
     links = Table(spark, f"{output}/links", keys=["src", "dst"])
     links.replace(incremental.starting_links(main_edges(spark, data_dir)))
     incremental.merge_feed(links, feed)
-    Table(spark, f"{output}/quarantine").replace(incremental.invalid_events(feed))
+    Export(spark, f"{output}/quarantine").write(incremental.invalid_events(feed))
     return links.read().drop("last_event_time")
 
 

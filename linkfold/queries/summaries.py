@@ -8,8 +8,8 @@ from linkfold.operators import layout, summaries
 from linkfold.plans.scratch import materialize, work_folder
 from linkfold.queries import sql
 from linkfold.queries.inputs import main_graph
+from linkfold.sources.exports import Export
 from linkfold.sources.tables import read_table
-from linkfold.sources.versioned import Export, Table
 
 
 def component_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +84,8 @@ def giant_component_links(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store the largest component as a clean edge table, and return that table."""
-    table = Table(spark, output or work_folder(spark, "giant-component"))
-    table.replace(layout.largest_component_links(main_graph(spark, data_dir)))
+    table = Export(spark, output or work_folder(spark, "giant-component"))
+    table.write(layout.largest_component_links(main_graph(spark, data_dir)))
     return table.read()
 
 
@@ -135,5 +135,5 @@ def component_sample(spark: SparkSession, data_dir: str, output: str | None = No
     """Store the rows of a repeatable tenth of the components; return which ones were drawn."""
     graph, drawn = main_graph(spark, data_dir), layout.is_sampled(fraction=0.1, seed=42)
     sample = layout.labeled_edges(graph).where(drawn).drop("component_id")
-    Table(spark, output or work_folder(spark, "sample")).replace(sample)
+    Export(spark, output or work_folder(spark, "sample")).write(sample)
     return graph.components.withColumn("sampled", drawn)

@@ -1,4 +1,4 @@
-"""Outputs that change atomically: plain files, plus a journal that names the current ones.
+"""Tables that take upserts atomically: Parquet files, plus a journal that names the current ones.
 
 Nothing is overwritten in place. A failed write leaves the previous version readable, and a job
 may safely read the table that it is about to replace. A writer clears away only the superseded
@@ -7,7 +7,7 @@ folders that it wrote itself; those of earlier runs stay until their owner remov
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkfold.plans.files import OwnedFolder
+from linkfold.plans.files import OwnedFolder, children
 from linkfold.plans.joins import fits_broadcast
 from linkfold.plans.journal import Journal
 from linkfold.plans.scratch import counted, write_counted
@@ -24,39 +24,12 @@ from linkfold.plans.scratch import counted, write_counted
 _FOLD_RATIO = 4
 
 
-class Export:
-    """A set of files, in any format, that each run replaces as a whole."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self.folder = folder.rstrip("/")
-        self._journal = Journal(spark, folder)
-        self._written: OwnedFolder | None = None
-
-    @property
-    def path(self) -> str:
-        """The folder that holds the current files."""
-        record = self._journal.latest()
-        if record is None:
-            raise FileNotFoundError(f"Nothing has been exported to {self.folder}")
-        return f"{self.folder}/{record['name']}"
-
-    def replace(self, write: Callable[[str], None]) -> str:
-        """Have ``write`` fill a fresh folder, make that the current one and return it."""
-        folder = OwnedFolder(self._spark, self.folder, "version")
-        write(folder.path)
-        self._journal.append({"name": folder.name})
-        if self._written:
-            self._written.delete()
-        self._written = folder
-        return folder.path
-
-
 @dataclass
 class _Version:
     """A table's journal record. ``parts`` maps folder names to row counts, oldest first."""
 
     keys: list[str]
+    section: str | None = None
     schema: dict | None = None
     parts: dict[str, int] = field(default_factory=dict)
     batch: int = -1
@@ -68,15 +41,24 @@ class Table:
     Each write adds a part with only its own rows, and readers lay newer parts over older ones.
     Beyond ``most_parts`` the newest parts are folded into one; a much larger, older part is left
     alone. A stream passes its ``batch`` number with each write, and a batch that the table has
-    already taken is skipped. An existing table remembers its keys.
+    already taken is skipped.
+
+    ``section`` is an optional SQL expression with a non-null integer value, over the keys if there
+    are any. Rows are filed under it, so that ``read_near`` opens few files. An existing table
+    remembers its keys and its section.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str] = (), most_parts: int = 16
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str] = (),
+        most_parts: int = 16,
+        section: str | None = None,
     ):
         self._spark = spark
         self.folder = folder.rstrip("/")
-        self._keys = list(keys)
+        self._keys, self._section = list(keys), section
         self._most_parts = most_parts
         self._journal = Journal(spark, folder)
         self._own_parts: dict[str, OwnedFolder] = {}
@@ -95,6 +77,14 @@ class Table:
             raise FileNotFoundError(f"There is no table at {self.folder}")
         return self._read(version, list(version.parts))
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The current rows of only those sections that ``rows`` fall in."""
+        version = self._version()
+        if not version.section:
+            return self.read()
+        sections = {row[0] for row in rows.selectExpr(version.section).distinct().collect()}
+        return self._read(version, list(version.parts), sections)
+
     def replace(self, frame: DataFrame) -> None:
         version = self._version()
         version.schema, version.keys = frame.schema.jsonValue(), self._keys or version.keys
@@ -113,20 +103,42 @@ class Table:
 
     def _version(self) -> _Version:
         record = self._journal.latest()
-        return _Version(**record) if record else _Version(self._keys)
+        return _Version(**record) if record else _Version(self._keys, self._section)
+
+    def _read(
+        self, version: _Version, names: list[str], sections: Collection[int] | None = None
+    ) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+
+        def scan(*parts: str) -> DataFrame:
+            paths = [path for part in parts for path in self._paths(part, sections)]
+            if not paths:
+                return self._spark.createDataFrame([], schema).limit(0)
+            return self._spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _read(self, version: _Version, names: list[str]) -> DataFrame:
-        reader = self._spark.read.schema(StructType.fromJson(version.schema))
-        paths = [f"{self.folder}/{name}" for name in names]
         rows = [version.parts[name] for name in names]
         if version.keys and len(names) > 1:
-            base, *upserts = map(reader.parquet, paths)
+            base, *upserts = map(scan, names)
             return _overlay(base, upserts, version.keys, sum(rows[1:]))
-        return counted(reader.parquet(*paths), sum(rows))
+        return counted(scan(*names), sum(rows))
 
-    def _write(self, frame: DataFrame) -> tuple[str, int]:
+    def _paths(self, part: str, sections: Collection[int] | None) -> list[str]:
+        folder = f"{self.folder}/{part}"
+        if sections is None:
+            return [folder]
+        wanted = {f"section={section}" for section in sections}
+        return [f"{folder}/{name}" for name in wanted.intersection(children(self._spark, folder))]
+
+    def _write(self, version: _Version, frame: DataFrame) -> tuple[str, int]:
         folder = OwnedFolder(self._spark, self.folder, "part")
-        [rows] = write_counted(frame, folder.path, ["true"])
+        if version.section:
+            filed = frame.withColumn("section", F.expr(version.section)).hint(
+                "rebalance", "section"
+            )
+            filed.write.partitionBy("section").parquet(folder.path)
+            rows = self._spark.read.schema(frame.schema).parquet(folder.path).count()
+        else:
+            [rows] = write_counted(frame, folder.path, ["true"])
         self._own_parts[folder.name] = folder
         return folder.name, rows
 
@@ -136,7 +148,8 @@ class Table:
         version = self._version()
         version.schema = version.schema or frame.schema.jsonValue()
         columns = StructType.fromJson(version.schema)
-        name, rows = self._write(frame.select([frame[c.name].cast(c.dataType) for c in columns]))
+        typed = frame.select([frame[column.name].cast(column.dataType) for column in columns])
+        name, rows = self._write(version, typed)
         if rows or not version.parts:
             version.parts[name] = rows
         else:
@@ -157,7 +170,7 @@ class Table:
         self._swap_parts(version, names[first:], folded)
 
     def _swap_parts(self, version: _Version, newest: list[str], frame: DataFrame) -> None:
-        name, rows = self._write(frame)
+        name, rows = self._write(version, frame)
         kept = {part: size for part, size in version.parts.items() if part not in newest}
         version.parts = kept | {name: rows}
         self._journal.append(asdict(version))

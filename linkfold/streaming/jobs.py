@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkfold.operators.edges import ENDS, link_rows
-from linkfold.operators.incremental import add_edges
-from linkfold.plans.buckets import TaskLimits, apply_in_slices
+from linkfold.plans.buckets import apply_in_slices
 from linkfold.plans.joins import lookup, lookup_ends
 from linkfold.plans.scratch import materialize, temporary_tables
 from linkfold.sources.edge_text import screen_edge_files
 from linkfold.sources.tables import small_table
+from linkfold.sources.text import with_file_name
 from linkfold.sources.versioned import Table
+from linkfold.streaming.labels import LabelStore
 
 _ADDITION = "op = 'add'"
 
@@ -32,10 +33,12 @@ class StreamJob(ABC):
     table_name: str
     table_schema: str
     table_keys: tuple[str, ...] = ()
+    table_section: str | None = None
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = Table(spark, f"{folder}/{self.table_name}", self.table_keys)
+        path = f"{folder}/{self.table_name}"
+        self.table = Table(spark, path, self.table_keys, section=self.table_section)
         self._spark = spark
         self._progress_folder = f"{folder}/progress"
 
@@ -77,36 +80,56 @@ class StreamJob(ABC):
 
 
 class LabelStream(StreamJob):
-    """Keeps (node, component_id) current as links are added."""
+    """Keeps (node, component_id) current as links are added.
 
-    table_name = "labels"
+    Nodes are filed in ``node_buckets`` hash buckets, and a batch reads only those of its own nodes.
+    """
+
+    table_name = "nodes"
     table_schema = "node bigint, component_id bigint"
-    table_keys = ("node",)
+
+    def __init__(self, spark: SparkSession, folder: str, node_buckets: int = 32):
+        self.table_section = f"pmod(xxhash64(node), {node_buckets})"
+        super().__init__(spark, folder)
+        self._labels = LabelStore(self.table, Table(spark, f"{folder}/merges", ["component_id"]))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(_ADDITION).select(*ENDS)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        add_edges(self.table, rows, batch=batch)
+        self._labels.add(rows, batch)
+
+    def result(self) -> DataFrame:
+        return self._labels.read() if self.table.exists() else super().result()
 
 
 class DailyLabelStream(StreamJob):
-    """Labels each day's additions as a graph of its own; a late event corrects its own day."""
+    """Labels each day's additions as a graph of its own; a late event corrects its own day.
 
-    table_name = "labels"
+    A batch reads only the files of the days that it touches.
+    """
+
+    table_name = "nodes"
     table_schema = "event_day date, node bigint, component_id bigint"
-    table_keys = ("event_day", "node")
+    table_section = "unix_date(event_day)"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        keys = ["event_day", "component_id"]
+        merges = Table(spark, f"{folder}/merges", keys, section=self.table_section)
+        self._labels = LabelStore(self.table, merges, by="event_day")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         dated = stream.where(f"{_ADDITION} AND event_time IS NOT NULL")
         return dated.selectExpr("date(event_time) AS event_day", *ENDS)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        add_edges(self.table, rows, by="event_day", batch=batch)
+        self._labels.add(rows, batch)
 
     def result(self) -> DataFrame:
         """The labels with ``component_size``. Storing it would rewrite a component as it grows."""
-        labels, component = materialize(super().result()), ["event_day", "component_id"]
+        labels = materialize(self._labels.read() if self.table.exists() else super().result())
+        component = ["event_day", "component_id"]
         sizes = labels.groupBy(*component).count()
         sized = lookup(labels, sizes, component, "count AS component_size")
         return sized.select("event_day", "node", "component_id", "component_size")
@@ -126,10 +149,9 @@ class LinkStream(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         events = link_rows(stream.where(_ADDITION), "event_id", "event_time")
-        slice_rows = TaskLimits.of(self._spark).bucket_rows
         # Streaming deduplication shuffles every copy, so a flood of them is thinned out first.
         return (
-            apply_in_slices(events, slice_rows, _distinct_rows, events.schema)
+            apply_in_slices(events, _distinct_rows, events.schema)
             .dropDuplicates(["event_id"])
             .groupBy(*ENDS)
             .agg(
@@ -151,18 +173,23 @@ class MergeAlertStream(StreamJob):
     """Appends an alert for each addition that would join two components of fixed ``labels``.
 
     The alert table itself tells which events have already alerted, so the stream keeps no state.
+    A replayed event keeps its ``logged_at``, so only the alerts of a batch's own days are read.
     """
 
     table_name = "alerts"
     table_schema = """event_id bigint, component_a bigint, component_b bigint,
                       size_a bigint, size_b bigint"""
+    table_section = "coalesce(unix_date(logged_on), 0)"
 
     def __init__(self, spark: SparkSession, folder: str, labels: DataFrame):
         super().__init__(spark, folder)
         self._labels = materialize(labels)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return link_rows(stream.where(_ADDITION), "event_id")
+        return link_rows(stream.where(_ADDITION), "event_id", "date(logged_at) AS logged_on")
+
+    def result(self) -> DataFrame:
+        return super().result().drop("logged_on")
 
     def store(self, rows: DataFrame, batch: int) -> None:
         events = materialize(rows.distinct())
@@ -174,9 +201,10 @@ class MergeAlertStream(StreamJob):
             "greatest(src_component_id, dst_component_id) AS component_b",
             f"IF({in_order}, src_component_size, dst_component_size) AS size_a",
             f"IF({in_order}, dst_component_size, src_component_size) AS size_b",
+            "logged_on",
         )
         if self.table.exists():
-            replayed = lookup(self.table.read(), events, "event_id", how="left_semi")
+            replayed = lookup(self.table.read_near(events), events, "event_id", how="left_semi")
             alerts = alerts.join(replayed, "event_id", "left_anti")
         self.table.append(alerts, batch)
 
@@ -197,4 +225,13 @@ class EdgeFileStream(StreamJob):
         files = screen_edge_files(rows)
         self.edges.append(files.edges, batch)
         self.quarantine.append(files.bad_lines, batch)
-        self.table.append(files.audit, batch)
+        audit = self._file_names(batch).join(files.audit, "file_name", "full")
+        no_lines = {"good_lines": 0, "blank_lines": 0, "bad_lines": 0, "accepted": True}
+        self.table.append(audit.fillna(no_lines), batch)
+
+    def _file_names(self, batch: int) -> DataFrame:
+        """The files of a batch as the stream logged them, since an empty one yields no row."""
+        log = f"{self._progress_folder}/sources/0/{{{batch},{batch}.compact}}"
+        entries = self._spark.read.schema("path string, batchId bigint").json(log)
+        paths = entries.where(f"batchId = {batch}").selectExpr("replace(path, ':///', ':/') path")
+        return with_file_name(paths).select("file_name").distinct()

@@ -16,6 +16,7 @@ from tests.sandbox import Sandbox
 pytest.register_assert_rewrite("tests.graphs", "tests.tables")
 
 BACKGROUND_RUN = pytest.StashKey()
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +32,7 @@ def shared_session(tmp_path_factory):
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
         # A zone far from UTC exposes any day or month that gets shifted.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()
@@ -64,6 +66,11 @@ def edge_table(sandbox):
     return sandbox.edge_table
 
 
+@pytest.fixture
+def data_folder(sandbox):
+    return sandbox.data_folder
+
+
 @pytest.fixture
 def data_root(sandbox):
     return sandbox.data_root

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from linkfold.plans.buckets import BUCKET_SETTING, REMAINDER_SETTING
+from linkfold.plans.buckets import BUCKET_SETTING
 from linkfold.plans.joins import BROADCAST_SETTING, HOT_KEY_SETTING
 from linkfold.sources.tables import small_table
 
@@ -14,7 +14,6 @@ LIMITS = {
     # So low that a small graph takes the paths of a huge one: salted joins and many buckets.
     "cramped": {
         BUCKET_SETTING: 60,
-        REMAINDER_SETTING: 12,
         BROADCAST_SETTING: 0,
         HOT_KEY_SETTING: 10,
         "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -43,3 +42,8 @@ class Sandbox:
     def edge_table(self, rows, extra=""):
         schema = "src bigint, dst bigint" + (f", {extra}" if extra else "")
         return small_table(self.spark, rows, schema).coalesce(2)
+
+    def data_folder(self, **tables):
+        for name, frame in tables.items():
+            frame.write.parquet(str(self.tmp_path / f"{name}.parquet"))
+        return str(self.tmp_path)

@@ -6,7 +6,6 @@ import math
 import random
 import statistics
 from collections import Counter
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,10 +13,12 @@ from pyspark.sql import functions as F
 from linkfold.functions.csv import six_decimals, split_record
 from linkfold.jobs import metrics, sweeps
 from linkfold.operators.timings import exact_medians
+from linkfold.queries import capacity
+from linkfold.sources.exports import Export
 from linkfold.sources.metrics_csv import METRIC_COLUMNS
 from linkfold.sources.random_graph import random_graph
 from linkfold.sources.tables import small_table
-from linkfold.sources.versioned import Export, Table
+from linkfold.sources.versioned import Table
 from tests import graphs
 from tests.graphs import bag, keyed
 
@@ -26,8 +27,8 @@ pytestmark = pytest.mark.concurrent
 HEADER = ",".join(METRIC_COLUMNS)
 
 
-def csv_rows(spark, folder):
-    [part] = Path(Export(spark, str(folder)).path).glob("part-*")
+def csv_rows(folder):
+    [part] = folder.glob("part-*")
     return list(csv.DictReader(part.read_text().splitlines()))
 
 
@@ -66,11 +67,30 @@ def test_a_sweep_records_a_failing_size_and_goes_on(spark, tmp_path):
     assert ok[:5] == (1, 400, 800, 400, components)
     assert ok.iterations >= 1 and ok.elapsed_seconds > 0 and (ok.status, ok.error) == ("ok", "")
 
-    saved = csv_rows(spark, tmp_path / "metrics")
+    saved = csv_rows(tmp_path / "metrics")
     assert [tuple(row) for row in saved] == [METRIC_COLUMNS] * 2
     assert saved[1]["elapsed_seconds"] == f"{ok.elapsed_seconds:.6f}"
 
 
+def test_a_run_that_reaches_the_cap_is_not_ok(spark, tmp_path):
+    [row] = sweeps.time_scaling(spark, sweeps.Sweep([400], 1.0, 1), str(tmp_path)).collect()
+    assert (row.status, row.components) == ("failed", 0) and "did not converge" in row.error
+
+
+def test_the_ready_made_sweeps_end_at_the_size_of_the_registry(spark, data_folder):
+    def components(nodes, step):
+        return len(set(graphs.labels(bag(random_graph(spark, nodes, seed=42 + step))).values()))
+
+    data = data_folder(graph_nodes=spark.range(300))
+    assert bag(capacity.random_graph_edges(spark, data)) == bag(random_graph(spark, 300))
+    expected = [(0, 100, 200, components(100, 0), "ok"), (1, 300, 600, components(300, 1), "ok")]
+    timed = capacity.scaling_sweep(spark, data, sizes=[100]).collect()
+    assert [(*row[:3], row.components, row.status) for row in timed] == expected
+    compared = capacity.scaling_sweep_two_entries(spark, data, sizes=[100]).collect()
+    assert [(*row[:3], row.table_components, row.table_status) for row in compared] == expected
+    assert [(*row[:3], row.pairs_components, row.pairs_status) for row in compared] == expected
+
+
 def test_entry_points_fail_separately_and_a_stop_keeps_earlier_rows(spark, tmp_path):
     class Troubled(sweeps.Sweep):
         def label_pairs(self, edges):
@@ -80,7 +100,7 @@ def test_entry_points_fail_separately_and_a_stop_keeps_earlier_rows(spark, tmp_p
 
     with pytest.raises(KeyboardInterrupt):
         sweeps.compare_entry_points(spark, Troubled([10, 20, 30]), str(tmp_path))
-    both_ok, half_failed = csv_rows(spark, tmp_path / "comparison")
+    both_ok, half_failed = csv_rows(tmp_path / "comparison")
     assert both_ok["table_components"] == both_ok["pairs_components"] != "0"
     assert (half_failed["table_status"], half_failed["pairs_status"]) == ("ok", "failed")
     assert half_failed["pairs_error"] == "MemoryError: no room"
@@ -119,12 +139,13 @@ def test_the_export_holds_exactly_the_lines_it_reports(spark, tmp_path):
     schema = """run_id bigint, engine string, num_nodes bigint, num_edges bigint, iterations int,
                 elapsed_seconds double, components bigint, status string, error string"""
     export = Export(spark, str(tmp_path))
+    metrics.export_runs(small_table(spark, rows, schema), Export(spark, str(tmp_path)))
     reported = keyed(metrics.export_runs(small_table(spark, rows * 2, schema), export))
     assert reported[4] == ("a", '10,,3,1.500000,2,failed,"say ""no"""')
     assert reported[5] == ("b", "10,,3,1.500000,2,failed,two lines")
 
     written = Counter()
-    for part in Path(export.path).glob("engine=*/part-*"):
+    for part in tmp_path.glob("engine=*/part-*"):
         header, *lines = part.read_bytes().decode().removesuffix("\n").split("\n")
         assert header == HEADER
         written.update((part.parent.name[-1], line) for line in lines)

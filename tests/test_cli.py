@@ -6,7 +6,7 @@ import pytest
 
 import linkfold
 from linkfold.cli import main
-from linkfold.sources.versioned import Export, Table
+from linkfold.sources.versioned import Table
 from tests.graphs import bag
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -33,7 +33,7 @@ def test_labels_written_by_one_job_pass_validation(spark, edge_file, tmp_path, c
     output = ["--output", str(tmp_path / "out")]
     assert main(["label", edge_file, "50", *output]) == 0
     assert "converged=True" in capsys.readouterr().out
-    labels = Export(spark, str(tmp_path / "out" / "labels")).path
+    labels = str(tmp_path / "out" / "labels")
     assert main(["validate", edge_file, labels, *output]) == 0
 
     wrong = tmp_path / "wrong.txt"
@@ -41,12 +41,12 @@ def test_labels_written_by_one_job_pass_validation(spark, edge_file, tmp_path, c
     assert main(["validate", edge_file, labels, "--external", str(wrong), *output]) == 1
 
 
-def test_an_extracted_component_can_be_labeled_as_a_table(spark, data_root, tmp_path, capsys):
+def test_an_extracted_component_can_be_labeled_as_a_table(spark, data_root, tmp_path):
     output = ["--output", str(tmp_path)]
     assert main(["query", "giant_component_links", str(data_root / "sf0.001"), *output]) == 0
-    links = capsys.readouterr().out.strip()
+    links = str(tmp_path / "giant_component_links" / "output")
     assert main(["label", links, "--format", "parquet", *output]) == 0
-    labels = spark.read.parquet(Export(spark, str(tmp_path / "labels")).path)
+    labels = spark.read.parquet(str(tmp_path / "labels"))
     assert set(bag(labels.drop("node"))) == {(spark.read.parquet(links).first().component_id,)}
 
 
@@ -58,9 +58,10 @@ def test_help_says_what_each_query_is_for(capsys):
 
 def test_a_sweep_can_be_read_back_as_a_curve(spark, tmp_path):
     output = ["--output", str(tmp_path)]
+    assert main(["sweep", "--sizes", "10", "--edge-factor", "0.2", *output]) == 0
     assert main(["sweep", "--sizes", "60, 30", "--edge-factor", "0.2", *output]) == 0
-    assert main(["curve", Export(spark, str(tmp_path / "metrics")).path, *output]) == 0
-    curve = spark.read.csv(Export(spark, str(tmp_path / "curve")).path, header=True)
+    assert main(["curve", str(tmp_path / "metrics"), *output]) == 0
+    curve = spark.read.csv(str(tmp_path / "curve"), header=True)
     assert [row.num_nodes for row in curve.collect()] == ["30", "60"]
 
 

@@ -8,15 +8,15 @@ from pyspark import TaskContext
 
 from linkfold import connected_components, label_nodes
 from linkfold.operators import regrouping
-from linkfold.operators.components import iteration_history
-from linkfold.plans.buckets import BUCKET_SETTING, REMAINDER_SETTING, TaskLimits
+from linkfold.operators.components import METHODS, iteration_history
+from linkfold.plans.buckets import BUCKET_SETTING, TaskLimits
 from tests import graphs
 from tests.graphs import keyed
 from tests.sandbox import any_limits, cramped
 
 pytestmark = pytest.mark.concurrent
 
-both_methods = pytest.mark.parametrize("method", ["contraction", "regrouping"])
+any_method = pytest.mark.parametrize("method", METHODS)
 
 TRIANGLE_AND_PAIRS = [
     *graphs.path([1, 2, 3]),
@@ -28,7 +28,7 @@ TRIANGLE_AND_PAIRS = [
 ]
 
 
-@both_methods
+@any_method
 @any_limits
 def test_labels_match_a_plain_search(edge_table, limits, method):
     edges = graphs.mixed_graph()
@@ -37,7 +37,7 @@ def test_labels_match_a_plain_search(edge_table, limits, method):
     assert run.labels.collect() == sorted(graphs.labels(edges).items())
 
 
-@both_methods
+@any_method
 @pytest.mark.parametrize("edges", [[], [(None, None)]])
 def test_a_graph_without_nodes_converges_at_once(edge_table, method, edges):
     run = connected_components(edge_table(edges), method=method)
@@ -91,7 +91,7 @@ def test_text_ids_are_labeled_like_numbers(spark, configure, limits, large_text)
 
 
 def test_a_sorted_chain_shrinks_geometrically(spark, configure):
-    configure({BUCKET_SETTING: 30, REMAINDER_SETTING: 0})
+    configure({BUCKET_SETTING: 30})
     chain = spark.range(1000).selectExpr("id AS src", "id + 1 AS dst", "xxhash64(id) AS place")
     run = connected_components(chain.orderBy("place"))
     open_rows = [stats.open_memberships for stats in run.history]
@@ -120,7 +120,7 @@ def test_a_hub_leaves_one_membership_per_slice_and_bucket(spark, configure):
     assert run.table.drop("node").distinct().collect() == [(0, 20_000)]
 
 
-@both_methods
+@any_method
 @cramped
 def test_capped_labels_stay_inside_their_component(edge_table, limits, method):
     edges = graphs.mixed_graph()
@@ -131,6 +131,24 @@ def test_capped_labels_stay_inside_their_component(edge_table, limits, method):
     assert all(label <= node and final[label] == final[node] for node, label in partial.items())
 
 
+def test_capped_labels_depend_on_the_graph_alone_and_never_rise(edge_table, configure):
+    edges = graphs.mixed_graph()
+    capped = [keyed(connected_components(edge_table(edges), cap).labels) for cap in range(3)]
+    assert capped[0] != capped[1] != capped[2]
+    assert all(capped[0][node] >= capped[1][node] >= capped[2][node] for node in capped[0])
+
+    configure({BUCKET_SETTING: 20})
+    turned = edge_table([edge[::-1] for edge in edges * 2]).repartition(7)
+    assert [keyed(connected_components(turned, cap).labels) for cap in (1, 2)] == capped[1:]
+
+
+def test_stars_never_hold_more_links_than_a_sorted_chain_has(spark):
+    chain = spark.range(4_096).selectExpr("id AS src", "id + 1 AS dst")
+    run = connected_components(chain.coalesce(1), method="stars")
+    assert max(stats.links for stats in run.history) == 4_096 and run.iterations == 13
+    assert run.table.drop("node").distinct().collect() == [(0,)]
+
+
 @pytest.mark.parametrize(
     "cap, labels, history",
     [
@@ -181,9 +199,9 @@ def test_regrouping_counts_the_confirming_iteration(edge_table, edges, iteration
     assert connected_components(edge_table(edges), method="regrouping").iterations == iterations
 
 
-@both_methods
+@any_method
 def test_a_stopped_run_resumes_from_its_last_whole_save(edge_table, configure, tmp_path, method):
-    configure({BUCKET_SETTING: 8, REMAINDER_SETTING: 0})
+    configure({BUCKET_SETTING: 8})
     edges = graphs.path(range(0, 120, 2)) + [(1, 3)]
     edges.sort(key=lambda edge: edge[0] * 37 % 101)
     options = {"method": method, "state_folder": str(tmp_path), "save_every": 2}
@@ -214,6 +232,16 @@ def test_a_state_folder_belongs_to_one_method(edge_table, tmp_path):
         connected_components(edge_table([(1, 2)]), method="regrouping", state_folder=str(tmp_path))
 
 
+def test_a_state_folder_belongs_to_one_graph(edge_table, tmp_path):
+    first = connected_components(edge_table(graphs.path(range(5))), 1, state_folder=str(tmp_path))
+    with pytest.raises(ValueError, match="other edges"):
+        connected_components(edge_table(graphs.path(range(1, 6))), state_folder=str(tmp_path))
+    turned = edge_table(graphs.path(range(4, -1, -1)) * 2)
+    resumed = connected_components(turned, state_folder=str(tmp_path))
+    assert resumed.history[:1] == first.history
+    assert keyed(resumed.labels) == dict.fromkeys(range(5), 0)
+
+
 def test_missing_columns_are_named(spark):
     with pytest.raises(ValueError, match=r"\['dst', 'src'\]; missing: \['dst'\]"):
         connected_components(spark.range(1).toDF("src"))

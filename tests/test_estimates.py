@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkfold.operators import estimates
-from linkfold.plans.buckets import BUCKET_SETTING, REMAINDER_SETTING
+from linkfold.plans.buckets import BUCKET_SETTING
+from linkfold.queries import estimates as jobs
 from linkfold.queries.inputs import main_edges
 from tests import graphs
 from tests.graphs import keyed
@@ -13,13 +14,13 @@ from tests.sandbox import any_limits
 pytestmark = pytest.mark.concurrent
 
 
-def test_sizes_per_kind_are_within_five_percent(spark, data_root, edge_table):
+def test_sizes_per_kind_are_within_five_percent(spark, data_root, edge_table, data_folder):
     edges = main_edges(spark, data_root / "sf0.01").select("src", "dst", "kind")
     table = edges.union(edge_table([(None, None, "void")], "kind string"))
     kinds = defaultdict(list)
     for src, dst, kind in table.collect():
         kinds[kind].append((src, dst))
-    found = keyed(estimates.estimate_size(table, "kind"))
+    found = keyed(jobs.approx_graph_size(spark, data_folder(graph_edges=table)))
     assert found.keys() == kinds.keys()
     for kind, rows in kinds.items():
         true = (len(graphs.neighbors(rows)), len(graphs.links(rows)))
@@ -29,9 +30,9 @@ def test_sizes_per_kind_are_within_five_percent(spark, data_root, edge_table):
 
 def test_the_component_estimate_keeps_its_bound_whatever_the_row_order(spark, data_root, configure):
     edges = main_edges(spark, data_root / "sf0.01")
-    configure({BUCKET_SETTING: 300, REMAINDER_SETTING: 0})
+    configure({BUCKET_SETTING: 300})
     labels = graphs.labels(edges.select("src", "dst").collect())
-    estimate = estimates.estimate_component_count(edges, 0.01).first()
+    estimate = jobs.approx_component_count(spark, data_root / "sf0.01").first()
     assert estimate.num_nodes == len(labels)
     assert abs(estimate.approx_components - len(set(labels.values()))) <= 0.01 * len(labels)
 
@@ -47,7 +48,7 @@ def test_an_empty_graph_has_no_components(edge_table):
 def test_reach_is_within_a_fifth_for_nearly_all_nodes(spark, data_root, limits):
     edges = main_edges(spark, data_root / "sf0.001")
     around = graphs.neighbors(edges.select("src", "dst").collect())
-    found = keyed(estimates.estimate_reach(edges))
+    found = keyed(jobs.approx_reach_sizes(spark, data_root / "sf0.001"))
     assert found.keys() == around.keys()
     close = 0
     for node, reach in found.items():

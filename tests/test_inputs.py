@@ -9,9 +9,9 @@ from pyspark.errors import PySparkException
 from linkfold.jobs.labeling import label_pairs
 from linkfold.operators.edges import check_ids
 from linkfold.sources.edge_text import parse_edge_lines, read_edges
+from linkfold.sources.exports import Export
 from linkfold.sources.pairs import pairs_table
 from linkfold.sources.text import read_lines, write_lines
-from linkfold.sources.versioned import Table
 from tests.graphs import LARGEST, SMALLEST, bag, keyed
 
 pytestmark = pytest.mark.concurrent
@@ -102,7 +102,7 @@ def test_files_written_in_parts_read_back_the_same(spark, tmp_path):
 @pytest.mark.parametrize("distributed", [True, False])
 def test_mixed_pairs_are_labeled_and_bad_ones_set_aside(spark, tmp_path, distributed):
     pairs = [(10, "9"), [" 007", 9.0], (2**53 + 1, None), ("1E3", 7), (1.5, 2), (None, None)]
-    quarantine = Table(spark, str(tmp_path))
+    quarantine = Export(spark, str(tmp_path))
     given = spark.sparkContext.parallelize(pairs, 2) if distributed else pairs
     labeling = label_pairs(spark, given, quarantine=quarantine)
     assert labeling.pairs.collect() == [(7, 7), (9, 7), (10, 7), (2**53 + 1, 2**53 + 1)]

@@ -2,7 +2,6 @@ import pytest
 
 from linkfold.jobs.validation import Check, cross_validate
 from linkfold.operators import labelings
-from linkfold.sources.versioned import Export
 from tests import graphs
 from tests.graphs import keyed
 from tests.sandbox import any_limits
@@ -46,5 +45,5 @@ def test_a_failed_check_exports_the_nodes_that_differ(spark, edge_table, tmp_pat
     assert [check for check in validation.checks if not check.ok] == [
         Check("external_vs_main", True, False, 3)
     ]
-    exported = spark.read.csv(Export(spark, str(tmp_path / "external_vs_main")).path, header=True)
+    exported = spark.read.csv(str(tmp_path / "external_vs_main"), header=True)
     assert exported.collect() == [("3", "2", "1"), ("6", None, "6"), ("10", "10", None)]

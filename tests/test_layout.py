@@ -7,7 +7,6 @@ from linkfold.operators import layout
 from linkfold.operators.graph import Graph
 from linkfold.queries.inputs import main_edges
 from linkfold.queries.summaries import component_sample, component_shards
-from linkfold.sources.versioned import Export, Table
 from tests import graphs
 from tests.graphs import bag, keyed
 
@@ -50,7 +49,7 @@ def test_every_row_is_written_to_its_shard_once_after_a_rerun(spark, data_root,
     rows = edges.collect()
     labels = graphs.labels(row[:2] for row in rows)
     labeled = [(*row, label_of(row, labels)) for row in rows if row[:2] != (None, None)]
-    written = spark.read.parquet(Export(spark, str(tmp_path)).path)
+    written = spark.read.parquet(str(tmp_path))
     assert bag(written.select(*edges.columns, "component_id", "shard")) == Counter(
         (*row, assignment[row[-1]][1]) for row in labeled
     )
@@ -65,7 +64,7 @@ def test_a_sample_holds_all_rows_of_the_drawn_components(spark, data_root, tmp_p
     rows = main_edges(spark, data).collect()
     labels = graphs.labels(row[:2] for row in rows)
     expected = Counter(tuple(row) for row in rows if label_of(row, labels) in drawn)
-    assert bag(Table(spark, str(tmp_path)).read()) == expected
+    assert bag(spark.read.parquet(str(tmp_path))) == expected
 
 
 def test_an_old_label_column_is_replaced(edge_table):

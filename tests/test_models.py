@@ -6,14 +6,19 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from linkfold.models.anomalies import describe_components, rank_anomalies
 from linkfold.models.flags import score_nodes
 from linkfold.models.links import train_matcher
 from linkfold.models.scoring import Scorer
 from linkfold.operators.communities import find_communities
 from linkfold.operators.graph import Graph
 from linkfold.queries.inputs import main_graph
-from linkfold.queries.models import HOLDOUT_START, learned_link_components
+from linkfold.queries.models import (
+    HOLDOUT_START,
+    component_anomaly_ranking,
+    learned_link_components,
+    node_flag_model,
+)
+from linkfold.queries.variants import component_communities
 from linkfold.sources.tables import read_table, small_table
 from tests import graphs
 from tests.graphs import keyed
@@ -60,7 +65,7 @@ def test_held_out_verdicts_do_not_reach_the_matcher(spark, data_root):
 def test_flag_scores_rank_held_out_nodes_without_seeing_them(spark, data_root):
     graph = main_graph(spark, data_root / "sf0.01")
     registry = read_table(spark, data_root / "sf0.01", "graph_nodes")
-    found, nodes = keyed(score_nodes(graph, registry, HOLDOUT_START)), registry.collect()
+    found, nodes = keyed(node_flag_model(spark, data_root / "sf0.01")), registry.collect()
     labels = graphs.labels(graph.edges.select("src", "dst").collect())
     assert {node: row[0] for node, row in found.items()} == {
         n.node: labels.get(n.node, n.node) for n in nodes
@@ -86,7 +91,7 @@ def test_every_row_gets_a_score_however_little_there_is_to_learn(spark, verdicts
     assert len(scores) == 4 and all(0 <= score <= 1 for score in scores)
 
 
-def test_planted_oddities_top_the_anomaly_ranking(spark, edge_table):
+def test_planted_oddities_top_the_anomaly_ranking(spark, edge_table, data_folder):
     draw, rows = random.Random(8), []
 
     def plant(edges, weight):
@@ -98,10 +103,10 @@ def test_planted_oddities_top_the_anomaly_ranking(spark, edge_table):
     plant([(a, b) for a in range(6000, 6006) for b in range(6000, a)], 0.8)
     plant(graphs.star(7000, range(7001, 7300)), 0.8)
     registry = spark.range(8000).selectExpr("id AS node", "false AS flagged")
-    graph = Graph(edge_table(rows, "weight double, seen timestamp_ntz"))
+    edges = edge_table(rows, "weight double, seen_at timestamp_ntz")
 
-    described = describe_components(graph, registry, "seen")
-    ranking = rank_anomalies(described).orderBy("anomaly_rank").collect()
+    data = data_folder(graph_edges=edges, graph_nodes=registry)
+    ranking = component_anomaly_ranking(spark, data).orderBy("anomaly_rank").collect()
     assert [row.anomaly_rank for row in ranking] == list(range(1, 204))
     top = {row.component_id: row.main_reason for row in ranking[:3]}
     assert top.keys() == {5000, 6000, 7000}
@@ -121,9 +126,9 @@ def test_planted_communities_are_found_despite_a_hub(edge_table):
     assert {found[node] for node in range(900, 920)} == {(900, 900, 20)}
 
 
-def test_communities_are_connected_and_modular(spark, data_root):
+def test_communities_are_connected_and_modular_and_no_merger_would_gain(spark, data_root):
     graph = main_graph(spark, data_root / "sf0.01")
-    found = keyed(find_communities(graph))
+    found = keyed(component_communities(spark, data_root / "sf0.01"))
     links = list(graphs.bag(graph.links))
     inside = [(a, b) for a, b in links if found[a][1] == found[b][1]]
     pieces = graphs.sized_labels([*inside, *zip(found, found)])
@@ -133,3 +138,7 @@ def test_communities_are_connected_and_modular(spark, data_root):
     volume = Counter(found[end][1] for link in links for end in link if found[end][0] == giant)
     kept = 2 * sum(found[a][0] == giant for a, _ in inside) / volume.total()
     assert kept - sum((part / volume.total()) ** 2 for part in volume.values()) > 0.8
+
+    ends = (sorted((found[a][1], found[b][1])) for a, b in links if found[a][0] == giant)
+    between = Counter((a, b) for a, b in ends if a != b)
+    assert all(n <= volume[a] * volume[b] / volume.total() for (a, b), n in between.items())

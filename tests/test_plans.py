@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from linkfold import label_nodes
 from linkfold.functions.arrays import union_roots
 from linkfold.plans import scratch
-from linkfold.plans.buckets import apply_in_buckets, apply_in_slices
+from linkfold.plans.buckets import (
+    BUCKET_BYTES_SETTING,
+    BUCKET_SETTING,
+    TaskLimits,
+    apply_in_buckets,
+    apply_in_slices,
+)
 from linkfold.plans.joins import BROADCAST_SETTING, HOT_KEY_SETTING, lookup
 from linkfold.plans.ordering import with_offsets
 from tests import graphs
@@ -93,12 +99,19 @@ def test_offsets_run_across_ranges_within_each_group(spark, configure):
         assert [row.before + row.load for row in team] == totals
 
 
-def test_slices_are_bounded_and_lose_nothing(spark):
+@pytest.mark.parametrize("limit", [{BUCKET_SETTING: 7_000}, {BUCKET_BYTES_SETTING: 700_000}])
+def test_slices_are_bounded_and_lose_nothing(spark, configure, limit):
     def measure(rows):
         return pa.table({"rows": [rows.num_rows]})
 
-    sizes = apply_in_slices(spark.range(25_000, numPartitions=1), 7_000, measure, "rows bigint")
-    assert [row.rows for row in sizes.collect()] == [7_000, 7_000, 7_000, 4_000]
+    configure(limit)
+    names = spark.range(25_000, numPartitions=1).selectExpr("lpad(id, 96) AS name")
+    sizes = [row.rows for row in apply_in_slices(names, measure, "rows bigint").collect()]
+    assert (len(sizes), sum(sizes)) == (4, 25_000) and max(sizes) <= 7_000
+
+
+def test_long_ids_get_more_buckets():
+    assert TaskLimits(bucket_bytes=1_000).buckets(rows=10, size=50_000) == 50
 
 
 def test_buckets_take_one_shuffle_however_many_there_are(spark, capsys):

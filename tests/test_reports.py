@@ -3,7 +3,6 @@
 The malformed lines here are made up for the tests.
 """
 
-import logging
 from pathlib import Path
 
 import pytest
@@ -12,9 +11,9 @@ from linkfold import connected_components
 from linkfold.jobs import metrics
 from linkfold.jobs.labeling import label_text_files
 from linkfold.sources.edge_text import read_edge_files
+from linkfold.sources.exports import Export
 from linkfold.sources.metrics_csv import METRIC_COLUMNS
 from linkfold.sources.text import read_lines
-from linkfold.sources.versioned import Export, Table
 from tests import graphs
 from tests.graphs import bag, keyed
 
@@ -39,11 +38,10 @@ def inbox(tmp_path):
     return folder
 
 
-def test_progress_is_logged_by_default(edge_table, caplog):
-    with caplog.at_level(logging.INFO, "linkfold"):
-        run = connected_components(edge_table(graphs.mixed_graph()))
-    assert len(caplog.messages) == run.iterations
-    assert caplog.messages[-1].endswith("converged=True")
+def test_progress_is_shown_by_default(edge_table, capsys):
+    run = connected_components(edge_table(graphs.mixed_graph()))
+    lines = capsys.readouterr().err.splitlines()
+    assert len(lines) == run.iterations and lines[-1].endswith("converged=True")
 
 
 def test_one_bad_line_rejects_its_whole_file(spark, inbox):
@@ -61,10 +59,10 @@ def test_the_text_job_writes_ordered_labels_and_reports_rejects(
 ):
     configure({"spark.sql.adaptive.enabled": "false"})
     label_text_files(spark, str(inbox), str(tmp_path / "out"))
-    labels = Export(spark, str(tmp_path / "out" / "labels")).path
+    labels = str(tmp_path / "out" / "labels")
     assert text_lines(labels) == ["-3,-3", "4,4", "9,-3", "10,-3", "20,-3"]
     assert "broken.txt, line 3: too_few_fields: 'oops'" in caplog.text
-    [reported] = text_lines(Export(spark, str(tmp_path / "out" / "rejected_files")).path)
+    [reported] = text_lines(str(tmp_path / "out" / "rejected_files"))
     assert "broken.txt" in reported and "oops" in reported
 
 
@@ -72,7 +70,7 @@ def test_the_curve_reports_unreadable_runs_and_an_empty_result(spark, tmp_path,
     (tmp_path / "old.csv").write_text(
         f'\ufeff{HEADER}\r\n10,20,3,"1,5",4,ok,\r\n10,20,0,0,0,failed,\r\n'
     )
-    unreadable = Table(spark, str(tmp_path / "unreadable"))
+    unreadable = Export(spark, str(tmp_path / "unreadable"))
     assert metrics.scaling_curve(read_lines(spark, str(tmp_path / "old.csv")), unreadable).isEmpty()
     assert [row.line_no for row in unreadable.read().collect()] == [2]
     assert "1 successful runs have unreadable" in caplog.text

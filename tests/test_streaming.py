@@ -78,6 +78,32 @@ def test_each_merging_event_alerts_once(spark, tmp_path, edge_table):
     }
 
 
+@pytest.mark.parametrize(
+    "job_type", [jobs.LabelStream, jobs.DailyLabelStream, jobs.MergeAlertStream]
+)
+def test_a_batch_does_not_read_unrelated_history(spark, tmp_path, edge_table, job_type):
+    inbox, folder = str(tmp_path / "inbox"), tmp_path / "job"
+    alone = label_nodes(edge_table([(node, node) for node in range(1, 5)]))
+    job = job_type(spark, str(folder), *([alone] if job_type is jobs.MergeAlertStream else []))
+
+    def take(number, src, dst, time):
+        event = small_table(spark, [(number, "add", src, dst, time, time)], FEED_SCHEMA)
+        event.write.mode("append").parquet(inbox)
+        job.drain(watch_feed(spark, inbox))
+
+    take(1, 1, 2, MONDAY)
+    before = bag(job.result())
+    # Monday's files are made unreadable for the length of Tuesday's batch.
+    history = {file: file.read_bytes() for file in folder.glob("*/*/section=*/*.parquet")}
+    for file in history:
+        file.write_bytes(b"unreadable")
+    take(2, 3, 4, TUESDAY)
+    for file, content in history.items():
+        file.write_bytes(content)
+    after = bag(job.result())
+    assert history and before < after and after.total() == 2 * before.total()
+
+
 def test_no_file_is_loaded_twice_after_a_crash_between_tables(spark, tmp_path):
     inbox, folder = tmp_path / "inbox", str(tmp_path / "job")
     inbox.mkdir()
@@ -94,6 +120,7 @@ def test_no_file_is_loaded_twice_after_a_crash_between_tables(spark, tmp_path):
     # A file with a header line, made up for the test.
     (inbox / "b.txt").write_text("\nsrc,dst\n3 4\n")
     (inbox / "c.txt").write_text("5,6")
+    (inbox / "an empty+é.txt").touch()
     job = jobs.EdgeFileStream(spark, folder)
     job.drain(watch_text(spark, str(inbox)))
 
@@ -103,6 +130,7 @@ def test_no_file_is_loaded_twice_after_a_crash_between_tables(spark, tmp_path):
         f"file:{inbox}/a.txt": (2, 1, 0, None, True),
         f"file:{inbox}/b.txt": (1, 1, 1, 2, False),
         f"file:{inbox}/c.txt": (1, 0, 0, None, True),
+        f"file:{inbox}/an empty+é.txt": (0, 0, 0, None, True),
     }
 
 

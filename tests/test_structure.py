@@ -1,18 +1,19 @@
+import math
 import random
 from collections import Counter, defaultdict
 from datetime import date, datetime
 
 import pytest
 
-from linkfold.operators import distances, questions, subgraphs
+from linkfold.operators import distances, subgraphs
 from linkfold.operators.cuts import WeakSpots
 from linkfold.operators.directed import label_strong_components
 from linkfold.operators.graph import Graph
-from linkfold.operators.spanning import strongest_forest
-from linkfold.plans.buckets import BUCKET_SETTING, REMAINDER_SETTING
+from linkfold.plans.buckets import BUCKET_SETTING
+from linkfold.queries import structure, variants
 from tests import graphs
 from tests.graphs import keyed
-from tests.sandbox import any_limits
+from tests.sandbox import any_limits, cramped
 
 pytestmark = pytest.mark.concurrent
 
@@ -27,7 +28,7 @@ def asked(edge_table):
     draw, nodes = random.Random(5), sorted(AROUND)
     pairs = [(draw.choice(nodes), draw.choice(nodes)) for _ in range(300)]
     pairs += [(nodes[3], nodes[3]), (nodes[3], None), (nodes[3], 9999), (9999, 9999), (None, None)]
-    table = edge_table([(*pair, n) for n, pair in enumerate(pairs)], "id int")
+    table = edge_table([(*pair, n) for n, pair in enumerate(pairs)], "candidate_id bigint")
     return dict(enumerate(pairs)), table
 
 
@@ -44,33 +45,39 @@ def test_each_node_finds_its_nearest_marked_node(spark, edge_table, limits):
     assert keyed(distances.nearest_marked(Graph(edge_table(EDGES)), table)) == expected
 
 
-def test_a_long_chain_is_searched_to_its_end(spark):
-    chain = Graph(spark.range(3000).selectExpr("id AS src", "id + 1 AS dst"))
-    assert keyed(distances.root_tree(chain)) == {
-        n: (0, n, n - 1 if n else None) for n in range(3001)
-    }
+def test_deep_graphs_are_searched_in_logarithmically_many_passes(spark, edge_table):
+    size, draw = 2_000, random.Random(4)
+    chain, ring, comb, tree = (range(n * 10_000, n * 10_000 + size) for n in range(4))
+    edges = graphs.path(chain) + graphs.ring(ring) + graphs.path(comb) + [(n, -n) for n in comb]
+    edges += [(n, max(tree[0], n - draw.randint(1, 4))) for n in tree[1:]]
+    sources = [chain[0], chain[-2], ring[0], comb[0], tree[0]]
 
+    table = spark.createDataFrame([(source,) for source in sources], "node bigint")
+    search = distances.Search(edge_table(sorted(graphs.links(edges))), table)
+    expected, around = {}, graphs.neighbors(edges)
+    for source in sources:
+        for node, hops in graphs.hops_from(around, source).items():
+            expected[node] = min((hops, source), expected.get(node, (math.inf,)))
+    assert keyed(search.reached) == expected
+    assert search.passes <= 3 * math.log2(size)
 
-def test_a_piece_too_large_at_first_is_handed_over_later(edge_table, configure):
-    configure({REMAINDER_SETTING: 12})
-    tree = distances.root_tree(Graph(edge_table(graphs.path(range(30)))))
-    assert keyed(tree.select("node", "hops")) == {node: node for node in range(30)}
 
-
-def test_diameters_are_bracketed(edge_table):
+def test_diameters_are_bracketed(spark, edge_table, data_folder):
     true = defaultdict(int)
     for node in AROUND:
         true[LABELS[node]] = max(true[LABELS[node]], *graphs.hops_from(AROUND, node).values())
-    found = keyed(distances.diameter_bounds(Graph(edge_table(EDGES))))
+    data = data_folder(graph_edges=edge_table(EDGES))
+    found = keyed(structure.approx_component_diameter(spark, data))
     assert {label: row[0] for label, row in found.items()} == Counter(LABELS.values())
     for label, (size, low, high) in found.items():
         assert low <= true[label] <= high <= min(2 * low, size - 1)
 
 
 @any_limits
-def test_paths_are_simple_chains_of_links(edge_table, limits):
+def test_paths_are_simple_chains_of_links(spark, edge_table, data_folder, limits):
     pairs, table = asked(edge_table)
-    found = keyed(questions.connecting_paths(Graph(edge_table(EDGES)), table, "id"))
+    data = data_folder(graph_edges=edge_table(EDGES), candidate_links=table)
+    found = keyed(structure.pair_connecting_paths(spark, data))
     assert found.keys() == {n for n, (a, b) in pairs.items() if LABELS.get(a, "?") == LABELS.get(b)}
     for number, (src, dst, path, hops) in found.items():
         depth = graphs.hops_from(AROUND, LABELS[src])
@@ -79,8 +86,8 @@ def test_paths_are_simple_chains_of_links(edge_table, limits):
         assert all(b in AROUND[a] for a, b in graphs.path(path))
 
 
-@any_limits
-def test_weak_spots_match_removing_each_link_and_node(edge_table, limits):
+def plain_weak_spots():
+    """Bridges, cut nodes and the labels without bridges, by removing each link and node."""
     bridges = {}
     for link in LINKS:
         after = graphs.sized_labels([*LINKS - {link}, *LOOPS])
@@ -92,13 +99,27 @@ def test_weak_spots_match_removing_each_link_and_node(edge_table, limits):
         after = graphs.labels([edge for edge in [*LINKS, *LOOPS] if node not in edge])
         if (pieces := len({after[other] for other in others})) > 1:
             cuts[node] = (LABELS[node], pieces)
+    return bridges, cuts, graphs.sized_labels([*LINKS - set(bridges), *LOOPS])
+
 
+@cramped
+def test_weak_spots_share_one_analysis(edge_table, limits):
     spots = WeakSpots(Graph(edge_table(EDGES)))
-    assert keyed(spots.bridges(), 2) == bridges
-    assert keyed(spots.cut_nodes()) == cuts
-    assert keyed(spots.label_without_bridges()) == graphs.sized_labels(
-        [*LINKS - set(bridges), *LOOPS]
-    )
+    bridges, cuts, labels = spots.bridges(), spots.cut_nodes(), spots.label_without_bridges()
+    assert (keyed(bridges, 2), keyed(cuts), keyed(labels)) == plain_weak_spots()
+
+
+@pytest.mark.parametrize(
+    "job, keys, answer",
+    [
+        (structure.bridge_links, 2, 0),
+        (structure.cut_nodes, 1, 1),
+        (structure.components_without_bridges, 1, 2),
+    ],
+)
+def test_the_weak_spot_jobs(spark, edge_table, data_folder, job, keys, answer):
+    found = job(spark, data_folder(graph_edges=edge_table(EDGES)))
+    assert keyed(found, keys) == plain_weak_spots()[answer]
 
 
 def weighted():
@@ -116,13 +137,14 @@ def weighted():
 
 
 @any_limits
-def test_the_forest_takes_links_strongest_first(edge_table, limits):
+def test_the_forest_takes_links_strongest_first(spark, edge_table, data_folder, limits):
     rows, strength = weighted()
     taken = []
     for link in sorted(LINKS, key=lambda link: (-strength[link], link)):
         if link[1] not in graphs.hops_from(graphs.neighbors(taken), link[0]):
             taken.append(link)
-    found = strongest_forest(Graph(edge_table(rows, "weight double")))
+    data = data_folder(graph_edges=edge_table(rows, "weight double"))
+    found = structure.strongest_spanning_forest(spark, data)
     assert keyed(found, 2) == {link: (strength[link], LABELS[link[0]]) for link in taken}
 
 
@@ -137,26 +159,28 @@ def first_joining(pairs, stages):
     return found
 
 
-def test_connection_strength_is_the_highest_threshold_that_joins(edge_table):
+def test_connection_strength_is_the_highest_threshold_that_joins(spark, edge_table, data_folder):
     (rows, strength), (pairs, table) = weighted(), asked(edge_table)
     stages = [(t, [link for link in LINKS if strength[link] >= t]) for t in (1.0, 0.8, 0.3, 0.0)]
-    found = questions.connection_strength(edge_table(rows, "weight double"), table, "id")
+    data = data_folder(graph_edges=edge_table(rows, "weight double"), candidate_links=table)
+    found = structure.pair_connection_strength(spark, data)
     assert keyed(found) == first_joining(pairs, stages)
 
 
 @any_limits
-def test_first_connection_is_the_earliest_day_that_joins(edge_table, limits):
+def test_first_connection_is_the_earliest_day_that_joins(spark, edge_table, data_folder, limits):
     draw, (pairs, table) = random.Random(7), asked(edge_table)
     times = [None, *(datetime(2025, 3, day, hour) for day in range(1, 16) for hour in (0, 23))]
     rows = [(*edge, draw.choice(times)) for edge in EDGES]
     days = [date(2025, 3, day) for day in range(1, 16)]
     stages = [(day, [(a, b) for a, b, seen in rows if seen and seen.date() <= day]) for day in days]
-    found = questions.first_connected(edge_table(rows, "seen timestamp_ntz"), "seen", table, "id")
+    data = data_folder(graph_edges=edge_table(rows, "seen_at timestamp_ntz"), candidate_links=table)
+    found = structure.pair_first_connected(spark, data)
     assert keyed(found) == first_joining(pairs, stages)
 
 
 @any_limits
-def test_strong_components_are_mutual_reach(edge_table, limits):
+def test_strong_components_are_mutual_reach(spark, edge_table, data_folder, limits):
     edges = EDGES + graphs.path(range(1000, 1040)) + [(n + 2, n) for n in range(1000, 1036, 4)]
     onward = defaultdict(set)
     for a, b in edges:
@@ -165,7 +189,8 @@ def test_strong_components_are_mutual_reach(edge_table, limits):
     reach = {node: graphs.hops_from(onward, node) for node in graphs.neighbors(edges)}
     mutual = {node: [other for other in reach[node] if node in reach[other]] for node in reach}
     expected = {node: (min(group), len(group)) for node, group in mutual.items()}
-    assert keyed(label_strong_components(edge_table(edges))) == expected
+    found = variants.strong_components(spark, data_folder(graph_edges=edge_table(edges)))
+    assert keyed(found) == expected
 
 
 def test_a_long_directed_ring_is_one_strong_component(spark):

@@ -5,7 +5,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from linkfold.plans.journal import Journal
-from linkfold.sources.versioned import Export, Table
+from linkfold.sources.exports import Export
+from linkfold.sources.versioned import Table
 from tests.graphs import bag, keyed
 
 pytestmark = pytest.mark.concurrent
@@ -88,13 +89,30 @@ def test_misuse_is_refused(spark, tmp_path):
         Table(spark, str(tmp_path)).upsert(values(spark, range(1), "x"))
 
 
-def test_an_export_clears_only_what_it_wrote_itself(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("not ours")
-    earlier_run = Export(spark, str(tmp_path)).replace(values(spark, range(1), "a").write.csv)
+def test_a_rerun_replaces_an_export_and_deletes_only_what_it_wrote_itself(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not,ours")
+    Export(spark, str(tmp_path)).replace(values(spark, range(1), "a").write.csv)
     export = Export(spark, str(tmp_path))
-    first = export.replace(values(spark, range(1), "b").write.csv)
-    second = export.replace(values(spark, range(1), "c").write.csv)
-    assert export.path == second
-    assert bag(spark.read.csv(export.path)) == {("0", "c"): 1}
-    assert not Path(first).exists()
-    assert Path(earlier_run).exists() and (tmp_path / "notes.txt").exists()
+    for text in "bc":
+        export.replace(values(spark, range(1), text).write.csv)
+    everything = spark.read.option("recursiveFileLookup", True)
+    assert bag(everything.csv(str(tmp_path))) == {("0", "c"): 1, ("not", "ours"): 1}
+    assert bag(everything.csv(f"{tmp_path}/_superseded/*")) == {("0", "a"): 1}
+
+
+def test_a_failed_export_leaves_the_last_one_and_foreign_folders_alone(spark, tmp_path):
+    export = Export(spark, str(tmp_path))
+    export.write(values(spark, range(1), "a"))
+    (tmp_path / "id=0").mkdir()
+    with pytest.raises(FileExistsError):
+        export.replace(values(spark, range(1), "b").write.partitionBy("id").parquet)
+    assert bag(export.read()) == {(0, "a"): 1}
+
+
+def test_sections_narrow_a_read_and_survive_folds(spark, tmp_path):
+    table = Table(spark, str(tmp_path), ["id"], most_parts=2, section="id DIV 10")
+    for text, ids in (("a", range(30)), ("b", range(8, 12)), ("c", range(11, 13)), ("d", range(1))):
+        table.upsert(values(spark, ids, text))
+    near = Table(spark, str(tmp_path)).read_near(values(spark, range(15, 16), "?"))
+    assert keyed(near) == dict.fromkeys(range(10, 20), "a") | {10: "b", 11: "c", 12: "c"}
+    assert {Path(file).parent.name for file in near.inputFiles()} == {"section=1"}

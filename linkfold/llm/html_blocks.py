@@ -50,7 +50,7 @@ _DESCRIBING_WORDS = frozenset("category has is no tag with without".split())
 
 _MARKUP = re.compile(
     rf"""<(?: ({_RAW_TEXT_TAGS}) (?=[\s/>]) .*? (?: </\1(?=[\s/>])[^>]*>? | \Z )
-        | (/?) ([a-z][^\s/>]*) ( (?: [^>=]+ | =\s*"[^"<]*" | =\s*'[^'<]*' | = )* ) >?
+        | (/?) ([a-z][^\s/>]*) ( (?: [^>=]+ | =\s*"[^"]*" | =\s*'[^']*' | = )* ) >?
         | !-- (?: -?> | .*? (?: --!?> | \Z ) )
         | [!?/] [^>]* >? )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,

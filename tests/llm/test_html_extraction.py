@@ -56,7 +56,7 @@ def test_weights_learned_on_one_layout_serve_the_others(spark, data_root):
 
 
 def test_markup_goes_and_references_are_decoded():
-    page = """<article><p title="a>b">1 &lt; 2 <i>&amp;amp;</i>&nbsp; x < y<br>caf&eacute;
+    page = """<article><p title="<a>b">1 &lt; 2 <i>&amp;amp;</i>&nbsp; x < y<br>caf&eacute;
         &#x1F600;<!-- <p>no --><script>if (a<b)
         "</p>"</script><style>p{}</style>s<b>plit</article>"""
     assert main_text(page, PRIOR) == "1 < 2 &amp; x < y café 😀split"

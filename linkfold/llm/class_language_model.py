@@ -6,7 +6,7 @@ case, and one end token per text. All counts are exact and cover all training te
 Classes are given to *units*. A frequent word is a unit of its own; rarer words, whose contexts say
 little, share a unit with the words that end like them, which gives unseen words a class too. The
 units and the counts of the most common words are of a fixed size and are broadcast. All other
-counts stay in a table and are joined, and that join has no heavy key.
+counts stay in a table and are joined, with the heavy keys already out of the way.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ SMOOTHING = 0.5
 
 _BOUNDARY = 0
 _ENDING_BYTES, _ENDING_UNITS = 3, 1021
+# In bytes. Longer words are always joined, which bounds the size of the broadcast.
+_LONGEST_COMMON_WORD = 100
 _TOKENS_PER_TALLY = 4_000_000
 
 
@@ -175,6 +177,7 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _lexicon(word_counts: DataFrame, size: int, own_units: int, min_unit_count: int) -> Lexicon:
     """Cuts fall between different counts, which a histogram finds without sorting the words."""
+    word_counts = word_counts.where(F.length("word") <= _LONGEST_COMMON_WORD)
     histogram = word_counts.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).take(size)
     levels, words_at = np.array(histogram, np.int64).reshape(-1, 2).T
     words_from = np.cumsum(words_at)

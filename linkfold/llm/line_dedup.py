@@ -109,6 +109,8 @@ def _rank_holders(batches: Iterable[pa.RecordBatch], min_documents: int) -> Iter
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
         rows = pa.concat_batches([*(held.select(batch.schema.names) for held in waiting), batch])
+        # Copies of a row add nothing, and would pile up among the waiting ones.
+        rows = rows.filter(run_starts(*(column.to_numpy() for column in rows.columns)))
         high, low, ids, versions = (column.to_numpy() for column in rows.columns[:4])
         new_hash = run_starts(high, low)
         new_holder = new_hash | run_starts(ids, versions)

@@ -63,8 +63,14 @@ def dedup_substrings(
     """
     if window_words < 1:
         raise ValueError(f"window_words must be at least 1, got {window_words}")
-    key, text_bytes = _measure(docs)
+    unique_ids, text_bytes = docs.agg(
+        F.count_distinct("doc_id") == F.count("*"), F.zeroifnull(F.sum(F.octet_length(text_of())))
+    ).first()
+    # Where ids alone tell documents apart, no window has to carry a version.
+    key = document_key() | ({"version": F.lit(0).cast("long")} if unique_ids else {})
     texts = docs.withColumns(key).select(*key, text_of().alias("text"))
+    if not unique_ids:
+        texts = texts.distinct()
     with temporary_tables() as keep, short_lived_shuffles(docs.sparkSession):
         hints = materialize(repeat_hints(texts, window_words, text_bytes, chunk_bytes))
         passages = materialize(_passages(texts, hints))
@@ -129,14 +135,6 @@ class ReferenceShard:
         return pa.record_batch([ids[opens], versions[opens], *spans], _REMOVAL)
 
 
-def _measure(docs: DataFrame) -> tuple[dict[str, Column], int]:
-    """The document key and the size of all text. Where ids suffice, no window carries a version."""
-    unique, size = docs.agg(
-        F.count_distinct("doc_id") == F.count("*"), F.sum(F.octet_length(text_of()))
-    ).first()
-    return document_key() | ({"version": F.lit(0).cast("long")} if unique else {}), size or 0
-
-
 def _passages(texts: DataFrame, hints: DataFrame) -> DataFrame:
     """(id, version, start, tile, reference, text): both sides of the hints, by source tile."""
     tile = f"xxhash64(source_id, source_version, source_start DIV {TILE_WINDOWS}) AS tile"

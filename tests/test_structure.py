@@ -10,7 +10,7 @@ from linkfold.operators.cuts import WeakSpots
 from linkfold.operators.directed import label_strong_components
 from linkfold.operators.graph import Graph
 from linkfold.plans.buckets import BUCKET_SETTING
-from linkfold.queries import structure, variants
+from linkfold.queries import estimates, structure, variants
 from tests import graphs
 from tests.graphs import keyed
 from tests.sandbox import any_limits, cramped
@@ -67,7 +67,7 @@ def test_diameters_are_bracketed(spark, edge_table, data_folder):
     for node in AROUND:
         true[LABELS[node]] = max(true[LABELS[node]], *graphs.hops_from(AROUND, node).values())
     data = data_folder(graph_edges=edge_table(EDGES))
-    found = keyed(structure.approx_component_diameter(spark, data))
+    found = keyed(estimates.approx_component_diameter(spark, data))
     assert {label: row[0] for label, row in found.items()} == Counter(LABELS.values())
     for label, (size, low, high) in found.items():
         assert low <= true[label] <= high <= min(2 * low, size - 1)

@@ -1,15 +1,15 @@
 """Word classes that make a class bigram model likely, by the exchange algorithm.
 
-The objective is that of Brown et al., "Class-Based n-gram Models of Natural Language" (1992). A
-sweep lets tasks find the best class for each of their words given all other words' classes, in the
-spirit of Uszkoreit and Brants, "Distributed Word Clustering" (2008). Moves that are each an
-improvement can undo one another, so a sweep keeps only as many of the best ones as really help.
+The objective is that of Brown et al., "Class-Based n-gram Models of Natural Language" (1992). For
+each sweep, Spark reduces the bigram table to how often each unit stands before and after each
+class: a summary of a fixed size, whatever the corpus. Unit after unit is then taken out of its
+class and put where the likelihood gains most. Neighbors count under their old classes until the
+next sweep, which also confirms that the likelihood really rose.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,32 +18,25 @@ from pyspark.sql import DataFrame
 from linkfold.plans.buckets import apply_in_buckets
 from linkfold.plans.scratch import materialize, temporary_tables
 
-_UNITS_PER_ROW = 64
-_CONTEXT = np.dtype([("unit", "<i4"), ("other", "<i4"), ("after", "?"), ("count", "<i8")])
+_UNITS_PER_ROW = 32
 
 
 def cluster(bigrams: DataFrame, start: np.ndarray, classes: int, tolerance: float) -> np.ndarray:
     """Improve the classes ``start`` of units 0, 1, ... given their (left, right, count) bigrams.
 
-    Unit 0, the text boundary, has class 0 to itself. Sweeps end when one gains less than
+    Unit 0, the text boundary, has class 0 to itself. Sweeps end when one gains no more than
     ``tolerance`` nats per token.
     """
     with temporary_tables():
-        contexts = materialize(_contexts(bigrams, len(start)))
-        current, matrix = start, _class_bigrams(contexts, start, classes)
+        neighbors = materialize(_neighbors(bigrams, len(start)))
+        best, best_likelihood, trial = start, -np.inf, start
         while True:
-            units, targets = _best_moves(contexts, current, matrix)
-            gain = 0.0
-            while len(units) and gain <= 0:
-                moved = current.copy()
-                moved[units] = targets
-                after = _class_bigrams(contexts, moved, classes)
-                gain = log_likelihood(after) - log_likelihood(matrix)
-                units, targets = units[: len(units) // 2], targets[: len(units) // 2]
-            if gain > 0:
-                current, matrix = moved, after
-            if gain <= tolerance * matrix.sum():
-                return current
+            contexts = _contexts(neighbors, trial, classes)
+            matrix = _by_class(contexts, trial, classes)[:, classes:]
+            likelihood = log_likelihood(matrix)
+            if likelihood - best_likelihood <= tolerance * matrix.sum():
+                return trial if likelihood > best_likelihood else best
+            best, best_likelihood, trial = trial, likelihood, exchange(contexts, trial, classes)
 
 
 def log_likelihood(matrix: np.ndarray) -> float:
@@ -51,88 +44,68 @@ def log_likelihood(matrix: np.ndarray) -> float:
     return _xlogx(matrix).sum() - _xlogx(matrix.sum(0)).sum() - _xlogx(matrix.sum(1)).sum()
 
 
-def joining_gains(
-    rest: np.ndarray, before: np.ndarray, after: np.ndarray, twice: float
-) -> np.ndarray:
-    """The likelihood, up to a constant, after a unit that is in no class joins each class.
-
-    ``rest`` counts the class bigrams without the unit, ``before`` and ``after`` the classes of its
-    neighbors, and ``twice`` how often it follows itself.
-    """
-    base, inner = _xlogx(rest), rest.diagonal()
-    gains = (_xlogx(rest + after) - base).sum(1) + (_xlogx(rest + before[:, None]) - base).sum(0)
-    gains += _xlogx(inner + before + after + twice) + base.diagonal()
-    gains -= _xlogx(inner + before) + _xlogx(inner + after)
-    for sizes, own in ((rest.sum(1) + before, after), (rest.sum(0) + after, before)):
-        gains -= _xlogx(sizes + own.sum() + twice) - _xlogx(sizes)
-    return gains
+def exchange(contexts: np.ndarray, class_of: np.ndarray, classes: int) -> np.ndarray:
+    """One sweep. A row of ``contexts`` counts the classes before a unit, then those after it."""
+    class_of, totals = class_of.copy(), _by_class(contexts, class_of, classes)
+    sizes = totals.sum(1) / 2
+    for unit in 1 + np.flatnonzero(contexts[1:].any(1)):
+        seen, size = np.flatnonzero(contexts[unit]), contexts[unit].sum() / 2
+        totals[class_of[unit]] -= contexts[unit]
+        sizes[class_of[unit]] -= size
+        others = totals[:, seen]
+        gains = (_xlogx(others + contexts[unit, seen]) - _xlogx(others)).sum(1)
+        gains -= 2 * (_xlogx(sizes + size) - _xlogx(sizes))
+        class_of[unit] = target = 1 + np.argmax(gains[1:])
+        totals[target] += contexts[unit]
+        sizes[target] += size
+    return class_of
 
 
 def _xlogx(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _contexts(bigrams: DataFrame, units: int) -> DataFrame:
+def _by_class(contexts: np.ndarray, class_of: np.ndarray, classes: int) -> np.ndarray:
+    totals = np.zeros((classes, contexts.shape[1]))
+    np.add.at(totals, class_of, contexts)
+    return totals
+
+
+def _record_type(units: int) -> np.dtype:
+    """Which side of which of a row's units, the unit that stands there, and how often."""
+    return np.dtype([("side", "<u2"), ("other", np.min_scalar_type(units)), ("count", "<f4")])
+
+
+def _neighbors(bigrams: DataFrame, units: int) -> DataFrame:
     """One row of packed neighbor counts for every few units; no row can outgrow the vocabulary."""
 
     def pack(_: int, rows: pa.Table) -> pa.Table:
-        records = np.rec.fromarrays([rows[name].to_numpy() for name in _CONTEXT.names], _CONTEXT)
-        return pa.table({"records": [records.tobytes()]})
+        own = rows["unit"].combine_chunks().dictionary_encode()
+        after, *others = (rows[name].to_numpy() for name in ("after", "other", "count"))
+        columns = [2 * own.indices.to_numpy() + after, *others]
+        records = np.rec.fromarrays(columns, _record_type(units)).tobytes()
+        return pa.table({"units": [own.dictionary.to_pylist()], "records": [records]})
 
     sides = bigrams.selectExpr(
         "stack(2, left, right, true, right, left, false) AS (unit, other, after)", "count"
     )
-    return apply_in_buckets(sides, ["unit"], units // _UNITS_PER_ROW + 1, pack, "records binary")
-
-
-def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    for batch in batches:
-        for records in batch["records"]:
-            yield np.frombuffer(records.as_buffer(), _CONTEXT)
-
-
-def _class_bigrams(contexts: DataFrame, class_of: np.ndarray, classes: int) -> np.ndarray:
-    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(classes**2)
-        for rows in _unpacked(batches):
-            cell = class_of[rows["unit"]] * classes + class_of[rows["other"]]
-            total += np.bincount(cell, rows["count"] * rows["after"], classes**2)
-        yield pa.record_batch({"cells": [total.tobytes()]})
-
-    by_task = contexts.mapInArrow(add_up, "cells binary").collect()
-    parts = (np.frombuffer(row.cells) for row in by_task)
-    return sum(parts, np.zeros(classes**2)).reshape(classes, classes)
-
-
-def _best_moves(
-    contexts: DataFrame, class_of: np.ndarray, matrix: np.ndarray
-) -> tuple[list[int], list[int]]:
-    """The units that would gain by moving, most gain first, and where they would go."""
-    propose = partial(_propose, class_of=class_of, matrix=matrix)
-    moves = sorted(contexts.mapInArrow(propose, "gain double, unit long, target long").collect())
-    return [move.unit for move in reversed(moves)], [move.target for move in reversed(moves)]
-
-
-def _propose(
-    batches: Iterable[pa.RecordBatch], class_of: np.ndarray, matrix: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    classes = len(matrix)
-    for rows in _unpacked(batches):
-        # A unit's bigrams with itself are counted under one class more than there are.
-        present = np.bincount(rows["unit"]) > 0
-        neighbor = np.where(rows["other"] == rows["unit"], classes, class_of[rows["other"]])
-        shape = (present.sum(), 2, classes + 1)
-        place = present.cumsum()[rows["unit"]] - 1
-        cell = np.ravel_multi_index((place, rows["after"], neighbor), shape)
-        counts = np.bincount(cell, rows["count"], np.prod(shape)).reshape(shape)
-        moves = []
-        for unit, (before, after) in zip(np.flatnonzero(present), counts):
-            own, rest = class_of[unit], matrix.copy()
-            rest[own] -= after[:-1]
-            rest[:, own] -= before[:-1]
-            gains = joining_gains(rest, before[:-1], after[:-1], after[-1])
-            target = 1 + np.argmax(gains[1:])
-            if gains[target] > gains[own]:
-                moves.append({"gain": gains[target] - gains[own], "unit": unit, "target": target})
-        if moves:
-            yield pa.RecordBatch.from_pylist(moves)
+    rows = units // _UNITS_PER_ROW + 1
+    return apply_in_buckets(sides, ["unit"], rows, pack, "units array<int>, records binary")
+
+
+def _contexts(neighbors: DataFrame, class_of: np.ndarray, classes: int) -> np.ndarray:
+    def count(units: pa.Scalar, packed: pa.Scalar) -> bytes:
+        records = np.frombuffer(packed.as_buffer(), _record_type(len(class_of)))
+        cells = class_of[records["other"]] + np.int64(classes) * records["side"]
+        return np.bincount(cells, records["count"], len(units) * 2 * classes).tobytes()
+
+    def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = pa.array(map(count, batch["units"], batch["records"]), "binary")
+            yield pa.record_batch({"units": batch["units"], "counts": counts})
+
+    contexts = np.zeros((len(class_of), 2 * classes))
+    counted = neighbors.mapInArrow(each_row, "units array<int>, counts binary")
+    for units, counts in counted.collect():
+        contexts[units] = np.frombuffer(counts).reshape(len(units), -1)
+    return contexts

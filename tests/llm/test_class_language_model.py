@@ -9,7 +9,7 @@ import pytest
 
 from linkfold.llm import queries
 from linkfold.llm.class_language_model import fit_class_model
-from linkfold.llm.exchange_clustering import joining_gains, log_likelihood
+from linkfold.llm.exchange_clustering import exchange, log_likelihood
 from tests.llm.corpora import (
     ODD_TEXTS,
     documents,
@@ -42,14 +42,22 @@ def classes_of(model, words):
     return dict(zip(words, model.class_of_unit[units].tolist())) | {END: 0}
 
 
-def test_a_move_gains_what_a_recount_shows():
+def test_each_move_is_the_one_that_a_recount_finds_best():
     draw = np.random.default_rng(0)
-    bigrams, classes = draw.integers(0, 9, (7, 7)), np.eye(4)[draw.integers(0, 4, 6)]
-    rest = classes.T @ bigrams[1:, 1:] @ classes
-    gains = joining_gains(rest, bigrams[1:, 0] @ classes, bigrams[0, 1:] @ classes, bigrams[0, 0])
-    assignments = [np.vstack([choice, classes]) for choice in np.eye(4)]
-    recounts = [log_likelihood(each.T @ bigrams @ each) for each in assignments]
-    assert np.diff(gains) == pytest.approx(np.diff(recounts))
+    text, bigrams = draw.integers(0, 12, 900), np.zeros((12, 12))
+    np.add.at(bigrams, (text, np.roll(text, -1)), 1)
+    start = np.array([0, *draw.integers(1, 4, 11)])
+    before, after = bigrams.T @ np.eye(4)[start], bigrams @ np.eye(4)[start]
+
+    def likelihood(class_of):
+        members = np.eye(4)[class_of].T
+        return log_likelihood(members @ before) + log_likelihood(members @ after)
+
+    expected = start.tolist()
+    for unit in range(1, 12):
+        choices = ([*expected[:unit], target, *expected[unit + 1 :]] for target in (1, 2, 3))
+        expected = max(choices, key=likelihood)
+    assert exchange(np.hstack([before, after]), start, 4).tolist() == expected != start.tolist()
 
 
 def test_clustering_finds_the_parts_of_speech(spark):

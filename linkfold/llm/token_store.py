@@ -18,10 +18,13 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+import struct
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain
+from itertools import chain, compress
+from operator import not_
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -66,7 +69,8 @@ class DocumentEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._drops_white_space, self._memo = drops_white_space, PieceMemo()
+        self._drops_white_space, self._memo = drops_white_space, PieceMemo(1_000_000)
+        self._keeps_letters = drops_white_space and _keeps_letters(self._tokenizer)
         self.end_id = end_id
         largest_id = max(end_id, *self._tokenizer.get_vocab().values())
         self.id_type = "<u2" if largest_id < 2**16 else "<u4"
@@ -84,12 +88,26 @@ class DocumentEncoder:
         return binary_array(ids, (bounds + np.arange(len(bounds))) * ids.itemsize).to_pylist()
 
     def _encode(self, pieces: list[bytes]) -> Iterator[bytes]:
+        """Normalizing and splitting take most of the time, so words that need neither skip them."""
+        tokenize = self._tokenizer.model.tokenize
         for start in range(0, len(pieces), _PIECES_PER_CALL):
-            texts = [
-                piece.decode(errors="replace") for piece in pieces[start : start + _PIECES_PER_CALL]
-            ]
-            for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-                yield np.array(encoding.ids, ID_TYPE).tobytes()
+            batch = pieces[start : start + _PIECES_PER_CALL]
+            plain = [self._keeps_letters and piece.isalpha() and piece.islower() for piece in batch]
+            others = [piece.decode(errors="replace") for piece in compress(batch, map(not_, plain))]
+            encoded = iter(self._tokenizer.encode_batch_fast(others, add_special_tokens=False))
+            for piece, skips in zip(batch, plain):
+                ids = [part.id for part in tokenize(piece.decode())] if skips else next(encoded).ids
+                yield struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _keeps_letters(tokenizer: Tokenizer) -> bool:
+    """Whether a run of the letters a to z reaches the tokenizer's model as it is."""
+    letters, normalizer, splitter = ascii_lowercase, tokenizer.normalizer, tokenizer.pre_tokenizer
+    return (
+        (normalizer is None or normalizer.normalize_str(letters) == letters)
+        and (splitter is None or splitter.pre_tokenize_str(letters) == [(letters, (0, 26))])
+        and not any(t.content.isalpha() for t in tokenizer.get_added_tokens_decoder().values())
+    )
 
 
 def write_token_store(

@@ -1,7 +1,9 @@
+import random
 import zlib
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PythonException
@@ -56,6 +58,16 @@ def test_odd_rows_come_back_in_id_order(spark, configure, tmp_path, file_name, e
     same_rows(chosen, [row for row in stored if row.doc_id in (4, 6)])
 
 
+def test_encoding_word_by_word_equals_encoding_whole_texts():
+    draw = random.Random(0)
+    parts = [chr(point) for point in range(0x3001) if chr(point).isspace()] + [" "] * 20
+    parts += ["'s", "'", "The", "J", "İ", "Σ", "12", "\u0301", "\u030c", "\u0344", "\u0958"]
+    parts += ["\u1100", "\u1161", "…", "😀", "\x00", "<|endoftext|>", "--"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(14))) for _ in range(5_000)]
+    serialized = word_encoder().serialize(pa.array(texts))
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in serialized] == plain_ids(texts)
+
+
 def test_the_dictionary_shrinks_short_documents(spark, data_root, tmp_path):
     docs = read_table(spark, data_root / "sf0.01", "documents").where("n_chars < 1500")
     sizes = []

@@ -99,9 +99,9 @@ def _ranked(occurrences: DataFrame, min_documents: int) -> DataFrame:
     return ordered.mapInArrow(rank, f"{_OCCURRENCES}, rank long, holders long")
 
 
-def _rank_holders(batches: Iterable[pa.RecordBatch], min_documents: int) -> Iterator[
-    pa.RecordBatch
-]:
+def _rank_holders(
+    batches: Iterable[pa.RecordBatch], min_documents: int
+) -> Iterator[pa.RecordBatch]:
     """Add each document's place among those that hold a hash, and their number.
 
     Both are exact up to ``min_documents``, which is all that a decision needs.

@@ -4,9 +4,8 @@ The state is a symmetric set of pairs (node, neighbor) in which every node is it
 iteration ties all neighbors of a node to the smallest of them. When nothing changes any more, each
 component is a star around its smallest node.
 
-Its history and its partial labels depend on the graph alone, not on how the rows are laid out,
-and it shares no logic with contraction, which makes it a good second opinion. Its state can grow
-far beyond the input on long chains of sorted ids, so it is not the default.
+Its history and its partial labels depend on the graph alone, not on how the rows are laid out. Its
+state can grow far beyond the input on long chains of sorted ids, so it is not the default.
 
 Loops never change and a pair always changes together with its reverse, so only the links
 (src < dst) are stored and shuffled. The full relation is spelled out only where it is asked for.

@@ -14,6 +14,7 @@ from linkfold.llm import byte_bpe
 from linkfold.llm.class_language_model import fit_class_model
 from linkfold.llm.corpus import in_fold, words_of
 from linkfold.llm.decontamination import find_contamination
+from linkfold.llm.document_encoder import DocumentEncoder
 from linkfold.llm.html_extraction import extract_main_text, fit_block_classifier
 from linkfold.llm.line_dedup import dedup_lines
 from linkfold.llm.quality_classifier import fit_quality_classifier, with_quality_features
@@ -21,7 +22,7 @@ from linkfold.llm.quality_rules import judge_quality, learn_quality_rules
 from linkfold.llm.simhash import near_duplicate_groups
 from linkfold.llm.substring_dedup import dedup_substrings
 from linkfold.llm.token_ids import tokenizer_path
-from linkfold.llm.token_store import DocumentEncoder, read_token_store, write_token_store
+from linkfold.llm.token_store import read_token_store, write_token_store
 from linkfold.plans.scratch import materialize, work_folder
 from linkfold.sources.tables import read_table
 

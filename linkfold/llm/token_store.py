@@ -18,13 +18,10 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-import struct
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain, compress
-from operator import not_
-from string import ascii_lowercase
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,20 +30,11 @@ import zstandard
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from linkfold.llm.chunks import (
-    CHUNK_BYTES,
-    binary_array,
-    bytes_of,
-    offsets_of,
-    run_starts,
-    share,
-    text_chunks,
-)
+from linkfold.llm.chunks import CHUNK_BYTES, offsets_of, run_starts, share, text_chunks
 from linkfold.llm.corpus import bounded_sample, text_of
-from linkfold.llm.token_ids import ID_TYPE, PieceMemo, id_counts, id_lists, ids_column_type
-from linkfold.llm.words import Words
+from linkfold.llm.document_encoder import DocumentEncoder
+from linkfold.llm.token_ids import ID_TYPE, id_counts, id_lists, ids_column_type
 from linkfold.plans import files
 from linkfold.plans.joins import lookup
 from linkfold.plans.scratch import counted, materialize, temporary_tables
@@ -55,61 +43,9 @@ from linkfold.sources.tables import small_table
 MAGIC = b"LFTOK001"
 
 _SHORT_TEXT_BYTES = 4_096
-_PIECES_PER_CALL = 2_000
 _PLACES = "n_tokens long, file string, offset long, length long"
 
 
-class DocumentEncoder:
-    """A ``tokenizers`` file, which only the calling process opens, and the id that ends documents.
-
-    Set ``drops_white_space`` for a tokenizer that does; each distinct word is then encoded once.
-    """
-
-    def __init__(self, path: str, end_id: int, drops_white_space: bool = False):
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._drops_white_space, self._memo = drops_white_space, PieceMemo(1_000_000)
-        self._keeps_letters = drops_white_space and _keeps_letters(self._tokenizer)
-        self.end_id = end_id
-        largest_id = max(end_id, *self._tokenizer.get_vocab().values())
-        self.id_type = "<u2" if largest_id < 2**16 else "<u4"
-
-    def serialize(self, texts: pa.Array) -> list[bytes]:
-        """Each text's ids and the end id, as they are stored."""
-        if self._drops_white_space:
-            words = Words(texts)
-            pieces, offsets = words.values(), words.offsets
-        else:
-            pieces, offsets = texts.cast(pa.large_binary()), np.arange(len(texts) + 1)
-        data, bounds = bytes_of(self._memo.encode(pieces, offsets, self._encode))
-        bounds = bounds // ID_TYPE.itemsize
-        ids = np.insert(data.view(ID_TYPE).astype(self.id_type), bounds[1:], self.end_id)
-        return binary_array(ids, (bounds + np.arange(len(bounds))) * ids.itemsize).to_pylist()
-
-    def _encode(self, pieces: list[bytes]) -> Iterator[bytes]:
-        """Normalizing and splitting take most of the time, so words that need neither skip them."""
-        tokenize = self._tokenizer.model.tokenize
-        for start in range(0, len(pieces), _PIECES_PER_CALL):
-            batch = pieces[start : start + _PIECES_PER_CALL]
-            plain = [self._keeps_letters and piece.isalpha() and piece.islower() for piece in batch]
-            others = [piece.decode(errors="replace") for piece in compress(batch, map(not_, plain))]
-            encoded = iter(self._tokenizer.encode_batch_fast(others, add_special_tokens=False))
-            for piece, skips in zip(batch, plain):
-                ids = [part.id for part in tokenize(piece.decode())] if skips else next(encoded).ids
-                yield struct.pack(f"<{len(ids)}I", *ids)
-
-
-def _keeps_letters(tokenizer: Tokenizer) -> bool:
-    """Whether a run of the letters a to z reaches the tokenizer's model as it is."""
-    letters, normalizer, splitter = ascii_lowercase, tokenizer.normalizer, tokenizer.pre_tokenizer
-    return (
-        (normalizer is None or normalizer.normalize_str(letters) == letters)
-        and (splitter is None or splitter.pre_tokenize_str(letters) == [(letters, (0, 26))])
-        and not any(t.content.isalpha() for t in tokenizer.get_added_tokens_decoder().values())
-    )
-
-
 def write_token_store(
     docs: DataFrame,
     folder: str,

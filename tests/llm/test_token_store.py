@@ -10,8 +10,9 @@ from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from linkfold.llm import queries
+from linkfold.llm.document_encoder import DocumentEncoder
 from linkfold.llm.token_ids import tokenizer_path
-from linkfold.llm.token_store import DocumentEncoder, read_token_store, write_token_store
+from linkfold.llm.token_store import read_token_store, write_token_store
 from linkfold.sources.tables import read_table
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -63,6 +64,7 @@ def test_encoding_word_by_word_equals_encoding_whole_texts():
     parts = [chr(point) for point in range(0x3001) if chr(point).isspace()] + [" "] * 20
     parts += ["'s", "'", "The", "J", "İ", "Σ", "12", "\u0301", "\u030c", "\u0344", "\u0958"]
     parts += ["\u1100", "\u1161", "…", "😀", "\x00", "<|endoftext|>", "--"]
+    parts += [".", ",", ".", ",", "word", " Word", " J", "<|Endoftext|>", "É", "ß", "ñ", "µ", "ª"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(14))) for _ in range(5_000)]
     serialized = word_encoder().serialize(pa.array(texts))
     assert [np.frombuffer(ids, "<u2").tolist() for ids in serialized] == plain_ids(texts)

@@ -101,8 +101,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_and_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's byte-level BPE ids and of the bytes that they decode to."""
     tokenizer = byte_bpe.ByteBpe.from_file(tokenizer_path(BYTE_RANKS_FILE))
-    encoded = byte_bpe.encode(_documents(spark, data_dir), tokenizer, packed=True)
-    return byte_bpe.decode(encoded, tokenizer).select(
+    encoded = byte_bpe.encode(_documents(spark, data_dir), tokenizer, packed=True, round_trip=True)
+    return encoded.select(
         "doc_id", "n_tokens", _sha256("ids", "ids_sha256"), _sha256("decoded", "decoded_sha256")
     )
 

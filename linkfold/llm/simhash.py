@@ -17,12 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkfold.llm.chunks import by_chunks, bytes_of, offsets_of, owners, ranges
-from linkfold.llm.corpus import document_key, spare_name, text_of
+from linkfold.llm.corpus import document_key, text_of
 from linkfold.llm.pigeonring import hamming_links
 from linkfold.llm.words import Words
 from linkfold.operators.components import label_nodes
 from linkfold.plans.joins import lookup
-from linkfold.plans.scratch import materialize
+from linkfold.plans.scratch import materialize, materialize_parts
 
 _SEED = 42
 _CHUNK_BYTES = 1 << 20
@@ -51,19 +51,15 @@ def drop_near_duplicates(
     """One row of each of the ``near_duplicate_groups``, with its columns unchanged.
 
     It is the one with the smallest id. A hash of the text breaks ties, and of rows that are equal
-    in id and text any one stays.
+    in id and text any one stays. The texts are shuffled once, or not at all if the keys of the
+    rows that go fit the broadcast budget.
     """
-    name = spare_name(docs)
-    keepers = (
-        _grouped(docs, shingle_words, max_distance)
-        .where("doc_id <=> component_id")
-        .groupBy("group", "id")
-        .agg(F.min("version").alias("version"))
-        .select(F.struct("id", "version").alias(name))
-    )
-    key = F.struct(*(column.alias(field) for field, column in document_key().items()))
-    distinct = docs.withColumn(name, key).dropDuplicates([name])
-    return distinct.join(keepers, name, "left_semi").drop(name)
+    key = document_key()
+    losing, repeated = _losing_rows(_grouped(docs, shingle_words, max_distance))
+    keyed = docs.select(F.struct("*").alias("row"), *(key[name].alias(name) for name in key))
+    untouched = lookup(keyed, losing, list(key), how="left_anti")
+    thinned = lookup(keyed, repeated, list(key), how="left_semi").dropDuplicates(list(key))
+    return untouched.unionByName(thinned).select("row.*")
 
 
 def simhash(text: Column, shingle_words: int = 3) -> Column:
@@ -99,6 +95,16 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     )
 
 
+def _losing_rows(grouped: DataFrame) -> list[DataFrame]:
+    """The (id, version) keys that lose a row, and those among them that also keep one."""
+    leads = F.expr("doc_id <=> component_id AS leads")
+    keys = grouped.groupBy("id", "version", "group", leads).count()
+    keepers = keys.where("leads").groupBy("group", "id").agg(F.min("version").alias("version"))
+    judged = keys.join(keepers.selectExpr("id", "version", "true stays"), ["id", "version"], "left")
+    losing = judged.where("stays IS NULL OR count > 1").select("id", "version", "stays")
+    return materialize_parts(losing, "true", "stays")
+
+
 def _fingerprints(texts: pa.Array, shingle_words: int) -> dict:
     words = Words(texts, lower=True)
     nothing, space = pa.array([b"", b" "], pa.large_binary())

@@ -8,7 +8,7 @@ import xxhash
 from linkfold.llm import queries
 from linkfold.llm.pigeonring import Chain, hamming_links
 from linkfold.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from linkfold.sources.tables import small_table
+from linkfold.sources.tables import read_table, small_table
 from tests.llm.corpora import (
     ODD_TEXTS,
     documents,
@@ -66,7 +66,8 @@ def test_groups_equal_those_of_all_pairs(spark, limits):
     same_rows([(i, bits % 2**64, low) for i, bits, low in result], plain_groups(near_copies()))
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+@any_limits
+def test_exactly_one_row_of_each_group_stays(spark, limits):
     docs = with_clashes(documents(spark, near_copies()))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
@@ -74,6 +75,15 @@ def test_exactly_one_row_of_each_group_stays(spark):
     same_rows([(row.doc_id, plain_simhash(row.text)) for row in kept.collect()], expected)
 
 
+@any_limits
+def test_dropping_shuffles_the_texts_once_at_most(spark, data_root, limits):
+    kept = drop_near_duplicates(read_table(spark, data_root / "sf0.001", "documents"))
+    kept.collect()
+    final_plan = kept._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    # A shuffled join has two exchanges: one of the texts and one of the keys.
+    assert final_plan.count("Exchange hashpartitioning") == {"roomy": 0, "cramped": 2}[limits]
+
+
 @pytest.mark.parametrize("distance, max_bucket", [(0, 1_000), (1, 30), (2, 30), (3, 1_000)])
 def test_splitting_crowded_buckets_loses_no_link(spark, distance, max_bucket):
     draw = random.Random(distance)

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from linkfold.llm.chunks import bytes_of, concatenated
+from linkfold.llm.chunks import binary_array, bytes_of, concatenated
 
 # Packed ids are little-endian unsigned 32-bit integers, end to end.
 ID_TYPE = np.dtype("<u4")
 
+_LONGEST_PIECE = 48
+_PLACE_WEIGHTS = np.random.default_rng(0).integers(2**62, size=_LONGEST_PIECE)
+
 
 def tokenizer_path(file_name: str, folder: str | None = None) -> str:
     """A vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -34,18 +38,34 @@ def id_lists(packed: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(offsets // ID_TYPE.itemsize, data.view("<i4"))
 
 
+class _ByteStrings:
+    """A growing list of byte strings that spends no Python object on each."""
+
+    def __init__(self):
+        self._data, self._offsets = bytearray(), array("q", [0])
+
+    def extend(self, values: pa.Array) -> None:
+        data, bounds = bytes_of(values)
+        self._offsets.frombytes((bounds[1:] + len(self._data)).tobytes())
+        self._data += data.tobytes()
+
+    def take(self, rows: np.ndarray) -> pa.Array:
+        data, offsets = np.frombuffer(self._data, np.uint8), np.frombuffer(self._offsets, np.int64)
+        return binary_array(data, offsets).take(rows)
+
+
 class PieceMemo:
     """Remembers the packed ids of up to ``capacity`` short pieces of text.
 
     It is part of a broadcast tokenizer, so a Python worker keeps it from task to task. When it is
-    full the latest arrivals go: the pieces that a corpus shows first are mostly its common ones.
+    full it takes no more: the pieces that a corpus shows first are mostly its common ones. A piece
+    is found by its hash and then compared, so a collision only has it encoded again.
     """
 
-    _LONGEST_PIECE = 48
-
-    def __init__(self, capacity: int = 600_000):
+    def __init__(self, capacity: int = 1_000_000):
         self._capacity = capacity
-        self._known: dict[bytes, bytes] = {}
+        self._pieces, self._ids = _ByteStrings(), _ByteStrings()
+        self._sorted_hashes, self._rows = np.empty(0, np.int64), np.empty(0, np.int32)
 
     def encode(
         self,
@@ -55,13 +75,49 @@ class PieceMemo:
     ) -> pa.Array:
         """The packed ids of texts made of the ``pieces`` between consecutive ``offsets``."""
         numbered = pc.dictionary_encode(pieces)
-        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._known.get, distinct))
-        new = [number for number, known in enumerate(ids) if known is None]
-        for number, encoded in zip(new, encode_new([distinct[number] for number in new])):
-            ids[number] = encoded
-            if len(distinct[number]) <= self._LONGEST_PIECE:
-                self._known[distinct[number]] = encoded
-        while len(self._known) > self._capacity:
-            self._known.popitem()
-        return concatenated(pa.array(ids, pa.large_binary()).take(numbered.indices), offsets)
+        distinct, hashes = numbered.dictionary, _hashes(numbered.dictionary)
+        by_hash = np.argsort(hashes)
+        rows = self._find(distinct.take(by_hash), hashes[by_hash])
+        known, new = by_hash[rows >= 0], by_hash[rows < 0]
+
+        new_pieces = distinct.take(new)
+        encoded = encode_new(new_pieces.to_numpy(zero_copy_only=False).tolist())
+        new_ids = pa.array(encoded, pa.large_binary())
+        ids = pa.concat_arrays([self._ids.take(rows[rows >= 0]), new_ids])
+        self._remember(new_pieces, hashes[new], new_ids)
+
+        places = np.empty(len(distinct), np.int32)
+        places[np.concatenate([known, new])] = np.arange(len(distinct))
+        return concatenated(ids.take(places).take(numbered.indices), offsets)
+
+    def _find(self, pieces: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """The row of each piece, or -1."""
+        rows, slots = np.full(len(pieces), -1), np.searchsorted(self._sorted_hashes, hashes)
+        likely = np.flatnonzero(slots < len(self._rows))
+        likely = likely[self._sorted_hashes[slots[likely]] == hashes[likely]]
+        held = self._rows[slots[likely]]
+        same = pc.equal(self._pieces.take(held), pieces.take(likely)).to_numpy(zero_copy_only=False)
+        rows[likely[same]] = held[same]
+        return rows
+
+    def _remember(self, pieces: pa.Array, sorted_hashes: np.ndarray, ids: pa.Array) -> None:
+        short = np.flatnonzero(np.diff(bytes_of(pieces)[1]) <= _LONGEST_PIECE)
+        taken = short[: self._capacity - len(self._rows)]
+        if not len(taken):
+            return
+        slots = np.searchsorted(self._sorted_hashes, sorted_hashes[taken])
+        self._sorted_hashes = np.insert(self._sorted_hashes, slots, sorted_hashes[taken])
+        self._rows = np.insert(self._rows, slots, len(self._rows) + np.arange(len(taken)))
+        self._pieces.extend(pieces.take(taken))
+        self._ids.extend(ids.take(taken))
+
+
+def _hashes(pieces: pa.Array) -> np.ndarray:
+    """For each piece, its length plus a randomly weighted sum of its leading bytes."""
+    data, bounds = bytes_of(pieces)
+    lengths = np.diff(bounds)
+    hashes, longer = lengths.copy(), np.arange(len(pieces))
+    for place, weight in enumerate(_PLACE_WEIGHTS):
+        longer = longer[lengths[longer] > place]
+        hashes[longer] += data[bounds[longer] + place] * weight
+    return hashes

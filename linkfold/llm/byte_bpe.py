@@ -60,13 +60,8 @@ class ByteBpe:
 
     def encode_texts(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
-        # A space before anything but white space always starts a pre-token, and the pattern reads
-        # the text before it the same with or without what follows, so pieces can be cut there.
         data, bounds = bytes_of(texts)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[bounds] = is_cut[spaces[~np.isin(data[spaces + 1], _SPACE_LEADS)]] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _safe_cuts(data, bounds)
         pieces = binary_array(data, cuts)
         return self._memo.encode(pieces, np.searchsorted(cuts, bounds), self._encode_pieces)
 
@@ -117,6 +112,19 @@ class ByteBpe:
         return [token for token in ids if token is not None]
 
 
+def _safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Places where a pre-token always starts, and the text before reads the same on its own.
+
+    They are at a space before anything but white space, and between an ASCII letter and an ASCII
+    non-letter. The second kind makes "word," and "word." share the encoding of "word".
+    """
+    is_cut, letter = np.zeros(len(data) + 1, bool), (data | 32) - np.uint8(ord("a")) < 26
+    is_cut[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 128)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    is_cut[bounds] = is_cut[spaces[~np.isin(data[spaces + 1], _SPACE_LEADS)]] = True
+    return np.flatnonzero(is_cut)
+
+
 def encode(
     docs: DataFrame, tokenizer: ByteBpe, packed: bool = False, round_trip: bool = False
 ) -> DataFrame:

@@ -1,14 +1,18 @@
-"""Inside components: paths, distances, spanning forests and weak spots."""
+"""Inside components: paths, distances, spanning forests, weak spots and key members."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linkfold.operators import distances, questions
+from linkfold.operators.centrality import page_rank
 from linkfold.operators.cuts import WeakSpots
+from linkfold.operators.repair import split_false_merges
 from linkfold.operators.spanning import strongest_forest
+from linkfold.plans.scratch import work_folder
 from linkfold.queries import sql
 from linkfold.queries.inputs import main_edges, main_graph
+from linkfold.sources.exports import Export
 from linkfold.sources.tables import read_table
 
 
@@ -87,3 +91,16 @@ def cut_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def components_without_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups that no single wrong link could have merged."""
     return WeakSpots(main_graph(spark, data_dir)).label_without_bridges()
+
+
+def member_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each node's PageRank within its component, right to 0.1 percent, to find key members."""
+    return page_rank(main_graph(spark, data_dir))
+
+
+def false_merge_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Split the components that join nodes judged different, and export the links that were cut."""
+    vetoes = _candidates(spark, data_dir).where("NOT is_match")
+    repair = split_false_merges(main_graph(spark, data_dir), vetoes)
+    Export(spark, output or work_folder(spark, "cut-links")).write(repair.cut_links)
+    return repair.groups

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from linkfold.operators import incremental, timeline
+from linkfold.operators.history import membership_history
 from linkfold.plans.scratch import work_folder
 from linkfold.queries import sql
 from linkfold.queries.inputs import main_edges, main_graph
@@ -130,3 +131,22 @@ SELECT was AS old_component_id, became AS new_component_id, num_nodes,
                   + 2 * (count(was) OVER (PARTITION BY became) > 1)::INT]
        END AS relation
 FROM flows"""
+
+
+def component_membership_history(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the periods in which each node had each of its labels, for point-in-time lookups."""
+    history = Export(spark, output or work_folder(spark, "membership-history"))
+    history.write(membership_history(main_edges(spark, data_dir), "seen_at"))
+    return history.read()
+
+
+MEMBERSHIP_HISTORY_SQL = f"""
+WITH RECURSIVE
+days AS (SELECT DISTINCT seen_at::DATE AS as_of FROM graph_edges WHERE seen_at IS NOT NULL),
+so_far AS (FROM days JOIN graph_edges ON seen_at::DATE <= as_of),
+{sql.components("labeled", "so_far", by="as_of")}
+SELECT node, component_id, min(graph) AS valid_from,
+       lead(min(graph)) OVER (PARTITION BY node ORDER BY min(graph)) AS valid_to
+FROM labeled GROUP BY node, component_id"""

@@ -57,7 +57,7 @@ def cross_validate(
     external: Pairs | Callable[[DataFrame], Pairs] | None = None,
     max_iterations: int = DEFAULT_MAX_ITERATIONS,
 ) -> Validation:
-    """Label ``edges`` by contraction (main) and by stars (second), and compare.
+    """Label ``edges`` by the default method (main) and by contraction (second), and compare.
 
     ``external`` is an optional further labeling, or a function that makes one from the edges; an
     empty one is not checked. The nodes on which a check fails are exported, in node order, to
@@ -66,9 +66,9 @@ def cross_validate(
     """
     spark = edges.sparkSession
     with temporary_tables():
-        main = connected_components(edges, max_iterations, method="contraction")
+        main = connected_components(edges, max_iterations)
         _log.info("The main labeling took %d iterations", main.iterations)
-        second = connected_components(edges, max_iterations, method="stars")
+        second = connected_components(edges, max_iterations, method="contraction")
         labelings = {
             "main": main.require_converged().table,
             "second": second.require_converged().table,

@@ -6,9 +6,11 @@ import logging
 import sys
 from collections.abc import Callable
 from dataclasses import astuple, dataclass, fields
+from functools import reduce
 
 from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkfold.operators.contraction import Contraction
 from linkfold.operators.edges import as_edges, distinct_pairs, require_columns
@@ -18,6 +20,7 @@ from linkfold.plans.iteration import (
     DEFAULT_MAX_ITERATIONS,
     Labeler,
     Loop,
+    Step,
     saved_method,
     show_progress,
 )
@@ -25,6 +28,7 @@ from linkfold.plans.scratch import counted, temporary_tables
 from linkfold.sources.tables import small_table
 
 METHODS = {"contraction": Contraction, "stars": Stars, "regrouping": Regrouping}
+DEFAULT_METHOD = "stars"
 
 _log = logging.getLogger("linkfold")
 
@@ -80,10 +84,9 @@ def connected_components(
     harmless. Reaching ``max_iterations`` is not an error: see ``Labeling.converged``. With a cap
     of 0 each node gets its smallest direct neighbor.
 
-    ``method`` is "contraction", "stars" or "regrouping"; all end in the same labels. The default
-    is contraction, the fast one, whose partial labels depend on how rows are laid out. A lowered
-    cap therefore makes stars the default: its iterations and partial labels depend on the graph
-    alone, and no label rises with the cap.
+    ``method`` is "stars", "contraction" or "regrouping"; all end in the same labels. The default
+    is stars: its iterations and partial labels depend on the graph alone, and no label rises with
+    the cap. Contraction is faster, but its partial labels depend on how rows are laid out.
 
     ``progress`` receives one line for each iteration; with None the lines are only logged. With a
     ``state_folder`` the run is saved every ``save_every`` iterations, and calling again carries on
@@ -91,20 +94,46 @@ def connected_components(
     """
     edges = as_edges(edges)
     saved = saved_method(edges.sparkSession, state_folder) if state_folder else None
-    default = "stars" if max_iterations < DEFAULT_MAX_ITERATIONS else "contraction"
-    labeler = _labeler(method or saved or default, edges)
+    labeler = _labeler(method or saved or DEFAULT_METHOD, edges)
     fingerprint = _fingerprint(edges) if state_folder else None
     loop = Loop(max_iterations, progress, state_folder, save_every, fingerprint)
     with temporary_tables() as keep:
         steps = loop.run(edges.sparkSession, labeler)
-        if steps:
-            labels = labeler.labels(steps)
-        else:
-            labels = min_neighbors(edges).toDF("node", "component_id")
-        labeling = Labeling(keep(labels), tuple(step.stats for step in steps))
-    if not labeling.converged:
-        _log.warning("Stopped at the cap of %d iterations; labels may be partial.", max_iterations)
-    return labeling
+        return _outcome(keep(_labels_after(steps, labeler, edges)), steps)
+
+
+def settling_trace(
+    edges: DataFrame,
+    max_iterations: int = DEFAULT_MAX_ITERATIONS,
+    *,
+    progress: Callable[[str], None] | None = show_progress,
+) -> Labeling:
+    """A default run of ``connected_components`` whose table also shows how each label settled.
+
+    ``labels`` lists the node's label at every cap from 0 to ``iterations``, and ``settled_at`` is
+    the lowest cap that gives its ``component_id``. The iterations themselves are run only once.
+    """
+    edges = as_edges(edges)
+    labeler = _labeler(DEFAULT_METHOD, edges)
+    with temporary_tables() as keep:
+        steps = Loop(max_iterations, progress).run(edges.sparkSession, labeler)
+        by_cap = (
+            _labels_after(steps[:cap], labeler, edges).withColumn("cap", F.lit(cap))
+            for cap in range(len(steps) + 1)
+        )
+        trace = (
+            reduce(DataFrame.union, by_cap)
+            .groupBy("node")
+            .agg(F.expr("sort_array(collect_list(struct(cap, component_id))).component_id labels"))
+            .selectExpr(
+                "node",
+                "element_at(labels, -1) AS component_id",
+                f"{len(steps)} AS iterations",
+                "labels",
+                "int(array_position(labels, element_at(labels, -1)) - 1) AS settled_at",
+            )
+        )
+        return _outcome(keep(trace), steps)
 
 
 def label_nodes(edges: DataFrame, by: str | None = None) -> DataFrame:
@@ -141,6 +170,17 @@ def _labeler(method: str, edges: DataFrame) -> Labeler:
     return METHODS[method](edges)
 
 
+def _labels_after(steps: list[Step], labeler: Labeler, edges: DataFrame) -> DataFrame:
+    return labeler.labels(steps) if steps else min_neighbors(edges).toDF("node", "component_id")
+
+
+def _outcome(table: DataFrame, steps: list[Step]) -> Labeling:
+    labeling = Labeling(table, tuple(step.stats for step in steps))
+    if not labeling.converged:
+        _log.warning("Stopped at the cap of %d iterations; labels may be partial.", len(steps))
+    return labeling
+
+
 def _fingerprint(edges: DataFrame) -> str:
     """A digest that ignores the order, direction and repetition of rows."""
     pairs, digest = distinct_pairs(edges).selectExpr("count(*)", "bit_xor(xxhash64(*))").first()

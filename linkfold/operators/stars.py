@@ -5,9 +5,11 @@ to a parent is moved up to the grandparent, and any other link is moved to the p
 ends. These are the large-star and small-star steps of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (2014), taken at once.
 
-Every link yields at most one link, so the state never outgrows the input. Like regrouping, the
-method looks at ids alone: its history and partial labels do not depend on how rows are laid out,
-and no label ever rises.
+Every link yields at most one link, so the state never outgrows the input. A node whose only link
+leads to its parent can teach no other node anything, and retires: from then on it has the label of
+the node that it hangs on. The late iterations that a few long chains need therefore read only those
+chains. The method looks at ids alone: its history and partial labels do not depend on how rows are
+laid out, and no label ever rises.
 """
 
 from __future__ import annotations
@@ -17,20 +19,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkfold.operators.edges import distinct_links, distinct_nodes, loops
+from linkfold.operators.edges import arcs, distinct_links
 from linkfold.operators.regrouping import min_neighbors
 from linkfold.plans.iteration import Step
-from linkfold.plans.joins import lookup_ends
+from linkfold.plans.joins import lookup, lookup_ends
 from linkfold.plans.scratch import counted, materialize, row_count, temporary_tables, write_counted
 
+_SCHEMA = "src bigint, dst bigint, retired boolean"
+
 
 @dataclass(frozen=True)
 class StarStats:
-    """The links after one iteration, and how many of them it made or closed into loops."""
+    """The links after one iteration, and how many of them left the state with a retiring node."""
 
     iteration: int
     links: int
-    moved_links: int
+    retired: int
     converged: bool
 
 
@@ -38,36 +42,66 @@ class Stars:
     """Labels (src, dst) rows of 64-bit ids."""
 
     stats_type = StarStats
-    needs_earlier_tables = False
+    needs_earlier_tables = True
 
     def __init__(self, edges: DataFrame):
-        self._edges = edges
+        self._edges = edges.select("src", "dst")
 
     def advance(self, steps: list[Step[StarStats]], path: str) -> StarStats:
         with temporary_tables():
-            links = self._links(steps[-1]) if steps else materialize(distinct_links(self._edges))
-            remaining, moved = write_counted(_drawn_together(links), path, ["src < dst", "moved"])
-        return StarStats(len(steps) + 1, remaining, moved, moved == 0)
+            links = self._active(steps[-1]) if steps else materialize(distinct_links(self._edges))
+            remaining, retired = write_counted(_drawn_together(links), path, ["true", "retired"])
+        return StarStats(len(steps) + 1, remaining, retired, remaining == retired)
 
     def labels(self, steps: list[Step[StarStats]]) -> DataFrame:
-        """Each node with its smallest neighbor in the last state, as ``component_id``."""
-        state = self._links(steps[-1]).union(loops(distinct_nodes(self._edges)))
-        return min_neighbors(state).toDF("node", "component_id")
+        """(node, component_id); a node that has not retired is labeled with its parent."""
+        state = self._hanging(steps)
+        if not steps[-1].stats.converged:
+            active = self._active(steps[-1])
+            state = _moved_up(state, _parents(active)).union(active)
+        unlinked = self._edges.where("src = dst OR src IS NULL OR dst IS NULL")
+        return min_neighbors(state.union(unlinked)).toDF("node", "component_id")
+
+    def _hanging(self, steps: list[Step[StarStats]]) -> DataFrame:
+        """Each retired node (dst) with the first node above it that has not retired (src).
+
+        A node hangs on one that retires later, so there is at most one hop for each iteration.
+        """
+        rows = sum(step.stats.retired for step in steps)
+        hanging = counted(self._read(steps, "retired"), rows)
+        for _ in range((len(steps) - 1).bit_length()):
+            hanging = counted(materialize(hanging), rows)
+            hanging = _moved_up(hanging, counted(hanging.toDF("parent", "node"), rows))
+        return hanging
+
+    def _active(self, step: Step[StarStats]) -> DataFrame:
+        return counted(self._read([step], "NOT retired"), step.stats.links - step.stats.retired)
+
+    def _read(self, steps: list[Step[StarStats]], condition: str) -> DataFrame:
+        tables = self._edges.sparkSession.read.schema(_SCHEMA).parquet(*(s.path for s in steps))
+        return tables.where(condition).select("src", "dst")
+
+
+def _parents(links: DataFrame) -> DataFrame:
+    nodes = arcs(links).groupBy("node")
+    parents = nodes.agg(F.expr("min(neighbor) AS parent"), F.expr("count(*) = 1 AS leaf"))
+    return counted(parents.where("parent < node"), row_count(links))
+
 
-    def _links(self, step: Step[StarStats]) -> DataFrame:
-        table = self._edges.sparkSession.read.schema("src bigint, dst bigint").parquet(step.path)
-        return counted(table.where("src < dst"), step.stats.links)
+def _moved_up(links: DataFrame, parents: DataFrame) -> DataFrame:
+    above = lookup(links, parents, "node AS src", "parent", costly=True)
+    return above.selectExpr("coalesce(parent, src) AS src", "dst")
 
 
 def _drawn_together(links: DataFrame) -> DataFrame:
-    parents = links.groupBy(F.expr("dst AS node")).agg(F.expr("min(src) AS parent"))
     return (
-        lookup_ends(links, counted(parents, row_count(links)), "parent")
+        lookup_ends(links, _parents(links), "parent", "leaf")
         .selectExpr(
             "coalesce(src_parent, src) AS one",
             "IF(dst_parent = src, dst, dst_parent) AS other",
-            "src_parent IS NOT NULL OR dst_parent <> src AS moved",
+            "dst_leaf",
         )
+        .where("one <> other")
         .groupBy(F.expr("least(one, other) AS src"), F.expr("greatest(one, other) AS dst"))
-        .agg(F.max("moved").alias("moved"))
+        .agg(F.max("dst_leaf").alias("retired"))
     )

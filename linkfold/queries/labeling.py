@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linkfold.jobs.labeling import label_pairs, label_text_files
 from linkfold.jobs.validation import cross_validate
-from linkfold.operators.components import connected_components, iteration_history
+from linkfold.operators.components import connected_components, iteration_history, settling_trace
+from linkfold.plans.iteration import DEFAULT_MAX_ITERATIONS, show_progress
 from linkfold.plans.scratch import work_folder
 from linkfold.queries import sql
 from linkfold.queries.inputs import delivered_labeling, main_edges
@@ -68,6 +71,16 @@ def components_resume_after_stop(
     return labels.read()
 
 
+def label_settling_trace(
+    spark: SparkSession,
+    data_dir: str,
+    max_iterations: int = DEFAULT_MAX_ITERATIONS,
+    progress: Callable[[str], None] | None = show_progress,
+) -> DataFrame:
+    """Each node's label after every iteration of the main job, and when it stopped changing."""
+    return settling_trace(main_edges(spark, data_dir), max_iterations, progress=progress).table
+
+
 def contraction_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each contraction iteration retired, finished and left open, for tuning bucket sizes."""
     return iteration_history(main_edges(spark, data_dir), method="contraction")

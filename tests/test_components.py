@@ -19,12 +19,7 @@ pytestmark = pytest.mark.concurrent
 any_method = pytest.mark.parametrize("method", METHODS)
 
 TRIANGLE_AND_PAIRS = [
-    *graphs.path([1, 2, 3]),
-    *graphs.ring([4, 5]),
-    *graphs.ring([6, 7, 8]),
-    *graphs.ring([9]),
-    *graphs.ring([10]),
-    (2, 1),
+    (1, 2), (2, 1), (2, 3), (4, 5), (5, 4), (6, 7), (7, 8), (8, 6), (9, 9), (10, 10)
 ]
 
 
@@ -93,7 +88,7 @@ def test_text_ids_are_labeled_like_numbers(spark, configure, limits, large_text)
 def test_a_sorted_chain_shrinks_geometrically(spark, configure):
     configure({BUCKET_SETTING: 30})
     chain = spark.range(1000).selectExpr("id AS src", "id + 1 AS dst", "xxhash64(id) AS place")
-    run = connected_components(chain.orderBy("place"))
+    run = connected_components(chain.orderBy("place"), method="contraction")
     open_rows = [stats.open_memberships for stats in run.history]
     assert open_rows == sorted(open_rows, reverse=True)
     assert run.converged and run.iterations <= math.log(1000, 1.5)
@@ -112,9 +107,8 @@ def test_the_contraction_history_accounts_for_every_node_and_component(edge_tabl
 
 def test_a_hub_leaves_one_membership_per_slice_and_bucket(spark, configure):
     configure({BUCKET_SETTING: 5_000})
-    run = connected_components(
-        spark.range(20_000, numPartitions=1).selectExpr("7 AS src", "id AS dst")
-    )
+    hub = spark.range(20_000, numPartitions=1).selectExpr("7 AS src", "id AS dst")
+    run = connected_components(hub, method="contraction")
     slices, buckets = 4, TaskLimits.of(spark).buckets(20_004)
     assert run.history[0].open_memberships <= slices * buckets
     assert run.table.drop("node").distinct().collect() == [(0, 20_000)]
@@ -145,10 +139,17 @@ def test_capped_labels_depend_on_the_graph_alone_and_never_rise(edge_table, conf
 def test_stars_never_hold_more_links_than_a_sorted_chain_has(spark):
     chain = spark.range(4_096).selectExpr("id AS src", "id + 1 AS dst")
     run = connected_components(chain.coalesce(1), method="stars")
-    assert max(stats.links for stats in run.history) == 4_096 and run.iterations == 13
+    assert max(stats.links for stats in run.history) == 4_096 and run.iterations == 12
     assert run.table.drop("node").distinct().collect() == [(0,)]
 
 
+def test_stars_stop_reading_a_hub_while_its_tail_is_still_settling(edge_table):
+    edges = graphs.star(500, range(1, 500)) + graphs.path(range(500, 564))
+    run = connected_components(edge_table(edges), method="stars")
+    assert run.iterations > 4 and all(stats.links < 70 for stats in run.history[2:])
+    assert keyed(run.labels) == graphs.labels(edges)
+
+
 @pytest.mark.parametrize(
     "cap, labels, history",
     [

@@ -38,7 +38,10 @@ def test_labels_fall_within_their_component_whatever_the_layout(edge_table, conf
 
 def test_a_capped_trace_says_that_it_is_unfinished(edge_table):
     run = settling_trace(edge_table(graphs.path(range(5))), 1)
-    assert not run.converged and keyed(run.table)[4] == (2, 1, [3, 2], 1)
+    assert not run.converged
+    # Each node moves to its grandparent. Node 4 also retires, and so takes the label of node 2.
+    labels = {0: [0, 0], 1: [0, 0], 2: [1, 0], 3: [2, 1], 4: [3, 0]}
+    assert keyed(run.table.select("node", "labels")) == labels
 
 
 @pytest.mark.parametrize("edges, rows", [([], {}), ([(7, None)], {7: (7, 1, [7, 7], 0)})])

@@ -3,10 +3,12 @@
 P(word | history) = P(class | earlier classes) * P(word | class). Tokens are words with A-Z in lower
 case, and one end token per text. All counts are exact and cover all training texts.
 
-Classes are given to *units*. A frequent word is a unit of its own; rarer words, whose contexts say
-little, share a unit with the words that end like them, which gives unseen words a class too. The
-units and the counts of the most common words are of a fixed size and are broadcast. All other
-counts stay in a table and are joined, with the heavy keys already out of the way.
+Classes are given to *units*. Every word that is seen often enough is a unit of its own, however
+many such words there are. Rarer words, whose contexts say little, share a unit with the words that
+end like them, which gives unseen words a class too. The units and the counts of the most common
+words are of a fixed size and are broadcast. Those of all other words stay in a table and are
+joined, with the heavy keys already out of the way. Tasks get the classes as an array by unit
+number, which takes a byte per unit for fewer than 256 classes.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +26,21 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkfold.llm.chunks import by_chunks, bytes_of, offsets_of, ranges, share, text_chunks
+from linkfold.llm.chunks import (
+    binary_array,
+    by_chunks,
+    bytes_of,
+    offsets_of,
+    ranges,
+    share,
+    text_chunks,
+)
 from linkfold.llm.corpus import text_of
-from linkfold.llm.exchange_clustering import cluster
+from linkfold.llm.exchange_clustering import Layout, cluster
+from linkfold.llm.packets import PACKETS
 from linkfold.llm.words import Words
-from linkfold.plans.scratch import materialize
+from linkfold.plans.ordering import with_offsets
+from linkfold.plans.scratch import materialize, row_count, short_lived_shuffles, temporary_tables
 
 # What is added to the count of every word, and of one unknown word, to smooth its probability.
 SMOOTHING = 0.5
@@ -41,31 +54,49 @@ _TOKENS_PER_TALLY = 4_000_000
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The most common words by falling count; the first ``own_units`` are units of their own."""
+    """The most common words by falling count; the first ``own_units`` are units of their own.
+
+    Units are numbered: the boundary, the ``head_words``, the endings, the other own units, and
+    last the ``joined_units`` of words that are not in the lexicon.
+    """
 
     words: pa.Array
     counts: np.ndarray
+    head_words: int
     own_units: int
+    joined_units: int
+
+    @property
+    def head_units(self) -> int:
+        return 1 + self.head_words + _ENDING_UNITS
 
     @property
     def units(self) -> int:
-        return 1 + self.own_units + _ENDING_UNITS
+        return 1 + self.own_units + _ENDING_UNITS + self.joined_units
+
+    @property
+    def unit_type(self) -> np.dtype:
+        return np.min_scalar_type(self.units)
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's unit, and its count if it is one of the common words, else 0."""
+        """The unit and count of each common word; for any other, the unit of its ending and 0."""
         place = pc.index_in(words.cast(self.words.type), self.words)
         place = place.fill_null(len(self.words)).to_numpy()
         data, bounds = bytes_of(words)
         ending = np.zeros(len(words), np.int64)
         for back in range(1, _ENDING_BYTES + 1):
             ending = ending << 8 | data[np.maximum(bounds[1:] - back, bounds[:-1])]
-        unit = np.where(place < self.own_units, place, self.own_units + ending % _ENDING_UNITS)
+        own = place + _ENDING_UNITS * (place >= self.head_words)
+        unit = np.where(place < self.own_units, own, self.head_words + ending % _ENDING_UNITS)
         return 1 + unit, np.append(self.counts, 0)[place]
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A fitted model. ``word_counts`` is a stored (word, count) table of all training words."""
+    """A fitted model. ``word_counts`` is a stored (word, count, unit) table of all training words.
+
+    Its ``unit`` is null where the lexicon already gives the right one.
+    """
 
     word_counts: DataFrame
     lexicon: Broadcast
@@ -84,35 +115,20 @@ class ClassModel:
         empty text is just the end token. Rows are scored on their own, so ids may be null or
         repeat; other columns are not carried along.
         """
-        masses = np.log10(self.class_masses)
-        score_chunk = partial(
-            _score_chunk, self.lexicon, self.class_of_unit, self.transitions, masses, self.texts
-        )
-        fields = "n_tokens long, n_known long, words double, classes double, rare array<binary>"
-        partly = materialize(
-            docs.select("doc_id", by_chunks(score_chunk, fields, text_of()).alias("sums")).select(
-                "doc_id", "sums.*", F.monotonically_increasing_id().alias("row")
-            )
-        )
-        rare = (
-            partly.select("row", F.explode("rare").alias("word"))
-            .join(self.word_counts, "word")
-            .groupBy("row")
-            .agg(
-                F.count("*").alias("rare_known"),
-                F.sum(F.log10(1 + F.col("count") / SMOOTHING)).alias("rare_words"),
-            )
-        )
-        words = F.col("words") + F.zeroifnull("rare_words")
+        masses, unit_type = np.log10(self.class_masses), self.lexicon.value.unit_type
+        score_chunk = partial(_score_chunk, unit_type, self.class_of_unit, self.transitions, masses)
+        sums = by_chunks(score_chunk, "n_tokens long, classes double", F.col("text"), F.col("own"))
+        words = F.col("words") + math.log10(self.texts + SMOOTHING)
         total_mass = self.tokens + SMOOTHING * (self.distinct_tokens + 1)
         return (
-            partly.join(rare, "row", "left")
+            _in_units(docs, self.lexicon, self.word_counts, "doc_id")
+            .withColumn("sums", sums)
             .select(
                 "doc_id",
-                "n_tokens",
-                (F.col("n_known") + F.zeroifnull("rare_known")).alias("n_known"),
-                (words - F.col("n_tokens") * math.log10(total_mass)).alias("base_score"),
-                (words + F.col("classes")).alias("score"),
+                "sums.n_tokens",
+                (F.col("n_known") + int(self.texts > 0)).alias("n_known"),
+                (words - F.col("sums.n_tokens") * math.log10(total_mass)).alias("base_score"),
+                (words + F.col("sums.classes")).alias("score"),
             )
             .withColumn("perplexity", F.expr("power(10, -score / n_tokens)"))
         )
@@ -122,33 +138,39 @@ def fit_class_model(
     docs: DataFrame,
     order: int = 3,
     classes: int = 64,
-    own_units: int = 8_000,
+    head_words: int = 8_000,
     common_words: int = 250_000,
     min_unit_count: int = 10,
     tolerance: float = 1e-3,
 ) -> ClassModel:
     """Fit on the whole ``text`` of every row; with no rows, every text gets a finite score too.
 
-    ``own_units`` words at most, each seen ``min_unit_count`` times, are clustered on their own.
-    ``common_words`` bounds the broadcast, and does not affect scores. Clustering ends when a sweep
-    gains less than ``tolerance`` nats per token.
+    Every word seen ``min_unit_count`` times is clustered on its own: up to ``head_words`` of the
+    most frequent one after another, and all others side by side. ``common_words`` bounds the words
+    that are broadcast, and does not affect scores. Clustering ends when a sweep gains less than
+    ``tolerance`` nats per token.
     """
     if order < 1 or classes < 2 or classes**order > 2**24:
         raise ValueError("The model needs order >= 1, classes >= 2 and classes**order <= 2**24.")
     texts = docs.select(text_of().alias("text"))
     word_counts = materialize(_summed(texts.mapInArrow(_count_words, "word binary, count long")))
-    lexicon = _lexicon(word_counts, max(common_words, own_units), own_units, min_unit_count)
+    size = max(common_words, head_words)
+    lexicon, word_counts = _vocabulary(word_counts, size, head_words, min_unit_count)
     shared = share(docs.sparkSession, lexicon)
-
-    units = np.arange(lexicon.units)
-    bigrams = _count_ngrams(texts, shared, units, lexicon.units, 2).selectExpr(
-        f"int(ngram DIV {lexicon.units}) AS left", f"int(ngram % {lexicon.units}) AS right", "count"
-    )
-    # The most frequent words each start a class, and all other units start in the last one.
-    class_of_unit = cluster(bigrams, np.minimum(units, classes - 1), classes, tolerance)
-
-    ngrams = _dense(_count_ngrams(texts, shared, class_of_unit, classes, order), classes**order)
-    ngrams = ngrams.reshape((classes,) * order)
+    words = word_counts.agg(F.sum("count")).first()[0] or 0
+    layout = Layout(lexicon.head_units, lexicon.units, words)
+
+    with short_lived_shuffles(docs.sparkSession), temporary_tables():
+        with temporary_tables() as keep:
+            coded = _in_units(texts, shared, word_counts.where("unit IS NOT NULL"))
+            coded = keep(coded.select("text", "own"))
+        tally = partial(_tally, lexicon.unit_type)
+        bigrams = coded.mapInArrow(partial(tally, None, lexicon.units, 2, layout.packets), PACKETS)
+        class_of_unit = cluster(bigrams, layout, _start(lexicon, classes), classes, tolerance)
+
+        count_ngrams = partial(tally, class_of_unit, classes, order, _as_rows)
+        ngrams = _summed(coded.mapInArrow(count_ngrams, "ngram long, count long"))
+        ngrams = _dense(ngrams, classes**order).reshape((classes,) * order)
     ends = int(ngrams[..., _BOUNDARY].sum())
     count_members = partial(_count_members, lexicon=shared, class_of_unit=class_of_unit)
     members = _dense(
@@ -175,17 +197,106 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words.cast("binary"), "count": counts})
 
 
-def _lexicon(word_counts: DataFrame, size: int, own_units: int, min_unit_count: int) -> Lexicon:
-    """Cuts fall between different counts, which a histogram finds without sorting the words."""
-    word_counts = word_counts.where(F.length("word") <= _LONGEST_COMMON_WORD)
-    histogram = word_counts.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).take(size)
+def _vocabulary(
+    word_counts: DataFrame, size: int, head_words: int, min_unit_count: int
+) -> tuple[Lexicon, DataFrame]:
+    """The lexicon, and ``word_counts`` with a ``unit`` for each frequent word that it leaves out.
+
+    Cuts fall between different counts, which a histogram finds without sorting the words.
+    """
+    short = F.length("word") <= _LONGEST_COMMON_WORD
+    histogram = word_counts.where(short).groupBy("count").agg(F.count("*"))
+    histogram = histogram.orderBy(F.desc("count")).take(size)
     levels, words_at = np.array(histogram, np.int64).reshape(-1, 2).T
     words_from = np.cumsum(words_at)
     lowest = levels[words_from <= size].min(initial=np.iinfo(np.int64).max)
-    common = word_counts.where(F.col("count") >= int(lowest)).toArrow()
+    is_common = short & (F.col("count") >= int(lowest))
+    common = word_counts.where(is_common).toArrow()
     common = common.sort_by([("count", "descending"), ("word", "ascending")])
-    own = words_from[(words_from <= own_units) & (levels >= min_unit_count)].max(initial=0)
-    return Lexicon(common["word"].combine_chunks(), common["count"].to_numpy(), int(own))
+    words, counts = common["word"].combine_chunks(), common["count"].to_numpy()
+    head = words_from[(words_from <= head_words) & (levels >= min_unit_count)].max(initial=0)
+    own = int(np.count_nonzero(counts >= min_unit_count))
+
+    # The numbers go on in the lexicon's order, so a word's unit does not depend on where that ends.
+    is_joined = ~is_common & (F.col("count") >= min_unit_count)
+    joined = word_counts.where(is_joined).withColumns({"is_long": ~short, "rank": -F.col("count")})
+    joined = with_offsets(joined, {"place": "1L"}, ["is_long", "rank", "word"])
+    unit = F.col("place") + (1 + own + _ENDING_UNITS)
+    joined = materialize(joined.select("word", "count", unit.alias("unit")))
+    word_counts = word_counts.where(~is_joined).unionByName(joined, allowMissingColumns=True)
+    return Lexicon(words, counts, int(head), own, row_count(joined)), word_counts
+
+
+def _start(lexicon: Lexicon, classes: int) -> np.ndarray:
+    """The most frequent words each start a class, and all other units start in the last one."""
+    endings, tail = 1 + lexicon.head_words, lexicon.head_units
+    ranked = chain(range(endings), range(tail, lexicon.units), range(endings, tail))
+    start = np.full(lexicon.units, classes - 1, np.min_scalar_type(classes))
+    for number, unit in zip(range(classes), ranked):
+        start[unit] = number
+    return start
+
+
+def _in_units(
+    docs: DataFrame, lexicon: Broadcast, word_counts: DataFrame, *carried: str
+) -> DataFrame:
+    """Each ``text`` as packed units, to be read by ``_units`` together with its ``own`` list.
+
+    ``n_known`` counts the words found in the lexicon or in ``word_counts``, and ``words`` sums the
+    log10 of all smoothed counts. Both leave out the end token.
+    """
+    fields = "text binary, n_known long, words double, rare array<struct<place: int, word: binary>>"
+    coded = by_chunks(partial(_code_chunk, lexicon), fields, text_of())
+    partly = materialize(
+        docs.select(*carried, coded.alias("coded")).select(
+            *carried, "coded.*", F.monotonically_increasing_id().alias("row")
+        )
+    )
+    own = F.when(F.col("unit").isNotNull(), F.struct("place", "unit"))
+    rare = (
+        partly.select("row", F.inline("rare"))
+        .join(word_counts, "word")
+        .groupBy("row")
+        .agg(
+            F.count("*").alias("rare_known"),
+            F.sum(F.log10(1 + F.col("count") / SMOOTHING)).alias("rare_words"),
+            F.collect_list(own).alias("own"),
+        )
+    )
+    return partly.join(rare, "row", "left").select(
+        *carried,
+        "text",
+        "own",
+        (F.col("n_known") + F.zeroifnull("rare_known")).alias("n_known"),
+        (F.col("words") + F.zeroifnull("rare_words")).alias("words"),
+    )
+
+
+def _code_chunk(lexicon: Broadcast, texts: pa.Array) -> dict:
+    """Units and sums of each text in which its ``rare`` words still count as unseen."""
+    words = Words(texts, lower=True)
+    codes, distinct = words.numbered()
+    units, counts = lexicon.value.look_up(distinct)
+    units = _with_ends(units.astype(lexicon.value.unit_type)[codes], words, _BOUNDARY)
+    rare = np.flatnonzero(counts[codes] == 0)
+    bounds = np.searchsorted(rare, words.offsets)
+    found = [rare - words.offsets[words.rows[rare]], distinct.take(codes[rare])]
+    found = pa.StructArray.from_arrays(found, ["place", "word"])
+    return {
+        "text": binary_array(units.view(np.uint8), units.itemsize * offsets_of(words.counts + 1)),
+        "n_known": words.counts - np.diff(bounds),
+        "words": np.bincount(words.rows, np.log10(counts + SMOOTHING)[codes], len(texts)),
+        "rare": pa.ListArray.from_arrays(bounds, found),
+    }
+
+
+def _units(texts: pa.Array, own: pa.Array, unit_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The unit of every token, the joined words' ``own`` units put in, and each text's length."""
+    data, bounds = bytes_of(texts)
+    units, bounds = data.view(unit_type).astype(np.int64), bounds // unit_type.itemsize
+    places, joined = (column.to_numpy() for column in own.flatten().flatten())
+    units[np.repeat(bounds[:-1], own.value_lengths().fill_null(0).to_numpy()) + places] = joined
+    return units, np.diff(bounds)
 
 
 def _with_ends(values: np.ndarray, words: Words, end) -> np.ndarray:
@@ -195,45 +306,41 @@ def _with_ends(values: np.ndarray, words: Words, end) -> np.ndarray:
 
 def _ngrams(symbols: np.ndarray, lengths: np.ndarray, base: int, order: int) -> np.ndarray:
     """Each token with those before it as one number; a text's start is padded with boundaries."""
-    place = ranges(np.zeros_like(lengths), lengths)
+    symbols, place = symbols.astype(np.int64, copy=False), ranges(np.zeros_like(lengths), lengths)
     return sum(np.roll(symbols, back) * (place >= back) * base**back for back in range(order))
 
 
-def _count_ngrams(
-    texts: DataFrame, lexicon: Broadcast, symbol_of_unit: np.ndarray, base: int, order: int
-) -> DataFrame:
-    def ngrams_of(chunk: pa.RecordBatch) -> np.ndarray:
-        words = Words(chunk["text"], lower=True)
-        codes, distinct = words.numbered()
-        symbols = symbol_of_unit[lexicon.value.look_up(distinct)[0]][codes]
-        ngrams = _ngrams(_with_ends(symbols, words, _BOUNDARY), words.counts + 1, base, order)
-        return ngrams.astype(np.min_scalar_type(base**order))
-
-    return _summed(texts.mapInArrow(partial(_tally, ngrams_of), "ngram long, count long"))
-
-
 def _tally(
-    ngrams_of: Callable[[pa.RecordBatch], np.ndarray], batches: Iterable[pa.RecordBatch]
+    unit_type: np.dtype,
+    class_of_unit: np.ndarray | None,
+    base: int,
+    order: int,
+    emit: Callable[[np.ndarray, np.ndarray], Iterator[pa.RecordBatch]],
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    def counted(parts: list[np.ndarray]) -> pa.RecordBatch:
-        ngrams, counts = np.unique(np.concatenate(parts), return_counts=True)
-        return pa.record_batch({"ngram": ngrams.astype(np.int64), "count": counts})
-
+    """Pass partial counts of n-grams to ``emit``: of classes if they are given, else of units."""
     held = []
     for chunk in text_chunks(batches):
-        held.append(ngrams_of(chunk))
+        units, lengths = _units(chunk["text"], chunk["own"], unit_type)
+        symbols = units if class_of_unit is None else class_of_unit[units]
+        held.append(_ngrams(symbols, lengths, base, order).astype(np.min_scalar_type(base**order)))
         if sum(map(len, held)) >= _TOKENS_PER_TALLY:
-            yield counted(held)
-            held = []
+            counted, held = np.unique(np.concatenate(held), return_counts=True), []
+            yield from emit(*counted)
     if held:
-        yield counted(held)
+        yield from emit(*np.unique(np.concatenate(held), return_counts=True))
+
+
+def _as_rows(ngrams: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    yield pa.record_batch({"ngram": ngrams.astype(np.int64), "count": counts})
 
 
 def _count_members(
     batches: Iterable[pa.RecordBatch], lexicon: Broadcast, class_of_unit: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        members = np.bincount(class_of_unit[lexicon.value.look_up(batch["word"])[0]])
+        units = pc.coalesce(batch["unit"], pa.array(lexicon.value.look_up(batch["word"])[0]))
+        members = np.bincount(class_of_unit[units.to_numpy()])
         yield pa.record_batch({"class": np.arange(len(members)), "count": members})
 
 
@@ -248,28 +355,16 @@ def _transitions(ngrams: np.ndarray) -> np.ndarray:
 
 
 def _score_chunk(
-    lexicon: Broadcast,
+    unit_type: np.dtype,
     class_of_unit: np.ndarray,
     transitions: np.ndarray,
     log_masses: np.ndarray,
-    end_count: int,
     texts: pa.Array,
+    own: pa.Array,
 ) -> dict:
-    """Sums over each text in which its ``rare`` words still count as unseen."""
-    words = Words(texts, lower=True)
-    codes, distinct = words.numbered()
-    units, counts = lexicon.value.look_up(distinct)
-    rare = counts[codes] == 0
-
-    lengths = words.counts + 1
-    per_text = partial(np.add.reduceat, indices=offsets_of(lengths)[:-1])
-    counts = _with_ends(counts[codes], words, end_count)
-    classes = _with_ends(class_of_unit[units][codes], words, _BOUNDARY)
+    """Each text's length, and the part of its score that depends on the classes."""
+    units, lengths = _units(texts, own, unit_type)
+    classes = class_of_unit[units]
     chances = transitions.take(_ngrams(classes, lengths, len(log_masses), transitions.ndim))
-    return {
-        "n_tokens": lengths,
-        "n_known": per_text(np.sign(counts)),
-        "words": per_text(np.log10(counts + SMOOTHING)),
-        "classes": per_text(np.log10(chances) - log_masses[classes]),
-        "rare": pa.ListArray.from_arrays(offsets_of(words.count(rare)), distinct.take(codes[rare])),
-    }
+    per_token = np.log10(chances) - log_masses[classes]
+    return {"n_tokens": lengths, "classes": np.add.reduceat(per_token, offsets_of(lengths)[:-1])}

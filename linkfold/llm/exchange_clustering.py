@@ -1,42 +1,105 @@
 """Word classes that make a class bigram model likely, by the exchange algorithm.
 
 The objective is that of Brown et al., "Class-Based n-gram Models of Natural Language" (1992). For
-each sweep, Spark reduces the bigram table to how often each unit stands before and after each
-class: a summary of a fixed size, whatever the corpus. Unit after unit is then taken out of its
-class and put where the likelihood gains most. Neighbors count under their old classes until the
-next sweep, which also confirms that the likelihood really rose.
+each sweep, tasks reduce a stored table of neighbors to how often each unit stands before and after
+each class. Every unit is then taken out of its class and put where the likelihood gains most.
+
+The units of the *head* are heavy enough to shift the class totals, so they move one after another.
+Those of the *tail*, however many, move side by side in the tasks that hold their counts, against
+the totals that the head left. Neighbors count under their old classes until the next sweep, which
+also confirms that the likelihood really rose.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from linkfold.plans.buckets import apply_in_buckets
+from linkfold.llm.chunks import run_starts
+from linkfold.llm.packets import deliver, pack, unpack
 from linkfold.plans.scratch import materialize, temporary_tables
 
-_UNITS_PER_ROW = 32
+_HEAD_UNITS_PER_ROW, _TAIL_UNITS_PER_ROW = 32, 1024
+_TOKENS_PER_ROW = 250_000
+_BIGRAMS_PER_PACK = 1_000_000
+
 
+@dataclass(frozen=True)
+class Layout:
+    """Deals ``units`` over buckets, each a row of the neighbor table. The ``head`` comes first.
 
-def cluster(bigrams: DataFrame, start: np.ndarray, classes: int, tolerance: float) -> np.ndarray:
-    """Improve the classes ``start`` of units 0, 1, ... given their (left, right, count) bigrams.
+    A tail unit lies whole in one bucket. The neighbors of a head unit are spread over more buckets
+    the more ``tokens`` there are.
+    """
+
+    head: int
+    units: int
+    tokens: int
+
+    @property
+    def head_groups(self) -> int:
+        return self.head // _HEAD_UNITS_PER_ROW + 1
+
+    @property
+    def head_buckets(self) -> int:
+        return self.head_groups * (self.tokens // (self.head_groups * _TOKENS_PER_ROW) + 1)
+
+    @property
+    def tail_buckets(self) -> int:
+        tail = self.units - self.head
+        return max(tail // _TAIL_UNITS_PER_ROW, self.tokens // _TOKENS_PER_ROW) + 1
+
+    def members(self, bucket: int) -> np.ndarray:
+        if bucket < self.head_buckets:
+            return np.arange(bucket % self.head_groups, self.head, self.head_groups)
+        return np.arange(self.head + bucket - self.head_buckets, self.units, self.tail_buckets)
+
+    def packets(self, bigrams: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Send counts of bigrams, given as ``left * units + right``, to both of their units."""
+        # Most bigrams are seen once, and packed apart their counts take no space.
+        for alike in map(np.flatnonzero, (counts == 1, counts > 1)):
+            for start in range(0, len(alike), _BIGRAMS_PER_PACK):
+                taken = alike[start : start + _BIGRAMS_PER_PACK]
+                left, right = np.divmod(bigrams[taken].astype(np.int64), self.units)
+                for after, (unit, other) in enumerate([(right, left), (left, right)]):
+                    bucket, member = self._locate(unit, other)
+                    keys = (2 * member + after) * self.units + other
+                    yield pack(np.stack([keys, counts[taken]]), bucket)
+
+    def _locate(self, unit: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bucket of each unit beside a neighbor, and its place among that bucket's members."""
+        in_tail = unit >= self.head
+        step = np.where(in_tail, self.tail_buckets, self.head_groups)
+        member, bucket = np.divmod(unit - in_tail * self.head, step)
+        first = np.where(in_tail, self.head_buckets, other * self.head_groups % self.head_buckets)
+        return first + bucket, member
+
+
+def cluster(
+    packets: DataFrame, layout: Layout, start: np.ndarray, classes: int, tolerance: float
+) -> np.ndarray:
+    """Improve the classes ``start`` of units 0, 1, ... given ``layout.packets`` of their bigrams.
 
     Unit 0, the text boundary, has class 0 to itself. Sweeps end when one gains no more than
     ``tolerance`` nats per token.
     """
     with temporary_tables():
-        neighbors = materialize(_neighbors(bigrams, len(start)))
+        neighbors = materialize(_neighbors(packets, layout))
         best, best_likelihood, trial = start, -np.inf, start
         while True:
-            contexts = _contexts(neighbors, trial, classes)
-            matrix = _by_class(contexts, trial, classes)[:, classes:]
+            contexts, rest = _summary(neighbors, layout, trial, classes)
+            matrix = (_by_class(contexts, trial[: layout.head], classes) + rest)[:, classes:]
             likelihood = log_likelihood(matrix)
             if likelihood - best_likelihood <= tolerance * matrix.sum():
                 return trial if likelihood > best_likelihood else best
-            best, best_likelihood, trial = trial, likelihood, exchange(contexts, trial, classes)
+            best, best_likelihood = trial, likelihood
+            head = exchange(contexts, best[: layout.head], classes, rest)
+            totals = _by_class(contexts, head, classes) + rest
+            trial = np.concatenate([head, _moved_tail(neighbors, layout, best, totals)])
 
 
 def log_likelihood(matrix: np.ndarray) -> float:
@@ -44,9 +107,14 @@ def log_likelihood(matrix: np.ndarray) -> float:
     return _xlogx(matrix).sum() - _xlogx(matrix.sum(0)).sum() - _xlogx(matrix.sum(1)).sum()
 
 
-def exchange(contexts: np.ndarray, class_of: np.ndarray, classes: int) -> np.ndarray:
-    """One sweep. A row of ``contexts`` counts the classes before a unit, then those after it."""
-    class_of, totals = class_of.copy(), _by_class(contexts, class_of, classes)
+def exchange(
+    contexts: np.ndarray, class_of: np.ndarray, classes: int, rest: np.ndarray | float = 0
+) -> np.ndarray:
+    """One sweep. A row of ``contexts`` counts the classes before a unit, then those after it.
+
+    ``rest`` holds the contexts of all other units, summed by class.
+    """
+    class_of, totals = class_of.copy(), _by_class(contexts, class_of, classes) + rest
     sizes = totals.sum(1) / 2
     for unit in 1 + np.flatnonzero(contexts[1:].any(1)):
         seen, size = np.flatnonzero(contexts[unit]), contexts[unit].sum() / 2
@@ -61,51 +129,115 @@ def exchange(contexts: np.ndarray, class_of: np.ndarray, classes: int) -> np.nda
     return class_of
 
 
-def _xlogx(counts: np.ndarray) -> np.ndarray:
-    return counts * np.log(np.maximum(counts, 1))
-
-
-def _by_class(contexts: np.ndarray, class_of: np.ndarray, classes: int) -> np.ndarray:
-    totals = np.zeros((classes, contexts.shape[1]))
-    np.add.at(totals, class_of, contexts)
-    return totals
-
-
-def _record_type(units: int) -> np.dtype:
-    """Which side of which of a row's units, the unit that stands there, and how often."""
-    return np.dtype([("side", "<u2"), ("other", np.min_scalar_type(units)), ("count", "<f4")])
-
+def best_classes(contexts: np.ndarray, class_of: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Where each unit gains most if it alone moves. ``totals`` sums all contexts by class."""
+    width, sizes, size = contexts.shape[1], totals.sum(1) / 2, contexts.sum(1) / 2
+    gains = -2 * _growth(sizes, size[:, None])
+    for column in range(width):
+        seen = np.flatnonzero(contexts[:, column])
+        counts, which = np.unique(contexts[seen, column], return_inverse=True)
+        gains[seen] += _growth(totals[:, column], counts[:, None])[which]
+    staying = _growth(totals[class_of] - contexts, contexts).sum(1)
+    gains[np.arange(len(gains)), class_of] = staying - 2 * _growth(sizes[class_of] - size, size)
+    # An empty class suits every unit alone, so side by side they would all crowd into it.
+    gains[:, sizes == 0] = -np.inf
+    return (1 + np.argmax(gains[:, 1:], 1)).astype(class_of.dtype)
 
-def _neighbors(bigrams: DataFrame, units: int) -> DataFrame:
-    """One row of packed neighbor counts for every few units; no row can outgrow the vocabulary."""
 
-    def pack(_: int, rows: pa.Table) -> pa.Table:
-        own = rows["unit"].combine_chunks().dictionary_encode()
-        after, *others = (rows[name].to_numpy() for name in ("after", "other", "count"))
-        columns = [2 * own.indices.to_numpy() + after, *others]
-        records = np.rec.fromarrays(columns, _record_type(units)).tobytes()
-        return pa.table({"units": [own.dictionary.to_pylist()], "records": [records]})
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _xlogx(counts + added) - _xlogx(counts)
 
-    sides = bigrams.selectExpr(
-        "stack(2, left, right, true, right, left, false) AS (unit, other, after)", "count"
-    )
-    rows = units // _UNITS_PER_ROW + 1
-    return apply_in_buckets(sides, ["unit"], rows, pack, "units array<int>, records binary")
 
+def _xlogx(counts: np.ndarray) -> np.ndarray:
+    return counts * np.log(np.maximum(counts, 1))
 
-def _contexts(neighbors: DataFrame, class_of: np.ndarray, classes: int) -> np.ndarray:
-    def count(units: pa.Scalar, packed: pa.Scalar) -> bytes:
-        records = np.frombuffer(packed.as_buffer(), _record_type(len(class_of)))
-        cells = class_of[records["other"]] + np.int64(classes) * records["side"]
-        return np.bincount(cells, records["count"], len(units) * 2 * classes).tobytes()
-
-    def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = pa.array(map(count, batch["units"], batch["records"]), "binary")
-            yield pa.record_batch({"units": batch["units"], "counts": counts})
 
-    contexts = np.zeros((len(class_of), 2 * classes))
-    counted = neighbors.mapInArrow(each_row, "units array<int>, counts binary")
-    for units, counts in counted.collect():
-        contexts[units] = np.frombuffer(counts).reshape(len(units), -1)
-    return contexts
+def _by_class(contexts: np.ndarray, class_of: np.ndarray, classes: int) -> np.ndarray:
+    width = contexts.shape[1]
+    cells = class_of.astype(np.int64)[:, None] * width + np.arange(width)
+    return np.bincount(cells.ravel(), contexts.ravel(), classes * width).reshape(classes, width)
+
+
+def _neighbors(packets: DataFrame, layout: Layout) -> DataFrame:
+    """One row per bucket: for each side of each member, the units there and how often."""
+
+    def summed(rows: pa.Table) -> pa.Table:
+        keys, counts = unpack(rows, 2)
+        order = np.argsort(keys)
+        starts = np.flatnonzero(run_starts(keys[order]))
+        sides, others = np.divmod(keys[order[starts]], layout.units)
+        counts, bucket = np.add.reduceat(counts[order], starts), rows["bucket"][0].as_py()
+        arrays = {
+            "lengths": np.bincount(sides, minlength=2 * len(layout.members(bucket))),
+            "others": others.astype(np.min_scalar_type(layout.units)),
+            "counts": counts.astype(np.min_scalar_type(counts.max())),
+        }
+        packed = {name: [values.tobytes()] for name, values in arrays.items()}
+        return pa.table({"bucket": pa.array([bucket], "int32"), **packed})
+
+    schema = "bucket int, lengths binary, others binary, counts binary"
+    return deliver(packets, layout.head_buckets + layout.tail_buckets, summed, schema)
+
+
+def _contexts(
+    batches: Iterable[pa.RecordBatch], layout: Layout, class_of: np.ndarray, classes: int
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each bucket of the neighbor table with the contexts of its members."""
+    for batch in batches:
+        for bucket, lengths, others, counts in zip(*batch.columns):
+            lengths = np.frombuffer(lengths.as_buffer(), np.int64)
+            others = np.frombuffer(others.as_buffer(), np.min_scalar_type(layout.units))
+            counts = np.frombuffer(counts.as_buffer(), f"u{len(counts.as_buffer()) // len(others)}")
+            cells = np.repeat(classes * np.arange(len(lengths)), lengths) + class_of.take(others)
+            contexts = np.bincount(cells, counts, classes * len(lengths))
+            yield bucket.as_py(), contexts.reshape(-1, 2 * classes)
+
+
+def _summary(
+    neighbors: DataFrame, layout: Layout, class_of: np.ndarray, classes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The contexts of each head unit, and the tail's by class: a fixed size for any corpus."""
+    tail_group, schema = layout.head_groups, "bucket int, counts binary"
+
+    def each_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for bucket, contexts in _contexts(batches, layout, class_of, classes):
+            group = bucket % layout.head_groups
+            if bucket >= layout.head_buckets:
+                group = tail_group
+                contexts = _by_class(contexts, class_of[layout.members(bucket)], classes)
+            sums[group] = sums.get(group, 0) + contexts
+        counts = pa.array([part.tobytes() for part in sums.values()], "binary")
+        yield pa.record_batch({"bucket": pa.array(list(sums), "int32"), "counts": counts})
+
+    def summed(rows: pa.Table) -> pa.Table:
+        counts = sum(np.frombuffer(part.as_buffer()) for part in rows["counts"])
+        return pa.table({"bucket": rows["bucket"][:1], "counts": [counts.tobytes()]})
+
+    head, tail = np.zeros((layout.head, 2 * classes)), np.zeros((classes, 2 * classes))
+    groups = deliver(neighbors.mapInArrow(each_task, schema), tail_group + 1, summed, schema)
+    for group, packed in groups.collect():
+        counts = np.frombuffer(packed).reshape(-1, 2 * classes)
+        if group == tail_group:
+            tail = counts
+        else:
+            head[layout.members(group)] = counts
+    return head, tail
+
+
+def _moved_tail(
+    neighbors: DataFrame, layout: Layout, class_of: np.ndarray, totals: np.ndarray
+) -> np.ndarray:
+    """The new classes of the tail. Only these leave the tasks, not the counts behind them."""
+
+    def each_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket, contexts in _contexts(batches, layout, class_of, len(totals)):
+            targets = best_classes(contexts, class_of[layout.members(bucket)], totals)
+            yield pa.record_batch({"bucket": [bucket], "targets": [targets.tobytes()]})
+
+    moved = class_of.copy()
+    if layout.units > layout.head:
+        tail = neighbors.where(f"bucket >= {layout.head_buckets}")
+        for bucket, targets in tail.mapInArrow(each_task, "bucket long, targets binary").collect():
+            moved[layout.members(bucket)] = np.frombuffer(targets, class_of.dtype)
+    return moved[layout.head :]

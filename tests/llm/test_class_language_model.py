@@ -9,7 +9,8 @@ import pytest
 
 from linkfold.llm import queries
 from linkfold.llm.class_language_model import fit_class_model
-from linkfold.llm.exchange_clustering import exchange, log_likelihood
+from linkfold.llm.exchange_clustering import Layout, best_classes, exchange, log_likelihood
+from linkfold.llm.packets import unpack
 from tests.llm.corpora import (
     ODD_TEXTS,
     documents,
@@ -39,6 +40,8 @@ def plain_base(counts, total, text):
 
 def classes_of(model, words):
     units, _ = model.lexicon.value.look_up(pa.array([word.encode() for word in words], "binary"))
+    joined = {bytes(row.word): row.unit for row in model.word_counts.dropna().collect()}
+    units = [joined.get(word.encode(), unit) for word, unit in zip(words, units)]
     return dict(zip(words, model.class_of_unit[units].tolist())) | {END: 0}
 
 
@@ -60,6 +63,55 @@ def test_each_move_is_the_one_that_a_recount_finds_best():
     assert exchange(np.hstack([before, after]), start, 4).tolist() == expected != start.tolist()
 
 
+def test_side_by_side_moves_are_those_that_a_recount_finds_best():
+    draw = np.random.default_rng(1)
+    contexts, start = draw.poisson(1.5, (30, 4)).astype(float), draw.integers(1, 4, 30)
+    contexts = np.hstack([contexts, draw.permuted(contexts, axis=1)])
+
+    def likelihood(unit, target):
+        totals = np.eye(4)[[*start[:unit], target, *start[unit + 1 :]]].T @ contexts
+        return log_likelihood(totals[:, :4]) + log_likelihood(totals[:, 4:])
+
+    moved = best_classes(contexts, start, np.eye(4)[start].T @ contexts)
+    best = [max(likelihood(unit, target) for target in (1, 2, 3)) for unit in range(30)]
+    assert [likelihood(*move) for move in enumerate(moved)] == pytest.approx(best, abs=1e-9)
+
+
+@pytest.mark.parametrize("corpus_tokens", [0, 3_000_000])
+def test_every_bigram_reaches_both_of_its_units(corpus_tokens):
+    layout = Layout(70, 200, corpus_tokens)
+    bigrams = np.random.default_rng(2).poisson(0.5, (200, 200))
+    packets = pa.Table.from_batches(layout.packets(np.flatnonzero(bigrams), bigrams[bigrams > 0]))
+    arrived = np.zeros((2, 200, 200))
+    for row, bucket in enumerate(packets["bucket"].to_pylist()):
+        keys, counts = unpack(packets.slice(row, 1), 2)
+        sides, others = np.divmod(keys, 200)
+        arrived[sides % 2, layout.members(bucket)[sides // 2], others] += counts
+    assert (arrived == [bigrams.T, bigrams]).all()
+
+
+def test_thousands_of_words_with_one_ending_are_told_apart_by_their_contexts(spark):
+    stems = [*map(str, range(4_500)), "long" * 30]
+    fluent = [f"the n{stem}ing is v{stem}ing" for stem in stems]
+    swapped = [f"the v{stem}ing is n{stem}ing" for stem in stems]
+    training = documents(spark, numbered(fluent * 10))
+    rows = documents(spark, numbered(fluent + swapped))
+    broadcast, joined = (
+        np.array([row.score for row in model.score(rows).orderBy("doc_id").collect()])
+        for model in (fit_class_model(training), fit_class_model(training, common_words=0))
+    )
+    assert (broadcast[: len(stems)] > broadcast[len(stems) :] + 2).all()
+    assert joined == pytest.approx(broadcast)
+
+
+def test_only_rare_and_unseen_words_share_the_class_of_their_ending(spark):
+    texts = ["the king is going"] * 10 + ["the ring is the wing"] * 9
+    model = fit_class_model(documents(spark, numbered(texts)), 2, 5, 2, 0)
+    assert {bytes(row.word) for row in model.word_counts.dropna().collect()} == {b"king", b"going"}
+    class_of = classes_of(model, ["ring", "wing", "thing", "going"])
+    assert class_of["ring"] == class_of["wing"] == class_of["thing"] != class_of["going"]
+
+
 def test_clustering_finds_the_parts_of_speech(spark):
     draw = random.Random(0)
     texts = [" ".join(draw.choice(role) for role in ROLES * 10) for _ in range(40)]

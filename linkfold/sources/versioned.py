@@ -7,18 +7,19 @@ folders that it wrote itself; those of earlier runs stay until their owner remov
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkfold.plans.files import OwnedFolder, children
+from linkfold.plans.files import OwnedFolder
 from linkfold.plans.joins import fits_broadcast
 from linkfold.plans.journal import Journal
 from linkfold.plans.scratch import counted, write_counted
+from linkfold.sources.batches import in_sections, write_sections
 
 # A part joins a fold only if it is at most this many times as large as all newer parts together.
 _FOLD_RATIO = 4
@@ -82,8 +83,7 @@ class Table:
         version = self._version()
         if not version.section:
             return self.read()
-        sections = {row[0] for row in rows.selectExpr(version.section).distinct().collect()}
-        return self._read(version, list(version.parts), sections)
+        return self._read(version, list(version.parts), in_sections(rows, version.section))
 
     def replace(self, frame: DataFrame) -> None:
         version = self._version()
@@ -105,16 +105,15 @@ class Table:
         record = self._journal.latest()
         return _Version(**record) if record else _Version(self._keys, self._section)
 
-    def _read(
-        self, version: _Version, names: list[str], sections: Collection[int] | None = None
-    ) -> DataFrame:
+    def _read(self, version: _Version, names: list[str], near: Column | None = None) -> DataFrame:
         schema = StructType.fromJson(version.schema)
 
         def scan(*parts: str) -> DataFrame:
-            paths = [path for part in parts for path in self._paths(part, sections)]
-            if not paths:
-                return self._spark.createDataFrame([], schema).limit(0)
-            return self._spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+            paths = [f"{self.folder}/{part}" for part in parts]
+            if near is None:
+                return self._spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+            reader = self._spark.read.schema(StructType(list(schema)).add("section", "long"))
+            return reduce(DataFrame.union, map(reader.parquet, paths)).where(near).drop("section")
 
         rows = [version.parts[name] for name in names]
         if version.keys and len(names) > 1:
@@ -122,20 +121,10 @@ class Table:
             return _overlay(base, upserts, version.keys, sum(rows[1:]))
         return counted(scan(*names), sum(rows))
 
-    def _paths(self, part: str, sections: Collection[int] | None) -> list[str]:
-        folder = f"{self.folder}/{part}"
-        if sections is None:
-            return [folder]
-        wanted = {f"section={section}" for section in sections}
-        return [f"{folder}/{name}" for name in wanted.intersection(children(self._spark, folder))]
-
     def _write(self, version: _Version, frame: DataFrame) -> tuple[str, int]:
         folder = OwnedFolder(self._spark, self.folder, "part")
         if version.section:
-            filed = frame.withColumn("section", F.expr(version.section)).hint(
-                "rebalance", "section"
-            )
-            filed.write.partitionBy("section").parquet(folder.path)
+            write_sections(frame, version.section, folder.path)
             rows = self._spark.read.schema(frame.schema).parquet(folder.path).count()
         else:
             [rows] = write_counted(frame, folder.path, ["true"])

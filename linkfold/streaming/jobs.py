@@ -18,6 +18,7 @@ from linkfold.operators.edges import ENDS, link_rows
 from linkfold.plans.buckets import apply_in_slices
 from linkfold.plans.joins import lookup, lookup_ends
 from linkfold.plans.scratch import materialize, temporary_tables
+from linkfold.sources.batches import BatchTable
 from linkfold.sources.edge_text import screen_edge_files
 from linkfold.sources.tables import small_table
 from linkfold.sources.text import with_file_name
@@ -38,7 +39,10 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, folder: str):
         path = f"{folder}/{self.table_name}"
-        self.table = Table(spark, path, self.table_keys, section=self.table_section)
+        if self.table_keys:
+            self.table = Table(spark, path, self.table_keys, section=self.table_section)
+        else:
+            self.table = BatchTable(spark, path, self.table_schema, self.table_section)
         self._spark = spark
         self._progress_folder = f"{folder}/progress"
 
@@ -178,7 +182,7 @@ class MergeAlertStream(StreamJob):
 
     table_name = "alerts"
     table_schema = """event_id bigint, component_a bigint, component_b bigint,
-                      size_a bigint, size_b bigint"""
+                      size_a bigint, size_b bigint, logged_on date"""
     table_section = "coalesce(unix_date(logged_on), 0)"
 
     def __init__(self, spark: SparkSession, folder: str, labels: DataFrame):
@@ -218,8 +222,8 @@ class EdgeFileStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.edges = Table(spark, f"{folder}/edges")
-        self.quarantine = Table(spark, f"{folder}/quarantine")
+        self.edges = BatchTable(spark, f"{folder}/edges")
+        self.quarantine = BatchTable(spark, f"{folder}/quarantine")
 
     def store(self, rows: DataFrame, batch: int) -> None:
         files = screen_edge_files(rows)

@@ -8,6 +8,7 @@ from linkfold.operators.edges import as_edges, fill_ends
 from linkfold.operators.incremental import label_stand_ins
 from linkfold.plans.joins import lookup
 from linkfold.plans.scratch import counted, materialize, row_count
+from linkfold.sources.batches import BatchTable
 from linkfold.sources.versioned import Table
 
 
@@ -19,7 +20,7 @@ class LabelStore:
     Each value of the optional ``by`` column is a graph of its own.
     """
 
-    def __init__(self, nodes: Table, merges: Table, by: str | None = None):
+    def __init__(self, nodes: BatchTable, merges: Table, by: str | None = None):
         self._nodes, self._merges, self._by = nodes, merges, by
         self._graph = [by] if by else []
 

@@ -6,7 +6,7 @@ import pytest
 
 import linkfold
 from linkfold.cli import main
-from linkfold.sources.versioned import Table
+from linkfold.sources.batches import BatchTable
 from tests.graphs import bag
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -73,5 +73,5 @@ def test_an_empty_size_list_is_refused():
 
 def test_watching_loads_what_has_arrived(spark, edge_file, tmp_path):
     assert main(["watch", str(Path(edge_file).parent), "--output", str(tmp_path / "out")]) == 0
-    loaded = Table(spark, str(tmp_path / "out" / "edges")).read()
+    loaded = BatchTable(spark, str(tmp_path / "out" / "edges")).read()
     assert set(bag(loaded)) == {(2, 1), (2, 3), (7, 7)}

@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from linkfold import label_nodes
 from linkfold.sources.tables import small_table
+from linkfold.sources.versioned import Table
 from linkfold.streaming import jobs
 from linkfold.streaming.sources import FEED_SCHEMA, replay_feed, watch_feed, watch_text
 from tests.graphs import bag, keyed
@@ -104,6 +105,23 @@ def test_a_batch_does_not_read_unrelated_history(spark, tmp_path, edge_table, jo
     assert history and before < after and after.total() == 2 * before.total()
 
 
+def test_alerts_are_plain_parquet_by_batch_and_day(spark, tmp_path, edge_table):
+    job = jobs.MergeAlertStream(spark, str(tmp_path), label_nodes(edge_table([(1, 1), (2, 2)])))
+    event = (7, "add", 1, 2, MONDAY, MONDAY)
+    for batch, events in ((0, []), (1, [event]), (1, [event]), (2, [event])):
+        job.store(job.prepare(small_table(spark, events, FEED_SCHEMA)), batch)
+    alerts = spark.read.parquet(str(tmp_path / "alerts"))
+    filed = alerts.selectExpr("event_id", "batch", "date_from_unix_date(section)")
+    assert bag(filed) == {(7, 1, MONDAY.date()): 1}
+    assert not list(tmp_path.rglob("_journal"))
+
+
+def test_a_journaled_table_is_not_mistaken_for_plain_batches(spark, tmp_path, edge_table):
+    Table(spark, str(tmp_path / "edges")).append(edge_table([(1, 2)]), 0)
+    with pytest.raises(ValueError, match="journaled"):
+        jobs.EdgeFileStream(spark, str(tmp_path))
+
+
 def test_no_file_is_loaded_twice_after_a_crash_between_tables(spark, tmp_path):
     inbox, folder = tmp_path / "inbox", str(tmp_path / "job")
     inbox.mkdir()

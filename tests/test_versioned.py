@@ -1,5 +1,4 @@
 import os
-from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -113,6 +112,10 @@ def test_sections_narrow_a_read_and_survive_folds(spark, tmp_path):
     table = Table(spark, str(tmp_path), ["id"], most_parts=2, section="id DIV 10")
     for text, ids in (("a", range(30)), ("b", range(8, 12)), ("c", range(11, 13)), ("d", range(1))):
         table.upsert(values(spark, ids, text))
+    far = [file for file in tmp_path.rglob("*.parquet") if file.parent.name != "section=1"]
+    # Damage made up for the test: opening a file of any other section would fail.
+    for file in far:
+        file.write_bytes(b"unreadable")
     near = Table(spark, str(tmp_path)).read_near(values(spark, range(15, 16), "?"))
     assert keyed(near) == dict.fromkeys(range(10, 20), "a") | {10: "b", 11: "c", 12: "c"}
-    assert {Path(file).parent.name for file in near.inputFiles()} == {"section=1"}
+    assert {file.parent.name for file in far} == {"section=0", "section=2"}

@@ -67,28 +67,39 @@ def _send_windows(
 
 
 def _rolled(hashes: np.ndarray, window: int, multiplier: int) -> np.ndarray:
-    count = len(hashes) - window + 1
-    rolled = np.zeros(count, np.uint64)
-    for step in range(window):
-        rolled += hashes[step : step + count]
-        rolled *= multiplier
-    return rolled
+    """A polynomial hash of each window, put together from the hashes of its halves."""
+    if window == 1:
+        return hashes * multiplier
+    half = window // 2
+    halves = _rolled(hashes, half, multiplier)
+    rolled = halves[:-half] * pow(multiplier, half, 2**64)
+    rolled += halves[half:]
+    return (rolled[:-1] + hashes[window - 1 :]) * multiplier if window % 2 else rolled
 
 
 def _find_repeats(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which windows are the earliest with their fingerprint, and the others with that source."""
     order = np.argsort(windows[0])
-    first = run_starts(windows[0, order])
-    shared = order[~(first & np.roll(first, -1))]
-    shared = shared[np.lexsort(windows[::-1, shared])]
-    first = run_starts(windows[0, shared])
+    first = run_starts(windows[0][order])
+    crowded = ~(first & np.roll(first, -1))
+    shared, groups = order[crowded], np.cumsum(first[crowded]) - 1
+    sources = _earliest(windows[1:], shared, groups)
     earliest = np.ones(len(order), bool)
-    earliest[shared] = first
-    own, source = windows[1:, shared], windows[1:, shared[run_heads(first)]]
+    earliest[shared], earliest[sources] = False, True
+    own, source = windows[1:].take(shared, axis=1), windows[1:].take(sources[groups], axis=1)
     # A repeated row is the same document, so it does not repeat itself.
     return earliest, np.vstack([own, source]).compress((own != source).any(axis=0), axis=1)
 
 
+def _earliest(places: np.ndarray, members: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """The member with the smallest place in each run of ``groups``, found without sorting."""
+    for field in places:
+        values = field[members]
+        least = values == np.minimum.reduceat(values, np.flatnonzero(run_starts(groups)))[groups]
+        members, groups = members[least], groups[least]
+    return members[run_starts(groups)]
+
+
 def _pack_repeats(repeats: np.ndarray, buckets: int) -> pa.RecordBatch:
     ids, versions, starts = repeats[:3].astype(np.uint64)
     places = ((ids + versions) * _NAMING + starts // TILE_WINDOWS) * _PLACING >> 32
@@ -103,10 +114,21 @@ def _match(buckets: int, packets: pa.Table) -> pa.Table:
     return pa.concat_tables([found, packets.filter(pc.invert(is_window)).cast(found.schema)])
 
 
+def _reading_order(ids: np.ndarray, versions: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """An order that has each document's windows together and ascending, by sorting a single key."""
+
+    def numbered(values: np.ndarray) -> np.ndarray:
+        return pc.dictionary_encode(pa.array(values)).indices.to_numpy().astype(np.int64)
+
+    documents = numbered(numbered(ids) << 32 | numbered(versions))
+    return np.argsort(documents << 32 | starts)
+
+
 def _stretches(window: int, packets: pa.Table) -> pa.Table:
     """Join consecutive repeats whose sources lie in one tile."""
     repeats = unpack(packets, _REPEAT_FIELDS)
-    ids, versions, starts, *source, source_starts = repeats[:, np.lexsort(repeats[2::-1])]
+    order = _reading_order(*repeats[:3])
+    ids, versions, starts, *source, source_starts = repeats.take(order, axis=1)
     opens = run_starts(
         ids, versions, starts // TILE_WINDOWS, *source, source_starts // TILE_WINDOWS
     )

@@ -21,11 +21,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkfold.llm.chunks import CHUNK_BYTES, by_chunks, run_starts, share, text_chunks
-from linkfold.llm.corpus import document_key, text_of, with_decisions, words_of
+from linkfold.llm.chunks import (
+    CHUNK_BYTES,
+    by_chunks,
+    offsets_of,
+    owners,
+    run_starts,
+    share,
+    text_chunks,
+)
+from linkfold.llm.corpus import document_key, text_of, with_decisions
 from linkfold.llm.repeat_hints import TILE_WINDOWS, repeat_hints
 from linkfold.llm.suffix_automaton import SuffixAutomaton
 from linkfold.llm.words import SPANS, Words
@@ -91,8 +99,8 @@ class _Passages:
         self.origins = np.vstack([rows[name].to_numpy() for name in ("id", "version", "start")])
         self.offsets = self._words.offsets[:-1] + np.arange(rows.num_rows)
 
-    def sequence(self, symbols: np.ndarray, gap: int) -> list[int]:
-        return np.insert(symbols, self._words.offsets[1:], gap).tolist()
+    def sequence(self, symbols: np.ndarray, gap: int) -> np.ndarray:
+        return np.insert(symbols, self._words.offsets[1:], gap)
 
 
 def _corpus_places(origins: np.ndarray, offsets: np.ndarray, positions: np.ndarray) -> np.ndarray:
@@ -120,7 +128,7 @@ class ReferenceShard:
         passages = _Passages(rows)
         symbols = pc.index_in(passages.vocabulary, self._vocabulary).fill_null(self._UNKNOWN)
         stream = passages.sequence(symbols.to_numpy()[passages.codes], self._UNKNOWN)
-        lengths, first_ends = map(np.array, self._automaton.matching_statistics(stream, window))
+        lengths, first_ends = self._automaton.matching_statistics(stream, window)
 
         ends = np.flatnonzero(lengths == window)
         own = _corpus_places(passages.origins, passages.offsets, ends)
@@ -146,18 +154,24 @@ def _passages(texts: DataFrame, hints: DataFrame) -> DataFrame:
         .groupBy("id", "version")
         .agg(F.collect_list(F.struct("start", "end", "tile", "reference")).alias("ranges"))
     )
+    fields = "quotes array<struct<start: long, tile: long, reference: boolean, text: binary>>"
+    quoted = by_chunks(_quote, fields, F.col("text"), F.col("ranges"))
+    return (
+        texts.join(wanted, ["id", "version"])
+        .select("id", "version", quoted.alias("quoted"))
+        .select("id", "version", F.inline_outer("quoted.quotes"))
+        .withColumn("text", F.col("text").cast("string"))
+    )
 
-    def quote(words: Column) -> Column:
-        def with_text(part: Column) -> Column:
-            quoted = F.slice(
-                words, (part.start + 1).cast("int"), (part.end - part.start).cast("int")
-            )
-            return part.withField("text", F.array_join(quoted, " ")).dropFields("end")
-
-        return F.transform("ranges", with_text)
 
-    quotes = F.transform(F.array(words_of(F.col("text"))), quote)[0]
-    return texts.join(wanted, ["id", "version"]).select("id", "version", F.inline_outer(quotes))
+def _quote(texts: pa.Array, wanted: pa.Array) -> dict:
+    words, bounds = Words(texts), offsets_of(wanted.value_lengths().to_numpy())
+    start, end, tile, reference = wanted.flatten().flatten()
+    firsts = words.offsets[owners(bounds)] + start.to_numpy()
+    text = words.phrases(firsts, end.to_numpy() - start.to_numpy())
+    names = ["start", "tile", "reference", "text"]
+    quotes = pa.StructArray.from_arrays([start, tile, reference, text], names)
+    return {"quotes": pa.ListArray.from_arrays(bounds, quotes)}
 
 
 def _merged(ranges: DataFrame) -> DataFrame:

@@ -6,15 +6,22 @@ it has at most 2n states and 3n edges.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
+
+import numpy as np
+
+# The symbols that are compared at once when a match is first extended; each further try takes more.
+_FIRST_STRIDE = 256
 
 
 class SuffixAutomaton:
-    def __init__(self, symbols: Iterable[int]):
+    def __init__(self, symbols: Sequence[int]):
+        self._symbols = _as_array(symbols)
+        self._windows: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         # Per state: its edges, its suffix link, its longest string, and where that first ends.
         self._states = edges, link, depth, first_end = [{}], [-1], [0], [-1]
         last = 0
-        for position, symbol in enumerate(symbols):
+        for position, symbol in enumerate(self._symbols.tolist()):
             state, last = last, len(edges)
             edges.append({})
             link.append(0)
@@ -37,22 +44,60 @@ class SuffixAutomaton:
                 edges[state][symbol] = clone
                 state = link[state]
 
-    def matching_statistics(self, symbols: Iterable[int], window: int) -> tuple[list, list]:
+    def matching_statistics(
+        self, symbols: Sequence[int], window: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """For each symbol, the length of the longest match that ends with it, counted up to
-        ``window``, and the position at which the first occurrence of that match ends."""
+        ``window``, and the position at which the first occurrence of that match ends.
+
+        Once a whole window matches, the states that follow are those of the indexed sequence for
+        as long as the two agree, so a long repeat is crossed in one step.
+        """
         edges, link, depth, first_end = self._states
-        lengths, ends = [], []
-        state = length = 0
-        for symbol in symbols:
-            while (target := edges[state].get(symbol)) is None and state:
+        window_states, window_ends = self._window_states(window)
+        symbols = _as_array(symbols)
+        lengths, ends = np.full(len(symbols), window), np.empty(len(symbols), np.int64)
+        symbol_at, length_at, end_at = map(memoryview, (symbols, lengths, ends))
+        state = length = at = 0
+        while at < len(symbol_at):
+            while (target := edges[state].get(symbol_at[at])) is None and state:
                 state = link[state]
                 length = depth[state]
             if target is not None:
-                state = target
-                if length < window:
-                    length += 1
-                elif depth[link[state]] == window:
-                    state = link[state]
-            lengths.append(length)
-            ends.append(first_end[state])
+                state, length = target, length + 1
+            if length < window:
+                length_at[at], end_at[at] = length, first_end[state]
+                at += 1
+                continue
+            source = first_end[state]
+            run = _common_length(symbols[at:], self._symbols[source:])
+            ends[at : at + run] = window_ends[source : source + run]
+            state, length, at = int(window_states[source + run - 1]), window, at + run
         return lengths, ends
+
+    def _window_states(self, window: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each position, the state of the window that ends there, and where that first ends."""
+        if window not in self._windows:
+            link, depth, first_end = map(np.array, self._states[1:])
+            up = np.where((link >= 0) & (depth[link] >= window), link, np.arange(len(link)))
+            while not np.array_equal(further := up[up], up):
+                up = further
+            # Only the state of a prefix holds a string that starts at the first symbol.
+            states = up[np.flatnonzero(depth == first_end + 1)[1:]]
+            self._windows[window] = states, first_end[states]
+        return self._windows[window]
+
+
+def _as_array(symbols: Sequence[int]) -> np.ndarray:
+    return symbols if isinstance(symbols, np.ndarray) else np.fromiter(symbols, np.int64)
+
+
+def _common_length(one: np.ndarray, other: np.ndarray) -> int:
+    """The length of the common prefix, in time proportional to it."""
+    start, limit = 0, min(len(one), len(other))
+    while start < limit:
+        stop = min(limit, 4 * start + _FIRST_STRIDE)
+        if (place := (one[start:stop] != other[start:stop]).tobytes().find(1)) >= 0:
+            return start + place
+        start = stop
+    return limit

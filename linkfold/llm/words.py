@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from linkfold.llm.chunks import binary_array, bytes_of, offsets_of, owners
+from linkfold.llm.chunks import binary_array, bytes_of, offsets_of, owners, ranges
 from linkfold.llm.corpus import WHITE_SPACE
 
 # For each byte value, whether it is part of a word.
@@ -56,6 +56,12 @@ class Words:
         encoded = pc.dictionary_encode(self.values())
         return encoded.indices.to_numpy(), encoded.dictionary
 
+    def phrases(self, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+        """The words of each range of word numbers, joined by one space."""
+        chosen = self.values().take(ranges(starts, lengths))
+        lists = pa.LargeListArray.from_arrays(offsets_of(lengths), chosen)
+        return pc.binary_join(lists, pa.scalar(b" ", chosen.type))
+
     def window_starts(self, length: int) -> np.ndarray:
         """The words that begin ``length`` consecutive words of one text."""
         return np.flatnonzero(np.arange(len(self)) + length <= self.offsets[1:][self.rows])

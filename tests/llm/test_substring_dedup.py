@@ -51,6 +51,23 @@ def test_matching_statistics_equal_a_plain_search(alphabet, window):
         assert end == text.index(query[stop - length : stop]) + length - 1
 
 
+def test_a_long_repeat_is_matched_without_a_step_for_each_word():
+    class CountedEdges(list):
+        steps = 0
+
+        def __getitem__(self, state):
+            self.steps += 1
+            return super().__getitem__(state)
+
+    automaton = SuffixAutomaton(range(5_000))
+    edges = CountedEdges(automaton._states[0])
+    automaton._states = (edges, *automaton._states[1:])
+    lengths, ends = automaton.matching_statistics([*range(3_000), -1, *range(3_001, 5_000)], 20)
+    assert list(ends) == [*range(3_000), -1, *range(3_001, 5_000)]
+    assert list(lengths) == [min(n, 20) for n in (*range(1, 3_001), *range(2_000))]
+    assert edges.steps < 100
+
+
 def test_a_shard_confirms_only_words_that_are_equal_and_earlier():
     def passages(*rows):
         return pa.record_batch(list(zip(*rows)), ["id", "version", "start", "text"])

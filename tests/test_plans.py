@@ -20,7 +20,7 @@ from linkfold.plans.buckets import (
     apply_in_buckets,
     apply_in_slices,
 )
-from linkfold.plans.joins import BROADCAST_SETTING, HOT_KEY_SETTING, lookup
+from linkfold.plans.joins import BROADCAST_SETTING, HOT_KEY_SETTING, lookup, placed
 from linkfold.plans.ordering import with_offsets
 from tests import graphs
 from tests.graphs import bag, keyed
@@ -87,6 +87,19 @@ def test_a_table_whose_share_fits_a_task_is_hashed_not_sorted(
     assert "ShuffledHashJoin" in plan and "_salt" in plan
 
 
+@pytest.mark.parametrize("hot_rows", [200, 100_000])
+@cramped
+def test_a_lookup_does_not_move_placed_rows(
+    skewed_rows, keyed_table, limits, configure, capsys, hot_rows
+):
+    configure({HOT_KEY_SETTING: hot_rows})
+    expected = bag(skewed_rows.join(keyed_table.toDF("key", "value"), "key", "left"))
+    with placed(skewed_rows, "key") as rows:
+        joined = lookup(rows, keyed_table, "node AS key", "value")
+        assert plan_of(joined, capsys).count("ENSURE_REQUIREMENTS") == 1
+        assert bag(joined) == expected
+
+
 def test_offsets_run_across_ranges_within_each_group(spark, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
     rows = spark.range(500).selectExpr("id", "IF(id % 4 = 0, id % 3, 9) AS team", "id % 7 AS load")

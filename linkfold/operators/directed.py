@@ -5,24 +5,36 @@ in a random order, and each learns two landmarks: the first node that reaches it
 it reaches. An edge whose ends disagree on either is on no cycle. One whose ends give the same
 landmark for both is on a cycle through it. The other edges are tested again in other orders.
 
-The busiest node always comes first, which usually settles the giant component at once. As edges
-get fewer, several orders are tried side by side in the room that they leave.
+The busiest node always comes first, which usually settles the giant component at once. The edges
+still in doubt fall apart into pieces that no cycle leaves. Only large pieces need passes over the
+cluster; small ones are hashed into buckets and tested there, many at a time.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkfold.functions.arrays import Slice
 from linkfold.operators.components import label_nodes
 from linkfold.operators.edges import ENDS, as_edges, fill_ends
-from linkfold.plans.joins import lookup, lookup_ends
-from linkfold.plans.scratch import counted, materialize_parts, release, row_count, temporary_tables
+from linkfold.operators.pieces import apply_to_small, split_by_size
+from linkfold.plans.joins import lookup, lookup_ends, placed
+from linkfold.plans.scratch import (
+    counted,
+    materialize,
+    materialize_parts,
+    release,
+    row_count,
+    temporary_tables,
+)
 
-# More orders than this at once decide hardly any more edges.
-_USEFUL_ORDERS = 16
+_DIRECTIONS = "stack(2, true, dst, src, false, src, dst) AS (forward, node, sender)"
 
 
 def label_strong_components(edges: DataFrame) -> DataFrame:
@@ -30,67 +42,71 @@ def label_strong_components(edges: DataFrame) -> DataFrame:
     distinct = fill_ends(as_edges(edges)).distinct()
     with temporary_tables() as keep:
         pairs, undecided = materialize_parts(distinct, "true", "src <> dst")
-        cyclic = [pairs.selectExpr("stack(2, src, src, dst, dst) AS (src, dst)")]
-        busiest, orders = _busiest_node(undecided), range(0)
+        cyclic, seeds = [pairs.selectExpr("stack(2, src, src, dst, dst) AS (src, dst)")], count()
         while row_count(undecided):
-            room = min(row_count(pairs) // row_count(undecided), _USEFUL_ORDERS)
-            orders = range(orders.stop, orders.stop + room)
-            found, undecided = _classify(undecided, orders, busiest)
+            undecided = _without_dead_ends(undecided)
+            small, large = split_by_size(undecided, label_nodes(undecided))
+            cyclic.append(apply_to_small(small, _edges_on_cycles, "src bigint, dst bigint"))
+            if not row_count(large):
+                break
+            found, undecided = _classify(large, next(seeds), _busiest_node(large))
             cyclic.append(found.select(*ENDS))
         return keep(label_nodes(reduce(DataFrame.union, cyclic)))
 
 
-def _busiest_node(edges: DataFrame) -> int:
-    traffic = (
+def _traffic(edges: DataFrame) -> DataFrame:
+    return (
         edges.selectExpr("stack(2, src, 1, 0, dst, 0, 1) AS (node, leaving, arriving)")
         .groupBy("node")
         .agg(F.expr("least(sum(leaving), sum(arriving)) AS traffic"))
     )
-    return traffic.agg(F.max_by("node", "traffic")).first()[0] or 0
 
 
-def _classify(edges: DataFrame, orders: range, first: int) -> list[DataFrame]:
+def _busiest_node(edges: DataFrame) -> int:
+    return _traffic(edges).agg(F.max_by("node", "traffic")).first()[0] or 0
+
+
+def _without_dead_ends(edges: DataFrame) -> DataFrame:
+    """The edges whose ends can both be entered and left."""
+    return materialize(lookup_ends(edges, _traffic(edges).where("traffic > 0"), how="left_semi"))
+
+
+def _classify(edges: DataFrame, seed: int, first: int) -> list[DataFrame]:
     """The edges proven to be on a cycle, and those not yet decided."""
     # On a single 64-bit value this hash is a permutation, so ranks can stand in for the nodes.
     ranks = (
-        f"xxhash64(seed, {end}) ^ xxhash64(seed, {first}L) ^ shiftleft(1L, 63) AS {end}"
+        f"xxhash64({seed}, {end}) ^ xxhash64({seed}, {first}L) ^ shiftleft(1L, 63) AS {end}"
         for end in ENDS
     )
-    seeded = edges.selectExpr(*ENDS, f"explode(sequence({orders[0]}, {orders[-1]})) AS seed")
-    ranked = seeded.selectExpr("struct(src, dst) AS edge", "seed", *ranks)
-    state = _landmarks(ranked)
-    landmarks = state.groupBy("seed", "node").agg(
+    ranked = edges.selectExpr("struct(src, dst) AS edge", *ranks)
+    both_ways = counted(ranked.selectExpr(_DIRECTIONS), 2 * row_count(edges))
+    with placed(both_ways, "forward", "sender") as arcs:
+        state = _landmarks(arcs)
+    landmarks = state.groupBy("node").agg(
         F.expr("min(landmark) FILTER (WHERE forward) AS upstream"),
         F.expr("min(landmark) FILTER (WHERE NOT forward) AS downstream"),
     )
-    landmarks = counted(landmarks, row_count(state))
     verdicts = (
-        lookup_ends(ranked, landmarks, "upstream", "downstream", by=["seed"])
+        lookup_ends(ranked, counted(landmarks, row_count(state)), "upstream", "downstream")
         .where("src_upstream = dst_upstream AND src_downstream = dst_downstream")
-        .groupBy("edge.src", "edge.dst")
-        .agg(F.expr("count(*) AS agreeing"), F.expr("any(src_upstream = src_downstream) AS cyclic"))
-        .where(f"agreeing = {len(orders)}")
+        .selectExpr("edge.*", "src_upstream = src_downstream AS cyclic")
     )
     parts = materialize_parts(verdicts, "cyclic", "NOT cyclic")
     release(state)
     return parts
 
 
-def _landmarks(edges: DataFrame) -> DataFrame:
-    """A stored table (seed, forward, node, landmark), following edges forward and backward.
+def _landmarks(arcs: DataFrame) -> DataFrame:
+    """A stored table (forward, node, landmark), following edges forward and backward.
 
     Each node also adopts its landmark's landmark, which crosses a long path in few steps.
     """
-    lane = ["seed", "forward"]
-    arcs = edges.selectExpr(
-        "seed", "stack(2, true, dst, src, false, src, dst) AS (forward, node, sender)"
-    )
-    offers = arcs.selectExpr(*lane, "stack(2, node, least(node, sender), sender, sender)", "false")
-    state = None
+    own = "stack(2, node, least(node, sender), sender, sender)"
+    offers, state = arcs.selectExpr("forward", own, "false"), None
     while True:
         best = (
-            offers.toDF(*lane, "node", "landmark", "held")
-            .groupBy(*lane, "node")
+            offers.toDF("forward", "node", "landmark", "held")
+            .groupBy("forward", "node")
             .agg(
                 F.expr("min(landmark) AS landmark"),
                 F.expr("NOT min(landmark) <=> min(landmark) FILTER (WHERE held) AS changed"),
@@ -101,11 +117,35 @@ def _landmarks(edges: DataFrame) -> DataFrame:
             release(earlier)
         if not row_count(changed):
             return state
-        sender = [*lane, "node AS sender"]
-        named = state.where("landmark < node").selectExpr(*lane, "node", "landmark AS sender")
+        sender = ["forward", "node AS sender"]
+        # Nothing comes before the first node, so those who have it as their landmark need not ask.
+        asking = state.where("landmark < node AND landmark > shiftleft(1L, 63)")
+        named = asking.selectExpr("forward", "node", "landmark AS sender")
         heard = lookup(arcs, changed, sender, "landmark", how="inner").unionByName(
             lookup(named, state, sender, "landmark", how="inner")
         )
-        offers = heard.selectExpr(*lane, "node", "landmark", "false").union(
-            state.selectExpr(*lane, "node", "landmark", "true")
+        offers = heard.selectExpr("forward", "node", "landmark", "false").union(
+            state.selectExpr("forward", "node", "landmark", "true")
         )
+
+
+def _edges_on_cycles(edges: pa.Table) -> pa.Table:
+    """The landmark test for a bucket of whole pieces, repeated until every edge is decided."""
+    local, orders = Slice(edges, *ENDS), np.random.default_rng(0)
+    cyclic, undecided = np.zeros(edges.num_rows, bool), np.arange(edges.num_rows)
+    while len(undecided):
+        rank = orders.permutation(local.size)
+        src, dst = rank[local.left[undecided]], rank[local.right[undecided]]
+        up, down = _first_reaching(src, dst, local.size), _first_reaching(dst, src, local.size)
+        agreed = (up[src] == up[dst]) & (down[src] == down[dst])
+        cyclic[undecided] = agreed & (up[src] == down[src])
+        undecided = undecided[agreed & (up[src] != down[src])]
+    return edges.filter(cyclic)
+
+
+def _first_reaching(src: np.ndarray, dst: np.ndarray, size: int) -> np.ndarray:
+    landmark = np.arange(size)
+    while (better := landmark[src] < landmark[dst]).any():
+        np.minimum.at(landmark, dst[better], landmark[src[better]])
+        landmark = landmark[landmark]
+    return landmark

@@ -45,6 +45,9 @@ _HEAD = "node = group"
 _RETIRED = "group IS NULL"
 _FINISHED_ROOT = "group IS NULL AND node = low"
 
+# The arrays that number, merge and describe a row take many times the memory of the row itself.
+_WORKING_BYTES_PER_ROW = 640
+
 
 @dataclass(frozen=True)
 class ContractionStats:
@@ -69,7 +72,7 @@ class Contraction:
 
     def __init__(self, edges: DataFrame, by: str | None = None):
         self._spark = edges.sparkSession
-        self._limits = TaskLimits.of(self._spark)
+        self._limits = TaskLimits.of(self._spark).with_working_memory(_WORKING_BYTES_PER_ROW)
         self._by = by
         self._graph = ["graph"] if by else []
         self._edges = fill_ends(edges, *([f"`{by}` AS graph"] if by else []))
@@ -101,7 +104,8 @@ class Contraction:
 
     def _merge_input(self) -> DataFrame:
         schema = T.StructType([self._schema[n] for n in (*self._graph, "node", "group", "fanout")])
-        return self._merge(materialize(apply_in_slices(self._edges, _collapse, schema)), 1)
+        collapsed = apply_in_slices(self._edges, _collapse, schema, self._limits)
+        return self._merge(materialize(collapsed), 1)
 
     def _merge_open(self, steps: list[Step[ContractionStats]]) -> DataFrame:
         return self._merge(self._open(steps[-1]), len(steps) + 1)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +34,11 @@ class TaskLimits:
             spark.sparkContext.defaultParallelism,
         )
 
+    def with_working_memory(self, bytes_per_row: int) -> TaskLimits:
+        """Limits under which the arrays built from the rows also fit in ``bucket_bytes``."""
+        fitting = max(self.bucket_bytes // bytes_per_row, _ROWS_WORTH_A_TASK)
+        return replace(self, bucket_rows=min(self.bucket_rows, fitting))
+
     def buckets(self, rows: int, size: float = 0) -> int:
         """Enough buckets for so many rows and bytes, and an equal number for each core in use."""
         cores = max(1, min(self.parallelism, math.ceil(rows / _ROWS_WORTH_A_TASK)))
@@ -73,14 +78,17 @@ def apply_in_buckets(
 
 
 def apply_in_slices(
-    frame: DataFrame, function: Callable[[pa.Table], pa.Table], schema: StructType | str
+    frame: DataFrame,
+    function: Callable[[pa.Table], pa.Table],
+    schema: StructType | str,
+    limits: TaskLimits | None = None,
 ) -> DataFrame:
     """Call ``function`` on runs of rows within the task limits where they lie, with no shuffle.
 
     Where a run ends depends on row order, which a recomputed task need not repeat. Store the
     result before shuffling it.
     """
-    limits = TaskLimits.of(frame.sparkSession)
+    limits = limits or TaskLimits.of(frame.sparkSession)
 
     def each_slice(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _slices(batches, limits):

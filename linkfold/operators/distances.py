@@ -5,6 +5,9 @@ takes out nodes with one or two links, no two of them adjacent, and joins their
 as long as the detour. That shortens chains, rings and trees by a constant factor, so they are
 crossed in a logarithmic number of passes; only a mesh still takes a pass per level. Afterwards the
 nodes are put back in reverse order and read their distance off their former neighbors.
+
+A node that has no links left stays behind in the table of its last pass, so both the passes and
+the way back cost only as much as the part of the graph that is still open.
 """
 
 from __future__ import annotations
@@ -46,13 +49,12 @@ class Search:
             while row_count(fresh):
                 leaving = materialize(_thin_nodes(state, seed=len(taken_out)))
                 following = _advance(state, known, leaving, passes=len(taken_out))
-                taken_out.append(leaving)
-                earlier, (state, known, fresh) = state, materialize_parts(following, *_PARTS)
-                release(earlier)
+                taken_out.append((leaving, known))
+                state, known, fresh = materialize_parts(following, *_PARTS)
             reached = counted(known.selectExpr(*_DISTANCE), row_count(known))
-            for nodes in reversed(taken_out):
-                earlier, reached = reached, materialize(_put_back(nodes, reached))
-                release(earlier, nodes)
+            for nodes, known in reversed(taken_out):
+                earlier, reached = reached, materialize(_put_back(nodes, known, reached))
+                release(earlier, nodes, known)
             self.reached, self.passes = keep(reached), len(taken_out)
 
 
@@ -87,11 +89,19 @@ def _advance(state: DataFrame, known: DataFrame, leaving: DataFrame, passes: int
     """Offer every known distance to the neighbors, and replace the leaving nodes by detours."""
     distances = counted(known.selectExpr(*_DISTANCE), row_count(known))
     links = lookup_ends(state.where("src < dst"), distances, "hops", "source")
+
+    def best(end: str, other: str) -> str:
+        held = f"struct({end}_hops AS hops, {end}_source AS source, false AS fresh)"
+        offer = f"struct({other}_hops + hops AS hops, {other}_source AS source, true AS fresh)"
+        choice = f"IF({end}_hops IS NULL, NULL, {held}), IF({other}_hops IS NULL, NULL, {offer})"
+        return f"least({choice}) AS at_{end}"
+
     # A distance up to the number of passes is final, and its links are of no use after this offer.
-    links_and_offers = links.selectExpr(
-        f"""stack(3, src, dst, IF(least(src_hops, dst_hops) <= {passes}, NULL, hops), source,
-                     src, src, dst_hops + hops, dst_source,
-                     dst, dst, src_hops + hops, src_source) AS (src, dst, hops, source)"""
+    links_and_offers = links.selectExpr("*", best("src", "dst"), best("dst", "src")).selectExpr(
+        f"""stack(3, src, dst, IF(least(src_hops, dst_hops) <= {passes}, NULL, hops), source, false,
+                     src, src, at_src.hops, at_src.source, at_src.fresh,
+                     dst, dst, at_dst.hops, at_dst.source, at_dst.fresh)
+            AS (src, dst, hops, source, fresh)"""
     )
     # A negative length wins against, and so erases, a leaving node's links.
     rewiring = leaving.selectExpr(
@@ -101,9 +111,7 @@ def _advance(state: DataFrame, known: DataFrame, leaving: DataFrame, passes: int
         "false",
     )
     return (
-        links_and_offers.withColumn("fresh", F.expr("src = dst"))
-        .union(known.withColumn("fresh", F.lit(False)))
-        .union(rewiring)
+        links_and_offers.union(rewiring)
         .where("hops IS NOT NULL")
         .groupBy(F.expr("least(src, dst) AS src"), F.expr("greatest(src, dst) AS dst"))
         .agg(F.expr("min(struct(hops, source, fresh)) AS best"))
@@ -112,7 +120,8 @@ def _advance(state: DataFrame, known: DataFrame, leaving: DataFrame, passes: int
     )
 
 
-def _put_back(nodes: DataFrame, reached: DataFrame) -> DataFrame:
+def _put_back(nodes: DataFrame, known: DataFrame, reached: DataFrame) -> DataFrame:
+    """Add the nodes that a pass took out or left behind to those that later passes reached."""
     ways = nodes.selectExpr(
         "node", "stack(2, low, low_length, high, high_length) (neighbor, length)"
     )
@@ -120,6 +129,7 @@ def _put_back(nodes: DataFrame, reached: DataFrame) -> DataFrame:
         lookup(ways, reached, "node AS neighbor", "hops", "source", how="inner")
         .selectExpr("node", "hops + length AS hops", "source")
         .union(reached)
+        .union(known.selectExpr(*_DISTANCE))
         .groupBy("node")
         .agg(F.expr("min(struct(hops, source)) AS best"))
         .select("node", "best.*")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,24 @@ class Forest:
         strides = reversed(self._strides.items())
         return [(stride, table) for stride, table in strides if stride <= at_most]
 
+    def _climb(
+        self,
+        rows: DataFrame,
+        distance: str,
+        step: Callable[[DataFrame, int, DataFrame], DataFrame],
+        at_most: float = math.inf,
+    ) -> DataFrame:
+        """Apply ``step(rows, stride, ancestors)`` for each stride, longest first.
+
+        A row joins in only at the longest stride within its ``distance``, so one deep tree does not
+        make the rows of shallow ones go through its joins.
+        """
+        rows, running = materialize(rows), []
+        for stride, table in self._longest_first(at_most):
+            joining = rows.where(f"{distance} BETWEEN {stride} AND {2 * stride - 1}")
+            running = [step(reduce(DataFrame.unionByName, running, joining), stride, table)]
+        return reduce(DataFrame.unionByName, running, rows.where(f"{distance} < 1"))
+
     def with_meeting_depth(self, pairs: DataFrame, max_gap: float = math.inf) -> DataFrame:
         """Add ``meet_hops``, the depth of the lowest common ancestor of two nodes of one tree.
 
@@ -46,17 +65,22 @@ class Forest:
             "least(src_hops, dst_hops) AS hops",
             "abs(src_hops - dst_hops) AS gap",
         )
-        for stride, table in self._longest_first(max_gap):
-            climb = lookup(climb, table, "node AS src", "ancestor", costly=True).selectExpr(
+
+        def level(rows: DataFrame, stride: int, table: DataFrame) -> DataFrame:
+            return lookup(rows, table, "node AS src", "ancestor", costly=True).selectExpr(
                 "pair", f"IF(gap & {stride} > 0, ancestor, src) AS src", "dst", "hops", "gap"
             )
-        for stride, table in self._longest_first():
-            climb = lookup_ends(climb, table, "ancestor", costly=True).selectExpr(
+
+        def approach(rows: DataFrame, stride: int, table: DataFrame) -> DataFrame:
+            return lookup_ends(rows, table, "ancestor", costly=True).selectExpr(
                 "pair",
                 "IF(src_ancestor <> dst_ancestor, src_ancestor, src) AS src",
                 "IF(src_ancestor <> dst_ancestor, dst_ancestor, dst) AS dst",
                 f"IF(src_ancestor <> dst_ancestor, hops - {stride}, hops) AS hops",
             )
+
+        climb = self._climb(counted(climb, row_count(pairs)), "gap", level, max_gap)
+        climb = self._climb(climb.drop("gap"), "IF(src = dst, 0, hops - 1)", approach)
         return climb.selectExpr("pair.*", "IF(src = dst, hops, hops - 1) AS meet_hops")
 
     def subtree_totals(self, values: DataFrame, totals: Mapping[str, str]) -> DataFrame:
@@ -93,10 +117,10 @@ class Forest:
                         dst, src_hops + dst_hops - 2 * meet_hops, -1, dst_hops - meet_hops - 1)
                AS (node, place, direction, remaining)""",
         )
-        walks = materialize(walks.where("remaining >= 0"))
-        for stride, table in self._longest_first():
-            walks = (
-                lookup(walks, table, "node", "ancestor", costly=True)
+
+        def split(rows: DataFrame, stride: int, table: DataFrame) -> DataFrame:
+            return (
+                lookup(rows, table, "node", "ancestor", costly=True)
                 .selectExpr(
                     key,
                     f"""stack(2, node, place, direction, least(remaining, {stride - 1}),
@@ -106,6 +130,8 @@ class Forest:
                 )
                 .where("remaining >= 0")
             )
+
+        walks = self._climb(walks.where("remaining >= 0"), "remaining", split)
         return walks.groupBy(key).agg(
             F.expr("sort_array(collect_list(struct(place, node))).node AS path")
         )

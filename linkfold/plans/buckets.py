@@ -66,7 +66,7 @@ def apply_in_buckets(
     declared = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def each_bucket(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
-        result = function(key[0].as_py(), rows).select(declared.names).cast(declared)
+        result = _tidily(function, key[0].as_py(), rows).select(declared.names).cast(declared)
         return pa.Table.from_batches(result.to_batches(_OUTPUT_BATCH_ROWS), declared)
 
     return (
@@ -92,11 +92,23 @@ def apply_in_slices(
 
     def each_slice(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _slices(batches, limits):
-            yield from function(rows).to_batches(_OUTPUT_BATCH_ROWS)
+            yield from _tidily(function, rows).to_batches(_OUTPUT_BATCH_ROWS)
 
     return frame.mapInArrow(each_slice, schema)
 
 
+def _tidily(function: Callable[..., pa.Table], *arguments) -> pa.Table:
+    """Call ``function``, returning freed Arrow memory to the system before and after.
+
+    Arrow otherwise keeps it, out of NumPy's reach, and a reused worker grows from call to call.
+    """
+    pool = pa.default_memory_pool()
+    pool.release_unused()
+    result = function(*arguments)
+    pool.release_unused()
+    return result
+
+
 def _slices(batches: Iterable[pa.RecordBatch], limits: TaskLimits) -> Iterator[pa.Table]:
     held, rows, size = [], 0, 0
     for batch in batches:

@@ -1,10 +1,13 @@
 """Shortest distances, in links, from many sources at once.
 
-A plain search needs one pass per level, which a long chain makes hopeless. Here each pass also
-takes out nodes with one or two links, no two of them adjacent, and joins their neighbors by a link
-as long as the detour. That shortens chains, rings and trees by a constant factor, so they are
-crossed in a logarithmic number of passes; only a mesh still takes a pass per level. Afterwards the
-nodes are put back in reverse order and read their distance off their former neighbors.
+The nearest levels are searched one by one over links that stay in place, so that a link is followed
+only once from either end. In most graphs that leaves few nodes, if any.
+
+A long chain makes one pass per level hopeless, so beyond those levels each pass also takes out
+nodes with one or two links, no two of them adjacent, and joins their neighbors by a link as long as
+the detour. That shortens chains, rings and trees by a constant factor, so they are crossed in a
+logarithmic number of passes; only a mesh still takes a pass per level. Afterwards the nodes are put
+back in reverse order and read their distance off their former neighbors.
 
 A node that has no links left stays behind in the table of its last pass, so both the passes and
 the way back cost only as much as the part of the graph that is still open.
@@ -12,12 +15,14 @@ the way back cost only as much as the part of the graph that is still open.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkfold.operators.edges import arcs
 from linkfold.operators.graph import Graph
-from linkfold.plans.joins import lookup, lookup_ends
+from linkfold.plans.joins import lookup, lookup_ends, placed
 from linkfold.plans.scratch import (
     counted,
     materialize,
@@ -37,12 +42,13 @@ class Search:
     """A finished search over distinct links (src < dst) from distinct (node) ``sources``.
 
     ``reached`` is a stored table (node, hops, source) of the nodes that some source reaches, with
-    the smallest of their nearest sources. ``passes`` is how many passes that took.
+    the smallest of their nearest sources. ``passes`` is how many passes that took. A source goes
+    by the id in its ``name`` column.
     """
 
-    def __init__(self, links: DataFrame, sources: DataFrame):
+    def __init__(self, links: DataFrame, sources: DataFrame, name: str = "node"):
         start = links.selectExpr("src", "dst", "1 hops", "bigint(NULL) source", "false fresh")
-        start = start.union(sources.selectExpr("node", "node", "0", "node", "true"))
+        start = start.union(sources.selectExpr("node", "node", "0", name, "true"))
         with temporary_tables() as keep:
             state, known, fresh = materialize_parts(start, *_PARTS)
             taken_out = []
@@ -136,29 +142,71 @@ def _put_back(nodes: DataFrame, known: DataFrame, reached: DataFrame) -> DataFra
     )
 
 
-def _from_roots(graph: Graph) -> DataFrame:
-    return Search(graph.links, graph.components.selectExpr("component_id AS node")).reached
+def _shortest_paths(links: DataFrame, sources: DataFrame) -> DataFrame:
+    """A stored table (node, source, hops, parent) of the nodes that some source reaches."""
+    start = sources.selectExpr("node", "bigint(node) AS source", "0 AS hops", "bigint(NULL) parent")
+    # About as many levels as the passes that shortening the longest possible chain would take.
+    near_levels = max(1, row_count(links).bit_length())
+    with temporary_tables() as keep:
+        levels = [materialize(start)]
+        with placed(counted(arcs(links), 2 * row_count(links)), "node") as onward:
+            while row_count(levels[-1]) and len(levels) <= near_levels:
+                levels.append(materialize(_next_level(onward, levels)))
+            if row_count(levels[-1]):
+                levels.append(_far_levels(_open_links(onward, levels), levels[-1], near_levels))
+        return keep(reduce(DataFrame.unionByName, levels))
+
+
+def _next_level(onward: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """The neighbors of the last level that are new, which only the last two levels can refute."""
+    offers = lookup(onward, levels[-1], "node", "source", how="inner")
+    offers = offers.selectExpr("neighbor AS node", "source", "node AS parent")
+    seen = [level.selectExpr("node", "NULL", "NULL") for level in levels[-2:]]
+    return (
+        reduce(DataFrame.union, seen, offers)
+        .groupBy("node")
+        .agg(
+            F.expr("min(source) AS source"),
+            F.expr("min(parent) AS parent"),
+            F.expr("every(parent IS NOT NULL) AS is_new"),
+        )
+        .where("is_new")
+        .selectExpr("node", "source", f"{len(levels)} AS hops", "parent")
+    )
 
 
-def root_tree(graph: Graph) -> DataFrame:
-    """A stored shortest-path tree per component: (node, component_id, hops, parent).
+def _open_links(onward: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """A stored table of the links with both ends in the last level or beyond it."""
+    passed = counted(reduce(DataFrame.union, levels[:-1]), sum(map(row_count, levels[:-1])))
+    ahead = lookup(onward, passed, "node", how="left_anti").where("node < neighbor")
+    ahead = ahead.selectExpr("node AS src", "neighbor AS dst")
+    return materialize(lookup(ahead, levels[-2], "node AS dst", how="left_anti", costly=True))
 
-    ``parent`` is the smallest neighbor that is one link nearer to the root, null for a root.
-    """
-    reached = _from_roots(graph)
+
+def _far_levels(links: DataFrame, frontier: DataFrame, depth: int) -> DataFrame:
+    """All levels beyond ``frontier``, which lies ``depth`` links from the sources."""
+    reached = Search(links, frontier, name="source").reached
     parents = (
-        lookup_ends(graph.links, reached, "hops")
+        lookup_ends(links, reached, "hops")
         .where("src_hops <> dst_hops")
         .groupBy(F.expr("IF(src_hops > dst_hops, src, dst) AS node"))
         .agg(F.expr("min(IF(src_hops > dst_hops, dst, src)) AS parent"))
     )
-    tree = reached.join(parents, "node", "left")
-    return materialize(tree.selectExpr("node", "source AS component_id", "hops", "parent"))
+    return reached.join(parents, "node").withColumn("hops", F.col("hops") + depth)
+
+
+def root_tree(graph: Graph) -> DataFrame:
+    """A stored shortest-path tree per component: (node, component_id, hops, parent).
+
+    ``parent`` is the smallest neighbor that is one link nearer to the root, null for a root.
+    """
+    tree = _shortest_paths(graph.links, graph.components.selectExpr("component_id AS node"))
+    return counted(tree.withColumnRenamed("source", "component_id"), graph.num_nodes)
 
 
 def nearest_marked(graph: Graph, marked: DataFrame) -> DataFrame:
     """(node, source, hops) for every node of the graph; nulls where no marked node is in reach."""
-    reached = Search(graph.links, marked.select("node").distinct()).reached
+    reached = _shortest_paths(graph.links, marked.select("node").distinct())
     return graph.nodes.join(reached.select("node", "source", "hops"), "node", "left")
 
 
@@ -168,7 +216,7 @@ def diameter_bounds(graph: Graph) -> DataFrame:
     The farthest node from the root gives the lower bound. Any two nodes can meet at the root, so
     the depths of the two deepest nodes give the upper bound.
     """
-    by_depth = _from_roots(graph).groupBy(F.expr("source AS component_id"), "hops").count()
+    by_depth = root_tree(graph).groupBy("component_id", "hops").count()
     return (
         by_depth.groupBy("component_id")
         .agg(

@@ -1,4 +1,5 @@
 from linkfold.operators import distances
+from linkfold.operators.graph import Graph
 from tests import graphs
 from tests.graphs import keyed
 
@@ -16,3 +17,18 @@ def test_finished_nodes_are_not_carried_through_later_passes(spark, edge_table,
     expected = {node: (node, 0) for node in range(30)} | dict.fromkeys(range(100, 600), (1, 0))
     assert keyed(search.reached) == expected
     assert max(sizes[2:]) < 60
+
+
+def test_only_links_beyond_the_near_levels_are_rewired(edge_table, monkeypatch):
+    advance, sizes = distances._advance, []
+
+    def measured(state, *args, **options):
+        sizes.append(state.count())
+        return advance(state, *args, **options)
+
+    monkeypatch.setattr(distances, "_advance", measured)
+    edges = graphs.star(3, range(100, 200)) + graphs.path(range(12))
+    tree = distances.root_tree(Graph(edge_table(edges)))
+    expected = {node: (0, node, node - 1) for node in range(1, 12)} | {0: (0, 0, None)}
+    assert keyed(tree) == expected | dict.fromkeys(range(100, 200), (0, 4, 3))
+    assert max(sizes) < 12

@@ -1,8 +1,13 @@
 """Weak spots: the single links and nodes that hold a component together.
 
-Every link outside a spanning tree closes a cycle that tops out at the common ancestor of its ends.
-Knowing how high the cycles from each subtree reach is enough to find bridges and biconnected
-blocks (after Tarjan and Vishkin, 1985), with no depth-first search.
+A link of a spanning tree is a bridge if no other link leaves the subtree under it. Each link gives
+a 128-bit hash to both of its ends, so in the XOR over a subtree only the links that leave it remain
+(after Pritchard and Thurimella, 2011). No bridge is ever missed; another link could pass for one
+only by a collision in all 128 bits.
+
+Every link outside the tree closes a cycle that tops out at the common ancestor of its ends. Knowing
+how high the cycles from each subtree reach is enough to find biconnected blocks (after Tarjan and
+Vishkin, 1985), with no depth-first search.
 """
 
 from __future__ import annotations
@@ -14,11 +19,14 @@ from pyspark.sql import functions as F
 
 from linkfold.operators.components import label_nodes
 from linkfold.operators.distances import root_tree
+from linkfold.operators.edges import arcs
 from linkfold.operators.graph import Graph
 from linkfold.operators.trees import Forest
 from linkfold.plans.joins import lookup_ends
 from linkfold.plans.scratch import materialize
 
+_SIGNATURE = ("signature_0", "signature_1")
+
 
 class WeakSpots:
     """Bridges, cut nodes and what remains without them, from one shared tree analysis."""
@@ -26,25 +34,52 @@ class WeakSpots:
     def __init__(self, graph: Graph):
         self._graph = graph
         self._tree = root_tree(graph)
-        ends = lookup_ends(graph.links, self._tree, "hops", "parent")
+        self._forest = Forest(self._tree)
+
+    @cached_property
+    def _crossings(self) -> DataFrame:
+        """The tree, with each subtree's size and whether the link to its parent ``is_bridge``."""
+        given = arcs(self._graph.links).selectExpr(
+            "node", "NULL", "0L", *_signature("node", "neighbor")
+        )
+        values = (
+            self._tree.selectExpr("node", "hops", "1L size", *(f"0L {s}" for s in _SIGNATURE))
+            .union(given)
+            .groupBy("node")
+            .agg(
+                F.expr("max(hops) AS hops"),
+                F.expr("sum(size) AS subtree_size"),
+                *(F.bit_xor(name).alias(name) for name in _SIGNATURE),
+            )
+        )
+        totals = {"subtree_size": "sum"} | dict.fromkeys(_SIGNATURE, "bit_xor")
+        alone = " AND ".join(map("{} = {}".format, _SIGNATURE, _signature("node", "parent")))
+        return materialize(
+            self._forest.subtree_totals(values, totals)
+            .join(self._tree, "node")
+            .selectExpr(*self._tree.columns, "subtree_size", f"hops > 0 AND {alone} AS is_bridge")
+        )
+
+    @cached_property
+    def _closing_links(self) -> DataFrame:
+        ends = lookup_ends(self._graph.links, self._tree, "hops", "parent")
         outside = ends.where("NOT (src_parent <=> dst OR dst_parent <=> src)")
-        self._closing_links = materialize(outside.select("src", "dst", "src_hops", "dst_hops"))
+        return materialize(outside.select("src", "dst", "src_hops", "dst_hops"))
 
     @cached_property
     def _subtrees(self) -> DataFrame:
         """The tree, with each subtree's size and the least depth (``top``) its cycles reach."""
-        forest = Forest(self._tree)
-        cycles = forest.with_meeting_depth(self._closing_links, max_gap=1)
+        cycles = self._forest.with_meeting_depth(self._closing_links, max_gap=1)
         values = self._tree.selectExpr("node", "hops", "hops AS top", "1L AS subtree_size").union(
             cycles.selectExpr("stack(2, src, src_hops, dst, dst_hops)", "meet_hops", "0L")
         )
-        totals = forest.subtree_totals(values, {"top": "min", "subtree_size": "sum"})
+        totals = self._forest.subtree_totals(values, {"top": "min", "subtree_size": "sum"})
         return materialize(totals.join(self._tree, "node"))
 
     def bridges(self) -> DataFrame:
         """The links that lie on no cycle, with the number of nodes on either side."""
         return (
-            self._subtrees.where("parent IS NOT NULL AND top = hops")
+            self._crossings.where("is_bridge")
             .join(self._graph.labels.select("node", "component_size"), "node")
             .selectExpr(
                 "least(node, parent) AS src",
@@ -56,9 +91,12 @@ class WeakSpots:
         )
 
     def label_without_bridges(self) -> DataFrame:
-        """Labels of the groups that stay connected whichever single link is lost."""
-        on_cycles = self._subtrees.selectExpr("node AS src", "IF(top < hops, parent, node) AS dst")
-        return label_nodes(on_cycles.union(self._closing_links.select("src", "dst")))
+        """Labels of the groups that stay connected whichever single link is lost.
+
+        The tree path between two members of a group crosses no bridge, so tree links are enough.
+        """
+        kept = "IF(is_bridge, node, parent) AS dst"
+        return label_nodes(self._crossings.selectExpr("node AS src", kept))
 
     def cut_nodes(self) -> DataFrame:
         """The nodes at which two or more blocks meet; removing one leaves that many pieces.
@@ -76,3 +114,9 @@ class WeakSpots:
             .agg(F.expr("count(DISTINCT block) AS pieces"))
             .where("pieces > 1")
         )
+
+
+def _signature(one: str, other: str) -> list[str]:
+    """SQL for the parts of a link's hash, the same from either end."""
+    ends = f"least({one}, {other}), greatest({one}, {other})"
+    return [f"xxhash64({seed}, {ends})" for seed in range(len(_SIGNATURE))]

@@ -10,6 +10,9 @@ state can grow far beyond the input on long chains of sorted ids, so it is not t
 Loops never change and a pair always changes together with its reverse, so only the links
 (src < dst) are stored and shuffled. The full relation is spelled out only where it is asked for.
 The functions here take either edges or a state, so a run can also be stepped through by hand.
+
+A component that has become a star never changes again. Its links stay behind in the table of that
+iteration, so later iterations cost only as much as the components that are still changing.
 """
 
 from __future__ import annotations
@@ -23,9 +26,10 @@ from pyspark.sql import functions as F
 from linkfold.operators.edges import arcs, as_edges, distinct_links, fill_ends, mirror
 from linkfold.plans.iteration import Step
 from linkfold.plans.joins import lookup, lookup_ends
-from linkfold.plans.scratch import counted, materialize, row_count, write_counted
+from linkfold.plans.scratch import materialize, materialize_parts, temporary_tables, write_counted
 
-_TRANSITION_SCHEMA = "src bigint, dst bigint, was_present boolean, is_present boolean"
+_FLAGS = ("was_present", "is_present", "busy")
+_TRANSITION_SCHEMA = "src bigint, dst bigint, " + ", ".join(f"{flag} boolean" for flag in _FLAGS)
 _ADDED = "is_present AND NOT was_present"
 _REMOVED = "was_present AND NOT is_present"
 
@@ -44,27 +48,31 @@ class Regrouping:
     """Labels (src, dst) rows of 64-bit ids."""
 
     stats_type = RegroupingStats
-    needs_earlier_tables = False
+    needs_earlier_tables = True
 
     def __init__(self, edges: DataFrame):
         self._edges = edges
 
     def advance(self, steps: list[Step[RegroupingStats]], path: str) -> RegroupingStats:
-        if steps:
-            links = self._links(steps[-1])
-            minimums = counted(_smaller_neighbors(links), row_count(self._first_minimums))
-        else:
-            links, minimums = distinct_links(self._edges), self._first_minimums
-        transition = _transition(links, minimums, costly=not steps)
-        added, removed = write_counted(transition, path, [_ADDED, _REMOVED])
+        first_minimums = None if steps else self._first_minimums
+        with temporary_tables():
+            if steps:
+                links = _open_links(self._links(steps[-1]))
+            else:
+                links = _first_links(self._edges, first_minimums)
+            added, removed = write_counted(_transition(links), path, [_ADDED, _REMOVED])
         return RegroupingStats(len(steps) + 1, 2 * added, 2 * removed, added == removed == 0)
 
     def labels(self, steps: list[Step[RegroupingStats]]) -> DataFrame:
-        """Each node with its smallest neighbor in the last state, as ``component_id``."""
+        """Each node with its smallest neighbor in the last state, as ``component_id``.
+
+        That neighbor never rises, so it is the smallest that the node began with or was given.
+        """
         return (
-            self._links(steps[-1])
+            self._links(*steps)
+            .where(_ADDED)
             .selectExpr("dst AS node", "src AS neighbor")
-            .union(self._first_minimums.select("node", "node"))
+            .union(self._first_minimums)
             .groupBy("node")
             .agg(F.min("neighbor").alias("component_id"))
         )
@@ -73,34 +81,60 @@ class Regrouping:
     def _first_minimums(self) -> DataFrame:
         return materialize(min_neighbors(self._edges))
 
-    def _links(self, step: Step) -> DataFrame:
-        table = self._edges.sparkSession.read.schema(_TRANSITION_SCHEMA).parquet(step.path)
-        return table.where("is_present").select("src", "dst")
+    def _links(self, *steps: Step) -> DataFrame:
+        reader = self._edges.sparkSession.read.schema(_TRANSITION_SCHEMA)
+        return reader.parquet(*(step.path for step in steps)).where("is_present")
 
 
-def _smaller_neighbors(links: DataFrame) -> DataFrame:
-    """The smallest neighbor of each node that is not its own smallest neighbor."""
-    return links.groupBy(F.expr("dst AS node")).agg(F.expr("min(src) AS min_neighbor"))
+def _first_links(edges: DataFrame, minimums: DataFrame) -> DataFrame:
+    """The links of the start state, with the smallest neighbor of both ends."""
+    return lookup_ends(distinct_links(edges), minimums, "min_neighbor", costly=True)
 
 
-def _transition(links: DataFrame, minimums: DataFrame, costly: bool) -> DataFrame:
+def _open_links(state: DataFrame) -> DataFrame:
+    """The links outside finished stars, with the smallest neighbor of both ends."""
+    nodes = (
+        state.selectExpr("dst AS node", "src AS neighbor", "false AS busy")
+        .union(state.where("busy IS NOT FALSE").selectExpr("src", "src", "true"))
+        .groupBy("node")
+        .agg(
+            F.expr("min(neighbor) AS min_neighbor"),
+            F.expr("max(busy) AS busy"),
+            F.expr("count_if(NOT busy) > 1 AS torn"),
+        )
+    )
+    # A node with a single smaller neighbor has it in its link already, and is not looked up.
+    busy, torn = materialize_parts(nodes.where("busy OR torn"), "busy", "torn")
+    links = state.select("src", "dst")
+    links = lookup(links, busy, "node AS src", "min_neighbor AS src_min_neighbor", how="inner")
+    return lookup(links, torn, "node AS dst", "min_neighbor", sampled=state).selectExpr(
+        "src", "dst", "src_min_neighbor", "coalesce(min_neighbor, src) AS dst_min_neighbor"
+    )
+
+
+def _transition(links: DataFrame) -> DataFrame:
     """Every link of this state or the next, flagged with the states that hold it.
 
     A link ties each of its ends to the other end's minimum. Where src is itself the minimum of
     dst, the link stays instead. The old links travel with the new ones, so that a single shuffle
     both removes repeats and compares the two states.
+
+    What a link emits is ``busy`` unless its src is the minimum of both ends. A src without any
+    busy link is the center of a finished star.
     """
+    # The flags are shuffled as the bits of one number, in the order of the stored columns.
+    emitted = "IF(least(src_min_neighbor, dst_min_neighbor) < src, 6, 2) AS flags"
     return (
-        lookup_ends(links, minimums, "min_neighbor", costly=costly)
-        .selectExpr(
-            """inline(array(
-                struct(src, dst, false AS emitted),
-                struct(coalesce(src_min_neighbor, src) AS src, dst, true AS emitted),
+        links.selectExpr(
+            f"""inline(array(
+                struct(src, dst, 1 AS flags),
+                struct(src_min_neighbor AS src, dst, {emitted}),
                 struct(dst_min_neighbor AS src, IF(dst_min_neighbor = src, dst, src) AS dst,
-                       true AS emitted)))"""
+                       {emitted})))"""
         )
         .groupBy("src", "dst")
-        .agg(F.expr("NOT min(emitted) AS was_present"), F.expr("max(emitted) AS is_present"))
+        .agg(F.expr("bit_or(flags) AS flags"))
+        .selectExpr("src", "dst", *(f"getbit(flags, {n}) = 1 {f}" for n, f in enumerate(_FLAGS)))
     )
 
 
@@ -162,7 +196,6 @@ def emitted_pairs(edges: DataFrame) -> DataFrame:
 def pair_changes(edges: DataFrame) -> DataFrame:
     """The ordered pairs that the first iteration adds to or removes from the start state."""
     edges = _edges_of(edges)
-    changed = _transition(distinct_links(edges), min_neighbors(edges), costly=True).where(
-        "was_present <> is_present"
-    )
+    links = _first_links(edges, min_neighbors(edges))
+    changed = _transition(links).where("was_present <> is_present")
     return arcs(changed, "IF(is_present, 'added', 'removed') AS change")

@@ -44,15 +44,17 @@ def lookup(
     *take: str,
     how: str = "left",
     costly: bool = False,
+    sampled: DataFrame | None = None,
 ) -> DataFrame:
     """Add columns of ``table``, which has one row per key, to ``rows``.
 
     ``on`` and ``take`` are SQL expressions over ``table``; each key is named as in ``rows``, as in
     ``lookup(links, labels, "node AS src", "component_id")``. ``costly`` stores ``rows`` if they
-    have to be sampled, instead of computing them twice.
+    have to be sampled, instead of computing them twice. ``sampled`` is a stored table with the same
+    heavy keys, to sample in their place.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    return _join_sides(rows, table, [(keys, take)], how, costly)
+    return _join_sides(rows, table, [(keys, take)], how, costly, sampled)
 
 
 def lookup_ends(
@@ -98,6 +100,7 @@ def _join_sides(
     sides: Sequence[tuple[Sequence[str], Sequence[str]]],
     how: str,
     costly: bool,
+    sampled: DataFrame | None = None,
 ) -> DataFrame:
     table = materialize(table)
     views = [table.selectExpr(*on, *take) for on, take in sides]
@@ -118,7 +121,8 @@ def _join_sides(
         return _salted_join(cached, views[0], keys, how, *hot)
 
     joined = rows = materialize(rows) if costly else rows
-    for view, keys, hot in zip(views, key_sets, _hot_keys(rows, key_sets)):
+    sampled = rows if sampled is None else sampled
+    for view, keys, hot in zip(views, key_sets, _hot_keys(sampled, key_sets)):
         joined = _salted_join(joined, view, keys, how, *hot)
     return joined
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from linkfold.operators.contraction import Contraction
 from linkfold.operators.edges import as_edges
 from linkfold.operators.regrouping import initial_adjacency
+from linkfold.plans.buckets import shuffles_sized_for
 from linkfold.plans.iteration import Loop, Step
 from linkfold.plans.joins import lookup
-from linkfold.plans.scratch import materialize, temporary_tables
+from linkfold.plans.scratch import materialize, row_count, temporary_tables
 from linkfold.sources.tables import small_table
 
 
@@ -60,9 +61,16 @@ def estimate_reach(edges: DataFrame, max_hops: int = 3, precision: int = 9) -> D
     """``reach_<h>``, the nodes within h links of each node: exact for 1, estimated beyond.
 
     A node's sketch for h links is the union of its neighbors' sketches for h - 1, so a path through
-    a hub costs one fixed-size sketch per link, however many nodes it leads to.
+    a hub costs one fixed-size sketch per link, however many nodes it leads to. Tasks are sized by
+    those sketches, so that they can sort them in memory.
     """
-    adjacency = materialize(initial_adjacency(edges))
+    with temporary_tables() as keep:
+        adjacency = materialize(initial_adjacency(edges))
+        with shuffles_sized_for(edges.sparkSession, row_count(adjacency) * 2**precision):
+            return keep(_reach(adjacency, max_hops, precision))
+
+
+def _reach(adjacency: DataFrame, max_hops: int, precision: int) -> DataFrame:
     balls = materialize(
         adjacency.groupBy("node").agg(
             F.expr("count(*) AS reach_1"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
@@ -52,6 +53,27 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+@contextmanager
+def shuffles_sized_for(spark: SparkSession, size: float) -> Iterator[None]:
+    """Give the shuffles in the block enough tasks for rows that grow to ``size`` bytes in all.
+
+    Spark sizes tasks by the bytes that they read, which says little if a join then widens the rows.
+    """
+    tasks = math.ceil(size / TaskLimits.of(spark).bucket_bytes)
+    settings = {
+        "spark.sql.shuffle.partitions": max(tasks, shuffle_width(spark)),
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    before = {name: spark.conf.get(name) for name in settings} if tasks > 1 else {}
+    try:
+        for name in before:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def apply_in_buckets(
     frame: DataFrame,
     keys: Sequence[str],

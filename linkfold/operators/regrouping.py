@@ -28,8 +28,7 @@ from linkfold.plans.iteration import Step
 from linkfold.plans.joins import lookup, lookup_ends
 from linkfold.plans.scratch import materialize, materialize_parts, temporary_tables, write_counted
 
-_FLAGS = ("was_present", "is_present", "busy")
-_TRANSITION_SCHEMA = "src bigint, dst bigint, " + ", ".join(f"{flag} boolean" for flag in _FLAGS)
+_TRANSITION_SCHEMA = "src bigint, dst bigint, was_present boolean, is_present boolean"
 _ADDED = "is_present AND NOT was_present"
 _REMOVED = "was_present AND NOT is_present"
 
@@ -92,15 +91,19 @@ def _first_links(edges: DataFrame, minimums: DataFrame) -> DataFrame:
 
 
 def _open_links(state: DataFrame) -> DataFrame:
-    """The links outside finished stars, with the smallest neighbor of both ends."""
+    """The links outside finished stars, with the smallest neighbor of both ends.
+
+    A src that has just gained no link and has no smaller neighbor is the center of such a star: it
+    was the minimum of all its neighbors, and none of them led to any other node.
+    """
     nodes = (
-        state.selectExpr("dst AS node", "src AS neighbor", "false AS busy")
-        .union(state.where("busy IS NOT FALSE").selectExpr("src", "src", "true"))
+        state.selectExpr("dst AS node", "src AS neighbor", "boolean(NULL) AS gained")
+        .union(state.selectExpr("src", "src", "NOT was_present"))
         .groupBy("node")
         .agg(
             F.expr("min(neighbor) AS min_neighbor"),
-            F.expr("max(busy) AS busy"),
-            F.expr("count_if(NOT busy) > 1 AS torn"),
+            F.expr("max(gained) IS NOT NULL AND (max(gained) OR min(neighbor) < node) AS busy"),
+            F.expr("count_if(gained IS NULL) > 1 AS torn"),
         )
     )
     # A node with a single smaller neighbor has it in its link already, and is not looked up.
@@ -118,23 +121,18 @@ def _transition(links: DataFrame) -> DataFrame:
     A link ties each of its ends to the other end's minimum. Where src is itself the minimum of
     dst, the link stays instead. The old links travel with the new ones, so that a single shuffle
     both removes repeats and compares the two states.
-
-    What a link emits is ``busy`` unless its src is the minimum of both ends. A src without any
-    busy link is the center of a finished star.
     """
-    # The flags are shuffled as the bits of one number, in the order of the stored columns.
-    emitted = "IF(least(src_min_neighbor, dst_min_neighbor) < src, 6, 2) AS flags"
     return (
         links.selectExpr(
-            f"""inline(array(
-                struct(src, dst, 1 AS flags),
-                struct(src_min_neighbor AS src, dst, {emitted}),
+            """inline(array(
+                struct(src, dst, false AS emitted),
+                struct(src_min_neighbor AS src, dst, true AS emitted),
                 struct(dst_min_neighbor AS src, IF(dst_min_neighbor = src, dst, src) AS dst,
-                       {emitted})))"""
+                       true AS emitted)))"""
         )
         .groupBy("src", "dst")
-        .agg(F.expr("bit_or(flags) AS flags"))
-        .selectExpr("src", "dst", *(f"getbit(flags, {n}) = 1 {f}" for n, f in enumerate(_FLAGS)))
+        .agg(F.expr("bit_or(IF(emitted, 2, 1)) AS states"))
+        .selectExpr("src", "dst", "states <> 2 AS was_present", "states <> 1 AS is_present")
     )
 
 

@@ -149,6 +149,14 @@ def label_nodes(edges: DataFrame, by: str | None = None) -> DataFrame:
         return counted(keep(labeler.final_labels(steps)), steps[0].stats.retired)
 
 
+def component_roots(edges: DataFrame) -> DataFrame:
+    """A stored table (node) of each component's smallest node, without labeling the others."""
+    labeler = Contraction(edges)
+    with temporary_tables() as keep:
+        steps = Loop(sys.maxsize).run(edges.sparkSession, labeler, until=labeler.is_nearly_done)
+        return keep(labeler.final_roots(steps))
+
+
 def iteration_history(
     edges: DataFrame,
     max_iterations: int = DEFAULT_MAX_ITERATIONS,

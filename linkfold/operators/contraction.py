@@ -20,7 +20,7 @@ share a node, are connected.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -102,6 +102,11 @@ class Contraction:
         """The labels of a run that is nearly done, without storing its last iteration."""
         return self._label_from(steps, self._merge_open(steps))
 
+    def final_roots(self, steps: list[Step[ContractionStats]]) -> DataFrame:
+        """(node) for the smallest node of each component, from a run that is nearly done."""
+        rows = reduce(DataFrame.union, map(self._read, steps), self._merge_open(steps))
+        return rows.where(_FINISHED_ROOT).select(*self._graph, "node")
+
     def _merge_input(self) -> DataFrame:
         schema = T.StructType([self._schema[n] for n in (*self._graph, "node", "group", "fanout")])
         collapsed = apply_in_slices(self._edges, _collapse, schema, self._limits)

@@ -32,14 +32,14 @@ class WeakSpots:
     """Bridges, cut nodes and what remains without them, from one shared tree analysis."""
 
     def __init__(self, graph: Graph):
-        self._graph = graph
+        self._links, self._labels = graph.links, graph.labels
         self._tree = root_tree(graph)
         self._forest = Forest(self._tree)
 
     @cached_property
     def _crossings(self) -> DataFrame:
         """The tree, with each subtree's size and whether the link to its parent ``is_bridge``."""
-        given = arcs(self._graph.links).selectExpr(
+        given = arcs(self._links).selectExpr(
             "node", "NULL", "0L", *_signature("node", "neighbor")
         )
         values = (
@@ -62,7 +62,7 @@ class WeakSpots:
 
     @cached_property
     def _closing_links(self) -> DataFrame:
-        ends = lookup_ends(self._graph.links, self._tree, "hops", "parent")
+        ends = lookup_ends(self._links, self._tree, "hops", "parent")
         outside = ends.where("NOT (src_parent <=> dst OR dst_parent <=> src)")
         return materialize(outside.select("src", "dst", "src_hops", "dst_hops"))
 
@@ -80,7 +80,7 @@ class WeakSpots:
         """The links that lie on no cycle, with the number of nodes on either side."""
         return (
             self._crossings.where("is_bridge")
-            .join(self._graph.labels.select("node", "component_size"), "node")
+            .join(self._labels.select("node", "component_size"), "node")
             .selectExpr(
                 "least(node, parent) AS src",
                 "greatest(node, parent) AS dst",

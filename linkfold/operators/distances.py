@@ -200,8 +200,8 @@ def root_tree(graph: Graph) -> DataFrame:
 
     ``parent`` is the smallest neighbor that is one link nearer to the root, null for a root.
     """
-    tree = _shortest_paths(graph.links, graph.components.selectExpr("component_id AS node"))
-    return counted(tree.withColumnRenamed("source", "component_id"), graph.num_nodes)
+    tree = _shortest_paths(graph.links, graph.roots)
+    return counted(tree.withColumnRenamed("source", "component_id"), row_count(tree))
 
 
 def nearest_marked(graph: Graph, marked: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from linkfold.operators.components import label_nodes
+from linkfold.operators.components import component_roots, label_nodes
 from linkfold.operators.edges import as_edges, distinct_nodes, distinct_pairs
 from linkfold.plans.joins import lookup
 from linkfold.plans.scratch import materialize_parts, row_count
@@ -34,6 +34,13 @@ class Graph:
         """(node, component_id, component_size) for every node."""
         return label_nodes(self._leanest_edges)
 
+    @cached_property
+    def roots(self) -> DataFrame:
+        """(node) for the smallest node of each component, which takes less work than ``labels``."""
+        if "labels" in vars(self):
+            return self.components.selectExpr("component_id AS node")
+        return component_roots(self._leanest_edges)
+
     @property
     def nodes(self) -> DataFrame:
         return distinct_nodes(self._leanest_edges)

@@ -12,7 +12,7 @@ from linkfold.operators.distances import root_tree
 from linkfold.operators.edges import as_edges, link_rows, link_strengths
 from linkfold.operators.graph import Graph
 from linkfold.operators.spanning import MergeHierarchy
-from linkfold.operators.trees import Forest
+from linkfold.operators.trees import tree_paths
 from linkfold.plans.joins import lookup_ends
 from linkfold.plans.scratch import materialize
 
@@ -32,13 +32,13 @@ def connecting_paths(graph: Graph, questions: DataFrame, key: str) -> DataFrame:
     """For each connected pair, its path in the shortest-path tree of the component's root."""
     tree = root_tree(graph)
     pairs = as_edges(questions).select(key, "src", "dst")
-    located = lookup_ends(pairs, tree, "component_id", "hops", how="inner")
+    located = lookup_ends(pairs, tree, "component_id", "hops", "parent", how="inner")
     connected = materialize(
         located.where("src_component_id = dst_component_id").select(
-            key, "src", "dst", "src_hops", "dst_hops"
+            key, "src", "dst", "src_hops", "dst_hops", "src_parent", "dst_parent"
         )
     )
-    return Forest(tree).paths(connected, key).selectExpr(
+    return tree_paths(tree, connected, key).selectExpr(
         key, "path[0] AS src", "element_at(path, -1) AS dst", "path", "size(path) - 1 AS hops"
     )
 

@@ -135,3 +135,41 @@ class Forest:
         return walks.groupBy(key).agg(
             F.expr("sort_array(collect_list(struct(place, node))).node AS path")
         )
+
+
+def tree_paths(tree: DataFrame, pairs: DataFrame, key: str) -> DataFrame:
+    """Like ``Forest.paths``, for stored pairs that also have src_parent and dst_parent.
+
+    Only the ends of a path can be leaves, and most nodes of a shallow tree are. So the climb runs
+    between the parents of the ends, over tables that hold no leaves. Ends that are equal, adjacent
+    or siblings need no climb at all.
+    """
+    short = F.expr(
+        """CASE WHEN src = dst THEN array(src)
+                WHEN src_parent = dst OR dst_parent = src THEN array(src, dst)
+                WHEN src_parent = dst_parent THEN array(src, src_parent, dst) END"""
+    )
+    apart = pairs.where(short.isNull())
+    lifted = apart.selectExpr(
+        key,
+        *(f"coalesce({end}_parent, {end}) AS {end}" for end in ("src", "dst")),
+        *(f"greatest({end}_hops - 1, 0) AS {end}_hops" for end in ("src", "dst")),
+    )
+    parents = tree.where("hops > 1").selectExpr("parent AS node").distinct()
+    inner = tree.where("hops > 0").join(parents, "node", "left_semi")
+    forest = Forest(materialize(inner.select("node", "parent", "hops")))
+    middles = forest.paths(counted(lifted, row_count(pairs)), key).toDF("_key", "path")
+
+    # An end that lies above the other is on the way already, right next to its own parent.
+    from_src = """CASE src WHEN path[0] THEN path
+                           WHEN get(path, 1) THEN slice(path, 2, size(path))
+                           ELSE concat(array(src), path) END"""
+    to_dst = """CASE dst WHEN element_at(path, -1) THEN path
+                         WHEN try_element_at(path, -2) THEN slice(path, 1, size(path) - 1)
+                         ELSE concat(path, array(dst)) END"""
+    return (
+        apart.join(middles, F.col(key).eqNullSafe(F.col("_key")))
+        .withColumn("path", F.expr(from_src))
+        .select(key, F.expr(to_dst).alias("path"))
+        .union(pairs.where(short.isNotNull()).select(key, short))
+    )

@@ -1,4 +1,5 @@
-from linkfold.operators import distances, questions
+from linkfold.operators import distances, questions, trees
+from linkfold.operators.contraction import Contraction
 from linkfold.operators.graph import Graph
 from tests import graphs
 from tests.graphs import keyed
@@ -10,3 +11,25 @@ def test_paths_in_a_shallow_graph_need_no_rewiring(edge_table, monkeypatch):
     asked = edge_table([(10, 11, 1), (2, 12, 2), (12, 12, 3), (12, 99, 4)], "number int")
     found = questions.connecting_paths(graph, asked, "number").select("number", "path")
     assert keyed(found) == {1: [10, 5, 11], 2: [2, 0, 1, 5, 12], 3: [12]}
+
+
+def test_paths_need_neither_labels_nor_the_ancestors_of_leaves(edge_table, monkeypatch):
+    forest, sizes = trees.Forest, []
+
+    def measured(tree):
+        sizes.append(tree.count())
+        return forest(tree)
+
+    def plain_path(src, dst):
+        if src == dst:
+            return [src]
+        return [src, *plain_path(parent[src], dst)] if src > dst else plain_path(dst, src)[::-1]
+
+    monkeypatch.setattr(trees, "Forest", measured)
+    monkeypatch.delattr(Contraction, "final_labels")
+    parent = {1: 0, 2: 0, 3: 1, 4: 1, 5: 3, 6: 5, 7: 2} | dict.fromkeys(range(8, 200), 6)
+    pairs = [(src, dst, 10 * src + dst) for src in range(10) for dst in range(10)] + [(9, 7, None)]
+    graph, asked = Graph(edge_table(list(parent.items()))), edge_table(pairs, "number int")
+    found = questions.connecting_paths(graph, asked, "number").select("number", "path")
+    assert keyed(found) == {number: plain_path(src, dst) for src, dst, number in pairs}
+    assert sizes == [5]

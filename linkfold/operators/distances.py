@@ -15,11 +15,13 @@ the way back cost only as much as the part of the graph that is still open.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkfold.operators.components import label_nodes
 from linkfold.operators.edges import arcs
 from linkfold.operators.graph import Graph
 from linkfold.plans.joins import lookup, lookup_ends, placed
@@ -142,9 +144,16 @@ def _put_back(nodes: DataFrame, known: DataFrame, reached: DataFrame) -> DataFra
     )
 
 
-def _shortest_paths(links: DataFrame, sources: DataFrame) -> DataFrame:
-    """A stored table (node, source, hops, parent) of the nodes that some source reaches."""
-    start = sources.selectExpr("node", "bigint(node) AS source", "0 AS hops", "bigint(NULL) parent")
+def _shortest_paths(
+    links: DataFrame, sources: DataFrame, far_levels: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """A stored table (node, source, hops) of the nodes that some source reaches.
+
+    If ``sources`` has a ``parent`` column, so has the result. ``far_levels(open links, frontier)``
+    gives the nodes beyond the near levels, with their hops from the frontier.
+    """
+    parent = sources.drop("node").columns
+    start = sources.selectExpr("node", "bigint(node) AS source", "0 AS hops", *parent)
     # About as many levels as the passes that shortening the longest possible chain would take.
     near_levels = max(1, row_count(links).bit_length())
     with temporary_tables() as keep:
@@ -153,7 +162,8 @@ def _shortest_paths(links: DataFrame, sources: DataFrame) -> DataFrame:
             while row_count(levels[-1]) and len(levels) <= near_levels:
                 levels.append(materialize(_next_level(onward, levels)))
             if row_count(levels[-1]):
-                levels.append(_far_levels(_open_links(onward, levels), levels[-1], near_levels))
+                far = far_levels(_open_links(onward, levels), levels[-1])
+                levels.append(far.withColumn("hops", F.col("hops") + near_levels))
         return keep(reduce(DataFrame.unionByName, levels))
 
 
@@ -168,10 +178,11 @@ def _next_level(onward: DataFrame, levels: list[DataFrame]) -> DataFrame:
         .agg(
             F.expr("min(source) AS source"),
             F.expr("min(parent) AS parent"),
-            F.expr("every(parent IS NOT NULL) AS is_new"),
+            F.expr("every(source IS NOT NULL) AS is_new"),
         )
         .where("is_new")
-        .selectExpr("node", "source", f"{len(levels)} AS hops", "parent")
+        .withColumn("hops", F.lit(len(levels)))
+        .select(levels[0].columns)
     )
 
 
@@ -183,8 +194,20 @@ def _open_links(onward: DataFrame, levels: list[DataFrame]) -> DataFrame:
     return materialize(lookup(ahead, levels[-2], "node AS dst", how="left_anti", costly=True))
 
 
-def _far_levels(links: DataFrame, frontier: DataFrame, depth: int) -> DataFrame:
-    """All levels beyond ``frontier``, which lies ``depth`` links from the sources."""
+def _far_distances(links: DataFrame, frontier: DataFrame) -> DataFrame:
+    """All levels beyond ``frontier``, of a graph in which many components may have no source.
+
+    Those are left out first, since every pass of the search would shuffle their links again.
+    """
+    labels = label_nodes(links)
+    entered = lookup(labels, frontier, "node", how="left_semi").select("component_id").distinct()
+    in_reach = lookup(labels, entered, "component_id", how="left_semi").select("node")
+    ahead = lookup(links, in_reach, "node AS src", how="left_semi")
+    return Search(ahead, frontier, name="source").reached.where("hops > 0")
+
+
+def _far_branches(links: DataFrame, frontier: DataFrame) -> DataFrame:
+    """All levels beyond ``frontier``, with the parent of each node."""
     reached = Search(links, frontier, name="source").reached
     parents = (
         lookup_ends(links, reached, "hops")
@@ -192,7 +215,7 @@ def _far_levels(links: DataFrame, frontier: DataFrame, depth: int) -> DataFrame:
         .groupBy(F.expr("IF(src_hops > dst_hops, src, dst) AS node"))
         .agg(F.expr("min(IF(src_hops > dst_hops, dst, src)) AS parent"))
     )
-    return reached.join(parents, "node").withColumn("hops", F.col("hops") + depth)
+    return reached.join(parents, "node")
 
 
 def root_tree(graph: Graph) -> DataFrame:
@@ -200,14 +223,15 @@ def root_tree(graph: Graph) -> DataFrame:
 
     ``parent`` is the smallest neighbor that is one link nearer to the root, null for a root.
     """
-    tree = _shortest_paths(graph.links, graph.roots)
+    links, roots = graph.links, graph.roots.selectExpr("node", "bigint(NULL) AS parent")
+    tree = _shortest_paths(links, roots, _far_branches)
     return counted(tree.withColumnRenamed("source", "component_id"), row_count(tree))
 
 
 def nearest_marked(graph: Graph, marked: DataFrame) -> DataFrame:
     """(node, source, hops) for every node of the graph; nulls where no marked node is in reach."""
-    reached = _shortest_paths(graph.links, marked.select("node").distinct())
-    return graph.nodes.join(reached.select("node", "source", "hops"), "node", "left")
+    reached = _shortest_paths(graph.links, marked.select("node").distinct(), _far_distances)
+    return graph.nodes.join(reached, "node", "left")
 
 
 def diameter_bounds(graph: Graph) -> DataFrame:

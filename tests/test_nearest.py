@@ -19,3 +19,18 @@ def test_far_nodes_get_the_smallest_source_from_the_open_links(spark, edge_table
     found = distances.nearest_marked(Graph(edge_table(graphs.path(chain))), marked)
     assert keyed(found) == {n: (2, at) if at < 6 else (1, 12 - at) for at, n in enumerate(chain)}
     assert sizes == [4]
+
+
+def test_components_without_a_source_stay_out_of_the_far_search(spark, edge_table, monkeypatch):
+    advance, sizes = distances._advance, []
+
+    def measured(state, *args, **options):
+        sizes.append(state.count())
+        return advance(state, *args, **options)
+
+    monkeypatch.setattr(distances, "_advance", measured)
+    clique = [(a, b) for a in range(100, 110) for b in range(100, a)]
+    graph = Graph(edge_table(graphs.path(range(10)) + clique))
+    found = keyed(distances.nearest_marked(graph, spark.range(1).toDF("node")))
+    assert found == {n: (0, n) for n in range(10)} | dict.fromkeys(range(100, 110), (None, None))
+    assert max(sizes) < 10
